@@ -1,8 +1,11 @@
 """Comparing results as multisets of rows, with a tolerance for floating-point numbers."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -14,6 +17,21 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def pick(rows: Iterable[dict], *columns: str) -> list[dict]:
+    return [{column: row[column] for column in columns} for row in rows]
+
+
+def files_below(root: Path, without: str = "_reports") -> dict[str, bytes]:
+    files = (path for path in root.rglob("*") if path.is_file() and without not in path.parts)
+    return {path.relative_to(root).as_posix(): path.read_bytes() for path in files}
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def sql_rows(statement: str, folder: str) -> list[dict]:
     """Run a plain SQL statement over the tables of a corpus folder."""
     with duckdb.connect() as connection:
