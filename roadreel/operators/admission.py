@@ -22,7 +22,7 @@ from roadreel.operators.timeline import (
 )
 from roadreel.runtime import checkpoint
 from roadreel.topics import MISWIRED_FILES
-from roadreel.workers import map_batches
+from roadreel.workers import map_batches, values_of
 
 # Files further apart in time than this are not from the same drive.
 MAX_GAP_NS = 10 * MINUTE
@@ -86,8 +86,8 @@ def _judge_in_order(
     current_slice = first = last = None
     for batch in batches:
         statuses = []
-        columns = batch.select(["start_ns", "end_ns", *_OPENING_RANGE, *slice_key]).to_pydict()
-        for start, end, opening_start, opening_end, *this_slice in zip(*columns.values()):
+        columns = batch.select(["start_ns", "end_ns", *_OPENING_RANGE, *slice_key]).columns
+        for start, end, opening_start, opening_end, *this_slice in zip(*map(values_of, columns)):
             if this_slice != current_slice:
                 current_slice, first, last = this_slice, opening_start, opening_end
             if start is None or end is None:

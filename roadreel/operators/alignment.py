@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadreel.functions.names import on_topics
 from roadreel.functions.samples import padded_pair
 from roadreel.operators.sensors import IDENTITY, filter_topics, sensor_columns
-from roadreel.operators.timeline import Timeline, count_before, following, previous
+from roadreel.operators.timeline import Measure, Timeline, count_before, following, previous
 from roadreel.schemas import TIE_BREAK
 from roadreel.topics import topics_of
 
@@ -68,9 +68,9 @@ def drive_events(messages: DataFrame, kinds: Iterable[str], keep: Sequence[str]
     return wanted.select(*IDENTITY, is_sample, *keep, *samples)
 
 
-def event_timeline(events: DataFrame, at_most: int | None = None) -> Timeline:
+def event_timeline(events: DataFrame) -> Timeline:
     """Each drive's ``drive_events`` in time order."""
-    return Timeline.of(events, ["dataset"], EVENT_ORDER, at_most)
+    return Timeline.of(events, ["dataset"], EVENT_ORDER)
 
 
 def drive_timeline(messages: DataFrame, kinds: Iterable[str], keep: Sequence[str] = ()) -> Timeline:
@@ -83,18 +83,18 @@ def frame_rows(events: Timeline) -> DataFrame:
     return events.where("NOT is_sample").table()
 
 
-def with_neighbours(events: Timeline, kinds: Iterable[str] = tuple(LABELS)) -> Timeline:
-    """Add ``<kind>_before`` and ``<kind>_after``: the samples that bracket each frame."""
+def neighbours(kinds: Iterable[str] = tuple(LABELS)) -> dict[str, Measure]:
+    """``<kind>_before`` and ``<kind>_after``: the samples that bracket each frame."""
     measures = {}
     for kind in kinds:
         measures[f"{kind}_before"] = previous(kind)
         measures[f"{kind}_after"] = following(kind)
-    return events.scan(**measures)
+    return measures
 
 
 def bracket_frames(messages: DataFrame) -> DataFrame:
     """Every frame with the steering and GPS samples just before and after it."""
-    return frame_rows(with_neighbours(drive_timeline(messages, LABELS)))
+    return frame_rows(drive_timeline(messages, LABELS).scan(**neighbours()))
 
 
 def bracket_pairs(kind: str) -> dict[str, Column]:

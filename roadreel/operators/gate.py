@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from roadreel.functions.names import on_topics
 from roadreel.functions.samples import MIN_SPEED, is_forward_gear, is_moving_forward, is_too_slow
 from roadreel.operators.alignment import drive_timeline, frame_rows
-from roadreel.operators.timeline import Timeline, count_before, following, max_before, previous
+from roadreel.operators.timeline import (
+    Measure,
+    Timeline,
+    count_before,
+    following,
+    max_before,
+    previous,
+)
 from roadreel.topics import CAMERA_TOPICS
 
 GATE_KINDS = ("steering", "gear")
@@ -33,7 +40,9 @@ class Gate:
 DEFAULT_GATE = Gate()
 
 
-def _with_run_lengths(events: Timeline, min_speeds: Mapping[str, float]) -> Timeline:
+def _with_run_lengths(
+    events: Timeline, min_speeds: Mapping[str, float], **also: Measure
+) -> Timeline:
     """Add, for each named minimum speed, how many good samples in a row precede each frame.
 
     That is the number of samples so far less their number at the last reset. A slow sample
@@ -43,6 +52,7 @@ def _with_run_lengths(events: Timeline, min_speeds: Mapping[str, float]) -> Time
         _samples=count_before("steering IS NOT NULL"),
         _gear=previous("gear"),
         _has_new_samples=previous("IF(steering IS NOT NULL OR NOT is_sample, is_sample, NULL)"),
+        **also,
     )
     in_wrong_gear = F.expr("NOT is_sample AND _has_new_samples") & ~is_forward_gear(
         "_gear.gear_state"
@@ -56,12 +66,12 @@ def _with_run_lengths(events: Timeline, min_speeds: Mapping[str, float]) -> Time
     earlier_resets = {name: max_before(f"_reset_{name}") for name in min_speeds}
     runs = {name: f"_samples - greatest({name}, _reset_{name}, 0)" for name in min_speeds}
     measured = counted.derive(**resets).scan(**earlier_resets).derive(**runs)
-    return measured.with_rows(measured.rows.select(*events.rows.columns, *min_speeds))
+    return measured.with_rows(measured.rows.select(*events.rows.columns, *also, *min_speeds))
 
 
-def with_gate(events: Timeline, gate: Gate = DEFAULT_GATE) -> Timeline:
-    """Add each frame's ``run_length`` and whether it is ``kept``."""
-    measured = _with_run_lengths(events, {"run_length": gate.min_speed})
+def with_gate(events: Timeline, gate: Gate = DEFAULT_GATE, **also: Measure) -> Timeline:
+    """Add each frame's ``run_length``, whether it is ``kept``, and any other measures."""
+    measured = _with_run_lengths(events, {"run_length": gate.min_speed}, **also)
     return measured.derive(kept=f"run_length > {gate.warmup}")
 
 

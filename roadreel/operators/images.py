@@ -14,21 +14,31 @@ from roadreel.functions.images import (
 
 _WIDTH = "coalesce(decoded.width, camera.width)"
 _HEIGHT = "coalesce(decoded.height, camera.height)"
-_PIXELS = """IF(source_format = 'raw',
-    roadreel_unpack_pixels(camera.data, camera.encoding, camera.width, camera.height, camera.step),
-    decoded.pixels)"""
+_PIXELS = """CASE WHEN error IS NOT NULL THEN NULL
+    WHEN source_format != 'raw' THEN decoded.pixels
+    ELSE roadreel_unpack_pixels(
+        camera.data, camera.encoding, camera.width, camera.height, camera.step) END"""
 
 
-def _with_decoded(frames: DataFrame, unless: str = "raw") -> DataFrame:
-    """Add ``source_format`` and, for compressed frames of another format than ``unless``, the
-    ``decoded`` image. Frames that an earlier step decoded are not decoded again."""
+def _examined(frames: DataFrame, trusted_format: str = "raw") -> DataFrame:
+    """Add ``source_format``, the ``decoded`` image of a compressed frame, and ``error``.
+
+    Frames in the trusted format are not decoded, nor are frames that an earlier step examined.
+    """
     if "decoded" in frames.columns:
         return frames
     jvm.install(frames.sparkSession)
-    decoded = f"""CASE WHEN source_format NOT IN ('raw', '{unless}')
+    decoded = f"""CASE WHEN source_format NOT IN ('raw', '{trusted_format}')
                        THEN roadreel_decode_image(camera.data, source_format) END"""
-    return frames.withColumn("source_format", source_format()).withColumn(
-        "decoded", F.expr(decoded)
+    error = (
+        F.when(F.expr("coalesce(length(camera.data), 0) = 0"), "no_data")
+        .when(F.expr("source_format = 'raw'"), raw_frame_error())
+        .otherwise(F.col("decoded.error"))
+    )
+    return (
+        frames.withColumn("source_format", source_format())
+        .withColumn("decoded", F.expr(decoded))
+        .withColumn("error", error)
     )
 
 
@@ -37,28 +47,23 @@ def validate_images(frames: DataFrame) -> DataFrame:
 
     The reasons are ``no_data``, ``undecodable``, ``not_colour``, ``bad_encoding`` and ``bad_size``.
     """
-    error = (
-        F.when(F.expr("coalesce(length(camera.data), 0) = 0"), "no_data")
-        .when(F.expr("source_format = 'raw'"), raw_frame_error())
-        .otherwise(F.col("decoded.error"))
-    )
     sizes = {
         "width": F.expr(f"IF(error IS NULL, {_WIDTH}, NULL)"),
         "height": F.expr(f"IF(error IS NULL, {_HEIGHT}, NULL)"),
     }
-    return _with_decoded(frames).withColumn("error", error).withColumns(sizes)
+    return _examined(frames).withColumns(sizes)
 
 
 def valid_images(frames: DataFrame) -> DataFrame:
     """The frames that ``validate_images`` accepts, with their size."""
     # A plain filter would be pushed below the decoding and decode every image a second time.
     once_if_valid = "explode(IF(error IS NULL, array(true), NULL)) AS _valid"
-    return validate_images(frames).selectExpr("*", once_if_valid).drop("_valid", "error")
+    return validate_images(frames).selectExpr("*", once_if_valid).drop("_valid")
 
 
-def with_pixels(valid_frames: DataFrame) -> DataFrame:
+def with_pixels(frames: DataFrame) -> DataFrame:
     """Add ``pixels``: rows from the top, pixels from the left, each blue, green, red."""
-    return _with_decoded(valid_frames).withColumn("pixels", F.expr(_PIXELS))
+    return _examined(frames).withColumn("pixels", F.expr(_PIXELS))
 
 
 def decode_images(frames: DataFrame) -> DataFrame:
@@ -71,8 +76,8 @@ def normalize_raw_images(frames: DataFrame) -> DataFrame:
     return with_pixels(valid_images(frames.where(~is_compressed())))
 
 
-def transcode_images(valid_frames: DataFrame, image_format: str) -> DataFrame:
-    """Add the image in the given format as ``encoded``.
+def transcode_images(frames: DataFrame, image_format: str) -> DataFrame:
+    """Add the image in the given format as ``encoded``, or null if it cannot be converted.
 
     Bytes that are in that format already are ``passed_through``, so that a JPEG never loses
     quality twice.
@@ -80,19 +85,15 @@ def transcode_images(valid_frames: DataFrame, image_format: str) -> DataFrame:
     require_format(image_format)
     converted = f"roadreel_encode_image({_PIXELS}, {_WIDTH}, {_HEIGHT}, '{image_format}')"
     return (
-        _with_decoded(valid_frames, unless=image_format)
+        _examined(frames, trusted_format=image_format)
         .withColumn("passed_through", F.expr(f"source_format = '{image_format}'"))
         .withColumn("encoded", F.expr(f"IF(passed_through, camera.data, {converted})"))
     )
 
 
-def with_channel_moments(checked_frames: DataFrame) -> DataFrame:
-    """Add ``moments``, each colour's mean and variance, to frames that ``validate_images`` saw.
-
-    They are null for an invalid frame.
-    """
-    moments = f"CASE WHEN width IS NOT NULL THEN roadreel_channel_moments({_PIXELS}) END"
-    return checked_frames.withColumn("moments", F.expr(moments))
+def with_channel_moments(frames: DataFrame) -> DataFrame:
+    """Add ``moments``: each colour's mean and variance, or null for an invalid frame."""
+    return _examined(frames).withColumn("moments", F.expr(f"roadreel_channel_moments({_PIXELS})"))
 
 
 def format_census(frames: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadreel.functions.clock import SECOND
 from roadreel.functions.names import camera_side, on_topics, sensor_kind
 from roadreel.functions.numbers import finite
-from roadreel.operators.alignment import drive_timeline, frame_rows, with_neighbours
+from roadreel.operators.alignment import drive_timeline, frame_rows, neighbours
 from roadreel.operators.gate import DEFAULT_GATE, Gate, with_gate
 from roadreel.operators.interpolation import with_estimates
 from roadreel.operators.sensors import filter_topics
@@ -21,6 +21,7 @@ from roadreel.operators.timeline import (
     previous,
 )
 from roadreel.operators.training import EXPORT_KINDS
+from roadreel.runtime import stage
 from roadreel.schemas import MESSAGE_KEY
 from roadreel.topics import SENSOR_FIELDS, topics_of
 
@@ -30,7 +31,7 @@ REORDER_BUFFER_NS = 240 * SECOND
 
 def missing_neighbours(messages: DataFrame, gate: Gate = DEFAULT_GATE) -> DataFrame:
     """Per drive, the kept frames whose labels are padded, and the age of the stalest label."""
-    frames = frame_rows(with_gate(with_neighbours(drive_timeline(messages, EXPORT_KINDS)), gate))
+    frames = frame_rows(with_gate(drive_timeline(messages, EXPORT_KINDS), gate, **neighbours()))
     return (
         frames.where("kept")
         .groupBy("dataset")
@@ -111,10 +112,14 @@ def disorder_profile(messages: DataFrame, buffer_ns: int = REORDER_BUFFER_NS) ->
 def stamp_collisions(messages: DataFrame) -> DataFrame:
     """The stamps that several messages of one camera or sensor share, and the one that wins."""
     instant = ["dataset", "source", "stamp_ns"]
+    sourced = filter_topics(messages, topics_of("camera", *SENSOR_FIELDS)).withColumn(
+        "source", F.coalesce(camera_side(), sensor_kind())
+    )
+    # Collisions are rare, so a plain count finds them before the costly aggregates describe them.
+    shared = stage(sourced.groupBy(*instant).count().where("count > 1"))
     # A source has at most two topics, so the least and the greatest tell how many occur.
     return (
-        filter_topics(messages, topics_of("camera", *SENSOR_FIELDS))
-        .withColumn("source", F.coalesce(camera_side(), sensor_kind()))
+        sourced.join(shared, instant, "left_semi")
         .groupBy(*instant)
         .agg(
             F.expr("count(*) AS messages"),
@@ -122,6 +127,5 @@ def stamp_collisions(messages: DataFrame) -> DataFrame:
             F.expr("IF(min(topic) = max(topic), 1L, 2L) AS topics"),
             F.expr("max(struct(topic, bag_path, seq)) AS winner"),
         )
-        .where("messages > 1")
         .selectExpr("* EXCEPT (winner)", "winner.bag_path AS last_path", "winner.seq AS last_seq")
     )

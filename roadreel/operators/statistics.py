@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadreel.functions.numbers import finite
 from roadreel.operators.alignment import LABELS, bracket_frames, drive_timeline, frame_rows
 from roadreel.operators.gate import DEFAULT_GATE, GATE_KINDS, Gate, with_gate
-from roadreel.operators.images import validate_images, with_channel_moments
+from roadreel.operators.images import with_channel_moments
 from roadreel.operators.sensors import sensor_table
 
 # The labels that an export reports on, and their sensors.
@@ -51,7 +51,7 @@ def corpus_channel_statistics(messages: DataFrame, gate: Gate = DEFAULT_GATE) ->
     ``mean`` is the mean of the images' means and ``std`` the root of the mean of their variances,
     so every image weighs the same whatever its size.
     """
-    measured = with_channel_moments(validate_images(messages))
+    measured = with_channel_moments(messages)
     frames = frame_rows(with_gate(drive_timeline(measured, GATE_KINDS, ["moments"]), gate))
     channels = ", ".join(
         f"""struct('{colour}' AS channel, count(moments) AS images,

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from roadreel.runtime import stage, task_count
 
@@ -27,6 +27,10 @@ _MAX_SHARES = 4096
 _SLICES_PER_SHARE = 4
 _SAMPLES_PER_SLICE = 32
 
+_MIN_TASKS = 8
+_MIN_TASK_ROWS = 20_000
+_MAX_TASK_ROWS = 8_000_000
+
 _SLICE = "_slice"
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -113,6 +117,7 @@ class Timeline:
     at_most: int
     """An upper bound of the number of rows."""
     in_cut_group: Column | None = None
+    is_dealt_out: bool = False
 
     @classmethod
     def of(
@@ -125,11 +130,17 @@ class Timeline:
         """
         spark = rows.sparkSession
         uncut_rows = int(spark.conf.get(UNCUT_ROWS_SETTING, str(_DEFAULT_UNCUT_ROWS)))
-        if at_most is not None and at_most > uncut_rows:
-            rows, at_most = stage(rows), None
-        whole = cls(rows, tuple(by), tuple(order), rows.count() if at_most is None else at_most)
-        share = max(uncut_rows, whole.at_most // min(task_count(spark), _MAX_SHARES))
-        return whole if whole.at_most <= share else whole._cut_groups_above(share)
+        if at_most is not None:
+            if at_most <= uncut_rows:
+                return cls(rows, tuple(by), tuple(order), at_most)
+            rows = stage(rows)
+
+        sizes = rows.groupBy(*by).count()
+        total, largest = sizes.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+        core_rows = min(total // spark.sparkContext.defaultParallelism, _MAX_TASK_ROWS)
+        share = max(core_rows, uncut_rows, total // _MAX_SHARES)
+        whole = cls(rows, tuple(by), tuple(order), total)
+        return whole if largest <= share else whole._cut_groups_above(share)
 
     @property
     def is_cut(self) -> bool:
@@ -162,7 +173,7 @@ class Timeline:
             name: measure.window.format(value=f"({measure.value})", spec=spec)
             for name, measure in measures.items()
         }
-        scanned = self.derive(**columns)
+        scanned = self._dealt_out().derive(**columns)
         if not self.is_cut:
             return scanned
 
@@ -172,7 +183,7 @@ class Timeline:
             for name, measure in measures.items()
         }
         joined = scanned.rows.join(F.broadcast(outside), self.slice_key, "left")
-        return self.with_rows(joined.withColumns(merged).select(scanned.rows.columns))
+        return scanned.with_rows(joined.withColumns(merged).select(scanned.rows.columns))
 
     def across_slices(self, **measures: Measure) -> DataFrame:
         """One row per slice of the cut groups, with the measures taken over whole slices.
@@ -204,7 +215,7 @@ class Timeline:
         fraction = min(1.0, _SAMPLES_PER_SLICE * _SLICES_PER_SHARE / share)
         stride = max(1, round(share * fraction / _SLICES_PER_SHARE))
 
-        cuts, cut_count, groups = (
+        cuts = (
             keys.sample(fraction=fraction, seed=0)
             .selectExpr(
                 f"{key} AS cut",
@@ -212,28 +223,47 @@ class Timeline:
                 f"row_number() OVER ({spec}) AS place",
                 f"count(*) OVER ({spec} {_ALL_ROWS}) AS sampled",
             )
-            .where(f"sampled > {share * fraction} AND place % {stride} = 0")
-            .selectExpr("to_json(collect_list(cut))", "count(*)", "collect_set(group_hash)")
-            .first()
+            .where(f"sampled > {share * fraction / 2} AND place % {stride} = 0")
         )
-        if not cut_count:
+        sorted_cuts, groups, names = cuts.selectExpr(
+            "transform(sort_array(collect_list(cut)), cut -> to_json(cut))",
+            "collect_set(group_hash)",
+            f"collect_set(cut.{self.by[0]})",
+        ).first()
+        if not sorted_cuts:
             return self
 
-        sorted_cuts = F.sort_array(F.from_json(F.lit(cuts), ArrayType(keys.schema)))
         in_cut_group = F.expr(f"{group} IN ({', '.join(f'{value}L' for value in groups)})")
-        number = F.when(in_cut_group, _cuts_up_to(F.expr(key), sorted_cuts, cut_count))
-        return replace(self, rows=self.rows.withColumn(_SLICE, number), in_cut_group=in_cut_group)
+        keyed = self.rows.withColumn("_key", F.when(in_cut_group, F.expr(key)))
+        sliced = _with_slice_numbers(keyed, sorted_cuts, keys.schema).drop("_key")
+        # A scan can skip files by the names, which it cannot by their hashes.
+        return replace(self, rows=sliced, in_cut_group=F.col(self.by[0]).isin(names) & in_cut_group)
+
+    def _dealt_out(self) -> Timeline:
+        """Shuffle the slices to as many tasks as their rows call for.
+
+        Spark would go by bytes, which are few for the work that windows do on narrow rows.
+        """
+        if self.is_dealt_out:
+            return self
+        worthwhile = min(task_count(self.rows.sparkSession), self.at_most // _MIN_TASK_ROWS)
+        tasks = max(worthwhile, self.at_most // _MAX_TASK_ROWS, _MIN_TASKS)
+        return replace(self, rows=self.rows.repartition(tasks, *self.slice_key), is_dealt_out=True)
 
 
 def _window_spec(by: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)}"
 
 
-def _cuts_up_to(key: Column, sorted_cuts: Column, cut_count: int) -> Column:
-    """How many cuts lie at or before the key, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(cut_count.bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(sorted_cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
+def _with_slice_numbers(rows: DataFrame, sorted_cuts: list[str], key: StructType) -> DataFrame:
+    """Count the cuts, given as JSON, at or before each ``_key``.
 
-    return F.aggregate(steps, F.lit(0), advance)
+    This is a binary search with one projection per bit, which stays within generated code.
+    """
+    number = F.lit(0)
+    for bit in reversed(range(len(sorted_cuts).bit_length())):
+        pivots = ", ".join(sorted_cuts[(1 << bit) - 1 :: 2 << bit])
+        pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), ArrayType(key)), number)
+        is_passed = F.when(pivot <= F.col("_key"), 1).otherwise(0)
+        rows, number = rows.withColumn(_SLICE, 2 * number + is_passed), F.col(_SLICE)
+    return rows

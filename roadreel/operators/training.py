@@ -15,21 +15,17 @@ from roadreel.operators.alignment import (
     bracket_pairs,
     drive_timeline,
     frame_rows,
-    with_neighbours,
+    neighbours,
 )
 from roadreel.operators.gate import DEFAULT_GATE, Gate, with_gate
 from roadreel.operators.images import transcode_images, validate_images
 from roadreel.operators.sensors import frames_of
-from roadreel.operators.timeline import Timeline, count_before, group_count
-from roadreel.schemas import MESSAGE_KEY, TIE_BREAK
+from roadreel.schemas import MESSAGE_KEY
 from roadreel.sources.examples import TEXT_COLUMNS, TRAINING_FEATURES
 
 # The sensors that an export reads beside the cameras.
 EXPORT_KINDS = ("steering", "gps", "gear")
 
-# At 35 to 40 KB per image, this many make a shard of about 200 MB.
-SHARD_SIZE = 6000
-
 
 @dataclass(frozen=True)
 class Sampling:
@@ -90,7 +86,7 @@ def label_frames(messages: DataFrame, gate: Gate = DEFAULT_GATE) -> DataFrame:
     """
     checked = validate_images(messages)
     events = drive_timeline(checked, EXPORT_KINDS, keep=("frame_id", "error", "width", "height"))
-    return frame_rows(with_gate(with_neighbours(events), gate))
+    return frame_rows(with_gate(events, gate, **neighbours()))
 
 
 def with_outcomes(labelled_frames: DataFrame, sampling: Sampling) -> DataFrame:
@@ -108,47 +104,22 @@ def with_outcomes(labelled_frames: DataFrame, sampling: Sampling) -> DataFrame:
     )
 
 
-def assign_shards(frames: DataFrame, shard_size: int = SHARD_SIZE) -> DataFrame:
-    """Lay out each ``split``'s frames, by drive and time, in shards that differ by one at most.
-
-    Adds ``position``, the file name ``shard``, ``record_index`` and the size ``shard_records``. A
-    file name ends in the split's last shard number, not in the number of shards.
-    """
-
-    def first_position(number: str) -> str:
-        return f"(({number}) * _frames + _shards - 1) div _shards"
-
-    return (
-        Timeline.of(frames, ["split"], ["dataset", "stamp_ns", *TIE_BREAK])
-        .scan(position=count_before(), _frames=group_count())
-        .derive(
-            _shards=f"greatest(_frames div {shard_size}, 1)",
-            _frames="CAST(_frames AS DECIMAL(17))",
-        )
-        .derive(_number="CAST(position AS DECIMAL(17)) * _shards div _frames")
-        .derive(
-            shard="format_string('%s-%05d-of-%05d', split, _number, _shards - 1)",
-            record_index=f"position - {first_position('_number')}",
-            shard_records=f"{first_position('_number + 1')} - {first_position('_number')}",
-        )
-        .table()
-        .drop("_frames", "_shards", "_number")
-    )
+def with_images(valid_frames: DataFrame, messages: DataFrame, image_format: str) -> DataFrame:
+    """Add each frame's ``encoded`` image from ``messages``."""
+    images = frames_of(messages).select(*MESSAGE_KEY, "camera")
+    return transcode_images(valid_frames.join(images, list(MESSAGE_KEY)), image_format)
 
 
 def build_examples(
     frames: DataFrame,
-    messages: DataFrame,
-    image_format: str = "jpg",
+    image_format: str,
     dataset_id: int | Column = 0,
     keep: Sequence[str] = MESSAGE_KEY,
 ) -> DataFrame:
-    """Shape valid, bracketed frames into the training features, with the images from ``messages``.
+    """Shape bracketed frames that have their ``encoded`` image into the training features.
 
     Labels become 32-bit floats, and a null label becomes NaN.
     """
-    images = frames_of(messages).select(*MESSAGE_KEY, "camera")
-    encoded = transcode_images(frames.join(images, list(MESSAGE_KEY)), image_format)
     features = {
         "timestamp": F.col("stamp_ns"),
         "frame_id": F.expr("coalesce(frame_id, '')"),
@@ -168,4 +139,4 @@ def build_examples(
             value = f"array({', '.join(elements)})"
         sql_type = "STRING" if feature.column in TEXT_COLUMNS else feature.sql_type
         typed.append(f"CAST({value} AS {sql_type}) AS {feature.column}")
-    return encoded.withColumns(features).selectExpr(*keep, *typed)
+    return frames.withColumns(features).selectExpr(*keep, *typed)

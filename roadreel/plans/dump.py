@@ -12,7 +12,6 @@ Each drive's folder is mirrored in the output::
 from __future__ import annotations
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,24 +19,18 @@ from pyspark.sql import functions as F
 from roadreel import schemas
 from roadreel.functions.clock import format_nanos
 from roadreel.functions.images import require_format
-from roadreel.functions.names import image_filename
-from roadreel.operators.alignment import LABELS, drive_events, event_timeline, frame_rows
+from roadreel.functions.names import image_filename, on_topics, sensor_kind
+from roadreel.operators.alignment import LABELS
 from roadreel.operators.images import transcode_images, validate_images
-from roadreel.operators.interpolation import with_estimates
-from roadreel.operators.sensors import (
-    IDENTITY,
-    filter_topics,
-    frames_of,
-    message_counts,
-    sensor_table,
-)
+from roadreel.operators.interpolation import interpolate_frames
+from roadreel.operators.sensors import IDENTITY, filter_topics, frames_of, message_counts
 from roadreel.plans.inputs import SKIPPED_INPUT, Recordings, warn_of_skipped_input
 from roadreel.runtime import scratch, stage
 from roadreel.schemas import INVALID_FRAMES, MESSAGE_KEY, TIE_BREAK
 from roadreel.sources.csv_tables import (
     CSV_FILES,
     CsvTable,
-    csv_lines,
+    csv_line,
     read_csv_tables,
     write_csv_tables,
 )
@@ -45,7 +38,7 @@ from roadreel.sources.files import write_files
 from roadreel.sources.info_files import write_info_files
 from roadreel.sources.ledger import Ledger, Snapshot
 from roadreel.storage import Folder
-from roadreel.topics import topics_of
+from roadreel.topics import SENSOR_FIELDS, topics_of
 
 logger = logging.getLogger(__name__)
 
@@ -129,7 +122,7 @@ def dump_recordings(
     dump = Dump(messages.sparkSession, output_dir)
     admitted = recordings.files.where("status = 'admitted'")
 
-    tables = {table: _sensor_rows(messages, table) for table in SENSOR_TABLES}
+    tables, lines = SENSOR_TABLES, _sample_lines(messages)
     outputs = {
         _INFO_FILES: write_info_files(admitted, dump.folder),
         _COUNTS: message_counts(messages).withColumnRenamed("routed", "messages"),
@@ -138,14 +131,16 @@ def dump_recordings(
     with scratch(messages.sparkSession) as work:
         if not messages_only:
             frames = _checked_frames(messages, image_format, work)
-            valid = frames.where("reason IS NULL")
-            tables[CAMERA] = valid
-            tables[INTERPOLATED] = _interpolated_rows(valid, messages, message_count)
+            labelled = _interpolated(frames.where("reason IS NULL"), messages)
+            tables += (CAMERA, INTERPOLATED)
+            lines = lines.union(_frame_lines(labelled, CAMERA, INTERPOLATED))
             outputs[_QUARANTINE] = frames.where("reason IS NOT NULL")
             outputs[_IMAGE_FILES] = _write_images(frames, messages, image_format, dump.folder, work)
 
         datasets = admitted.select("dataset").distinct()
-        outputs[_TABLE_FILES] = _write_tables(tables, datasets, dump.folder, 2 * message_count)
+        outputs[_TABLE_FILES] = write_csv_tables(
+            lines, tables, datasets, dump.folder, at_most=2 * message_count
+        )
         dump.ledger.commit("dump", outputs)
 
     warn_of_skipped_input(dump.ledger)
@@ -159,10 +154,10 @@ def dump_camera_table(messages: DataFrame, output_dir: str, image_format: str =
     dump = Dump(messages.sparkSession, output_dir)
     with scratch(messages.sparkSession) as work:
         frames = _checked_frames(messages, image_format, work)
-        tables = {CAMERA: frames.where("reason IS NULL")}
+        lines = _frame_lines(frames.where("reason IS NULL"), CAMERA)
         datasets = frames.select("dataset").distinct()
         outputs = {
-            _TABLE_FILES: _write_tables(tables, datasets, dump.folder, frames.count()),
+            _TABLE_FILES: write_csv_tables(lines, [CAMERA], datasets, dump.folder, frames.count()),
             _QUARANTINE: frames.where("reason IS NOT NULL"),
         }
         dump.ledger.commit("camera table", outputs)
@@ -181,33 +176,33 @@ def _checked_frames(messages: DataFrame, image_format: str, work: Folder) -> Dat
     return stage(checked.select(*IDENTITY, "frame_id", filename, "reason", "width", "height"), work)
 
 
-def _sensor_rows(messages: DataFrame, table: CsvTable) -> DataFrame:
-    """A sensor's samples with NaN as null, which is written as an empty field."""
-    samples = sensor_table(messages, table.name)
-    return samples.selectExpr(
-        *[
-            f"nanvl({name}, NULL) AS {name}" if sql_type == "double" else name
-            for name, sql_type in samples.dtypes
-        ]
+def _sample_lines(messages: DataFrame) -> DataFrame:
+    """Each sample as a line of its sensor's table. NaN is written as an empty field."""
+    choices = []
+    for table in SENSOR_TABLES:
+        values = ["stamp_ns"]
+        for column, field in SENSOR_FIELDS[table.name].items():
+            value = f"{table.name}.{field}"
+            values.append(f"nanvl({value}, NULL)" if table.columns[column] == "DOUBLE" else value)
+        choices.append(F.when(on_topics(topics_of(table.name)), csv_line(values)))
+    samples = filter_topics(messages, _topics(messages_only=True))
+    line = F.coalesce(*choices)
+    return samples.select(*IDENTITY, sensor_kind().alias("table"), line.alias("line"))
+
+
+def _frame_lines(frames: DataFrame, *tables: CsvTable) -> DataFrame:
+    """Each frame as a line of each of the tables."""
+    lines = [part for table in tables for part in (F.lit(table.name), csv_line(table.columns))]
+    return frames.selectExpr("*", "stamp_ns AS timestamp").select(
+        *IDENTITY, F.explode(F.create_map(lines)).alias("table", "line")
     )
 
 
-def _interpolated_rows(frames: DataFrame, messages: DataFrame, message_count: int) -> DataFrame:
+def _interpolated(frames: DataFrame, messages: DataFrame) -> DataFrame:
     samples = filter_topics(messages, topics_of(*LABELS))
     merged = frames.unionByName(samples, allowMissingColumns=True)
-    events = drive_events(merged, LABELS, keep=("frame_id", "filename", "width", "height"))
-    interpolated = frame_rows(with_estimates(event_timeline(events, message_count)))
-    return interpolated.withColumn("index", format_nanos("stamp_ns", separator=" ", digits=9))
-
-
-def _write_tables(
-    tables: dict[CsvTable, DataFrame], datasets: DataFrame, folder: Folder, at_most: int
-) -> DataFrame:
-    lines = [
-        csv_lines(table, rows.selectExpr("*", "stamp_ns AS timestamp"))
-        for table, rows in tables.items()
-    ]
-    return write_csv_tables(reduce(DataFrame.union, lines), list(tables), datasets, folder, at_most)
+    labelled = interpolate_frames(merged, keep=("frame_id", "filename", "width", "height"))
+    return labelled.withColumn("index", format_nanos("stamp_ns", separator=" ", digits=9))
 
 
 def _write_images(

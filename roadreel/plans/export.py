@@ -22,21 +22,21 @@ from pyspark.sql import functions as F
 from roadreel.functions.images import require_format
 from roadreel.operators.catalog import expected_counts
 from roadreel.operators.gate import Gate
-from roadreel.operators.sensors import filter_topics, shift_clocks
+from roadreel.operators.sensors import filter_topics, frames_of, shift_clocks
+from roadreel.operators.shards import SHARD_SIZE, assign_shards, gather_shards
 from roadreel.operators.statistics import label_statistics
 from roadreel.operators.totals import sum_with_total
 from roadreel.operators.training import (
     EXPORT_KINDS,
-    SHARD_SIZE,
     Sampling,
-    assign_shards,
+    assign_split,
     build_examples,
     label_frames,
     with_outcomes,
 )
 from roadreel.plans.inputs import SKIPPED_INPUT, Recordings, warn_of_skipped_input
 from roadreel.runtime import no_rows, scratch, stage
-from roadreel.schemas import INVALID_FRAMES, SAMPLES
+from roadreel.schemas import INVALID_FRAMES, NEIGHBOURS
 from roadreel.sources.examples import (
     TEXT_COLUMNS,
     TRAINING_FEATURES,
@@ -57,11 +57,10 @@ _MANIFEST = "export.json"
 _FRAMES = Snapshot(
     name="frames",
     schema=f"""
-        bag_path STRING, seq BIGINT, dataset STRING, stamp_ns BIGINT, frame_id STRING, side STRING,
-        kept BOOLEAN, error STRING, width INT, height INT, draw DOUBLE, outcome STRING,
-        split STRING, shard STRING, record_index BIGINT, shard_records BIGINT,
-        steering_before {SAMPLES["steering"]}, steering_after {SAMPLES["steering"]},
-        gps_before {SAMPLES["gps"]}, gps_after {SAMPLES["gps"]}""",
+        bag_path STRING, seq BIGINT, dataset STRING, topic STRING, stamp_ns BIGINT,
+        frame_id STRING, side STRING, kept BOOLEAN, error STRING, width INT, height INT,
+        draw DOUBLE, outcome STRING, split STRING,
+        shard STRING, record_index BIGINT, shard_records BIGINT, {NEIGHBOURS}""",
 )
 _QUARANTINE = Snapshot(name="quarantine", schema=INVALID_FRAMES)
 _COUNTS = Snapshot(name="counts", schema="outcome STRING, split STRING, frames BIGINT")
@@ -143,19 +142,29 @@ class Export:
     def reconciliation(self) -> DataFrame:
         return self.ledger.read(_RECONCILIATION)
 
-    def planned_shards(self) -> DataFrame:
-        return self.frames().where("record_index = 0").selectExpr("shard AS file_path")
-
-    def missing_shards(self) -> DataFrame:
-        """The planned shards that are not written yet. Namesakes from earlier runs do not count."""
-        earlier = self.ledger.read(_EARLIER_SHARDS)
-        written = shard_files(self.spark, self.records).join(earlier, earlier.columns, "left_anti")
-        return self.planned_shards().join(written, "file_path", "left_anti")
+    def shards(self) -> DataFrame:
+        """Every planned or present shard, with its planned ``records`` and its ``status``.
+
+        A planned shard is ``written``, or ``missing`` if there is no file of its name or only one
+        from before this export. A ``stale`` shard is left over from an earlier export.
+        """
+        planned = self.frames().where("record_index = 0")
+        earlier = self.ledger.read(_EARLIER_SHARDS).toDF("file_path", "earlier_ns")
+        status = """CASE WHEN shard_records IS NULL THEN 'stale'
+                         WHEN modified_ns IS NULL OR modified_ns = earlier_ns THEN 'missing'
+                         ELSE 'written' END"""
+        return (
+            shard_files(self.spark, self.records)
+            .join(earlier, "file_path", "left")
+            .join(planned.withColumnRenamed("shard", "file_path"), ["file_path", "split"], "full")
+            .selectExpr(
+                "file_path", "root", "split", "shard_records AS records", f"{status} AS status"
+            )
+        )
 
     def examples(self) -> DataFrame:
         """The examples as they are read back from this export's shards."""
-        files = shard_files(self.spark, self.records)
-        return read_training_examples(files.join(self.planned_shards(), "file_path"))
+        return read_training_examples(self.shards().where("status = 'written'"))
 
 
 def export_training_set(
@@ -271,7 +280,7 @@ def write_missing_shards(
     export: Export, recordings: Recordings, options: ExportOptions, at_most: int | None = None
 ) -> None:
     """Write the planned shards that are missing, or only the first ``at_most`` of them."""
-    missing = export.missing_shards().toDF("shard")
+    missing = export.shards().where("status = 'missing'").selectExpr("file_path AS shard")
     if at_most is not None:
         missing = missing.orderBy("shard").limit(at_most)
     frames = export.frames().join(missing, "shard", "left_semi")
@@ -280,21 +289,26 @@ def write_missing_shards(
 
 def finish_export(export: Export) -> None:
     """Mark an export complete, provided that all of its shards are there."""
-    if not export.missing_shards().isEmpty():
+    by_split = export.shards().groupBy("split")
+    totals = by_split.agg(
+        F.expr("count_if(status = 'missing') AS missing"),
+        F.expr("count_if(status = 'stale') AS stale"),
+        F.expr("sum(records) AS examples"),
+        F.expr("count(records) - 1 AS last_number"),
+    ).collect()
+    if any(total.missing for total in totals):
         raise RuntimeError("shards are missing; the input may have changed since it was planned")
 
-    last_shards = export.frames().where("split IS NOT NULL").groupBy("split")
     splits = {
-        split: {"examples": examples, "shards": f"records/{split}-*-of-{last.rpartition('-')[2]}"}
-        for split, examples, last in last_shards.agg(F.count("*"), F.max("shard")).collect()
+        split: {"examples": examples, "shards": f"records/{split}-*-of-{last_number:05d}"}
+        for split, _, _, examples, last_number in totals
+        if examples
     }
     manifest = {"complete": True, **export.ledger.notes(_PLANNED), "splits": splits}
     export.folder.write(_MANIFEST, json.dumps(manifest, indent=2, sort_keys=True).encode())
     export.ledger.commit(_COMPLETE, {})
     logger.info("exported to %s: %s", export.folder.uri, splits)
-
-    earlier = export.ledger.read(_EARLIER_SHARDS)
-    if stale := earlier.join(export.planned_shards(), "file_path", "left_anti").count():
+    if stale := sum(total.stale for total in totals):
         logger.warning("%d shards in %s belong to earlier exports", stale, export.records.uri)
 
 
@@ -302,9 +316,13 @@ def write_shards(
     laid_out_frames: DataFrame, messages: DataFrame, folder: Folder, options: ExportOptions
 ) -> None:
     """Fetch the frames' images from ``messages`` and write the shards of ``assign_shards``."""
-    place = ("shard", "record_index", "shard_records")
+    frames = frames_of(filter_topics(messages, options.camera_topics))
+    images = assign_split(frames, options.sampling)
     examples = build_examples(
-        laid_out_frames, messages, options.image_format, options.dataset_id, keep=place
+        gather_shards(laid_out_frames, images, options.image_format),
+        options.image_format,
+        options.dataset_id,
+        keep=("shard", "shard_records"),
     )
     shards = write_records(serialize_examples(examples), folder).count()
     logger.info("wrote %d shards to %s", shards, folder.uri)

@@ -102,7 +102,7 @@ def bracket_shifted_clocks(spark: SparkSession, folder: str) -> DataFrame:
         corpus.messages(spark, folder), steering_ns=200 * MILLISECOND, gps_ns=-500 * MILLISECOND
     )
     kinds = [*LABELS, "gear"]
-    events = alignment.with_neighbours(alignment.drive_timeline(shifted, kinds), kinds)
+    events = alignment.drive_timeline(shifted, kinds).scan(**alignment.neighbours(kinds))
     return alignment.frame_rows(events).selectExpr(
         *ROW,
         "steering_before.stamp_ns AS steer_prev_ns",

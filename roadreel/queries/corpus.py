@@ -29,8 +29,9 @@ def catalog(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_from_scans(read_table(spark, folder, "bag_infos"))
 
 
-def recordings(spark: SparkSession, folder: str) -> Recordings:
-    return Recordings.from_tables(catalog(spark, folder), messages(spark, folder))
+def recordings(spark: SparkSession, folder: str, to_decode: bool = False) -> Recordings:
+    rows = messages(spark, folder)
+    return Recordings.from_tables(catalog(spark, folder), spread(rows) if to_decode else rows)
 
 
 def bags(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,27 +11,24 @@ from roadreel.queries import corpus
 from roadreel.queries import sql_parts as sql
 from roadreel.queries.corpus import ROW
 from roadreel.runtime import checkpoint, fresh_folder
-from roadreel.sources.files import list_files
+from roadreel.sources.files import find_files
 from roadreel.sources.tables import read_table
 
 
 def camera_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write each drive's camera table, with true image sizes, as CSV and read it back."""
-    written = dump.dump_camera_table(corpus.messages(spark, folder), fresh_folder(spark, "dump"))
+    frames = corpus.frames_to_decode(spark, folder)
+    written = dump.dump_camera_table(frames, fresh_folder(spark, "dump"))
     return written.read(dump.CAMERA).drop("table")
 
 
 def dump_drives_png(spark: SparkSession, folder: str) -> DataFrame:
     """Dump the recordings with lossless images, and list the image files found afterwards."""
-    output = fresh_folder(spark, "dump")
-    written = dump.dump_recordings(corpus.recordings(spark, folder), output, "png").image_files()
-    path = F.expr("IF(dataset = '.', filename, concat(dataset, '/', filename))")
-    return (
-        written.drop("size_bytes")
-        .withColumn("file_path", path)
-        .join(list_files(spark, output, "*.png"), "file_path")
-        .select(written.columns)
-    )
+    recordings = corpus.recordings(spark, folder, to_decode=True)
+    written = dump.dump_recordings(recordings, fresh_folder(spark, "dump"), "png")
+    reported = written.image_files()
+    paths = reported.withColumn("file_path", F.concat_ws("/", "dataset", "filename"))
+    return find_files(paths.drop("size_bytes"), written.folder).select(reported.columns)
 
 
 def dump_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +73,7 @@ def export_resume(spark: SparkSession, folder: str) -> DataFrame:
     output = fresh_folder(spark, "export")
     stopped = export.Export(spark, output)
     export.plan_export(stopped, recordings, options)
-    half = stopped.planned_shards().count() // 2
+    half = stopped.frames().where("record_index = 0").count() // 2
     export.write_missing_shards(stopped, recordings, options, at_most=half)
 
     resumed = export.export_recordings(recordings, output, options, resume=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadreel.functions.names import camera_side
-from roadreel.operators import training
+from roadreel.operators import shards, training
 from roadreel.operators.sensors import frames_of
 from roadreel.operators.statistics import label_statistics
 from roadreel.plans.export import judge_frames
@@ -30,7 +30,7 @@ def build_examples(spark: SparkSession, folder: str) -> DataFrame:
     """The 17 training features of every valid frame that passes the gate, as a table."""
     messages = corpus.messages(spark, folder)
     frames = training.label_frames(messages).where("kept AND error IS NULL")
-    return training.build_examples(frames, messages)
+    return training.build_examples(training.with_images(frames, messages, "jpg"), "jpg")
 
 
 def assign_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +39,7 @@ def assign_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(["train"])
     )
     frames = frames_of(corpus.messages(spark, folder)).withColumn("split", F.explode(splits))
-    laid_out = training.assign_shards(frames)
+    laid_out = shards.assign_shards(frames)
     return laid_out.select("split", "bag_path", "seq", "position", "shard", "record_index")
 
 

@@ -39,6 +39,10 @@ SAMPLES = {
                      lat: DOUBLE, long: DOUBLE, alt: DOUBLE>""",
 }
 
+NEIGHBOURS = ", ".join(
+    f"{kind}_{side} {sample}" for kind, sample in SAMPLES.items() for side in ("before", "after")
+)
+
 LABELS = "angle DOUBLE, torque DOUBLE, speed DOUBLE, lat DOUBLE, long DOUBLE, alt DOUBLE"
 
 INVALID_FRAMES = """

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -15,7 +15,7 @@ from roadreel.functions.names import name_matches, parent_folder
 from roadreel.runtime import task_count
 from roadreel.sources.bag_format import Connection, UnreadableBag, read_chunk, read_index
 from roadreel.sources.files import deal_out, is_held, open_file
-from roadreel.sources.message_layout import DECODING_ERRORS, message_reader
+from roadreel.sources.message_layout import message_reader
 from roadreel.topics import TOPICS_BY_KIND
 from roadreel.workers import arrow_schema, flat_map
 
@@ -93,7 +93,8 @@ def decode_bags(
             .repartitionByRange(task_count(bags.sparkSession), "file_path", "span_start")
         )
     schema = f"{schemas.MESSAGES}, problem STRING"
-    decode = partial(_decode_span, topics=frozenset(topics), schema=arrow_schema(schema))
+    decoders = _Decoders(arrow_schema(schema))
+    decode = partial(_decode_span, topics=frozenset(topics), decoders=decoders)
     return flat_map(spans, decode, schema, weigh=_image_bytes)
 
 
@@ -117,7 +118,7 @@ def _image_bytes(message: dict) -> int:
     return len(message.get("camera", {}).get("data") or b"")
 
 
-def _decode_span(span: dict, topics: frozenset[str], schema: pa.Schema) -> Iterator[dict]:
+def _decode_span(span: dict, topics: frozenset[str], decoders: _Decoders) -> Iterator[dict]:
     """Decode the chunks that begin within one byte range of a file."""
     origin = {"bag_path": span["file_path"], "dataset": span["dataset"]}
     positions = range(span["span_start"], span["span_start"] + span["span_bytes"])
@@ -129,8 +130,8 @@ def _decode_span(span: dict, topics: frozenset[str], schema: pa.Schema) -> Itera
                 yield origin | {"problem": str(problem)}
             return
 
-        decoders = {
-            number: _MessageDecoder(connection, schema)
+        chosen = {
+            number: decoders[connection]
             for number, connection in connections.items()
             if not topics or connection.topic in topics
         }
@@ -138,7 +139,7 @@ def _decode_span(span: dict, topics: frozenset[str], schema: pa.Schema) -> Itera
         for chunk in chunks:
             first_seq, next_seq = next_seq, next_seq + chunk.counts.total()
             in_span = min(chunk.position, span["size_bytes"]) in positions
-            if not in_span or decoders.keys().isdisjoint(chunk.counts):
+            if not in_span or chosen.keys().isdisjoint(chunk.counts):
                 continue
             try:
                 messages = read_chunk(source, chunk)
@@ -146,36 +147,37 @@ def _decode_span(span: dict, topics: frozenset[str], schema: pa.Schema) -> Itera
                 yield origin | {"seq": first_seq, "problem": str(problem)}
                 continue
             for seq, (number, received_ns, body) in enumerate(messages, first_seq):
-                if number in decoders:
-                    message = decoders[number].decode(body)
+                if number in chosen:
+                    message = chosen[number](body)
                     message.update(origin, seq=seq, received_at=received_ns // 1000)
                     yield message
 
 
-class _MessageDecoder:
-    """Turns the message bodies of one connection into rows of the message table."""
+class _Decoders(dict):
+    """Per connection, a function that turns message bodies into rows of the message table."""
 
-    def __init__(self, connection: Connection, schema: pa.Schema):
+    def __init__(self, schema: pa.Schema):
+        super().__init__()
+        self._schema = schema
+
+    def __missing__(self, connection: Connection) -> Callable[[bytes], dict]:
         kind = _KIND_OF_TOPIC.get(connection.topic)
-        self._connection = connection
-        self._column = kind if kind in schema.names else None
-        payload = schema.field(kind).type if self._column else ()
-        self._wanted = pa.struct([_HEADER, *payload])
-        self._read = None
-
-    def decode(self, body: bytes) -> dict:
-        topic, message_type, definition = self._connection
-        try:
-            self._read = self._read or message_reader(message_type, definition, self._wanted)
-            fields, _ = self._read(body, 0)
-        except DECODING_ERRORS:
-            return {"topic": topic, "problem": "message does not fit its definition"}
-        header = fields.get("header") or {}
-        message = {
-            "topic": topic,
-            "stamp_ns": header.get("stamp") or 0,
-            "frame_id": header.get("frame_id"),
-        }
-        if self._column:
-            message[self._column] = fields
-        return message
+        column = kind if kind in self._schema.names else None
+        wanted = pa.struct([_HEADER, *(self._schema.field(column).type if column else ())])
+        read = message_reader(connection.message_type, connection.definition, wanted)
+        self[connection] = partial(_decode_message, read, connection.topic, column)
+        return self[connection]
+
+
+def _decode_message(
+    read: Callable[[bytes], dict | None], topic: str, column: str | None, body: bytes
+) -> dict:
+    fields = read(body)
+    if fields is None:
+        return {"topic": topic, "problem": "message does not fit its definition"}
+    header = fields.get("header") or {}
+    stamp, frame_id = header.get("stamp") or 0, header.get("frame_id")
+    message = {"topic": topic, "stamp_ns": stamp, "frame_id": frame_id}
+    if column:
+        message[column] = fields
+    return message

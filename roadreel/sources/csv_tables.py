@@ -6,12 +6,12 @@ its own header, so that a long drive is written and read by many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import csv
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadreel.functions.names import base_name, parent_folder
@@ -25,6 +25,8 @@ ROWS_PER_FILE = 1_000_000
 
 CSV_FILES = "dataset STRING, table STRING, file_path STRING, rows BIGINT, size_bytes BIGINT"
 
+_LINE_ORDER = ("stamp_ns", *TIE_BREAK)
+
 # Quotes are doubled and outer spaces kept, as RFC 4180 has it.
 _DIALECT = {
     "escape": '"',
@@ -43,15 +45,9 @@ class CsvTable(NamedTuple):
         return dict(column.split() for column in self.schema.split(","))
 
 
-def csv_lines(table: CsvTable, rows: DataFrame) -> DataFrame:
-    """Render rows that have the table's columns beside those that identify their message."""
-    line = F.concat(F.to_csv(F.struct(*table.columns), _DIALECT), F.lit("\n"))
-    return rows.withColumn("line", line).selectExpr(
-        "dataset",
-        f"'{table.name}' AS table",
-        f"struct(stamp_ns, {', '.join(TIE_BREAK)}) AS place",
-        "line",
-    )
+def csv_line(values: Iterable[str]) -> Column:
+    """One line of CSV from SQL expressions."""
+    return F.to_csv(F.expr(f"struct({', '.join(values)})"), _DIALECT)
 
 
 def write_csv_tables(
@@ -62,34 +58,39 @@ def write_csv_tables(
     at_most: int,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
-    """Write ``csv_lines`` in time order when the result is computed; it has one row per file.
+    """Write each message's ``line`` to its ``table``, in time order, when the result is computed.
 
     Each of the ``datasets`` gets each of the tables, if need be as a header alone. ``at_most`` is
-    an upper bound of the number of lines.
+    an upper bound of the number of lines. The result has one row per file.
     """
+    lines = lines.select("dataset", "table", *_LINE_ORDER, "line")
+    cases = " ".join(f"WHEN '{table.name}' THEN '{','.join(table.columns)}'" for table in tables)
+    header = f"CASE table {cases} END"
     if at_most <= rows_per_file:
-        lines = lines.withColumns({"part": F.lit(0), "opens_part": F.lit(False)})
+        lines = lines.withColumn("part", F.lit(0))
     else:
+        opens_later_part = f"position > 0 AND position % {rows_per_file} = 0"
         lines = (
-            Timeline.of(lines, ["dataset", "table"], ["place"], at_most)
+            Timeline.of(lines, ["dataset", "table"], _LINE_ORDER, at_most)
             .scan(position=count_before())
             .derive(
                 part=f"position div {rows_per_file}",
-                opens_part=f"position > 0 AND position % {rows_per_file} = 0",
+                line=rf"IF({opens_later_part}, concat({header}, '\n', line), line)",
             )
             .table()
         )
 
     names = F.explode(F.lit([table.name for table in tables])).alias("table")
-    first_parts = datasets.select("dataset", names, F.lit(0).alias("part"))
-    later_parts = lines.where("opens_part").select(first_parts.columns)
-    header_of = ", ".join(f"'{table.name}', '{','.join(table.columns)}\\n'" for table in tables)
-    headers = first_parts.union(later_parts).selectExpr("*", f"map({header_of})[table] AS line")
+    headers = datasets.select("dataset", names).selectExpr("*", "0 AS part", f"{header} AS line")
 
-    # A header has no place, and null sorts first.
+    # A header has no stamp, and null sorts first.
     suffix = "IF(part = 0, '.csv', format_string('.%05d.csv', part))"
-    pieces = lines.unionByName(headers, allowMissingColumns=True).selectExpr(
-        f"concat(dataset, '/', table, {suffix}) AS file_path", "place", "binary(line) AS content"
+    pieces = (
+        lines.unionByName(headers, allowMissingColumns=True)
+        .withColumn("file_path", F.expr(f"concat(dataset, '/', table, {suffix})"))
+        .repartition("file_path")
+        .sortWithinPartitions("file_path", *_LINE_ORDER)
+        .selectExpr("file_path", r"binary(concat(line, '\n')) AS content")
     )
     return write_joined_files(pieces, folder).select(
         parent_folder("file_path").alias("dataset"),

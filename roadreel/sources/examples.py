@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cache, partial
 from typing import NamedTuple
 
@@ -106,7 +106,7 @@ def parse_examples(
     A null payload gives only nulls.
     """
     columns = ", ".join(f"{feature.column} {feature.sql_type}" for feature in features)
-    extract = partial(_extract, features)
+    extract = partial(_extract, {feature.column: feature for feature in features})
     return convert_columns(records, ["payload"], extract, f"error STRING, {columns}")
 
 
@@ -151,20 +151,20 @@ def _kind_and_values(stored) -> tuple[str, Sequence]:
     return (kind, getattr(stored, kind).value) if kind else ("none", ())
 
 
-def _extract(features: Sequence[Feature], payload: bytes | None) -> dict:
+def _extract(features: Mapping[str, Feature], payload: bytes | None) -> dict:
     if payload is None:
         return {}
     stored = _stored_features(payload)
     if stored is None:
         return {"error": "malformed"}
     row = {}
-    for feature in features:
-        kind, values = _kind_and_values(stored.get(feature.name))
+    for column, (name, wanted_kind, count, default) in features.items():
+        kind, values = _kind_and_values(stored.get(name))
         if kind == "none":
-            values = [feature.default] * feature.count
-        elif (kind, len(values)) != (feature.kind, feature.count):
+            values = [default] * count
+        elif kind != wanted_kind or len(values) != count:
             return {"error": "wrong_feature"}
-        row[feature.column] = values[0] if feature.count == 1 else list(values)
+        row[column] = values[0] if count == 1 else values[:]
     return row
 
 

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from roadreel.runtime import stage, task_count
 from roadreel.storage import Folder
-from roadreel.workers import arrow_schema, convert_columns, flat_map, map_batches
+from roadreel.workers import arrow_schema, convert_columns, flat_map, map_batches, values_of
 
-LISTING = "file_path STRING, size_bytes BIGINT, modified_ns BIGINT, root STRING"
-WRITTEN_FILES = "file_path STRING, pieces BIGINT, size_bytes BIGINT"
+_SIZED_PATH = "file_path STRING, size_bytes BIGINT"
+_JOINED_FILES = f"{_SIZED_PATH}, pieces BIGINT"
+LISTING = f"{_SIZED_PATH}, modified_ns BIGINT, root STRING"
 
 # The tree is opened up level by level until it has this many branches for tasks to list.
 _LISTING_BRANCHES = 64
@@ -61,6 +62,19 @@ def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     return stage(flat_map(parts, files_in, LISTING))
 
 
+def find_files(paths: DataFrame, folder: Folder) -> DataFrame:
+    """The rows whose ``file_path`` exists, with its ``size_bytes``.
+
+    Unlike a listing, this spreads a folder of millions of files over many tasks.
+    """
+
+    def look_up(path: str) -> dict:
+        return {"file_path": path, "size_bytes": folder.info(path).size}
+
+    found = convert_columns(deal_out(paths), ["file_path"], look_up, _SIZED_PATH)
+    return found.where("size_bytes IS NOT NULL")
+
+
 def held_files(table: DataFrame, path: str = "file_path") -> DataFrame:
     """A table that holds whole files in its ``content`` column, as a table of files."""
     return table.selectExpr(
@@ -96,21 +110,20 @@ def write_files(files: DataFrame, folder: Folder) -> DataFrame:
         folder.write(path, content)
         return {"file_path": path, "size_bytes": len(content)}
 
-    written = "file_path STRING, size_bytes BIGINT"
-    return convert_columns(files, ["file_path", "content"], write, written)
+    return convert_columns(files, ["file_path", "content"], write, _SIZED_PATH)
 
 
 def write_joined_files(pieces: DataFrame, folder: Folder) -> DataFrame:
-    """Write the ``content`` of many rows to each ``file_path`` when the result is computed.
+    """Stream the ``content`` of many rows to each ``file_path`` when the result is computed.
 
-    Rows are sorted by ``place`` and streamed to their file. If they say in a ``pieces`` column how
-    many they should be, a file that would come out different fails the job and is not published.
-    The result has one row per file.
+    A file's rows must be adjacent and in order. If they say in a ``pieces`` column how many they
+    should be, a file that would come out different fails the job and is not published. The result
+    has one row per file.
     """
-    result_schema = arrow_schema(WRITTEN_FILES)
+    result_schema = arrow_schema(_JOINED_FILES)
 
     def write(batches):
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        rows = (row for batch in batches for row in zip(*map(values_of, batch.columns)))
         written = []
         for (path, expected), group in groupby(rows, itemgetter(0, 1)):
             with folder.publishing(path) as sink:
@@ -121,5 +134,4 @@ def write_joined_files(pieces: DataFrame, folder: Folder) -> DataFrame:
         yield pa.RecordBatch.from_pylist(written, result_schema)
 
     expected = "pieces" if "pieces" in pieces.columns else "bigint(NULL) AS pieces"
-    ordered = pieces.repartition("file_path").sortWithinPartitions("file_path", "place")
-    return map_batches(ordered.selectExpr("file_path", expected, "content"), write, WRITTEN_FILES)
+    return map_batches(pieces.selectExpr("file_path", expected, "content"), write, _JOINED_FILES)

@@ -96,9 +96,10 @@ class Ledger:
             outputs[table].write.partitionBy(*table.partition_by).parquet(path)
 
         with ThreadPoolExecutor() as pool:
-            inherit = inheritable_thread_target(self.spark)
-            for writing in [pool.submit(inherit(write), table) for table in outputs]:
-                writing.result()
+            # Each thread needs its own copy of the caller's job properties.
+            writes = [pool.submit(inheritable_thread_target(self.spark)(write), t) for t in outputs]
+        for finished in writes:
+            finished.result()
 
         tables = [table.name for table in changes]
         entry = {"label": label, "layer": layer, "tables": tables, "whole": whole, "notes": notes}

@@ -9,7 +9,6 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Callable
-from functools import lru_cache
 from typing import Any
 
 import pyarrow as pa
@@ -19,9 +18,6 @@ from roadreel.functions.clock import SECOND
 # Takes a body and an offset into it. Gives the value there and the offset after it.
 Reader = Callable[[bytes, int], tuple[Any, int]]
 
-# What a damaged definition or body can raise.
-DECODING_ERRORS = (ValueError, RecursionError, struct.error)
-
 # The numeric field types and their struct codes.
 _NUMBERS = {
     "bool": "B",
@@ -45,9 +41,28 @@ _SECTION = re.compile(r"^=+\s*MSG:\s*(\S+)\s*$", re.MULTILINE)
 _FIELD = re.compile(r"^[ \t]*([\w/]+)(\[\d*])?[ \t]+(\w+)\s*?(?:#.*)?$", re.MULTILINE)
 
 
-@lru_cache(maxsize=1024)
-def message_reader(message_type: str, definition: str, wanted: pa.StructType) -> Reader:
-    """A reader that gives the ``wanted`` fields of a message as nested dictionaries."""
+def message_reader(
+    message_type: str, definition: str, wanted: pa.StructType
+) -> Callable[[bytes], dict | None]:
+    """A function that gives a body's ``wanted`` fields as nested dictionaries.
+
+    It gives None if the body does not fit the definition, or the definition makes no sense.
+    """
+    try:
+        read_fields = _compile(message_type, definition, wanted)
+    except (ValueError, RecursionError):
+        return lambda body: None
+
+    def read(body: bytes) -> dict | None:
+        try:
+            return read_fields(body, 0)[0]
+        except (ValueError, struct.error):
+            return None
+
+    return read
+
+
+def _compile(message_type: str, definition: str, wanted: pa.StructType) -> Reader:
     own_fields, *nested = _SECTION.split(definition)
     sections = {**dict(zip(nested[::2], nested[1::2])), message_type: own_fields}
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import io
 import struct
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,10 +83,10 @@ def _split_records(file: dict) -> Iterator[dict]:
 
 
 def write_records(records: DataFrame, folder: Folder) -> DataFrame:
-    """Write each ``payload`` to its ``shard`` at its ``record_index`` when the result is computed.
+    """Write each ``payload`` to its ``shard`` when the result is computed.
 
-    A shard is published only if it got all of its ``shard_records``. The result has one row per
-    shard.
+    A shard's rows must be adjacent and in order. It is published only if it got all of its
+    ``shard_records``. The result has one row per shard.
     """
     jvm.install(records.sparkSession)
     length = _little_endian_sql("length(payload)", 8)
@@ -93,7 +94,6 @@ def write_records(records: DataFrame, folder: Folder) -> DataFrame:
     payload_checksum = _little_endian_sql("roadreel_record_checksum(payload)", _CHECKSUM_BYTES)
     pieces = records.selectExpr(
         "shard AS file_path",
-        "record_index AS place",
         "shard_records AS pieces",
         f"concat({length}, {length_checksum}, payload, {payload_checksum}) AS content",
     )
@@ -101,6 +101,7 @@ def write_records(records: DataFrame, folder: Folder) -> DataFrame:
     return written.selectExpr("file_path AS shard", "pieces AS records", "size_bytes")
 
 
+@lru_cache(maxsize=1 << 16)
 def _length_checksum(length: int) -> int:
     """A length must be verified before it is followed, so this cannot wait for the JVM."""
     crc = length ^ 0xFFFFFFFF

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 _URI = re.compile(r"([a-zA-Z][\w+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_WRITE_BUFFER_BYTES = 64 << 10
 
 
 @cache
@@ -76,9 +77,12 @@ class Folder:
         filesystem, root = self._location
         return filesystem, "/".join([root, *parts])
 
-    def exists(self, path: str = "") -> bool:
+    def info(self, path: str = "") -> fs.FileInfo:
         filesystem, target = self._resolve(path)
-        return filesystem.get_file_info(target).type != fs.FileType.NotFound
+        return filesystem.get_file_info(target)
+
+    def exists(self, path: str = "") -> bool:
+        return self.info(path).type != fs.FileType.NotFound
 
     def entries(self, path: str = "", recursive: bool = False) -> Iterator[tuple[str, fs.FileInfo]]:
         """Files and folders below ``path``, hidden ones too, each with its relative path."""
@@ -108,11 +112,12 @@ class Folder:
         filesystem, target = self._resolve(path)
         parent = posixpath.dirname(target)
         draft = f"{parent}/.{uuid.uuid4().hex}.partial"
+        create = partial(filesystem.open_output_stream, draft, None, _WRITE_BUFFER_BYTES)
         try:
-            sink = filesystem.open_output_stream(draft, compression=None)
+            sink = create()
         except FileNotFoundError:
             filesystem.create_dir(parent)
-            sink = filesystem.open_output_stream(draft, compression=None)
+            sink = create()
         try:
             with sink:
                 yield sink

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from roadreel.functions.names import parent_folder
 from roadreel.operators.admission import admit_files
 from roadreel.operators.catalog import catalog_from_scans
 from roadreel.operators.readback import IMAGE_SIZE, check_records, shard_verdicts
 from roadreel.plans.ingest import MessageStore
 from roadreel.plans.verify import FAILED_RECORDS
-from roadreel.runtime import checkpoint
+from roadreel.runtime import checkpoint, spread
 from roadreel.sources.bags import only_bags
 from roadreel.sources.ledger import Keyed, Table
 from roadreel.sources.records import only_shards
@@ -39,7 +40,7 @@ class IngestStream(StreamJob):
         return self._run(only_bags(files), trigger)
 
     def _store(self, increment: DataFrame, label: str) -> None:
-        self.store.add(increment, label)
+        self.store.add(spread(increment, parent_folder("file_path")), label)
 
 
 class CatalogStream(StreamJob):
@@ -82,7 +83,7 @@ class VerifyStream(StreamJob):
         return self.ledger.read(_FAILED_RECORDS)
 
     def _store(self, increment: DataFrame, label: str) -> None:
-        records = checkpoint(check_records(increment, self.image_size))
+        records = checkpoint(check_records(spread(increment), self.image_size))
         failed = records.where("verdict != 'passed'")
         self.ledger.commit(
             label, {_VERDICTS: shard_verdicts(increment, records), _FAILED_RECORDS: failed}

@@ -10,7 +10,8 @@ from roadreel.operators.gate import DEFAULT_GATE, Gate
 from roadreel.operators.images import validate_images
 from roadreel.operators.quality import REORDER_BUFFER_NS
 from roadreel.operators.sensors import filter_topics, frames_of, shift_clocks
-from roadreel.operators.training import assign_shards, with_outcomes
+from roadreel.operators.shards import assign_shards
+from roadreel.operators.training import with_outcomes
 from roadreel.plans.export import (
     DEFAULT_OPTIONS,
     ExportOptions,
@@ -19,7 +20,7 @@ from roadreel.plans.export import (
     write_shards,
 )
 from roadreel.runtime import checkpoint
-from roadreel.schemas import INVALID_FRAMES, MESSAGE_KEY, SAMPLES
+from roadreel.schemas import INVALID_FRAMES, MESSAGE_KEY, NEIGHBOURS
 from roadreel.sources.ledger import Table
 from roadreel.streaming.arrivals import Inbox, StreamJob
 from roadreel.streaming.reorder import END_OF_DRIVE_TOPIC, align_frames, reorder_frames
@@ -28,12 +29,7 @@ _RELEASE = """bag_path STRING, seq BIGINT, dataset STRING, stamp_ns BIGINT,
               position BIGINT, mark_ns BIGINT, late BOOLEAN"""
 
 _REORDERED = Table(name="frames", schema=_RELEASE)
-_ALIGNED = Table(
-    name="frames",
-    schema=f"""{_RELEASE}, run_length BIGINT, kept BOOLEAN,
-        steering_before {SAMPLES["steering"]}, steering_after {SAMPLES["steering"]},
-        gps_before {SAMPLES["gps"]}, gps_after {SAMPLES["gps"]}""",
-)
+_ALIGNED = Table(name="frames", schema=f"{_RELEASE}, run_length BIGINT, kept BOOLEAN, {NEIGHBOURS}")
 _QUARANTINE = Table(name="quarantine", schema=INVALID_FRAMES)
 
 
@@ -120,10 +116,8 @@ class ExportStream(StreamJob):
         narrow = checked.select(*released.columns, "frame_id", "error", "width", "height")
         frames = checkpoint(with_outcomes(narrow, self.options.sampling))
 
-        written = frames.where("outcome = 'written'").withColumn(
-            "split", F.concat_ws("-", "split", F.lit(label))
-        )
-        laid_out = assign_shards(written, self.options.shard_size)
+        written = frames.where("outcome = 'written'")
+        laid_out = assign_shards(written, self.options.shard_size, series=f"{label}-")
         write_shards(laid_out, arrived, self.records, self.options)
         invalid = frames.where("outcome = 'invalid'").withColumnRenamed("error", "reason")
         self.ledger.commit(label, {_QUARANTINE: invalid})

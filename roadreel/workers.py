@@ -11,6 +11,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from importlib import resources
 from importlib.resources.abc import Traversable
+from itertools import pairwise
 from types import ModuleType
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from roadreel.runtime import shared_folder
 
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 << 20
+_PLAIN_TYPES = (pa.int32(), pa.int64(), pa.float32(), pa.float64(), pa.string(), pa.binary())
 
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
@@ -78,6 +80,19 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def values_of(column: pa.Array) -> list:
+    """``to_pylist``, but by way of NumPy where that is exact, which is many times faster."""
+    if column.null_count == len(column):
+        return [None] * len(column)
+    if column.null_count == 0:
+        if column.type in _PLAIN_TYPES:
+            return column.to_numpy(zero_copy_only=False).tolist()
+        if pa.types.is_list(column.type):
+            items = values_of(column.values)
+            return [items[start:end] for start, end in pairwise(values_of(column.offsets))]
+    return column.to_pylist()
+
+
 def map_batches(
     rows: DataFrame,
     transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
@@ -130,7 +145,7 @@ def convert_columns(
 
     def transform(batches):
         for batch in batches:
-            results = map(convert, *(batch[name].to_pylist() for name in inputs))
+            results = map(convert, *(values_of(batch[name]) for name in inputs))
             converted = pa.RecordBatch.from_pylist(list(results), added)
             columns = batch.select(passed_names).columns + converted.columns
             yield pa.RecordBatch.from_arrays(columns, passed_names + added.names)

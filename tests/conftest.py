@@ -12,7 +12,7 @@ from tests import odd_corpus
 def spark():
     # Two attempts per task, so that tests can make one fail.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("local[*,2]", **settings)
+    session = build_session("local[8,2]", **settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

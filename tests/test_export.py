@@ -5,6 +5,8 @@ import logging
 import math
 from collections import Counter
 from dataclasses import replace
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -119,6 +121,17 @@ def test_validation_set_is_gated_by_center_frames_alone(spark, corpus):
     assert_same_rows(jobs.export_validation_set(spark, corpus), expected)
 
 
+def test_a_resumed_export_equals_an_undisturbed_one(spark, corpus):
+    examples = drives.export(drives.combined_corpus(corpus))
+    expected = [
+        {"shard": shard, "records": len(records)}
+        | {"first_ns": records[0]["timestamp"], "last_ns": records[-1]["timestamp"]}
+        | {"center_records": sum(record["frame_id"] == "center_camera" for record in records)}
+        for shard, (*records,) in groupby(examples, itemgetter("shard"))
+    ]
+    assert_same_rows(jobs.export_resume(spark, corpus), expected)
+
+
 def test_every_frame_has_one_outcome(spark, corpus):
     rows = rows_of(jobs.export_train_validation(spark, corpus))
     draws = {(row["bag_path"], row["seq"]): row["draw"] for row in rows}

@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException, SparkRuntimeException
+from pyspark.sql import functions as F
 
 from roadreel.runtime import scratch, shared_folder, stage
 from roadreel.sources import ledger as ledgers
-from roadreel.sources.csv_tables import CsvTable, csv_lines, read_csv_tables, write_csv_tables
+from roadreel.sources.csv_tables import CsvTable, csv_line, read_csv_tables, write_csv_tables
 from roadreel.sources.files import list_files, write_joined_files
 from roadreel.sources.ledger import Grouped, Keyed, Ledger, Snapshot, Table
 from roadreel.storage import Folder
@@ -70,16 +71,16 @@ def test_a_retried_task_writes_each_piece_once(spark, tmp_path):
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("lost after writing")
 
-    pieces = spark.range(9).selectExpr(
-        "string(id % 2) AS file_path", "-id AS place", "binary(string(id)) AS content"
+    pieces = spark.range(0, 8, numPartitions=2).selectExpr(
+        "string(id div 4) AS file_path", "binary(string(id)) AS content"
     )
     written = write_joined_files(pieces, Folder.at(spark, tmp_path))
     assert written.mapInArrow(fail_first_attempt, written.schema).count() == 2
-    assert files_below(tmp_path) == {"0": b"86420", "1": b"7531"}
+    assert files_below(tmp_path) == {"0": b"0123", "1": b"4567"}
 
 
 def test_a_file_that_lacks_pieces_is_not_published(spark, tmp_path):
-    pieces = spark.sql("SELECT 'f' AS file_path, 0 AS place, 2L AS pieces, X'00' AS content")
+    pieces = spark.sql("SELECT 'f' AS file_path, 2L AS pieces, X'00' AS content")
     with pytest.raises(PythonException, match="should have 2 pieces"):
         write_joined_files(pieces, Folder.at(spark, tmp_path)).count()
     assert files_below(tmp_path) == {}
@@ -90,7 +91,9 @@ def test_a_long_csv_table_is_split_in_time_order(spark, tmp_path, cut_groups):
     texts = ["", " padded ", 'a, "b"', "line\nbreak", "back\\slash", "#ü夜", "NaN"]
     rows = [("a/b", n, "t", "f", n, texts[n % 7], n / 3 or None) for n in range(25)]
     schema = "dataset STRING, stamp_ns BIGINT, topic STRING, bag_path STRING, seq BIGINT"
-    lines = csv_lines(table, spark.createDataFrame(rows, f"{schema}, text STRING, value DOUBLE"))
+    lines = spark.createDataFrame(rows, f"{schema}, text STRING, value DOUBLE").withColumns(
+        {"table": F.lit("notes"), "line": csv_line(table.columns)}
+    )
     datasets = spark.createDataFrame([("a/b",), ("idle",)], "dataset STRING")
     folder = Folder.at(spark, tmp_path)
 

@@ -12,7 +12,7 @@ from roadreel.operators.catalog import expected_counts
 from roadreel.operators.gate import motion_gate
 from roadreel.operators.interpolation import interpolate_frames
 from roadreel.operators.recordings import combine_recordings
-from roadreel.operators.training import assign_shards
+from roadreel.operators.shards import assign_shards
 from tests.builders import (
     CENTER,
     EPOCH_NS,
