@@ -20,7 +20,7 @@ _PIXELS = """CASE WHEN error IS NOT NULL THEN NULL
         camera.data, camera.encoding, camera.width, camera.height, camera.step) END"""
 
 
-def _examined(frames: DataFrame, trusted_format: str = "raw") -> DataFrame:
+def _examined(frames: DataFrame, pixels: bool = True, trusted_format: str = "raw") -> DataFrame:
     """Add ``source_format``, the ``decoded`` image of a compressed frame, and ``error``.
 
     Frames in the trusted format are not decoded, nor are frames that an earlier step examined.
@@ -29,7 +29,7 @@ def _examined(frames: DataFrame, trusted_format: str = "raw") -> DataFrame:
         return frames
     jvm.install(frames.sparkSession)
     decoded = f"""CASE WHEN source_format NOT IN ('raw', '{trusted_format}')
-                       THEN roadreel_decode_image(camera.data, source_format) END"""
+                       THEN roadreel_decode_image(camera.data, source_format, {pixels}) END"""
     error = (
         F.when(F.expr("coalesce(length(camera.data), 0) = 0"), "no_data")
         .when(F.expr("source_format = 'raw'"), raw_frame_error())
@@ -42,23 +42,26 @@ def _examined(frames: DataFrame, trusted_format: str = "raw") -> DataFrame:
     )
 
 
+def _with_size(examined_frames: DataFrame) -> DataFrame:
+    sizes = {"width": _WIDTH, "height": _HEIGHT}
+    return examined_frames.withColumns(
+        {name: F.expr(f"IF(error IS NULL, {size}, NULL)") for name, size in sizes.items()}
+    )
+
+
 def validate_images(frames: DataFrame) -> DataFrame:
     """Add why a frame yields no colour image as ``error``, or else its ``width`` and ``height``.
 
     The reasons are ``no_data``, ``undecodable``, ``not_colour``, ``bad_encoding`` and ``bad_size``.
     """
-    sizes = {
-        "width": F.expr(f"IF(error IS NULL, {_WIDTH}, NULL)"),
-        "height": F.expr(f"IF(error IS NULL, {_HEIGHT}, NULL)"),
-    }
-    return _examined(frames).withColumns(sizes)
+    return _with_size(_examined(frames, pixels=False)).drop("decoded")
 
 
 def valid_images(frames: DataFrame) -> DataFrame:
-    """The frames that ``validate_images`` accepts, with their size."""
+    """The frames that ``validate_images`` accepts, with their size, ready for pixel work."""
     # A plain filter would be pushed below the decoding and decode every image a second time.
     once_if_valid = "explode(IF(error IS NULL, array(true), NULL)) AS _valid"
-    return validate_images(frames).selectExpr("*", once_if_valid).drop("_valid")
+    return _with_size(_examined(frames)).selectExpr("*", once_if_valid).drop("_valid")
 
 
 def with_pixels(frames: DataFrame) -> DataFrame:

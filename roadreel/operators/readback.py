@@ -25,8 +25,7 @@ _FIRST_SHARDS_READ = 64
 
 def read_examples(shards: DataFrame) -> DataFrame:
     """The intact records with the steering features, or with an ``error``."""
-    intact = read_records(shards).where("payload IS NOT NULL")
-    return parse_examples(intact.select("split", *RECORD_KEY, "payload"))
+    return parse_examples(shards).where("status = 'ok'").drop("status")
 
 
 def check_records(shards: DataFrame, image_size: tuple[int, int] = IMAGE_SIZE) -> DataFrame:
@@ -37,14 +36,15 @@ def check_records(shards: DataFrame, image_size: tuple[int, int] = IMAGE_SIZE) -
     """
     jvm.install(shards.sparkSession)
     width, height = image_size
-    image = F.call_function("roadreel_decode_image", "encoded", detect_format("encoded"))
+    image = F.expr("roadreel_decode_image(encoded, source_format, false)")
     image_fault = f"""coalesce(image.error,
         IF(image.width = {width} AND image.height = {height}, NULL, 'wrong_size'))"""
     verdict = f"""CASE WHEN status != 'ok' THEN 'damaged'
                        WHEN error IS NOT NULL THEN 'unparsed'
                        WHEN {image_fault} IS NOT NULL THEN 'bad_image' ELSE 'passed' END"""
     return (
-        parse_examples(read_records(shards).drop("byte_offset"))
+        parse_examples(shards)
+        .withColumn("source_format", detect_format("encoded"))
         .withColumn("image", image)
         .selectExpr(
             "split",
@@ -163,18 +163,12 @@ def audit_shard_sets(shards: DataFrame) -> DataFrame:
 
 def feature_profile(shards: DataFrame) -> DataFrame:
     """How many examples of each split have each feature with each type and length."""
-    payloads = read_records(shards).where("payload IS NOT NULL").select("split", "payload")
     # Each example also yields one entry of nulls, which counts the examples themselves.
-    return (
-        describe_examples(payloads)
+    counts = checkpoint(
+        describe_examples(shards)
         .selectExpr("split", "inline(array_append(features, NULL))")
         .groupBy("split", "feature", "kind", "value_count")
         .agg(F.count("*").alias("records"))
-        .transform(checkpoint)
-        .transform(_with_split_records)
     )
-
-
-def _with_split_records(counts: DataFrame) -> DataFrame:
     examples = counts.where("feature IS NULL").selectExpr("split", "records AS split_records")
     return counts.where("feature IS NOT NULL").join(examples, "split")

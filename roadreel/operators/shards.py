@@ -46,13 +46,13 @@ def assign_shards(frames: DataFrame, shard_size: int = SHARD_SIZE, series: str =
     )
 
 
-def gather_shards(laid_out_frames: DataFrame, images: DataFrame, image_format: str) -> DataFrame:
-    """Add each frame's ``encoded`` image. Every shard's rows come out adjacent and in order.
+def route_images(images: DataFrame, laid_out_frames: DataFrame, image_format: str) -> DataFrame:
+    """The ``encoded`` images that shards may need, each with its ``shard``.
 
     ``images`` are frames with their ``camera`` payload and the ``split`` they were drawn for.
     Joining them to the layout would shuffle all bytes once for the join and again for the shards.
-    Instead, a small table of routes says which stretch of each file goes to which shard. The bytes
-    go straight there, and in the shard's order each image lies just ahead of its frame.
+    They are joined to routes instead, which say what stretch of a file goes to which shard. These
+    are about as many as there are files and shards, and Spark broadcasts them if their size allows.
     """
     place = f"struct({', '.join(_FRAME_ORDER)})"
     run = F.expr(f"seq div {_ROUTE_MESSAGES}")
@@ -65,12 +65,18 @@ def gather_shards(laid_out_frames: DataFrame, images: DataFrame, image_format: s
     routed = (
         images.withColumn("run", run).join(routes, source).where(f"{place} BETWEEN first AND last")
     )
-    encoded = transcode_images(routed, image_format).select("shard", *_FRAME_ORDER, "encoded")
+    return transcode_images(routed, image_format).select("shard", *_FRAME_ORDER, "encoded")
+
 
+def gather_shards(laid_out_frames: DataFrame, routed_images: DataFrame) -> DataFrame:
+    """Add each frame's ``encoded`` image. Every shard's rows come out adjacent and in order.
+
+    One shuffle and one sort do both, because each image sorts just ahead of its frame.
+    """
     ahead = f"OVER (PARTITION BY shard ORDER BY {', '.join(_FRAME_ORDER)}, record_index)"
     return (
-        laid_out_frames.unionByName(encoded, allowMissingColumns=True)
-        .repartition(task_count(images.sparkSession), "shard")
+        laid_out_frames.unionByName(routed_images, allowMissingColumns=True)
+        .repartition(task_count(routed_images.sparkSession), "shard")
         .withColumns(
             {
                 "encoded": F.expr(f"lag(encoded) {ahead}"),

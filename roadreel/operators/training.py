@@ -21,7 +21,7 @@ from roadreel.operators.gate import DEFAULT_GATE, Gate, with_gate
 from roadreel.operators.images import transcode_images, validate_images
 from roadreel.operators.sensors import frames_of
 from roadreel.schemas import MESSAGE_KEY
-from roadreel.sources.examples import TEXT_COLUMNS, TRAINING_FEATURES
+from roadreel.sources.examples import LABEL_FEATURES, TEXT_COLUMNS
 
 # The sensors that an export reads beside the cameras.
 EXPORT_KINDS = ("steering", "gps", "gear")
@@ -104,19 +104,13 @@ def with_outcomes(labelled_frames: DataFrame, sampling: Sampling) -> DataFrame:
     )
 
 
-def with_images(valid_frames: DataFrame, messages: DataFrame, image_format: str) -> DataFrame:
-    """Add each frame's ``encoded`` image from ``messages``."""
-    images = frames_of(messages).select(*MESSAGE_KEY, "camera")
-    return transcode_images(valid_frames.join(images, list(MESSAGE_KEY)), image_format)
-
-
 def build_examples(
     frames: DataFrame,
     image_format: str,
     dataset_id: int | Column = 0,
     keep: Sequence[str] = MESSAGE_KEY,
 ) -> DataFrame:
-    """Shape bracketed frames that have their ``encoded`` image into the training features.
+    """Shape valid, bracketed frames into all training features but the image itself.
 
     Labels become 32-bit floats, and a null label becomes NaN.
     """
@@ -132,7 +126,7 @@ def build_examples(
         features |= bracket_pairs(kind)
 
     typed = []
-    for feature in TRAINING_FEATURES:
+    for feature in LABEL_FEATURES:
         value = feature.column
         if feature.kind == "float":
             elements = (f"nvl({value}[{place}], double('NaN'))" for place in range(feature.count))
@@ -140,3 +134,9 @@ def build_examples(
         sql_type = "STRING" if feature.column in TEXT_COLUMNS else feature.sql_type
         typed.append(f"CAST({value} AS {sql_type}) AS {feature.column}")
     return frames.withColumns(features).selectExpr(*keep, *typed)
+
+
+def with_images(frames: DataFrame, messages: DataFrame, image_format: str) -> DataFrame:
+    """Add each frame's ``encoded`` image from ``messages``."""
+    images = transcode_images(frames_of(messages), image_format)
+    return frames.join(images.select(*MESSAGE_KEY, "encoded"), list(MESSAGE_KEY))

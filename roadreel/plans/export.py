@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from roadreel.functions.images import require_format
 from roadreel.operators.catalog import expected_counts
 from roadreel.operators.gate import Gate
-from roadreel.operators.sensors import filter_topics, frames_of, shift_clocks
-from roadreel.operators.shards import SHARD_SIZE, assign_shards, gather_shards
+from roadreel.operators.sensors import IDENTITY, filter_topics, frames_of, shift_clocks
+from roadreel.operators.shards import SHARD_SIZE, assign_shards, gather_shards, route_images
 from roadreel.operators.statistics import label_statistics
 from roadreel.operators.totals import sum_with_total
 from roadreel.operators.training import (
@@ -40,12 +40,13 @@ from roadreel.schemas import INVALID_FRAMES, NEIGHBOURS
 from roadreel.sources.examples import (
     TEXT_COLUMNS,
     TRAINING_FEATURES,
+    example_payload,
     parse_examples,
-    serialize_examples,
+    serialize_labels,
 )
 from roadreel.sources.files import LISTING, list_files
 from roadreel.sources.ledger import Ledger, Snapshot
-from roadreel.sources.records import only_shards, read_records, write_records
+from roadreel.sources.records import only_shards, write_records
 from roadreel.storage import Folder
 from roadreel.topics import CAMERA_TOPICS, topics_of
 
@@ -318,13 +319,11 @@ def write_shards(
     """Fetch the frames' images from ``messages`` and write the shards of ``assign_shards``."""
     frames = frames_of(filter_topics(messages, options.camera_topics))
     images = assign_split(frames, options.sampling)
-    examples = build_examples(
-        gather_shards(laid_out_frames, images, options.image_format),
-        options.image_format,
-        options.dataset_id,
-        keep=("shard", "shard_records"),
-    )
-    shards = write_records(serialize_examples(examples), folder).count()
+    place = (*IDENTITY, "split", "shard", "record_index", "shard_records")
+    examples = build_examples(laid_out_frames, options.image_format, options.dataset_id, place)
+    routed = route_images(images, laid_out_frames, options.image_format)
+    gathered = gather_shards(serialize_labels(examples), routed)
+    shards = write_records(gathered.withColumn("payload", example_payload()), folder).count()
     logger.info("wrote %d shards to %s", shards, folder.uri)
 
 
@@ -336,7 +335,6 @@ def shard_files(spark: SparkSession, folder: Folder) -> DataFrame:
 
 def read_training_examples(shards: DataFrame) -> DataFrame:
     """All features of the intact examples in some shards, by ``shard`` and ``record_index``."""
-    records = read_records(shards).where("payload IS NOT NULL")
-    payloads = records.selectExpr("shard_path AS shard", "record_index", "payload")
-    examples = parse_examples(payloads, TRAINING_FEATURES).where("error IS NULL").drop("error")
+    parsed = parse_examples(shards, TRAINING_FEATURES).where("status = 'ok' AND error IS NULL")
+    examples = parsed.drop("split", "status", "error").withColumnRenamed("shard_path", "shard")
     return examples.withColumns({name: F.expr(f"string({name})") for name in TEXT_COLUMNS})

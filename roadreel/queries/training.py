@@ -30,7 +30,7 @@ def build_examples(spark: SparkSession, folder: str) -> DataFrame:
     """The 17 training features of every valid frame that passes the gate, as a table."""
     messages = corpus.messages(spark, folder)
     frames = training.label_frames(messages).where("kept AND error IS NULL")
-    return training.build_examples(training.with_images(frames, messages, "jpg"), "jpg")
+    return training.with_images(training.build_examples(frames, "jpg"), messages, "jpg")
 
 
 def assign_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.python.unix.domain.socket.enabled": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             **settings,
         }

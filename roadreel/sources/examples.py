@@ -6,8 +6,10 @@ from collections.abc import Mapping, Sequence
 from functools import cache, partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from roadreel.sources.records import read_records
 from roadreel.workers import convert_columns, require
 
 _SQL_TYPES = {"bytes": "BINARY", "float": "FLOAT", "int64": "BIGINT"}
@@ -54,7 +56,7 @@ class Feature(NamedTuple):
 
 
 # The features of an exported example. Pairs hold the samples before and after the frame.
-TRAINING_FEATURES = (
+LABEL_FEATURES = (
     Feature("image/timestamp", "int64"),
     Feature("image/frame_id", "bytes"),
     Feature("image/height", "int64"),
@@ -71,8 +73,9 @@ TRAINING_FEATURES = (
     Feature("gps/lat", "float", 2),
     Feature("gps/long", "float", 2),
     Feature("gps/alt", "float", 2),
-    Feature("image/encoded", "bytes"),
 )
+_IMAGE = Feature("image/encoded", "bytes")
+TRAINING_FEATURES = (*LABEL_FEATURES, _IMAGE)
 TEXT_COLUMNS = ("frame_id", "colorspace", "format")
 
 # The features that training on steering angles reads, with their defaults.
@@ -84,36 +87,38 @@ STEERING_FEATURES = (
 )
 
 
-def serialize_examples(
-    examples: DataFrame, features: Sequence[Feature] = TRAINING_FEATURES
-) -> DataFrame:
-    """Replace the features' columns with the encoded example, ``payload``."""
-    typed = {feature.column: feature.sql_type for feature in features}
-    columns = [
-        f"CAST({column} AS {typed[column]}) AS {column}" if column in typed else column
-        for column in examples.columns
-    ]
-    serialize = partial(_serialize, features)
-    return convert_columns(examples.selectExpr(*columns), typed, serialize, "payload BINARY")
+def serialize_labels(examples: DataFrame) -> DataFrame:
+    """Replace the columns of all features but the image with their encoding, ``labels``."""
+    columns = [feature.column for feature in LABEL_FEATURES]
+    as_bytes = examples.withColumns({name: F.expr(f"binary({name})") for name in TEXT_COLUMNS})
+    return convert_columns(as_bytes, columns, _serialize, "labels BINARY")
 
 
-def parse_examples(
-    records: DataFrame, features: Sequence[Feature] = STEERING_FEATURES
-) -> DataFrame:
-    """Replace ``payload`` with a column per wanted feature, or with an ``error``.
+def example_payload(labels: str = "labels", image: str = "encoded") -> Column:
+    """A whole encoded example. The image is added in the JVM, so it need not visit Python."""
+
+    def field(number: int, *parts: str) -> str:
+        return f"roadreel_proto_field({number}, concat({', '.join(parts)}))"
+
+    feature = field(1, field(1, image))
+    entry = field(1, field(1, f"binary('{_IMAGE.name}')"), field(2, feature))
+    return F.expr(field(1, labels, entry))
+
+
+def parse_examples(shards: DataFrame, features: Sequence[Feature] = STEERING_FEATURES) -> DataFrame:
+    """``read_records`` with a column per wanted feature, or else an ``error``.
 
     The errors are ``malformed`` and ``wrong_feature``, for another type or number of values.
-    A null payload gives only nulls.
     """
     columns = ", ".join(f"{feature.column} {feature.sql_type}" for feature in features)
     extract = partial(_extract, {feature.column: feature for feature in features})
-    return convert_columns(records, ["payload"], extract, f"error STRING, {columns}")
+    return read_records(shards, extract, f"error STRING, {columns}").drop("byte_offset", "payload")
 
 
-def describe_examples(records: DataFrame) -> DataFrame:
-    """Replace ``payload`` with the list of its ``features``, which is null if it is malformed."""
+def describe_examples(shards: DataFrame) -> DataFrame:
+    """``read_records`` with the list of each well-formed example's ``features``."""
     described = "features ARRAY<STRUCT<feature: STRING, kind: STRING, value_count: INT>>"
-    return convert_columns(records, ["payload"], _describe, described)
+    return read_records(shards, _describe, described)
 
 
 @cache
@@ -129,12 +134,12 @@ def _example_class() -> type:
     return _protobuf("message_factory").GetMessageClass(pool.FindMessageTypeByName("Example"))
 
 
-def _serialize(features: Sequence[Feature], *values) -> dict:
-    example = _example_class()()
-    add_entry = example.features.entries.add
-    for (name, kind, count, _), value in zip(features, values):
+def _serialize(*values) -> dict:
+    features = _example_class()().features
+    add_entry = features.entries.add
+    for (name, kind, count, _), value in zip(LABEL_FEATURES, values):
         getattr(add_entry(name=name).feature, kind).value.extend([value] if count == 1 else value)
-    return {"payload": example.SerializeToString()}
+    return {"labels": features.SerializeToString()}
 
 
 def _stored_features(payload: bytes) -> dict | None:
@@ -151,9 +156,7 @@ def _kind_and_values(stored) -> tuple[str, Sequence]:
     return (kind, getattr(stored, kind).value) if kind else ("none", ())
 
 
-def _extract(features: Mapping[str, Feature], payload: bytes | None) -> dict:
-    if payload is None:
-        return {}
+def _extract(features: Mapping[str, Feature], payload: bytes) -> dict:
     stored = _stored_features(payload)
     if stored is None:
         return {"error": "malformed"}

@@ -7,8 +7,8 @@ from __future__ import annotations
 
 import io
 import struct
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +29,8 @@ _READ_AHEAD_BYTES = 8 << 20
 _CRC32C_POLYNOMIAL = 0x82F63B78
 _CHECKSUM_DELTA = 0xA282EAD8
 
-_FRAMED = """shard_path STRING, record_index BIGINT, split STRING, status STRING,
-             byte_offset BIGINT, payload BINARY, checksum BIGINT"""
+_FRAMING = """shard_path STRING, record_index BIGINT, split STRING, status STRING,
+              byte_offset BIGINT, checksum BIGINT"""
 
 
 def only_shards(files: DataFrame, splits: Iterable[str] = SPLITS) -> DataFrame:
@@ -40,25 +40,32 @@ def only_shards(files: DataFrame, splits: Iterable[str] = SPLITS) -> DataFrame:
     return files.withColumn("split", split).where("split IS NOT NULL")
 
 
-def read_records(shards: DataFrame) -> DataFrame:
+def read_records(
+    shards: DataFrame, parse: Callable[[bytes], dict] = lambda payload: {}, parsed: str = ""
+) -> DataFrame:
     """One row per record begun in the files of ``only_shards``.
 
     ``status`` is ``ok``, ``bad_data``, ``bad_length`` or ``cut``. After the last two, the next
-    record cannot be found. Only ``ok`` records have a ``payload``.
+    record cannot be found. Only ``ok`` records have a ``payload``, and the further columns of the
+    schema ``parsed`` that ``parse`` makes of it while it is at hand.
     """
     jvm.install(shards.sparkSession)
     framed = flat_map(
-        deal_out(shards), _split_records, _FRAMED, weigh=lambda row: len(row.get("payload", b""))
+        deal_out(shards),
+        partial(_split_records, parse=parse),
+        ", ".join(filter(None, [_FRAMING, "payload BINARY", parsed])),
+        weigh=lambda record: len(record.get("payload", b"")),
     )
     status = "coalesce(status, IF(checksum = roadreel_record_checksum(payload), 'ok', 'bad_data'))"
+    contents = framed.columns[framed.columns.index("payload") :]
     return (
         framed.withColumn("status", F.expr(status))
-        .withColumn("payload", F.expr("IF(status = 'ok', payload, NULL)"))
+        .withColumns({name: F.expr(f"IF(status = 'ok', {name}, NULL)") for name in contents})
         .drop("checksum")
     )
 
 
-def _split_records(file: dict) -> Iterator[dict]:
+def _split_records(file: dict, parse: Callable[[bytes], dict]) -> Iterator[dict]:
     with open_file(file) as source:
         size = source.size()
         stream = io.BufferedReader(source, min(_READ_AHEAD_BYTES, size + 1))
@@ -79,7 +86,7 @@ def _split_records(file: dict) -> Iterator[dict]:
                 return
             payload = stream.read(length)
             checksum = int.from_bytes(stream.read(_CHECKSUM_BYTES), "little")
-            yield record | {"payload": payload, "checksum": checksum}
+            yield record | {"payload": payload, "checksum": checksum} | parse(payload)
 
 
 def write_records(records: DataFrame, folder: Folder) -> DataFrame:
