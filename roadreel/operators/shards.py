@@ -73,10 +73,13 @@ def gather_shards(laid_out_frames: DataFrame, routed_images: DataFrame) -> DataF
 
     One shuffle and one sort do both, because each image sorts just ahead of its frame.
     """
-    ahead = f"OVER (PARTITION BY shard ORDER BY {', '.join(_FRAME_ORDER)}, record_index)"
+    # Shards go to tasks in turn. They are few and large, so hashing would load tasks unevenly.
+    turn = F.expr("int(substring_index(substring_index(shard, '-of-', 1), '-', -1))")
+    ahead = f"OVER (PARTITION BY turn, shard ORDER BY {', '.join(_FRAME_ORDER)}, record_index)"
     return (
         laid_out_frames.unionByName(routed_images, allowMissingColumns=True)
-        .repartition(task_count(routed_images.sparkSession), "shard")
+        .withColumn("turn", turn)
+        .repartitionById(task_count(routed_images.sparkSession), "turn")
         .withColumns(
             {
                 "encoded": F.expr(f"lag(encoded) {ahead}"),
@@ -84,5 +87,5 @@ def gather_shards(laid_out_frames: DataFrame, routed_images: DataFrame) -> DataF
             }
         )
         .where("record_index IS NOT NULL AND has_image")
-        .drop("has_image")
+        .drop("turn", "has_image")
     )

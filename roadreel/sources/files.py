@@ -90,7 +90,7 @@ def deal_out(files: DataFrame) -> DataFrame:
     """Spread listed files evenly over the tasks that will read them. Held files stay put."""
     if is_held(files):
         return files
-    return files.repartition(task_count(files.sparkSession), "file_path")
+    return files.repartition(task_count(files.sparkSession))
 
 
 def open_file(file: dict) -> pa.NativeFile:
