@@ -1,21 +1,47 @@
-"""Command line for the batch jobs: ``python -m roadreel <job> ...``."""
+"""The command line: ``python -m roadreel <job> ...``."""
 
 from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import SparkSession
 
+import roadreel
+from roadreel import schemas
+from roadreel.functions.clock import MILLISECOND
 from roadreel.functions.images import IMAGE_FORMATS
+from roadreel.operators.gate import DEFAULT_GATE, Gate
 from roadreel.operators.readback import IMAGE_SIZE
+from roadreel.operators.shards import SHARD_SIZE
 from roadreel.operators.training import Sampling
-from roadreel.plans.dump import dump_datasets
-from roadreel.plans.export import ExportOptions, export_training_set
-from roadreel.plans.ingest import ingest_recordings
+from roadreel.plans.dump import dump_recordings, dumped_topics
+from roadreel.plans.export import ExportOptions, export_recordings
+from roadreel.plans.ingest import MessageStore, ingest_recordings
+from roadreel.plans.inputs import Recordings
 from roadreel.plans.verify import verify_training_set
+from roadreel.queries import all_queries
 from roadreel.runtime import build_session
+from roadreel.streaming.arrivals import Inbox, watch_tree
+from roadreel.streaming.files import CatalogStream, IngestStream, VerifyStream
+from roadreel.streaming.frames import AlignStream, ExportStream, ReorderStream
+from roadreel.streaming.interpolation import InterpolateStream
+from roadreel.streaming.progress import ProgressStream
+
+_SHOWN_ROWS = 100
+
+_STREAMS = {
+    "ingest": IngestStream,
+    "verify": VerifyStream,
+    "catalog": CatalogStream,
+    "reorder": ReorderStream,
+    "align": AlignStream,
+    "interpolate": InterpolateStream,
+    "progress": ProgressStream,
+    "export": ExportStream,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -23,67 +49,146 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return arguments.run(build_session(arguments.master), arguments)
+    return arguments.run(build_session(arguments.master), arguments) or 0
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="roadreel")
+    parser = argparse.ArgumentParser(prog="roadreel", description=roadreel.__doc__)
     parser.add_argument("--master", help="Spark master URL, if not set by spark-submit")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    dump = jobs.add_parser("dump", help="write images and CSV tables for each drive")
-    export = jobs.add_parser("export", help="write one sharded training set for all drives")
-    ingest = jobs.add_parser("ingest", help="decode bags into a shared message table")
-    for job, run in ((dump, _dump), (export, _export), (ingest, _ingest)):
+    dump = _add_command(jobs, "dump", _dump, run=_dump)
+    export = _add_command(jobs, "export", _export, run=_export)
+    ingest = _add_command(jobs, "ingest", _ingest, run=_ingest)
+    for job in (dump, export, ingest):
         job.add_argument("input", help="folder tree with one folder of bags per drive")
         job.add_argument("output", help="output folder")
-        job.set_defaults(run=run)
     for job in (dump, export):
-        job.add_argument("--image-format", choices=IMAGE_FORMATS, default="jpg")
-
+        job.add_argument("--from-store", action="store_true", help="input is an ingest's output")
+    dump.add_argument("--image-format", choices=IMAGE_FORMATS, default="jpg")
     dump.add_argument("--messages-only", action="store_true", help="write sensor tables only")
-    export.add_argument("--split", default="train", help="train, validation or a validation share")
-    export.add_argument("--keep", type=float, default=1.0, help="share of the frames to use")
-    export.add_argument("--seed", type=int, default=0, help="seed for --split and --keep")
-    export.add_argument("--center-only", action="store_true", help="ignore the side cameras")
     export.add_argument("--resume", action="store_true", help="finish a stopped export")
+    _add_export_options(export)
 
-    verify = jobs.add_parser("verify", help="read a training set back; fails if any record does")
+    verify = _add_command(jobs, "verify", _verify, run=_verify)
     verify.add_argument("input", help="folder of shards")
     verify.add_argument("--split", default="train")
     verify.add_argument("--report", help="folder for the list of failing records")
     verify.add_argument("--size", type=int, nargs=2, default=IMAGE_SIZE, metavar=("W", "H"))
-    verify.set_defaults(run=_verify)
+
+    stream = _add_command(jobs, "stream", _stream, run=_stream)
+    streams = stream.add_subparsers(required=True, metavar="stream", dest="stream")
+    for name, job_class in _STREAMS.items():
+        job = _add_command(streams, name, job_class)
+        job.add_argument("input", help="folder in which the input arrives")
+        job.add_argument("output", help="folder for the tables and the checkpoint")
+        job.add_argument("--once", action="store_true", help="take what has arrived, then stop")
+    streams.choices["progress"].add_argument("--scans", help="Parquet table of announced files")
+    _add_export_options(streams.choices["export"])
+
+    query = _add_command(jobs, "query", _query, run=_query)
+    queries = query.add_subparsers(required=True, metavar="query")
+    for name, function in all_queries().items():
+        job = _add_command(queries, name, function, query=function)
+        job.add_argument("corpus", help="folder of the corpus's Parquet tables")
+        job.add_argument("--output", help="new folder to store the result in, as Parquet")
     return parser
 
 
-def _dump(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    dump = dump_datasets(
-        spark, arguments.input, arguments.output, arguments.image_format, arguments.messages_only
+def _add_command(commands, name: str, documented, **defaults) -> argparse.ArgumentParser:
+    summary = documented.__doc__.splitlines()[0]
+    command = commands.add_parser(name, help=summary, description=summary)
+    command.set_defaults(**defaults)
+    return command
+
+
+def _add_export_options(job: argparse.ArgumentParser) -> None:
+    add = job.add_argument
+    add("--image-format", choices=IMAGE_FORMATS, default="jpg")
+    add("--split", default="train", help="train, validation or a validation share")
+    add("--keep", type=float, default=1.0, help="share of the frames to use")
+    add("--seed", type=int, default=0, help="seed for --split and --keep")
+    add("--center-only", action="store_true", help="ignore the side cameras")
+    add("--min-speed", type=float, default=DEFAULT_GATE.min_speed, help="m/s that count as moving")
+    add("--warmup", type=int, default=DEFAULT_GATE.warmup, help="samples before the gate opens")
+    add("--steering-offset-ms", type=int, default=0, help="added to steering and gear stamps")
+    add("--gps-offset-ms", type=int, default=0, help="added to GPS stamps")
+    add("--shard-size", type=int, default=SHARD_SIZE, help="examples per shard, at least")
+
+
+def _export_options(arguments: argparse.Namespace) -> ExportOptions:
+    return ExportOptions(
+        image_format=arguments.image_format,
+        sampling=Sampling(arguments.split, arguments.keep, arguments.seed),
+        center_only=arguments.center_only,
+        gate=Gate(arguments.min_speed, arguments.warmup),
+        steering_offset_ns=arguments.steering_offset_ms * MILLISECOND,
+        gps_offset_ns=arguments.gps_offset_ms * MILLISECOND,
+        shard_size=arguments.shard_size,
     )
-    dump.counts().orderBy("dataset").show(100, truncate=False)
-    return 0
 
 
-def _export(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    sampling = Sampling(arguments.split, arguments.keep, arguments.seed)
-    options = ExportOptions(arguments.image_format, sampling, arguments.center_only)
-    export = export_training_set(
-        spark, arguments.input, arguments.output, options, arguments.resume
-    )
+def _recordings(
+    spark: SparkSession, arguments: argparse.Namespace, topics: Iterable[str]
+) -> AbstractContextManager[Recordings]:
+    if arguments.from_store:
+        return nullcontext(MessageStore(spark, arguments.input).recordings())
+    return Recordings.from_bags(spark, arguments.input, topics)
+
+
+def _dump(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write images, sensor tables and interpolated labels for each drive."""
+    with _recordings(spark, arguments, dumped_topics(arguments.messages_only)) as recordings:
+        dump = dump_recordings(
+            recordings, arguments.output, arguments.image_format, arguments.messages_only
+        )
+    dump.counts().orderBy("dataset").show(_SHOWN_ROWS, truncate=False)
+
+
+def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write one sharded training set of the frames taken while driving forward."""
+    options = _export_options(arguments)
+    with _recordings(spark, arguments, options.topics) as recordings:
+        export = export_recordings(recordings, arguments.output, options, arguments.resume)
     export.counts().orderBy("outcome", "split").show()
     export.label_statistics().show()
-    return 0
 
 
-def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> int:
+def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Decode new bags into a message table that later jobs share."""
     store = ingest_recordings(spark, arguments.input, arguments.output)
     store.quarantine().groupBy("reason").count().show(truncate=False)
-    return 0
 
 
 def _verify(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Read a training set back. Fails if it is empty or any record is faulty."""
     result = verify_training_set(
         spark, arguments.input, arguments.split, arguments.report, tuple(arguments.size)
     )
     return 0 if 0 < result.records_read == result.examples_passed else 1
+
+
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Keep an output current while files arrive. Starting it again resumes it."""
+    trigger = {"availableNow": True} if arguments.once else {}
+    name, output = arguments.stream, arguments.output
+    inbox = Inbox(spark, arguments.input, schemas.SCANS if name == "catalog" else schemas.MESSAGES)
+    if name == "export":
+        query = ExportStream(spark, output, inbox, _export_options(arguments)).start(**trigger)
+    elif name in ("ingest", "verify"):
+        query = _STREAMS[name](spark, output).start(watch_tree(spark, arguments.input), **trigger)
+    else:
+        job = _STREAMS[name](spark, output)
+        if name == "progress" and arguments.scans:
+            job.announce(spark.read.schema(schemas.SCANS).parquet(arguments.scans))
+        query = job.start(inbox.stream(), **trigger)
+    query.awaitTermination()
+
+
+def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a ready-made query over a corpus of Parquet tables."""
+    result = arguments.query(spark, arguments.corpus)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(_SHOWN_ROWS)

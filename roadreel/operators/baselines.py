@@ -76,7 +76,8 @@ def acceleration_from_pedals(messages: DataFrame, max_age_ns: int = 2 * SECOND)
 def _fit(subject: str, examples: DataFrame, ridge: float) -> Baseline:
     examples = checkpoint(examples.withColumn("held_out", F.expr(_HELD_OUT)))
     training = examples.where("NOT held_out")
-    mean_label, varies = training.selectExpr("nvl(avg(label), 0)", "min(label) < max(label)").first()
+    summary = training.selectExpr("nvl(avg(label), 0)", "min(label) < max(label)")
+    mean_label, varies = summary.first()
 
     prediction = F.lit(mean_label)
     if varies:

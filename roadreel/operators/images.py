@@ -12,6 +12,8 @@ from roadreel.functions.images import (
     source_format,
 )
 
+_CHECK_COLUMNS = {"source_format", "error", "width", "height"}
+
 _WIDTH = "coalesce(decoded.width, camera.width)"
 _HEIGHT = "coalesce(decoded.height, camera.height)"
 _PIXELS = """CASE WHEN error IS NOT NULL THEN NULL
@@ -53,7 +55,10 @@ def validate_images(frames: DataFrame) -> DataFrame:
     """Add why a frame yields no colour image as ``error``, or else its ``width`` and ``height``.
 
     The reasons are ``no_data``, ``undecodable``, ``not_colour``, ``bad_encoding`` and ``bad_size``.
+    Frames that carry the result of an earlier check are not decoded again.
     """
+    if _CHECK_COLUMNS.issubset(frames.columns):
+        return frames
     return _with_size(_examined(frames, pixels=False)).drop("decoded")
 
 

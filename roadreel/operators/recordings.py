@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadreel.functions.names import on_topics, renamed
 from roadreel.operators.catalog import admitted_files, is_superseded_gps
 from roadreel.operators.sensors import filter_topics
+from roadreel.runtime import broadcast_if_small
 from roadreel.topics import KNOWN_TOPICS, SWAPPED_FRAME_IDS, SWAPPED_TOPICS
 
+# What must be known about an admitted file to correct its messages.
+FILE_FLAGS = ("swapped", "has_new_gps")
+
+
+def recorded_topics(topics: Iterable[str]) -> set[str]:
+    """The topics to read so as to have all of ``topics`` once miswired cameras are corrected."""
+    return {name for topic in topics for name in (topic, SWAPPED_TOPICS.get(topic, topic))}
+
 
 def swap_cameras(messages: DataFrame, where: str = "swapped") -> DataFrame:
     """Exchange the left and center cameras, in topic and frame id, on the rows that need it."""
@@ -23,16 +34,16 @@ def swap_cameras(messages: DataFrame, where: str = "swapped") -> DataFrame:
     )
 
 
-def combine_recordings(messages: DataFrame, files: DataFrame) -> DataFrame:
-    """The known messages of the admitted ``files``, whether these are split by time or by topic.
+def correct_messages(flagged_messages: DataFrame) -> DataFrame:
+    """The known ones among messages that carry the ``FILE_FLAGS``, without these columns.
 
     Miswired cameras are corrected, and a file with both GPS topics keeps only the newer one.
     """
-    verdicts = admitted_files(files).select("bag_path", "swapped", "has_new_gps")
-    return (
-        filter_topics(messages, KNOWN_TOPICS)
-        .join(verdicts, "bag_path")
-        .where(~is_superseded_gps())
-        .transform(swap_cameras)
-        .select(messages.columns)
-    )
+    known = filter_topics(flagged_messages, KNOWN_TOPICS)
+    return swap_cameras(known.where(~is_superseded_gps())).drop(*FILE_FLAGS)
+
+
+def combine_recordings(messages: DataFrame, files: DataFrame) -> DataFrame:
+    """The corrected messages of the admitted ``files``, be these split by time or by topic."""
+    flags = broadcast_if_small(admitted_files(files).select("bag_path", *FILE_FLAGS))
+    return correct_messages(messages.join(flags, "bag_path")).select(messages.columns)

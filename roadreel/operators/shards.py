@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadreel.operators.images import transcode_images
 from roadreel.operators.timeline import Timeline, count_before, group_count
-from roadreel.runtime import stage, task_count
+from roadreel.runtime import broadcast_if_small, checkpoint, task_count
 from roadreel.schemas import TIE_BREAK
 
 # At 35 to 40 KB per image, this many make a shard of about 200 MB.
@@ -14,7 +14,11 @@ SHARD_SIZE = 6000
 _FRAME_ORDER = ("dataset", "stamp_ns", *TIE_BREAK)
 
 # Routes are looked up per run of this many messages, so that a huge file is not one join key.
-_ROUTE_MESSAGES = 1 << 18
+_ROUTE_MESSAGES = 1 << 16
+
+# A task sorts about this many shards. More tasks than the limit would strain the shuffle.
+_SHARDS_PER_TASK = 4
+_MAX_TASKS = 1 << 15
 
 
 def assign_shards(frames: DataFrame, shard_size: int = SHARD_SIZE, series: str = "") -> DataFrame:
@@ -52,34 +56,46 @@ def route_images(images: DataFrame, laid_out_frames: DataFrame, image_format: st
     ``images`` are frames with their ``camera`` payload and the ``split`` they were drawn for.
     Joining them to the layout would shuffle all bytes once for the join and again for the shards.
     They are joined to routes instead, which say what stretch of a file goes to which shard. These
-    are about as many as there are files and shards, and Spark broadcasts them if their size allows.
+    are about as many as there are files and shards, and are broadcast if their size allows.
     """
-    place = f"struct({', '.join(_FRAME_ORDER)})"
     run = F.expr(f"seq div {_ROUTE_MESSAGES}")
     source = ["split", "bag_path", "run"]
-    routes = stage(
+    routes = checkpoint(
         laid_out_frames.withColumn("run", run)
         .groupBy(*source, "shard")
-        .agg(F.expr(f"min({place}) AS first"), F.expr(f"max({place}) AS last"))
+        .agg(
+            F.min("stamp_ns").alias("first_ns"),
+            F.max("stamp_ns").alias("last_ns"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+        )
     )
     routed = (
-        images.withColumn("run", run).join(routes, source).where(f"{place} BETWEEN first AND last")
+        images.withColumn("run", run)
+        .join(broadcast_if_small(routes), source)
+        .where("stamp_ns BETWEEN first_ns AND last_ns AND seq BETWEEN first_seq AND last_seq")
     )
     return transcode_images(routed, image_format).select("shard", *_FRAME_ORDER, "encoded")
 
 
-def gather_shards(laid_out_frames: DataFrame, routed_images: DataFrame) -> DataFrame:
+def gather_shards(
+    laid_out_frames: DataFrame, routed_images: DataFrame, shard_count: int
+) -> DataFrame:
     """Add each frame's ``encoded`` image. Every shard's rows come out adjacent and in order.
 
     One shuffle and one sort do both, because each image sorts just ahead of its frame.
     """
+    tasks = max(
+        min(shard_count, task_count(routed_images.sparkSession)),
+        min(shard_count // _SHARDS_PER_TASK, _MAX_TASKS),
+    )
     # Shards go to tasks in turn. They are few and large, so hashing would load tasks unevenly.
     turn = F.expr("int(substring_index(substring_index(shard, '-of-', 1), '-', -1))")
     ahead = f"OVER (PARTITION BY turn, shard ORDER BY {', '.join(_FRAME_ORDER)}, record_index)"
     return (
         laid_out_frames.unionByName(routed_images, allowMissingColumns=True)
         .withColumn("turn", turn)
-        .repartitionById(task_count(routed_images.sparkSession), "turn")
+        .repartitionById(tasks, "turn")
         .withColumns(
             {
                 "encoded": F.expr(f"lag(encoded) {ahead}"),

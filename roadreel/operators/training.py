@@ -104,6 +104,11 @@ def with_outcomes(labelled_frames: DataFrame, sampling: Sampling) -> DataFrame:
     )
 
 
+def outcome_counts(judged_frames: DataFrame) -> DataFrame:
+    """The ``frames`` written to each split, and those discarded for each reason."""
+    return judged_frames.groupBy("outcome", "split").agg(F.count("*").alias("frames"))
+
+
 def build_examples(
     frames: DataFrame,
     image_format: str,

@@ -25,7 +25,7 @@ from roadreel.operators.images import transcode_images, validate_images
 from roadreel.operators.interpolation import interpolate_frames
 from roadreel.operators.sensors import IDENTITY, filter_topics, frames_of, message_counts
 from roadreel.plans.inputs import SKIPPED_INPUT, Recordings, warn_of_skipped_input
-from roadreel.runtime import scratch, stage
+from roadreel.runtime import broadcast_if_small, checkpoint, scratch, stage
 from roadreel.schemas import INVALID_FRAMES, MESSAGE_KEY, TIE_BREAK
 from roadreel.sources.csv_tables import (
     CSV_FILES,
@@ -96,6 +96,12 @@ class Dump:
         return self.ledger.read(_COUNTS)
 
 
+def dumped_topics(messages_only: bool) -> tuple[str, ...]:
+    """The topics that a dump reads."""
+    sensors = [table.name for table in SENSOR_TABLES]
+    return topics_of(*sensors) if messages_only else topics_of("camera", *sensors)
+
+
 def dump_datasets(
     spark: SparkSession,
     input_dir: str,
@@ -108,7 +114,7 @@ def dump_datasets(
     ``messages_only`` leaves out the images, the camera table and the interpolated table.
     """
     require_format(image_format)
-    with Recordings.from_bags(spark, input_dir, _topics(messages_only)) as recordings:
+    with Recordings.from_bags(spark, input_dir, dumped_topics(messages_only)) as recordings:
         return dump_recordings(recordings, output_dir, image_format, messages_only)
 
 
@@ -117,15 +123,18 @@ def dump_recordings(
 ) -> Dump:
     """Dump recordings that are decoded already. Running again gives the same files."""
     require_format(image_format)
-    messages = filter_topics(recordings.messages, _topics(messages_only))
-    message_count = messages.count()
+    messages = filter_topics(recordings.messages, dumped_topics(messages_only))
+    counts = checkpoint(message_counts(messages).withColumnRenamed("routed", "messages"))
+    message_count, longest_table = counts.selectExpr(
+        "nvl(sum(messages), 0)", f"nvl(max(greatest(images, {', '.join(SENSOR_FIELDS)})), 0)"
+    ).first()
     dump = Dump(messages.sparkSession, output_dir)
     admitted = recordings.files.where("status = 'admitted'")
 
     tables, lines = SENSOR_TABLES, _sample_lines(messages)
     outputs = {
         _INFO_FILES: write_info_files(admitted, dump.folder),
-        _COUNTS: message_counts(messages).withColumnRenamed("routed", "messages"),
+        _COUNTS: counts,
         SKIPPED_INPUT: recordings.skipped_input(),
     }
     with scratch(messages.sparkSession) as work:
@@ -139,7 +148,7 @@ def dump_recordings(
 
         datasets = admitted.select("dataset").distinct()
         outputs[_TABLE_FILES] = write_csv_tables(
-            lines, tables, datasets, dump.folder, at_most=2 * message_count
+            lines, tables, datasets, dump.folder, longest_table
         )
         dump.ledger.commit("dump", outputs)
 
@@ -155,20 +164,16 @@ def dump_camera_table(messages: DataFrame, output_dir: str, image_format: str =
     with scratch(messages.sparkSession) as work:
         frames = _checked_frames(messages, image_format, work)
         lines = _frame_lines(frames.where("reason IS NULL"), CAMERA)
-        datasets = frames.select("dataset").distinct()
+        datasets = frames.groupBy("dataset").count()
+        (longest_table,) = datasets.selectExpr("nvl(max(count), 0)").first()
         outputs = {
-            _TABLE_FILES: write_csv_tables(lines, [CAMERA], datasets, dump.folder, frames.count()),
+            _TABLE_FILES: write_csv_tables(lines, [CAMERA], datasets, dump.folder, longest_table),
             _QUARANTINE: frames.where("reason IS NOT NULL"),
         }
         dump.ledger.commit("camera table", outputs)
     return dump
 
 
-def _topics(messages_only: bool) -> tuple[str, ...]:
-    sensors = [table.name for table in SENSOR_TABLES]
-    return topics_of(*sensors) if messages_only else topics_of("camera", *sensors)
-
-
 def _checked_frames(messages: DataFrame, image_format: str, work: Folder) -> DataFrame:
     """Frames without their bytes, with their file name and their size or the reason for none."""
     checked = validate_images(frames_of(messages)).withColumnRenamed("error", "reason")
@@ -185,7 +190,7 @@ def _sample_lines(messages: DataFrame) -> DataFrame:
             value = f"{table.name}.{field}"
             values.append(f"nanvl({value}, NULL)" if table.columns[column] == "DOUBLE" else value)
         choices.append(F.when(on_topics(topics_of(table.name)), csv_line(values)))
-    samples = filter_topics(messages, _topics(messages_only=True))
+    samples = filter_topics(messages, dumped_topics(messages_only=True))
     line = F.coalesce(*choices)
     return samples.select(*IDENTITY, sensor_kind().alias("table"), line.alias("line"))
 
@@ -211,7 +216,7 @@ def _write_images(
     """Write the last valid frame of each file name.
 
     The scan of the image bytes is joined with the frames to leave out, which are few, rather than
-    with those to write. It then needs no shuffle as long as Spark can broadcast them.
+    with those to write. It then needs no shuffle as long as these are small enough to broadcast.
     """
     last = F.expr(f"max(struct({', '.join(TIE_BREAK)}, width, height)) AS last")
     files = (
@@ -221,7 +226,7 @@ def _write_images(
         .select("dataset", "filename", "frames", "last.*")
     )
     key = list(MESSAGE_KEY)
-    left_out = stage(frames.select(key).join(files, key, "left_anti"), work)
+    left_out = broadcast_if_small(stage(frames.select(key).join(files, key, "left_anti"), work))
     images = (
         transcode_images(frames_of(messages).join(left_out, key, "left_anti"), image_format)
         .withColumn("filename", image_filename(image_format))

@@ -32,10 +32,11 @@ from roadreel.operators.training import (
     assign_split,
     build_examples,
     label_frames,
+    outcome_counts,
     with_outcomes,
 )
 from roadreel.plans.inputs import SKIPPED_INPUT, Recordings, warn_of_skipped_input
-from roadreel.runtime import no_rows, scratch, stage
+from roadreel.runtime import checkpoint, no_rows, scratch, stage
 from roadreel.schemas import INVALID_FRAMES, NEIGHBOURS
 from roadreel.sources.examples import (
     TEXT_COLUMNS,
@@ -44,7 +45,7 @@ from roadreel.sources.examples import (
     parse_examples,
     serialize_labels,
 )
-from roadreel.sources.files import LISTING, list_files
+from roadreel.sources.files import LISTING, find_files, list_files
 from roadreel.sources.ledger import Ledger, Snapshot
 from roadreel.sources.records import only_shards, write_records
 from roadreel.storage import Folder
@@ -143,29 +144,36 @@ class Export:
     def reconciliation(self) -> DataFrame:
         return self.ledger.read(_RECONCILIATION)
 
+    def planned_shards(self) -> DataFrame:
+        """Each shard's ``file_path``, its ``split`` and the ``records`` it is to hold."""
+        first_frames = self.frames().where("record_index = 0")
+        return first_frames.selectExpr("shard AS file_path", "split", "shard_records AS records")
+
     def shards(self) -> DataFrame:
-        """Every planned or present shard, with its planned ``records`` and its ``status``.
+        """The planned shards with whether each ``is_written``.
 
-        A planned shard is ``written``, or ``missing`` if there is no file of its name or only one
-        from before this export. A ``stale`` shard is left over from an earlier export.
+        A file of the right name does not count if it is from before this export.
         """
-        planned = self.frames().where("record_index = 0")
         earlier = self.ledger.read(_EARLIER_SHARDS).toDF("file_path", "earlier_ns")
-        status = """CASE WHEN shard_records IS NULL THEN 'stale'
-                         WHEN modified_ns IS NULL OR modified_ns = earlier_ns THEN 'missing'
-                         ELSE 'written' END"""
+        is_written = F.expr("modified_ns IS NOT NULL AND modified_ns IS DISTINCT FROM earlier_ns")
         return (
-            shard_files(self.spark, self.records)
+            find_files(self.planned_shards(), self.records)
             .join(earlier, "file_path", "left")
-            .join(planned.withColumnRenamed("shard", "file_path"), ["file_path", "split"], "full")
-            .selectExpr(
-                "file_path", "root", "split", "shard_records AS records", f"{status} AS status"
-            )
+            .withColumn("is_written", is_written)
+            .drop("earlier_ns")
         )
 
+    def stale_shards(self) -> DataFrame:
+        """The shards that earlier exports left under names that this one does not use."""
+        earlier = self.ledger.read(_EARLIER_SHARDS).select("file_path")
+        return earlier.join(self.planned_shards(), "file_path", "left_anti")
+
     def examples(self) -> DataFrame:
-        """The examples as they are read back from this export's shards."""
-        return read_training_examples(self.shards().where("status = 'written'"))
+        """The examples of a complete export, as they are read back from its shards."""
+        if not self.is_complete:
+            raise RuntimeError(f"the export in {self.folder.uri} is not complete")
+        shards = self.planned_shards().withColumn("root", F.lit(self.records.uri))
+        return read_training_examples(shards)
 
 
 def export_training_set(
@@ -266,13 +274,14 @@ def plan_export(export: Export, recordings: Recordings, options: ExportOptions)
         tables = {
             _FRAMES: laid_out,
             _QUARANTINE: frames.where("outcome = 'invalid'").withColumnRenamed("error", "reason"),
-            _COUNTS: frames.groupBy("outcome", "split").agg(F.count("*").alias("frames")),
+            _COUNTS: outcome_counts(frames),
             _STATISTICS: label_statistics(written),
             _RECONCILIATION: reconcile_export(recordings, frames, options),
             _EARLIER_SHARDS: shard_files(export.spark, export.records),
             SKIPPED_INPUT: recordings.skipped_input(),
         }
-        export.ledger.commit(_PLANNED, tables, options=asdict(options))
+        notes = {"options": asdict(options), "replaces": export.records.exists()}
+        export.ledger.commit(_PLANNED, tables, **notes)
     warn_of_skipped_input(export.ledger)
     warn_of_mismatches(export.reconciliation())
 
@@ -281,49 +290,60 @@ def write_missing_shards(
     export: Export, recordings: Recordings, options: ExportOptions, at_most: int | None = None
 ) -> None:
     """Write the planned shards that are missing, or only the first ``at_most`` of them."""
-    missing = export.shards().where("status = 'missing'").selectExpr("file_path AS shard")
-    if at_most is not None:
-        missing = missing.orderBy("shard").limit(at_most)
-    frames = export.frames().join(missing, "shard", "left_semi")
-    write_shards(frames, recordings.messages, export.records, options)
+    frames = export.frames().where("shard IS NOT NULL")
+    missing = export.planned_shards()
+    if export.records.exists() or at_most is not None:
+        missing = export.shards().where("NOT is_written").selectExpr("file_path AS shard")
+        if at_most is not None:
+            missing = missing.orderBy("shard").limit(at_most)
+        missing = checkpoint(missing)
+        frames = frames.join(missing, "shard", "left_semi")
+    write_shards(frames, missing.count(), recordings.messages, export.records, options)
 
 
 def finish_export(export: Export) -> None:
     """Mark an export complete, provided that all of its shards are there."""
     by_split = export.shards().groupBy("split")
     totals = by_split.agg(
-        F.expr("count_if(status = 'missing') AS missing"),
-        F.expr("count_if(status = 'stale') AS stale"),
-        F.expr("sum(records) AS examples"),
-        F.expr("count(records) - 1 AS last_number"),
+        F.bool_and("is_written").alias("is_written"),
+        F.sum("records").alias("examples"),
+        F.count("*").alias("shards"),
     ).collect()
-    if any(total.missing for total in totals):
+    if not all(total.is_written for total in totals):
         raise RuntimeError("shards are missing; the input may have changed since it was planned")
 
     splits = {
-        split: {"examples": examples, "shards": f"records/{split}-*-of-{last_number:05d}"}
-        for split, _, _, examples, last_number in totals
-        if examples
+        split: {"examples": examples, "shards": f"records/{split}-*-of-{shards - 1:05d}"}
+        for split, _, examples, shards in totals
     }
-    manifest = {"complete": True, **export.ledger.notes(_PLANNED), "splits": splits}
+    options = export.ledger.notes(_PLANNED)["options"]
+    manifest = {"complete": True, "options": options, "splits": splits}
     export.folder.write(_MANIFEST, json.dumps(manifest, indent=2, sort_keys=True).encode())
     export.ledger.commit(_COMPLETE, {})
     logger.info("exported to %s: %s", export.folder.uri, splits)
-    if stale := sum(total.stale for total in totals):
+    if export.ledger.notes(_PLANNED)["replaces"] and (stale := export.stale_shards().count()):
         logger.warning("%d shards in %s belong to earlier exports", stale, export.records.uri)
 
 
 def write_shards(
-    laid_out_frames: DataFrame, messages: DataFrame, folder: Folder, options: ExportOptions
+    laid_out_frames: DataFrame,
+    shard_count: int,
+    messages: DataFrame,
+    folder: Folder,
+    options: ExportOptions,
 ) -> None:
     """Fetch the frames' images from ``messages`` and write the shards of ``assign_shards``."""
+    if shard_count == 0:
+        return
     frames = frames_of(filter_topics(messages, options.camera_topics))
     images = assign_split(frames, options.sampling)
     place = (*IDENTITY, "split", "shard", "record_index", "shard_records")
     examples = build_examples(laid_out_frames, options.image_format, options.dataset_id, place)
     routed = route_images(images, laid_out_frames, options.image_format)
-    gathered = gather_shards(serialize_labels(examples), routed)
+    gathered = gather_shards(serialize_labels(examples), routed, shard_count)
     shards = write_records(gathered.withColumn("payload", example_payload()), folder).count()
+    if shards != shard_count:
+        raise RuntimeError(f"found the images for only {shards} of {shard_count} shards")
     logger.info("wrote %d shards to %s", shards, folder.uri)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadreel import schemas
 from roadreel.functions.names import drive_key, sensor_kind
+from roadreel.plans.inputs import Recordings
 from roadreel.sources.bags import (
     BAG_PATTERN,
     decode_bags,
@@ -46,6 +47,13 @@ class MessageStore:
         """The files, chunks and messages that could not be read, with the reason."""
         return unreadable_parts(self.ledger.read(_DECODED).where(f"kind = '{_UNREADABLE}'"))
 
+    def recordings(self) -> Recordings:
+        """The store's content as the input of a dump or an export."""
+        if not self.ledger.labels():
+            raise FileNotFoundError(f"there is no message store in {self.ledger.folder.uri}")
+        damaged_parts = self.quarantine().where("first_seq IS NOT NULL")
+        return Recordings.from_tables(self.catalog(), self.messages(), damaged_parts)
+
     def add(self, bags: DataFrame, label: str = "ingest") -> None:
         """Decode and store those of the bags that are new, in one commit.
 

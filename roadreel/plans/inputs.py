@@ -8,9 +8,17 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadreel.operators.admission import admit_files
-from roadreel.operators.recordings import combine_recordings
+from roadreel.operators.catalog import admitted_files
+from roadreel.operators.images import validate_images
+from roadreel.operators.recordings import (
+    FILE_FLAGS,
+    combine_recordings,
+    correct_messages,
+    recorded_topics,
+)
 from roadreel.runtime import checkpoint, scratch, stage
 from roadreel.sources.bags import (
     BAG_PATTERN,
@@ -21,6 +29,8 @@ from roadreel.sources.bags import (
 )
 from roadreel.sources.files import list_files
 from roadreel.sources.ledger import Ledger, Snapshot
+from roadreel.storage import Folder
+from roadreel.topics import KNOWN_TOPICS, topics_of
 
 logger = logging.getLogger(__name__)
 
@@ -37,29 +47,38 @@ class Recordings:
     messages: DataFrame
     """The combined messages of the admitted files."""
     unreadable: DataFrame | None = None
-    """Chunks and messages of admitted files that were lost in decoding."""
+    """Chunks and messages that were lost in decoding."""
 
     @classmethod
-    def from_tables(cls, catalog: DataFrame, messages: DataFrame) -> Recordings:
+    def from_tables(
+        cls, catalog: DataFrame, messages: DataFrame, unreadable: DataFrame | None = None
+    ) -> Recordings:
         """Recordings that were catalogued and decoded before."""
         files = checkpoint(admit_files(catalog))
-        return cls(files, combine_recordings(messages, files))
+        return cls(files, combine_recordings(messages, files), unreadable)
 
     @classmethod
     @contextmanager
     def from_bags(
-        cls, spark: SparkSession, input_dir: str, topics: Iterable[str] = ()
+        cls, spark: SparkSession, input_dir: str, topics: Iterable[str] = KNOWN_TOPICS
     ) -> Iterator[Recordings]:
         """Catalog a tree of bags and decode the chosen topics of those that are admitted.
 
-        The messages are kept in scratch space until the block ends, so bags are decoded once.
+        One pass decodes and corrects the messages and checks their images. The result is kept in
+        scratch space until the block ends, where later steps can read it without the image bytes.
         """
+        topics = recorded_topics(topics)
         with scratch(spark) as folder:
-            bags = list_files(spark, input_dir, BAG_PATTERN)
-            files = checkpoint(admit_files(stage(read_catalog(bags), folder)))
-            admitted = files.where("status = 'admitted'").selectExpr("bag_path AS file_path")
-            decoded = stage(decode_bags(bags.join(admitted, "file_path"), topics), folder)
-            messages = combine_recordings(readable_messages(decoded), files)
+            catalog = stage(read_catalog(list_files(spark, input_dir, BAG_PATTERN)), folder)
+            files = checkpoint(admit_files(catalog))
+            bags = admitted_files(files).withColumns(
+                {"file_path": F.col("bag_path"), "root": F.lit(Folder.at(spark, input_dir).uri)}
+            )
+            decoded = decode_bags(bags, topics, keep=FILE_FLAGS)
+            if not topics.isdisjoint(topics_of("camera")):
+                decoded = validate_images(decoded)
+            decoded = stage(decoded, folder)
+            messages = correct_messages(readable_messages(decoded))
             yield cls(files, messages, unreadable_parts(decoded))
 
     def skipped_input(self) -> DataFrame:

@@ -1,5 +1,36 @@
 """Ready-made queries over a corpus that is kept as Parquet tables in one folder.
 
 Each takes a session and that folder and returns a DataFrame. Where plain SQL can say what a query
-returns, a ``..._SQL`` constant beside it does so in DuckDB's dialect, and the tests compare the two.
+returns, a ``..._SQL`` constant beside it does so in DuckDB's dialect, and the tests compare them.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SUBJECTS = (
+    "catalog",
+    "sensors",
+    "alignment",
+    "gate",
+    "images",
+    "training",
+    "records",
+    "quality",
+    "geography",
+    "jobs",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by its name."""
+    return {
+        name: function
+        for subject in _SUBJECTS
+        for name, function in vars(importlib.import_module(f"{__name__}.{subject}")).items()
+        if inspect.isfunction(function)
+        and function.__module__ == f"{__name__}.{subject}"
+        and not name.startswith("_")
+    }

@@ -28,7 +28,8 @@ def dump_drives_png(spark: SparkSession, folder: str) -> DataFrame:
     written = dump.dump_recordings(recordings, fresh_folder(spark, "dump"), "png")
     reported = written.image_files()
     paths = reported.withColumn("file_path", F.concat_ws("/", "dataset", "filename"))
-    return find_files(paths.drop("size_bytes"), written.folder).select(reported.columns)
+    found = find_files(paths.drop("size_bytes"), written.folder).where("size_bytes IS NOT NULL")
+    return found.select(reported.columns)
 
 
 def dump_incremental(spark: SparkSession, folder: str) -> DataFrame:

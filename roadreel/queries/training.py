@@ -7,7 +7,7 @@ from roadreel.functions.names import camera_side
 from roadreel.operators import shards, training
 from roadreel.operators.sensors import frames_of
 from roadreel.operators.statistics import label_statistics
-from roadreel.plans.export import judge_frames
+from roadreel.plans.export import ExportOptions, judge_frames
 from roadreel.queries import corpus
 from roadreel.queries import sql_parts as sql
 from roadreel.queries.corpus import ROW
@@ -61,6 +61,12 @@ SELECT split, bag_path, seq, position, shard,
 FROM named"""
 
 
+def export_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of an export with a tenth for validation: its frames per outcome and split."""
+    options = ExportOptions(sampling=training.Sampling(split=0.1))
+    return training.outcome_counts(judge_frames(corpus.recordings(spark, folder).messages, options))
+
+
 def export_label_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, deviation and range of the angles and positions that a default export writes."""
     frames = judge_frames(corpus.recordings(spark, folder).messages)

@@ -1,18 +1,31 @@
-"""Sessions, and the intermediate results that jobs keep on shared storage."""
+"""Sessions, the intermediate results that jobs keep on shared storage, and the sizing of tasks."""
 
 from __future__ import annotations
 
+import atexit
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadreel.storage import Folder, locate
 
+# Session setting: a table of up to this many bytes, as measured, may be broadcast.
+BROADCAST_BYTES_SETTING = "spark.roadreel.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 256 << 20
+
+# A task that moves more than this is slow to repeat after its executor is lost.
+_MAX_TASK_BYTES = 1 << 30
+
+# After a run of small samples, Parquet would buffer 10,000 images before it looked at their size.
+PARQUET_OPTIONS = {"parquet.page.size.row.check.max": "200"}
+
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
     """A session with the recommended settings. The library works in any other session too."""
@@ -24,6 +37,8 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.python.unix.domain.socket.enabled": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # One increment of a stream generates more classes than the default cache holds.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **settings,
         }
     )
@@ -45,7 +60,17 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """The URI of an unused folder on shared storage."""
-    return (shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}").uri
+    return _unused(shared_folder(spark), purpose).uri
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Folder]:
+    """A new folder to ``stage`` tables in, which is removed when the block ends."""
+    folder = _unused(shared_folder(spark), "scratch")
+    try:
+        yield folder
+    finally:
+        _discard(folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -58,24 +83,12 @@ def stage(rows: DataFrame, parent: Folder | None = None) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table on shared storage.
 
     Unlike a checkpoint, the table can be read by column, and Spark knows its true size when it
-    chooses a join strategy.
+    chooses a join strategy. It lasts as long as its ``scratch`` folder, or else as this program.
     """
     spark = rows.sparkSession
-    table = (parent or shared_folder(spark)) / f"stage-{uuid.uuid4().hex}"
-    rows.write.parquet(table.uri)
-    return spark.read.schema(rows.schema).parquet(table.uri)
-
-
-@contextmanager
-def scratch(spark: SparkSession) -> Iterator[Folder]:
-    """A new folder to ``stage`` tables in, which is removed when the block ends."""
-    folder = Folder(fresh_folder(spark, "scratch"))
-    try:
-        yield folder
-    finally:
-        filesystem, path = locate(folder.uri)
-        with suppress(FileNotFoundError):
-            filesystem.delete_dir(path)
+    table = _unused(parent or _scratch_until_exit(shared_folder(spark)), "stage")
+    rows.write.options(**PARQUET_OPTIONS).parquet(table.uri)
+    return spark.read.schema(rows.schema).parquet(table.literal_uri)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -83,13 +96,49 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select().to(StructType.fromDDL(schema)).limit(0)
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to deal work out to when its cost is not told by its size in bytes."""
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a stored table of texts and numbers, and have it broadcast if its size allows.
+
+    This is for joins with image bytes, where a shuffle costs so much that a broadcast pays far
+    beyond Spark's own threshold. A larger table is joined by shuffle.
+    """
+    limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+    row_bytes = " + ".join(
+        f"16 + nvl(octet_length({name}), 0)" if sql_type == "string" else "8"
+        for name, sql_type in table.dtypes
+    )
+    (size,) = table.selectExpr(f"nvl(sum({row_bytes}), 0)").first()
+    return F.broadcast(table) if size <= int(limit) else table.hint("merge")
+
+
+def task_count(spark: SparkSession, size_bytes: int = 0) -> int:
+    """How many tasks to deal work out to when Spark cannot see how much work its rows stand for.
+
+    ``size_bytes`` is what the tasks will move in all, if that is known.
+    """
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    return max(shuffle_partitions, cores, size_bytes // _MAX_TASK_BYTES)
 
 
 def spread(scan: DataFrame, *by: Column) -> DataFrame:
     """Give every core a share of a small scan ahead of costly work; leave a large scan alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def _unused(parent: Folder, purpose: str) -> Folder:
+    return parent / f"{purpose}-{uuid.uuid4().hex}"
+
+
+@cache
+def _scratch_until_exit(shared: Folder) -> Folder:
+    folder = _unused(shared, "scratch")
+    atexit.register(_discard, folder)
+    return folder
+
+
+def _discard(own_scratch: Folder) -> None:
+    filesystem, path = locate(own_scratch.uri)
+    with suppress(FileNotFoundError):
+        filesystem.delete_dir(path)

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roadreel import schemas
 from roadreel.functions.names import name_matches, parent_folder
@@ -34,10 +33,10 @@ def only_bags(files: DataFrame, pattern: str = BAG_PATTERN) -> DataFrame:
     return files.where(name_matches("file_path", pattern))
 
 
-def _located(bags: DataFrame) -> DataFrame:
+def _located(bags: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     source = "content" if is_held(bags) else "root"
     dataset = parent_folder("file_path").alias("dataset")
-    return bags.select("file_path", dataset, "size_bytes", source)
+    return bags.select("file_path", dataset, "size_bytes", source, *keep)
 
 
 def read_catalog(bags: DataFrame) -> DataFrame:
@@ -72,30 +71,37 @@ def _describe(file: dict) -> Iterator[dict]:
 
 
 def decode_bags(
-    bags: DataFrame, topics: Iterable[str] = (), span_bytes: int = SPAN_BYTES
+    bags: DataFrame,
+    topics: Iterable[str] = (),
+    keep: Sequence[str] = (),
+    span_bytes: int = SPAN_BYTES,
 ) -> DataFrame:
     """The messages on the given topics, or on all if none are given, and what could not be read.
 
     An unreadable file, chunk or message gives one row with a ``problem`` in place of its
     messages. ``seq`` counts all messages of the file, so it depends neither on the choice of
-    topics nor on damage. Chunks without a chosen topic are not fetched.
+    topics nor on damage. Chunks without a chosen topic are not fetched. ``keep`` names columns of
+    the files to repeat on their messages, which saves a join.
     """
-    bags = _located(bags)
-    if is_held(bags):
-        spans = bags.withColumns({"span_start": F.lit(0), "span_bytes": F.expr("size_bytes + 1")})
-    else:
-        spans = (
-            bags.withColumn(
-                "span_bytes",
-                F.expr(f"greatest({span_bytes}, size_bytes div {_MAX_SPANS_PER_FILE})"),
-            )
-            .selectExpr("*", "explode(sequence(0L, size_bytes, span_bytes)) AS span_start")
-            .repartitionByRange(task_count(bags.sparkSession), "file_path", "span_start")
-        )
     schema = f"{schemas.MESSAGES}, problem STRING"
-    decoders = _Decoders(arrow_schema(schema))
-    decode = partial(_decode_span, topics=frozenset(topics), decoders=decoders)
-    return flat_map(spans, decode, schema, weigh=_image_bytes)
+    if keep:
+        schema += f", {bags.select(*keep).schema.toDDL()}"
+    decoders = _Decoders(arrow_schema(schemas.MESSAGES))
+    decode = partial(_decode_span, topics=frozenset(topics), keep=keep, decoders=decoders)
+    return flat_map(_spans(_located(bags, keep), span_bytes), decode, schema, weigh=_image_bytes)
+
+
+def _spans(bags: DataFrame, span_bytes: int) -> DataFrame:
+    """Cut files into byte ranges and deal these out in path order, which keeps drives together."""
+    if is_held(bags):
+        return bags.selectExpr("*", "0 AS span_start", "size_bytes + 1 AS span_bytes")
+    (total_bytes,) = bags.selectExpr("nvl(sum(size_bytes), 0)").first()
+    length = f"greatest({span_bytes}, size_bytes div {_MAX_SPANS_PER_FILE})"
+    return (
+        bags.selectExpr("*", f"{length} AS span_bytes")
+        .selectExpr("*", "explode(sequence(0L, size_bytes, span_bytes)) AS span_start")
+        .repartitionByRange(task_count(bags.sparkSession, total_bytes), "file_path", "span_start")
+    )
 
 
 def readable_messages(decoded: DataFrame) -> DataFrame:
@@ -118,9 +124,11 @@ def _image_bytes(message: dict) -> int:
     return len(message.get("camera", {}).get("data") or b"")
 
 
-def _decode_span(span: dict, topics: frozenset[str], decoders: _Decoders) -> Iterator[dict]:
+def _decode_span(
+    span: dict, topics: frozenset[str], keep: Sequence[str], decoders: _Decoders
+) -> Iterator[dict]:
     """Decode the chunks that begin within one byte range of a file."""
-    origin = {"bag_path": span["file_path"], "dataset": span["dataset"]}
+    origin = {"bag_path": span["file_path"]} | {name: span[name] for name in ("dataset", *keep)}
     positions = range(span["span_start"], span["span_start"] + span["span_bytes"])
     with open_file(span) as source:
         try:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from roadreel.functions.names import base_name, parent_folder
 from roadreel.operators.timeline import Timeline, count_before
+from roadreel.runtime import stage
 from roadreel.schemas import TIE_BREAK
 from roadreel.sources.files import deal_out, write_joined_files
 from roadreel.storage import Folder
@@ -55,23 +56,23 @@ def write_csv_tables(
     tables: Sequence[CsvTable],
     datasets: DataFrame,
     folder: Folder,
-    at_most: int,
+    longest_table: int,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Write each message's ``line`` to its ``table``, in time order, when the result is computed.
 
-    Each of the ``datasets`` gets each of the tables, if need be as a header alone. ``at_most`` is
-    an upper bound of the number of lines. The result has one row per file.
+    Each of the ``datasets`` gets each of the tables, if need be as a header alone. No drive's
+    table may have more lines than ``longest_table``. The result has one row per file.
     """
     lines = lines.select("dataset", "table", *_LINE_ORDER, "line")
     cases = " ".join(f"WHEN '{table.name}' THEN '{','.join(table.columns)}'" for table in tables)
     header = f"CASE table {cases} END"
-    if at_most <= rows_per_file:
+    if longest_table <= rows_per_file:
         lines = lines.withColumn("part", F.lit(0))
     else:
         opens_later_part = f"position > 0 AND position % {rows_per_file} = 0"
         lines = (
-            Timeline.of(lines, ["dataset", "table"], _LINE_ORDER, at_most)
+            Timeline.of(stage(lines), ["dataset", "table"], _LINE_ORDER)
             .scan(position=count_before())
             .derive(
                 part=f"position div {rows_per_file}",

@@ -11,10 +11,11 @@ from fnmatch import fnmatchcase
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadreel.runtime import stage, task_count
 from roadreel.storage import Folder
@@ -50,12 +51,7 @@ def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     def files_in(part: dict) -> Iterator[dict]:
         for path, info in folder.entries(part["path"], part["recursive"]):
             if info.is_file and fnmatchcase(info.base_name, pattern):
-                yield {
-                    "file_path": path,
-                    "size_bytes": info.size,
-                    "modified_ns": info.mtime_ns,
-                    "root": folder.uri,
-                }
+                yield _listed(folder, path, info)
 
     recursive = [False] * len(trunks) + [True] * len(branches)
     parts = spark.createDataFrame(pa.table({"path": trunks + branches, "recursive": recursive}))
@@ -63,16 +59,24 @@ def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
 
 
 def find_files(paths: DataFrame, folder: Folder) -> DataFrame:
-    """The rows whose ``file_path`` exists, with its ``size_bytes``.
+    """Add the columns of a listing to each ``file_path``. A missing file has no size or time.
 
     Unlike a listing, this spreads a folder of millions of files over many tasks.
     """
 
     def look_up(path: str) -> dict:
-        return {"file_path": path, "size_bytes": folder.info(path).size}
+        return _listed(folder, path, folder.info(path))
 
-    found = convert_columns(deal_out(paths), ["file_path"], look_up, _SIZED_PATH)
-    return found.where("size_bytes IS NOT NULL")
+    return convert_columns(deal_out(paths), ["file_path"], look_up, LISTING, folder.threads)
+
+
+def _listed(folder: Folder, path: str, info: fs.FileInfo) -> dict:
+    return {
+        "file_path": path,
+        "size_bytes": info.size,
+        "modified_ns": info.mtime_ns,
+        "root": folder.uri,
+    }
 
 
 def held_files(table: DataFrame, path: str = "file_path") -> DataFrame:
@@ -110,7 +114,7 @@ def write_files(files: DataFrame, folder: Folder) -> DataFrame:
         folder.write(path, content)
         return {"file_path": path, "size_bytes": len(content)}
 
-    return convert_columns(files, ["file_path", "content"], write, _SIZED_PATH)
+    return convert_columns(files, ["file_path", "content"], write, _SIZED_PATH, folder.threads)
 
 
 def write_joined_files(pieces: DataFrame, folder: Folder) -> DataFrame:
@@ -123,15 +127,25 @@ def write_joined_files(pieces: DataFrame, folder: Folder) -> DataFrame:
     result_schema = arrow_schema(_JOINED_FILES)
 
     def write(batches):
-        rows = (row for batch in batches for row in zip(*map(values_of, batch.columns)))
+        parts = (part for batch in batches for part in _joined_parts(batch))
         written = []
-        for (path, expected), group in groupby(rows, itemgetter(0, 1)):
+        for (path, expected), group in groupby(parts, itemgetter(0, 1)):
             with folder.publishing(path) as sink:
-                sizes = [sink.write(content) for _, _, content in group]
-                if expected not in (None, len(sizes)):
-                    raise ValueError(f"{path} should have {expected} pieces but got {len(sizes)}")
-            written.append({"file_path": path, "pieces": len(sizes), "size_bytes": sum(sizes)})
+                done = [(count, sink.write(content.as_buffer())) for _, _, count, content in group]
+                count, size = map(sum, zip(*done))
+                if expected not in (None, count):
+                    raise ValueError(f"{path} should have {expected} pieces but got {count}")
+            written.append({"file_path": path, "pieces": count, "size_bytes": size})
         yield pa.RecordBatch.from_pylist(written, result_schema)
 
     expected = "pieces" if "pieces" in pieces.columns else "bigint(NULL) AS pieces"
     return map_batches(pieces.selectExpr("file_path", expected, "content"), write, _JOINED_FILES)
+
+
+def _joined_parts(batch: pa.RecordBatch) -> Iterator[tuple[str, int | None, int, pa.BinaryScalar]]:
+    """Per file of a batch, its path, its expected and its present pieces, and their bytes."""
+    paths = pc.run_end_encode(batch["file_path"])
+    edges = np.concatenate([[0], paths.run_ends], dtype=np.int32)
+    contents = pc.binary_join(pa.ListArray.from_arrays(edges, batch["content"]), b"")
+    expected = batch["pieces"].take(edges[:-1])
+    return zip(values_of(paths.values), values_of(expected), np.diff(edges).tolist(), contents)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadreel.runtime import no_rows
+from roadreel.runtime import PARQUET_OPTIONS, no_rows
 from roadreel.storage import Folder
 
 _LOG = "log"
@@ -92,8 +92,8 @@ class Ledger:
                 whole.append(table.name)
 
         def write(table: Table) -> None:
-            path = (self.folder / table.name / layer).uri
-            outputs[table].write.partitionBy(*table.partition_by).parquet(path)
+            writer = outputs[table].write.options(**PARQUET_OPTIONS)
+            writer.partitionBy(*table.partition_by).parquet((self.folder / table.name / layer).uri)
 
         with ThreadPoolExecutor() as pool:
             # Each thread needs its own copy of the caller's job properties.
@@ -132,15 +132,14 @@ class Ledger:
         schema = f"{table.schema}, {_COMMIT} INT"
         root = self.folder / table.name
         paths = [
-            (root / layer).uri
+            (root / layer).literal_uri
             for number, layer in self._layers(table).items()
             if commits is None or number in commits
         ]
         if not paths:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", root.uri)
-        rows = reader.parquet(*map(_without_wildcards, paths))
-        return rows.select(StructType.fromDDL(schema).fieldNames())
+        return reader.parquet(*paths).select(StructType.fromDDL(schema).fieldNames())
 
     def _layers(self, table: Table) -> dict[int, str]:
         """The folders that make up a table, by commit number."""
@@ -162,10 +161,6 @@ def _entry_path(number: int) -> str:
     return f"{_LOG}/{number:08d}.json"
 
 
-def _without_wildcards(path: str) -> str:
-    return "".join(f"\\{letter}" if letter in "\\*?[]{}" else letter for letter in path)
-
-
 def _newest(rows: DataFrame, table: Keyed) -> DataFrame:
     newest = F.expr(f"max_by(struct({', '.join(rows.columns)}), {_COMMIT}) AS newest")
     return rows.groupBy(*table.key).agg(newest).select("newest.*")

@@ -16,8 +16,10 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _URI = re.compile(r"([a-zA-Z][\w+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _WRITE_BUFFER_BYTES = 64 << 10
+_REMOTE_THREADS = 16
 
 
 @cache
@@ -59,6 +61,16 @@ class Folder:
         """The URI without its scheme and host."""
         return _URI.fullmatch(self.uri).group(3) or ""
 
+    @property
+    def literal_uri(self) -> str:
+        """The URI for Spark's readers, which would take brackets and stars for wildcards."""
+        return _WILDCARD.sub(r"\\\g<0>", self.uri)
+
+    @property
+    def threads(self) -> int:
+        """How many small files a task should work on at once, to hide the storage's latency."""
+        return 1 if self.uri.startswith("file:") else _REMOTE_THREADS
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(f"{self.uri}/{name}")
 

@@ -1,15 +1,14 @@
-"""Where streams come from, and how each increment is stored exactly once."""
+"""Where streams come from."""
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from roadreel.sources.ledger import Ledger
 from roadreel.storage import Folder
 
 # Spark would ignore files that are a week older than the newest, but uploads come months late.
@@ -28,11 +27,13 @@ class Inbox:
     def stream(self) -> DataFrame:
         """The rows of the arriving files, oldest first, in increments of bounded size."""
         reader = self.spark.readStream.schema(self.schema).options(**_ANY_AGE)
-        return reader.option("maxBytesPerTrigger", self.bytes_per_increment).parquet(self.path)
+        reader = reader.option("maxBytesPerTrigger", self.bytes_per_increment)
+        return reader.parquet(Folder.at(self.spark, self.path).literal_uri)
 
-    def contents(self) -> DataFrame:
-        """The rows of all files that are there now."""
-        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+    def read(self, files: Iterable[str]) -> DataFrame:
+        """The rows of some of the files, named as in the stream's ``_metadata.file_path``."""
+        paths = [Folder(unquote(file)).literal_uri for file in files]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 def watch_tree(spark: SparkSession, root: str, files_per_increment: int = 1000) -> DataFrame:
@@ -46,7 +47,7 @@ def watch_tree(spark: SparkSession, root: str, files_per_increment: int = 1000)
     files = (
         reader.schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
         .option("maxFilesPerTrigger", files_per_increment)
-        .load(folder.uri)
+        .load(folder.literal_uri)
     )
     absolute_path = F.regexp_replace("path", r"^[^/]+:(//[^/]*)?", "")
     return files.select(
@@ -54,29 +55,3 @@ def watch_tree(spark: SparkSession, root: str, files_per_increment: int = 1000)
         F.col("length").alias("size_bytes"),
         F.lit(folder.uri).alias("root"),
     )
-
-
-class StreamJob(ABC):
-    """A job that keeps tables in a folder current. Starting it again resumes where it stopped."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.folder = Folder.at(spark, folder)
-        self.ledger = Ledger(spark, self.folder)
-
-    @abstractmethod
-    def _store(self, increment: DataFrame, label: str) -> None:
-        """Commit an increment's effects to the ledger under the label."""
-
-    def _run(self, stream: DataFrame, trigger: dict, output_mode: str = "append") -> StreamingQuery:
-        def store_once(increment: DataFrame, number: int) -> None:
-            label = f"{number:08d}"
-            if label in self.ledger.labels():
-                # Spark repeats an increment that it did not see finish. Its rows are stored
-                # already, but computing them is what moves the stream's own state forward.
-                increment.write.format("noop").mode("append").save()
-            else:
-                self._store(increment, label)
-
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_once)
-        writer = writer.option("checkpointLocation", (self.folder / "checkpoint").uri)
-        return (writer.trigger(**trigger) if trigger else writer).start()

@@ -13,7 +13,7 @@ from roadreel.runtime import checkpoint, spread
 from roadreel.sources.bags import only_bags
 from roadreel.sources.ledger import Keyed, Table
 from roadreel.sources.records import only_shards
-from roadreel.streaming.arrivals import StreamJob
+from roadreel.streaming.jobs import CommittingJob
 
 _STATUSES = Keyed(
     name="statuses",
@@ -29,7 +29,7 @@ _VERDICTS = Table(
 _FAILED_RECORDS = Table(name="quarantine", schema=FAILED_RECORDS)
 
 
-class IngestStream(StreamJob):
+class IngestStream(CommittingJob):
     """Decodes bags as they land and appends their messages to a message store."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -43,7 +43,7 @@ class IngestStream(StreamJob):
         self.store.add(spread(increment, parent_folder("file_path")), label)
 
 
-class CatalogStream(StreamJob):
+class CatalogStream(CommittingJob):
     """Keeps every file's admission status current while scan results arrive.
 
     Files are judged in path order, so a late one can change the status of its neighbours. The
@@ -64,7 +64,7 @@ class CatalogStream(StreamJob):
         self.ledger.commit(label, {_STATUSES: changed})
 
 
-class VerifyStream(StreamJob):
+class VerifyStream(CommittingJob):
     """Checks every shard as it lands, so that damage is known before training starts."""
 
     def __init__(self, spark: SparkSession, folder: str, image_size: tuple[int, int] = IMAGE_SIZE):

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadreel.operators.gate import DEFAULT_GATE, Gate
 from roadreel.operators.images import validate_images
 from roadreel.operators.quality import REORDER_BUFFER_NS
-from roadreel.operators.sensors import filter_topics, frames_of, shift_clocks
+from roadreel.operators.sensors import filter_topics, shift_clocks
 from roadreel.operators.shards import assign_shards
 from roadreel.operators.training import with_outcomes
 from roadreel.plans.export import (
@@ -20,37 +19,34 @@ from roadreel.plans.export import (
     write_shards,
 )
 from roadreel.runtime import checkpoint
-from roadreel.schemas import INVALID_FRAMES, MESSAGE_KEY, NEIGHBOURS
+from roadreel.schemas import INVALID_FRAMES, NEIGHBOURS
 from roadreel.sources.ledger import Table
-from roadreel.streaming.arrivals import Inbox, StreamJob
+from roadreel.streaming.arrivals import Inbox
+from roadreel.streaming.jobs import AppendingJob, CommittingJob
 from roadreel.streaming.reorder import END_OF_DRIVE_TOPIC, align_frames, reorder_frames
 
 _RELEASE = """bag_path STRING, seq BIGINT, dataset STRING, stamp_ns BIGINT,
               position BIGINT, mark_ns BIGINT, late BOOLEAN"""
 
-_REORDERED = Table(name="frames", schema=_RELEASE)
-_ALIGNED = Table(name="frames", schema=f"{_RELEASE}, run_length BIGINT, kept BOOLEAN, {NEIGHBOURS}")
 _QUARANTINE = Table(name="quarantine", schema=INVALID_FRAMES)
 
 
-class ReorderStream(StreamJob):
+class ReorderStream(AppendingJob):
     """Appends each drive's frames to a table in the order of their release."""
 
+    schema = _RELEASE
+
     def start(
         self, messages: DataFrame, buffer_ns: int = REORDER_BUFFER_NS, **trigger
     ) -> StreamingQuery:
         return self._run(reorder_frames(messages, buffer_ns), trigger)
 
-    def frames(self) -> DataFrame:
-        return self.ledger.read(_REORDERED)
-
-    def _store(self, increment: DataFrame, label: str) -> None:
-        self.ledger.commit(label, {_REORDERED: increment})
-
 
-class AlignStream(StreamJob):
+class AlignStream(AppendingJob):
     """Appends released frames to a table, with their samples and the gate's verdict."""
 
+    schema = f"{_RELEASE}, frame_id STRING, run_length BIGINT, kept BOOLEAN, {NEIGHBOURS}"
+
     def start(
         self,
         messages: DataFrame,
@@ -60,14 +56,8 @@ class AlignStream(StreamJob):
     ) -> StreamingQuery:
         return self._run(align_frames(messages, gate, buffer_ns), trigger)
 
-    def frames(self) -> DataFrame:
-        return self.ledger.read(_ALIGNED)
 
-    def _store(self, increment: DataFrame, label: str) -> None:
-        self.ledger.commit(label, {_ALIGNED: increment})
-
-
-class ExportStream(StreamJob):
+class ExportStream(CommittingJob):
     """Publishes training shards while messages arrive in an inbox.
 
     Each increment gives shards ``records/<split>-<increment>-NNNNN-of-MMMMM``. A repeated
@@ -89,35 +79,31 @@ class ExportStream(StreamJob):
 
     def start(self, buffer_ns: int = REORDER_BUFFER_NS, **trigger) -> StreamingQuery:
         options = self.options
-        chosen = filter_topics(self.inbox.stream(), (END_OF_DRIVE_TOPIC, *options.topics))
+        messages = self.inbox.stream().selectExpr("*", "_metadata.file_path AS source_file")
+        chosen = filter_topics(messages, (END_OF_DRIVE_TOPIC, *options.topics))
         shifted = shift_clocks(chosen, options.steering_offset_ns, options.gps_offset_ns)
-        return self._run(align_frames(shifted, options.gate, buffer_ns).where("kept"), trigger)
+        carried = ("frame_id", "error", "width", "height", "source_file")
+        frames = align_frames(validate_images(shifted), options.gate, buffer_ns, keep=carried)
+        return self._run(with_outcomes(frames.where("kept"), options.sampling), trigger)
 
     def examples(self) -> DataFrame:
         """The examples as they are read back from all shards so far."""
-        return read_training_examples(shard_files(self.ledger.spark, self.records))
+        return read_training_examples(shard_files(self.spark, self.records))
 
     def quarantine(self) -> DataFrame:
         """The frames that would have been written but gave no image, with the reason."""
         return self.ledger.read(_QUARANTINE)
 
     def _store(self, increment: DataFrame, label: str) -> None:
-        released = checkpoint(increment)
-        first, last = released.selectExpr(
-            "unix_micros(min(received_at))", "unix_micros(max(received_at))"
-        ).first()
-        if first is None:
-            return
-        arrived = self.inbox.contents().where(
-            f"received_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
-        )
-        images = frames_of(arrived).select(*MESSAGE_KEY, "frame_id", "camera")
-        checked = validate_images(images.join(released, list(MESSAGE_KEY)))
-        narrow = checked.select(*released.columns, "frame_id", "error", "width", "height")
-        frames = checkpoint(with_outcomes(narrow, self.options.sampling))
-
+        frames = checkpoint(increment)
         written = frames.where("outcome = 'written'")
-        laid_out = assign_shards(written, self.options.shard_size, series=f"{label}-")
-        write_shards(laid_out, arrived, self.records, self.options)
+        laid_out = checkpoint(assign_shards(written, self.options.shard_size, series=f"{label}-"))
+        # These files are the increment's own, and those that frames had been waiting in.
+        shard_count, source_files = laid_out.selectExpr(
+            "count_if(record_index = 0)", "collect_set(source_file)"
+        ).first()
+        if shard_count:
+            messages = self.inbox.read(source_files)
+            write_shards(laid_out, shard_count, messages, self.records, self.options)
         invalid = frames.where("outcome = 'invalid'").withColumnRenamed("error", "reason")
         self.ledger.commit(label, {_QUARANTINE: invalid})

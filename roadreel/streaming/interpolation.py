@@ -17,7 +17,7 @@ from roadreel.operators.alignment import LABELS, drive_events, event_timeline
 from roadreel.operators.interpolation import LABEL_COLUMNS, with_estimates
 from roadreel.runtime import checkpoint
 from roadreel.sources.ledger import Grouped, Keyed
-from roadreel.streaming.arrivals import StreamJob
+from roadreel.streaming.jobs import CommittingJob
 
 _BUCKET = ("dataset", "bucket")
 
@@ -32,7 +32,7 @@ _EVENTS = Grouped(
 )
 
 
-class InterpolateStream(StreamJob):
+class InterpolateStream(CommittingJob):
     """Keeps steering and position at every frame current. Nothing is ever too late.
 
     ``bucket_ns`` must stay the same for the life of a folder.

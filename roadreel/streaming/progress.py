@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadreel.functions.names import on_topics
 from roadreel.sources.ledger import Keyed, Snapshot
-from roadreel.streaming.arrivals import StreamJob
+from roadreel.streaming.jobs import CommittingJob
 from roadreel.topics import topics_of
 
 _ARRIVED = Keyed(
@@ -19,7 +19,7 @@ _ANNOUNCED = Snapshot(
 )
 
 
-class ProgressStream(StreamJob):
+class ProgressStream(CommittingJob):
     """Counts each drive's arrived messages and images against what its catalog announces."""
 
     def announce(self, catalog: DataFrame) -> None:

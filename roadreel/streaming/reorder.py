@@ -11,43 +11,64 @@ sees one increment's rows of a drive at a time, so the size of increments bounds
 
 from __future__ import annotations
 
-import heapq
-import json
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from operator import attrgetter
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from roadreel import schemas
-from roadreel.functions.names import sensor_kind
-from roadreel.functions.samples import is_moving_forward
+from roadreel.functions.names import on_topics
+from roadreel.functions.samples import is_forward_gear, is_too_slow
 from roadreel.operators.alignment import LABELS
 from roadreel.operators.gate import DEFAULT_GATE, Gate
 from roadreel.operators.quality import REORDER_BUFFER_NS
 from roadreel.operators.sensors import filter_topics, sensor_columns
 from roadreel.operators.training import EXPORT_KINDS
+from roadreel.schemas import MESSAGE_KEY, TIE_BREAK
+from roadreel.streaming.releases import hand_over, run_lengths, schedule_releases
 from roadreel.topics import topics_of
 from roadreel.workers import ship_package
 
 END_OF_DRIVE_TOPIC = "/roadreel/end_of_drive"
 
+_ARRIVAL_ORDER = [(column, "ascending") for column in ("arrival", *MESSAGE_KEY)]
+_TIME_ORDER = [(column, "ascending") for column in ("stamp_ns", *TIE_BREAK)]
+
+_FRAME_COLUMNS = ("stamp_ns", *TIE_BREAK, "details")
 _RELEASED = """
-    dataset STRING, stamp_ns BIGINT, topic STRING, bag_path STRING, seq BIGINT, arrival BIGINT,
+    dataset STRING, stamp_ns BIGINT, topic STRING, bag_path STRING, seq BIGINT, details STRING,
     position BIGINT, mark_ns BIGINT, at_end BOOLEAN, late BOOLEAN, run_length BIGINT,
     steering_before STRING, steering_after STRING, gps_before STRING, gps_after STRING
 """
+_STATE = """
+    waiting BINARY, position BIGINT, run_length BIGINT, in_forward_gear BOOLEAN,
+    steering_before STRING, gps_before STRING
+"""
+
+
+class _LastRelease(NamedTuple):
+    """The values of a drive's last released frame that the next one builds on."""
+
+    position: int = 0
+    run_length: int = 0
+    in_forward_gear: bool = True
+    steering_before: str | None = None
+    gps_before: str | None = None
 
 
 def end_of_drive_markers(datasets: DataFrame) -> DataFrame:
-    """Message rows that end the given drives. Sent after a drive's last message, a marker
-    releases all of its waiting frames and frees its state."""
+    """Message rows that end the given drives.
+
+    Sent after a drive's last message, a marker releases its waiting frames and frees its state.
+    """
     markers = datasets.selectExpr(
         "dataset",
         f"'{END_OF_DRIVE_TOPIC}' AS topic",
@@ -70,133 +91,130 @@ def align_frames(
     gate: Gate = DEFAULT_GATE,
     buffer_ns: int = REORDER_BUFFER_NS,
     kinds: Iterable[str] = EXPORT_KINDS,
+    keep: Sequence[str] = ("frame_id",),
 ) -> DataFrame:
     """``reorder_frames`` with the gate's verdict and the samples before and after each frame.
 
     Each frame is decided once, on its release, from the samples that have arrived by then.
+    ``keep`` names further columns of the frames to carry along.
     """
+    if buffer_ns < 0:
+        raise ValueError(f"the buffer's length must not be negative, but is {buffer_ns}")
     ship_package(messages.sparkSession)
-    # Samples pass through pandas as JSON, which keeps null apart from NaN and stamps exact.
-    as_json = " ".join(
-        f"WHEN '{kind}' THEN to_json(struct(stamp_ns, {', '.join(sensor_columns(kind))}))"
-        for kind in LABELS
-    )
-    events = (
-        filter_topics(messages, (END_OF_DRIVE_TOPIC, *topics_of("camera", *kinds)))
-        .withColumn("kind", sensor_kind())
-        .withColumns(
-            {
-                "arrival": F.unix_micros("received_at"),
-                "good": is_moving_forward("steering.speed", "gear.state.gear", gate.min_speed),
-                "sample": F.expr(f"CASE kind {as_json} END"),
-            }
+    wanted = filter_topics(messages, (END_OF_DRIVE_TOPIC, *topics_of("camera", *kinds)))
+    released = (
+        _events(wanted, gate, keep)
+        .groupBy("dataset")
+        .applyInPandasWithState(
+            partial(advance_drive, buffer_ns=buffer_ns),
+            _RELEASED,
+            _STATE,
+            "append",
+            GroupStateTimeout.NoTimeout,
         )
-        .select("dataset", *_Event._fields)
-    )
-    released = events.groupBy("dataset").applyInPandasWithState(
-        partial(_advance_drive, buffer_ns=buffer_ns),
-        _RELEASED,
-        "buffer STRING",
-        "append",
-        GroupStateTimeout.NoTimeout,
     )
-    samples = {
-        f"{kind}_{side}": F.from_json(f"{kind}_{side}", schemas.SAMPLES[kind])
-        for kind in LABELS
-        for side in ("before", "after")
-    }
-    verdicts = {
+    unpacked = {
+        "details": F.from_json("details", messages.select(*keep).schema),
         "mark_ns": F.expr("IF(at_end, NULL, mark_ns)"),
-        "kept": F.expr(f"run_length > {gate.warmup}"),
-        "received_at": F.timestamp_micros("arrival"),
+        "kept": F.col("run_length") > gate.warmup,
     }
-    return released.withColumns(samples | verdicts).drop("at_end", "arrival")
+    for kind in LABELS:
+        for column in (f"{kind}_before", f"{kind}_after"):
+            unpacked[column] = F.from_json(column, schemas.SAMPLES[kind])
+    return released.withColumns(unpacked).select("*", "details.*").drop("at_end", "details")
 
 
-class _Event(NamedTuple):
-    """A frame or a sample. Events compare in time order."""
+def _events(messages: DataFrame, gate: Gate, keep: Sequence[str]) -> DataFrame:
+    """What the buffer needs of each message: keys, whether it is ``good``, and ``details``.
 
-    stamp_ns: int
-    topic: str
-    bag_path: str
-    seq: int
-    arrival: int
-    kind: str
-    good: bool
-    """False for a steering sample that is too slow, and for a gear that is not a forward one."""
-    sample: str | None
+    Details pass through pandas as JSON, which keeps null apart from NaN and stamps exact.
+    """
+    details = F.expr(f"to_json(struct({', '.join(keep)}))")
+    for kind in LABELS:
+        sample = F.expr(f"to_json(struct(stamp_ns, {', '.join(sensor_columns(kind))}))")
+        details = F.when(on_topics(topics_of(kind)), sample).otherwise(details)
+    good = F.when(on_topics(topics_of("gear")), is_forward_gear("gear.state.gear")).otherwise(
+        ~is_too_slow("steering.speed", gate.min_speed)
+    )
+    return messages.select(
+        "dataset",
+        "stamp_ns",
+        *TIE_BREAK,
+        F.unix_micros("received_at").alias("arrival"),
+        good.alias("good"),
+        details.alias("details"),
+    )
 
 
-@dataclass
-class _DriveBuffer:
-    mark_ns: int | None = None
-    released: int = 0
-    run_length: int = 0
-    in_forward_gear: bool = True
-    last_sample: dict[str, str] = field(default_factory=dict)
-    waiting: dict[str, list[_Event]] = field(default_factory=dict)
-    """A heap per sensor kind."""
-
-    @classmethod
-    def from_json(cls, text: str) -> _DriveBuffer:
-        buffer = cls(**json.loads(text))
-        for heap in buffer.waiting.values():
-            heap[:] = map(_Event._make, heap)
-        return buffer
-
-    def receive(self, events: Iterable[_Event], buffer_ns: int) -> Iterator[tuple]:
-        for event in events:
-            heapq.heappush(self.waiting.setdefault(event.kind, []), event)
-            if event.kind == "camera":
-                if self.mark_ns is None or event.stamp_ns > self.mark_ns:
-                    self.mark_ns = event.stamp_ns
-                for frame in self._take("camera", self.mark_ns - buffer_ns):
-                    yield self._release(frame, at_end=False, late=frame is event)
-
-    def drain(self) -> Iterator[tuple]:
-        for frame in sorted(self.waiting.pop("camera", [])):
-            yield self._release(frame, at_end=True, late=False)
-
-    def _take(self, kind: str, before_ns: int) -> Iterator[_Event]:
-        heap = self.waiting.get(kind)
-        while heap and heap[0].stamp_ns < before_ns:
-            yield heapq.heappop(heap)
-
-    def _release(self, frame: _Event, at_end: bool, late: bool) -> tuple:
-        for report in self._take("gear", frame.stamp_ns):
-            self.in_forward_gear = report.good
-        neighbours = []
-        for kind in LABELS:
-            for taken in self._take(kind, frame.stamp_ns):
-                self.last_sample[kind] = taken.sample
-                if kind == "steering":
-                    is_good = taken.good and self.in_forward_gear
-                    self.run_length = self.run_length + 1 if is_good else 0
-            ahead = self.waiting.get(kind)
-            neighbours += self.last_sample.get(kind), ahead[0].sample if ahead else None
-        self.released += 1
-        identity = frame.stamp_ns, frame.topic, frame.bag_path, frame.seq, frame.arrival
-        return *identity, self.released, self.mark_ns, at_end, late, self.run_length, *neighbours
-
-
-def _advance_drive(
+def advance_drive(
     key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState, buffer_ns: int
 ) -> Iterator[pd.DataFrame]:
-    events = [
-        _Event(*values)
+    """Take in one increment of a drive's events, and yield the frames that it releases."""
+    arrived = pa.concat_tables(
+        pa.table({name: part[name].to_numpy() for name in part if name != "dataset"})
         for part in arrivals
-        for values in zip(*(part[name].tolist() for name in _Event._fields))
-    ]
-    messages = [event for event in events if event.topic != END_OF_DRIVE_TOPIC]
-    messages.sort(key=attrgetter("arrival", "bag_path", "seq"))
-
-    buffer = _DriveBuffer.from_json(*state.get) if state.exists else _DriveBuffer()
-    released = list(buffer.receive(messages, buffer_ns))
-    if len(messages) < len(events):
-        released += buffer.drain()
+    )
+    events = arrived.filter(pc.not_equal(arrived["topic"], END_OF_DRIVE_TOPIC))
+    has_ended = len(events) < len(arrived)
+
+    events, last = events.sort_by(_ARRIVAL_ORDER), _LastRelease()
+    if state.exists:
+        # The frame that set the mark is still waiting, so the mark need not be stored.
+        waiting, *carried = state.get
+        events = pa.concat_tables([pa.ipc.open_stream(waiting).read_all(), events])
+        last = _LastRelease(*carried)
+
+    frames, waiting = _release(events, last, buffer_ns, has_ended)
+    if len(frames["position"]):
+        last = _LastRelease(*(frames[name].item(-1) for name in _LastRelease._fields))
+        del frames["in_forward_gear"]
+        yield pd.DataFrame({"dataset": key[0], **frames})
+    if has_ended:
         state.remove()
     else:
-        state.update((json.dumps(vars(buffer)),))
-    if released:
-        names = [column.split()[0] for column in _RELEASED.split(",")]
-        yield pd.DataFrame([key + row for row in released], columns=names)
+        state.update((_serialized(waiting), *last))
+
+
+def _release(
+    events: pa.Table, last: _LastRelease, buffer_ns: int, has_ended: bool
+) -> tuple[dict[str, np.ndarray], pa.Table]:
+    """From events in arrival order, the released frames' columns and the events that wait on."""
+    stamps, good, details = (events[name].to_numpy() for name in ("stamp_ns", "good", "details"))
+    in_time_order = pc.sort_indices(events, _TIME_ORDER).to_numpy().astype(np.int64)
+
+    def of_kind(kind: str) -> np.ndarray:
+        is_kind = pc.is_in(events["topic"], pa.array(topics_of(kind))).to_numpy()
+        return in_time_order[is_kind[in_time_order]]
+
+    releases = schedule_releases(stamps, of_kind("camera"), buffer_ns)
+    if not has_ended:
+        releases = releases.before(len(events))
+    frames, turns, marks = releases
+    gear, steering, gps = (
+        hand_over(stamps, of_kind(kind), releases) for kind in ("gear", "steering", "gps")
+    )
+    in_forward_gear = gear.latest(last.in_forward_gear, good[gear.taken])
+    runs = run_lengths(good[steering.taken] & in_forward_gear[steering.takers], last.run_length)
+    details_or_none = np.append(details, None)
+
+    columns = {name: events[name].take(frames).to_numpy() for name in _FRAME_COLUMNS} | {
+        "position": last.position + np.arange(1, len(frames) + 1),
+        "mark_ns": marks,
+        "at_end": turns == len(events),
+        "late": turns == frames,
+        "run_length": steering.latest(last.run_length, runs),
+        "in_forward_gear": in_forward_gear,
+        "steering_before": steering.latest(last.steering_before, details[steering.taken]),
+        "steering_after": details_or_none[steering.upcoming],
+        "gps_before": gps.latest(last.gps_before, details[gps.taken]),
+        "gps_after": details_or_none[gps.upcoming],
+    }
+    gone = np.concatenate([frames, gear.taken, steering.taken, gps.taken])
+    return columns, events.take(np.delete(np.arange(len(events)), gone))
+
+
+def _serialized(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()

@@ -9,6 +9,7 @@ import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 from importlib.resources.abc import Traversable
 from itertools import pairwise
@@ -133,21 +134,28 @@ def flat_map(
 
 
 def convert_columns(
-    rows: DataFrame, inputs: Iterable[str], convert: Callable[..., dict], outputs: str
+    rows: DataFrame,
+    inputs: Iterable[str],
+    convert: Callable[..., dict],
+    outputs: str,
+    threads: int = 1,
 ) -> DataFrame:
     """Replace the ``inputs`` columns with the ``outputs`` that ``convert`` makes of their values.
 
-    All other columns pass through as Arrow data.
+    All other columns pass through as Arrow data. Several ``threads`` per task pay if ``convert``
+    mostly waits for storage.
     """
     inputs = list(inputs)
     passed = rows.drop(*inputs).schema
     passed_names, added = passed.fieldNames(), arrow_schema(outputs)
 
     def transform(batches):
-        for batch in batches:
-            results = map(convert, *(values_of(batch[name]) for name in inputs))
-            converted = pa.RecordBatch.from_pylist(list(results), added)
-            columns = batch.select(passed_names).columns + converted.columns
-            yield pa.RecordBatch.from_arrays(columns, passed_names + added.names)
+        with ThreadPoolExecutor(threads) as pool:
+            convert_all = pool.map if threads > 1 else map
+            for batch in batches:
+                results = convert_all(convert, *(values_of(batch[name]) for name in inputs))
+                converted = pa.RecordBatch.from_pylist(list(results), added)
+                columns = batch.select(passed_names).columns + converted.columns
+                yield pa.RecordBatch.from_arrays(columns, passed_names + added.names)
 
     return map_batches(rows, transform, ", ".join(filter(None, [passed.toDDL(), outputs])))

@@ -146,8 +146,9 @@ def _align_drive(messages: list[dict], buffer_ns: float) -> list[dict]:
         for kind in LABELS:
             columns[f"{kind}_before"] = taken[kind][-1]
             columns[f"{kind}_after"] = next(iter(waiting[kind]), None)
-        kept = verdicts[::-1].index(False) > 10
-        released.append(frame | columns | {"kept": kept, "position": len(released) + 1})
+        run_length = verdicts[::-1].index(False)
+        columns |= {"run_length": run_length, "kept": run_length > 10}
+        released.append(frame | columns | {"position": len(released) + 1})
 
     for message in messages if buffer_ns == math.inf else sorted(messages, key=ARRIVAL_ORDER):
         waiting[kind_of(message["topic"])].append(message)

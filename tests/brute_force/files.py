@@ -162,7 +162,9 @@ def _judge(payload: bytes | None) -> dict:
         "steer/angle": ("float", [0.0, 0.0]),
         "steer/timestamp": ("int64", [-1, -1]),
     }
-    given = wanted | {name: found[name] for name in wanted if found.get(name, ["none"])[0] != "none"}
+    given = wanted | {
+        name: found[name] for name in wanted if found.get(name, ["none"])[0] != "none"
+    }
     if any((given[n][0], len(given[n][1])) != (kind, len(v)) for n, (kind, v) in wanted.items()):
         return nothing | {"features": found, "verdict": "unparsed", "error": "wrong_feature"}
     (encoded,), (timestamp,), angles, stamps = (values for _, values in given.values())

@@ -74,7 +74,9 @@ def _demosaic(values: list[list[int]]) -> np.ndarray:
             if 0 <= row < height and 0 <= column < width:
                 seen["grbg"[row % 2 * 2 + column % 2]].append(values[row][column])
         seen["grbg"[y % 2 * 2 + x % 2]] = [values[y][x]]
-        result[y, x] = [int(sum(found) / len(found) + 0.5) if found else 0 for found in seen.values()]
+        result[y, x] = [
+            int(sum(found) / len(found) + 0.5) if found else 0 for found in seen.values()
+        ]
     return result
 
 
@@ -136,7 +138,9 @@ def _decode_jpeg(data: bytes) -> np.ndarray:
                     blocks[block + _ZIGZAG[place]] = value * quantizer[place]
             levels = np.hstack(np.hstack(_COSINES.T @ blocks @ _COSINES)).clip(-128, 127)
             scale = np.ones((unit_height // (8 * down), unit_width // (8 * across)))
-            planes[plane, top : top + unit_height, left : left + unit_width] = np.kron(levels, scale)
+            planes[plane, top : top + unit_height, left : left + unit_width] = np.kron(
+                levels, scale
+            )
 
     y, cb, cr = planes[:, :height, :width]
     rgb = np.dstack([y + 1.402 * cr, y - 0.344136 * cb - 0.714136 * cr, y + 1.772 * cb])

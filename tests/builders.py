@@ -193,7 +193,8 @@ def _definition_and_payload(message: dict) -> tuple[str, bytes]:
     size = struct.pack("<II", image["height"], image["width"])
     step = struct.pack("<I", image["step"])
     fields = "uint32 height\nuint32 width\nstring encoding\nuint32 step\nuint8[] data"
-    return definition(fields), size + sized(image["encoding"].encode()) + step + sized(image["data"])
+    payload = size + sized(image["encoding"].encode()) + step + sized(image["data"])
+    return definition(fields), payload
 
 
 def bag(*chunks: list[dict], compression: str = "none", spoiled: int | None = None) -> bytes:
@@ -247,7 +248,9 @@ def without_index(content: bytes) -> bytes:
 
 def _bag_head(index_position: int, connections: int, chunks: int) -> bytes:
     position = struct.pack("<Q", index_position)
-    header = _bag_record(3, b" " * 8, index_pos=position, conn_count=connections, chunk_count=chunks)
+    header = _bag_record(
+        3, b" " * 8, index_pos=position, conn_count=connections, chunk_count=chunks
+    )
     return b"#ROSBAG V2.0\n" + header
 
 
@@ -302,7 +305,9 @@ def example(*features: tuple[str, list | None], packed: bool = True) -> bytes:
             is_float = isinstance(values[0], float)
             items = [struct.pack("<f", value) if is_float else _varint(value) for value in values]
             loose = b"".join((b"\x0d" if is_float else b"\x08") + item for item in items)
-            feature = _nested(2 if is_float else 3, _nested(1, b"".join(items)) if packed else loose)
+            feature = _nested(
+                2 if is_float else 3, _nested(1, b"".join(items)) if packed else loose
+            )
         entries += _nested(1, _nested(1, name.encode()) + _nested(2, feature))
     return _nested(1, entries)
 

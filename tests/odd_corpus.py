@@ -162,7 +162,8 @@ def messages(chance: random.Random) -> list[dict]:
         names = ["run_10", "run_2", "Run_3", "leg.004", "2016-10-25-a" if home == 1 else "z"]
         for turn in range(count):
             clock += chance.choices([0, 1, SECOND // 4, 120 * SECOND], [30, 2, 40, 1])[0]
-            lag = chance.choices([0, SECOND, 240 * SECOND, 300 * SECOND, clock], [90, 5, 2, 2, 1])[0]
+            lags = [0, SECOND, 240 * SECOND, 300 * SECOND, clock]
+            lag = chance.choices(lags, [90, 5, 2, 2, 1])[0]
             row = message(clock - lag, home + home // 3 * 5)
             if chance.random() < 0.02:
                 row = {"topic": row["topic"], "stamp_ns": row["stamp_ns"]}

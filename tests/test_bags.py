@@ -46,7 +46,8 @@ def test_all_fields_of_all_messages_are_decoded(spark, corpus):
 
 
 def test_chosen_topics_keep_their_place_in_the_file(spark, corpus):
-    chosen = [each for each in read_bags(tree(corpus, "bag_files"))[1] if each["topic"] in (STEERING, GEAR)]
+    _, messages = read_bags(tree(corpus, "bag_files"))
+    chosen = [each for each in messages if each["topic"] in (STEERING, GEAR)]
     expected = flat(chosen, ("angle", "torque", "speed", "gear_state", "gear_cmd"))
     assert_same_rows(queries.read_topics(spark, corpus), expected)
 

@@ -3,7 +3,9 @@
 import pytest
 
 from roadreel.cli import main
+from roadreel.queries.quality import MESSAGE_COUNTS_SQL
 from tests import builders as build
+from tests.compare import assert_same_rows, files_below, sql_rows
 
 
 @pytest.fixture
@@ -26,3 +28,30 @@ def test_an_export_passes_verification_until_a_byte_flips(bags, tmp_path, capsys
 def test_dump_prints_the_counts_per_drive(bags, tmp_path, capsys):
     assert main(["dump", bags, str(tmp_path / "out"), "--messages-only"]) == 0
     assert "|drive  |0     |28      |" in capsys.readouterr().out
+
+
+def test_a_store_filled_by_a_stream_exports_like_its_bags(bags, tmp_path):
+    store, direct, indirect = (tmp_path / name for name in ("store", "direct", "indirect"))
+    options = ["--shard-size", "4", "--warmup", "13", "--gps-offset-ms", "-100"]
+    with pytest.raises(FileNotFoundError, match="no message store"):
+        main(["export", str(store), str(indirect), "--from-store"])
+
+    assert main(["stream", "ingest", bags, str(store), "--once"]) == 0
+    assert main(["export", str(store), str(indirect), "--from-store", *options]) == 0
+    assert main(["export", bags, str(direct), *options]) == 0
+
+    assert len(files_below(direct / "records")) == 2
+    assert files_below(indirect) == files_below(direct)
+
+
+def test_a_query_is_run_by_name(spark, awkward_corpus, tmp_path):
+    assert main(["query", "message_counts", awkward_corpus, "--output", f"{tmp_path}/counts"]) == 0
+    stored = spark.read.parquet(f"{tmp_path}/counts")
+    assert_same_rows(stored, sql_rows(MESSAGE_COUNTS_SQL, awkward_corpus))
+
+
+@pytest.mark.parametrize("command", [[], ["stream"], ["stream", "export"], ["query"]])
+def test_help_needs_no_session(command, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main([*command, "--help"])
+    assert "usage: roadreel" in capsys.readouterr().out

@@ -39,7 +39,9 @@ def written(spark, bags, output) -> dump.Dump:
 def test_tables_hold_the_corrected_messages(written):
     frames = drives.dumped_frames(MESSAGES)
     assert_same_rows(written.read(dump.CAMERA), pick(frames, *CAMERA_COLUMNS))
-    assert_same_rows(written.read(dump.INTERPOLATED), pick(frames, "index", *CAMERA_COLUMNS, *LABELS))
+    assert_same_rows(
+        written.read(dump.INTERPOLATED), pick(frames, "index", *CAMERA_COLUMNS, *LABELS)
+    )
     assert_same_rows(written.read(*dump.SENSOR_TABLES), drives.dumped_samples(MESSAGES))
 
 

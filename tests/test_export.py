@@ -69,6 +69,19 @@ def test_a_tree_of_bags_becomes_shards(spark, tmp_path, caplog):
     assert "1 orphan files" in caplog.text and "catalog disagrees" in caplog.text
 
 
+def test_center_only_takes_the_left_topics_of_a_miswired_drive(spark, tmp_path):
+    content = build.bag(build.forward_drive(9))
+    tree = {"miswired/2016-10-25-a.bag": content, "sound/a.bag": content}
+    bags, options = build.write_tree(tmp_path / "in", tree), ExportOptions(center_only=True)
+
+    export.export_training_set(spark, bags, str(tmp_path / "out"), options)
+
+    messages = drives.combine(*read_bags(tree))
+    centered = [each for each in messages if drives.side_of(each) not in ("left", "right")]
+    assert len(drives.export(centered)) == 6
+    assert_same_rows(stored_examples(tmp_path / "out"), drives.export(centered))
+
+
 def test_a_stopped_export_goes_on_without_redoing_shards(spark, tmp_path):
     recordings, stopped = short_drive(spark), Export(spark, str(tmp_path))
     export.plan_export(stopped, recordings, SMALL_SHARDS)
@@ -148,7 +161,9 @@ def test_every_frame_has_one_outcome(spark, corpus):
         }
         outcome = next(filter(applies.get, applies), "written")
         split = None if outcome != "written" else "train" if draw < 0.4 else "validation"
-        frames.append(frame | dict(side=side, valid=valid, outcome=outcome, split=split, shard=None))
+        frames.append(
+            frame | dict(side=side, valid=valid, outcome=outcome, split=split, shard=None)
+        )
 
     expected = [frame for frame in frames if not frame["split"]]
     for split in ("train", "validation"):
@@ -192,13 +207,14 @@ def test_report_sets_the_catalog_against_the_export(spark, corpus):
         for message in drives.of_kind(messages, kind):
             counts[message["dataset"]]["read_messages"] += 1
     for frame in drives.align(messages):
-        fate = "written" if drives.is_written(frame) else "invalid" if frame["kept"] else "discarded"
-        counts[frame["dataset"]][fate] += 1
+        otherwise = "invalid" if frame["kept"] else "discarded"
+        counts[frame["dataset"]]["written" if drives.is_written(frame) else otherwise] += 1
     counts[""] = sum(counts.values(), Counter())
 
     fates = ("written", "discarded", "invalid")
+    columns = ("expected_images", "expected_messages", "read_messages", *fates)
     expected = [
-        {name: n[name] for name in ("expected_images", "expected_messages", "read_messages", *fates)}
+        {name: n[name] for name in columns}
         | {"is_total": dataset == "", "dataset": dataset}
         | {"messages_match": n["read_messages"] == n["expected_messages"]}
         | {"images_match": sum(n[fate] for fate in fates) == n["expected_images"]}

@@ -84,7 +84,9 @@ def test_channel_statistics_per_image(spark, corpus):
         tolerance = 2 if row["lossy"] else 1e-6
         assert row["pixel_count"] == len(pixels)
         assert [row[f"mean_{c}"] for c in "bgr"] == pytest.approx(pixels.mean(0), abs=tolerance)
-        assert [row[f"var_{c}"] ** 0.5 for c in "bgr"] == pytest.approx(pixels.std(0), abs=tolerance)
+        assert [row[f"var_{c}"] ** 0.5 for c in "bgr"] == pytest.approx(
+            pixels.std(0), abs=tolerance
+        )
 
 
 def test_channel_statistics_weigh_every_kept_image_the_same(spark, corpus):

@@ -70,7 +70,9 @@ def test_the_limit_opens_more_shards_until_it_is_met(spark):
         (f"train-{n:05d}", build.record(build.example(("image/timestamp", [n]))) if n % 2 else b"")
         for n in range(200)
     ]
-    shards = only_shards(held_files(spark.createDataFrame(files, "file_path STRING, content BINARY")))
+    shards = only_shards(
+        held_files(spark.createDataFrame(files, "file_path STRING, content BINARY"))
+    )
     first = readback.limit_examples(shards, 50).orderBy("position").collect()
     assert [row.timestamp for row in first] == list(range(1, 100, 2))
 

@@ -97,7 +97,7 @@ def test_a_long_csv_table_is_split_in_time_order(spark, tmp_path, cut_groups):
     datasets = spark.createDataFrame([("a/b",), ("idle",)], "dataset STRING")
     folder = Folder.at(spark, tmp_path)
 
-    files = stage(write_csv_tables(lines, [table], datasets, folder, at_most=25, rows_per_file=10))
+    files = stage(write_csv_tables(lines, [table], datasets, folder, 25, rows_per_file=10))
 
     read_back = read_csv_tables(files, [table], folder).drop("table")
     assert contents(read_back) == [(*row[:2], *row[5:]) for row in rows]

@@ -32,7 +32,7 @@ class Delivery:
     """Drops rows into an inbox, and runs a freshly started job until it has taken them."""
 
     def __init__(self, spark, root: Path, name: str = "messages", schema: str = schemas.MESSAGES):
-        self.name, self.folder, self.output = name, root / "inbox", str(root / "out")
+        self.name, self.folder, self.output = name, root / "in box 100%", str(root / "out")
         self.folder.mkdir()
         self.inbox = Inbox(spark, str(self.folder), schema)
 
@@ -41,8 +41,8 @@ class Delivery:
         odd_corpus.write_table(self.folder / f"{number}.parquet", self.name, rows)
 
     def end_all_drives(self) -> None:
-        markers = end_of_drive_markers(self.inbox.contents().select("dataset").distinct())
-        self.send(rows_of(markers))
+        arrived = self.inbox.read(path.as_uri() for path in self.folder.iterdir())
+        self.send(rows_of(end_of_drive_markers(arrived.select("dataset").distinct())))
 
     def run(self, job, **options) -> None:
         job.start(self.inbox.stream(), availableNow=True, **options).awaitTermination()

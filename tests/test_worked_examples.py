@@ -45,7 +45,9 @@ def test_brackets_and_interpolation(spark, epoch):
     frames = [frame(epoch + t) for t in (50, 100, 150, 200, 350, 500)]
     messages = message_table(spark, samples + frames)
 
-    bracketed = bracket_frames(messages).withColumns(bracket_pairs("steering") | bracket_pairs("gps"))
+    bracketed = bracket_frames(messages).withColumns(
+        bracket_pairs("steering") | bracket_pairs("gps")
+    )
     pairs = [[1, 1], [1, 1], [1, 3], [1, 3], [3, -1], [-1, -1]]
     assert in_time_order(bracketed, "steer_angle", "gps_lat") == [(pair, [0, 0]) for pair in pairs]
     angles = [0.0, 1.0, 2.0, 3.0, 0.0, -1.0]
@@ -68,7 +70,9 @@ def test_gate_judges_samples_by_the_gear_at_their_frame(spark):
 
 def test_asof_join_works_on_any_tables(spark):
     trips = spark.createDataFrame([("a", 5), ("a", 10), ("b", 10)], "car STRING, t INT")
-    stops = spark.createDataFrame([("a", 5, 1), ("a", 5, 2), ("a", 20, 3)], "car STRING, t INT, n INT")
+    stops = spark.createDataFrame(
+        [("a", 5, 1), ("a", 5, 2), ("a", 20, 3)], "car STRING, t INT, n INT"
+    )
 
     def matches(direction: str) -> list:
         joined = asof_join(trips, {"stop": stops}, direction, on="t", by=["car"], ties=["n"])
@@ -119,8 +123,12 @@ def test_shards_are_even_and_named_by_their_last_number(spark, frames, shards):
 def test_time_text_is_cut_and_ignores_the_session_time_zone(spark):
     elsewhere = spark.newSession()
     elsewhere.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-    row = elsewhere.sql("SELECT 1457836200 AS s, 999999999 AS ns").withColumn("t", to_nanos("s", "ns"))
-    texts = row.select(format_nanos("t"), format_nanos("t", " ", 9), utc_day("timestamp(s)")).first()
+    row = elsewhere.sql("SELECT 1457836200 AS s, 999999999 AS ns").withColumn(
+        "t", to_nanos("s", "ns")
+    )
+    texts = row.select(
+        format_nanos("t"), format_nanos("t", " ", 9), utc_day("timestamp(s)")
+    ).first()
     assert texts == ("2016-03-13T02:30:00.999999", "2016-03-13 02:30:00.999999999", "2016-03-13")
 
 
