@@ -30,7 +30,8 @@ _FUNCTIONS = {
         "mean_r DOUBLE, mean_g DOUBLE, mean_b DOUBLE, var_r DOUBLE, var_g DOUBLE, var_b DOUBLE",
     ),
     "roadreel_record_checksum": ("RecordChecksum", "BIGINT"),
-    "roadreel_proto_field": ("ProtoField", "BINARY"),
+    "roadreel_frame_record": ("FrameRecord", "BINARY"),
+    "roadreel_encode_example": ("EncodeExample", "BINARY"),
 }
 
 

@@ -32,23 +32,33 @@ def asof_join(
     on: str = "stamp_ns",
     by: Sequence[str] = ("dataset",),
     ties: Sequence[str] = TIE_BREAK,
+    keep_ties: bool = True,
 ) -> DataFrame:
     """Give each row the nearest sample of each named table, as a struct, or null without one.
 
     ``backward`` finds the latest sample strictly before the row, ``forward`` the earliest at or
-    after it. The ``ties`` columns order samples with equal times.
+    after it. The ``ties`` columns order samples with equal times. Unless they are needed in the
+    struct, turning off ``keep_ties`` makes the sorted rows much narrower.
     """
     if direction not in _DIRECTIONS:
         raise ValueError(f"direction must be 'backward' or 'forward', not {direction!r}")
+    left_out = by if keep_ties else [*by, *ties]
     merged = rows.withColumn("_is_sample", F.lit(False))
     for name, table in samples.items():
-        packed = table.selectExpr(*by, on, *ties, "true AS _is_sample", f"struct(*) AS {name}")
+        sample = f"struct(* EXCEPT ({', '.join(left_out)})) AS {name}"
+        packed = table.selectExpr(*by, on, *ties, "true AS _is_sample", sample)
         merged = merged.unionByName(packed, allowMissingColumns=True)
     timeline = Timeline.of(merged, by, [on, "_is_sample", *ties])
     matched = timeline.scan(**{name: _DIRECTIONS[direction](name) for name in samples})
     return matched.rows.where("NOT _is_sample").select(*rows.columns, *samples)
 
 
+def sample_of(kind: str) -> Column:
+    """A message's stamp and flat values as one struct if it is of this sensor kind, else null."""
+    sample = F.expr(f"struct(stamp_ns, {', '.join(sensor_columns(kind))})")
+    return F.when(on_topics(topics_of(kind)), sample)
+
+
 def drive_events(messages: DataFrame, kinds: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """Frames and the samples of some sensor kinds as narrow rows, from one pass over messages.
 
@@ -56,13 +66,7 @@ def drive_events(messages: DataFrame, kinds: Iterable[str], keep: Sequence[str]
     further columns to carry along.
     """
     kinds = tuple(kinds)
-    samples = [
-        F.when(
-            on_topics(topics_of(kind)),
-            F.expr(f"struct(stamp_ns, {', '.join(sensor_columns(kind))})"),
-        ).alias(kind)
-        for kind in kinds
-    ]
+    samples = [sample_of(kind).alias(kind) for kind in kinds]
     is_sample = on_topics(topics_of(*kinds)).alias("is_sample")
     wanted = filter_topics(messages, topics_of("camera", *kinds))
     return wanted.select(*IDENTITY, is_sample, *keep, *samples)

@@ -48,8 +48,9 @@ def steering_from_pixels(messages: DataFrame, max_age_ns: int = SECOND) -> Basel
     thumbnails = convert_columns(
         frames.select(*IDENTITY, *image), image, _brightness_grid, "features ARRAY<FLOAT>"
     )
+    samples = {"steering": sensor_table(messages, "steering")}
     examples = (
-        asof_join(checkpoint(thumbnails), {"steering": sensor_table(messages, "steering")})
+        asof_join(checkpoint(thumbnails), samples, keep_ties=False)
         .where(f"stamp_ns - steering.stamp_ns <= {max_age_ns}")
         .select(*IDENTITY, "features", finite("steering.angle").alias("label"))
         .dropna(subset="label")
@@ -63,8 +64,9 @@ def acceleration_from_pedals(messages: DataFrame, max_age_ns: int = 2 * SECOND)
     labels = sensor_table(messages, "imu").select(*IDENTITY, finite("ax").alias("label"))
     oldest = f"least({', '.join(f'{kind}.stamp_ns' for kind in inputs)})"
     values = [finite(f"{kind}.{field}").alias(field) for kind, field in inputs.items()]
+    samples = {kind: sensor_table(messages, kind) for kind in inputs}
     examples = (
-        asof_join(labels, {kind: sensor_table(messages, kind) for kind in inputs})
+        asof_join(labels, samples, keep_ties=False)
         .where(f"stamp_ns - {oldest} <= {max_age_ns}")
         .select(*labels.columns, *values)
         .dropna()

@@ -15,7 +15,6 @@ from roadreel.operators.gate import DEFAULT_GATE, GATE_KINDS, Gate, with_gate
 from roadreel.operators.sensors import filter_topics, sensor_table
 from roadreel.operators.timeline import Timeline, following, previous
 from roadreel.runtime import checkpoint
-from roadreel.schemas import TIE_BREAK
 from roadreel.topics import topics_of
 
 # A receiver without a fix reports a negative status.
@@ -119,7 +118,6 @@ def estimate_gps_clock_offset(
     steps = _with_steps(drive_timeline(filter_topics(messages, topics_of("gps")), ["gps"]))
     legs = steps.rows.where(f"step_ns BETWEEN {SECOND // 2} AND {2 * SECOND}").selectExpr(
         "dataset",
-        *TIE_BREAK,
         "last_fix.stamp_ns + step_ns div 2 AS middle_ns",
         "step_m / (step_ns / 1e9) AS gps_speed",
     )
@@ -128,9 +126,10 @@ def estimate_gps_clock_offset(
         .withColumn("offset_ms", F.explode(F.lit(list(offsets_ms))))
         .withColumn("stamp_ns", F.expr(f"middle_ns + bigint(offset_ms) * {MILLISECOND}"))
     )
+    speeds = sensor_table(messages, "steering").drop("angle", "torque")
     ranking = "PARTITION BY dataset ORDER BY round(mean_error, 9), abs(offset_ms), offset_ms"
     return (
-        asof_join(candidates, {"steering": sensor_table(messages, "steering")})
+        asof_join(candidates, {"steering": speeds}, keep_ties=False)
         .withColumn("error", F.abs(F.col("gps_speed") - finite("steering.speed")))
         .where(f"stamp_ns - steering.stamp_ns <= {SECOND} AND error IS NOT NULL")
         .groupBy("dataset", "offset_ms")

@@ -41,9 +41,8 @@ from roadreel.schemas import INVALID_FRAMES, NEIGHBOURS
 from roadreel.sources.examples import (
     TEXT_COLUMNS,
     TRAINING_FEATURES,
-    example_payload,
+    encode_examples,
     parse_examples,
-    serialize_labels,
 )
 from roadreel.sources.files import LISTING, find_files, list_files
 from roadreel.sources.ledger import Ledger, Snapshot
@@ -227,9 +226,8 @@ def reconcile_export(
 ) -> DataFrame:
     """Per drive and in total, what the catalog announced against what ``judge_frames`` got."""
     announced = {"expected_images": options.camera_topics, "expected_messages": options.topics}
-    read = filter_topics(recordings.messages, options.topics).selectExpr(
-        "dataset", "1 AS read_messages"
-    )
+    chosen = filter_topics(recordings.messages, options.topics)
+    read = chosen.groupBy("dataset").agg(F.count("*").alias("read_messages"))
     outcomes = frames.selectExpr(
         "dataset",
         "int(outcome = 'written') AS written",
@@ -340,8 +338,8 @@ def write_shards(
     place = (*IDENTITY, "split", "shard", "record_index", "shard_records")
     examples = build_examples(laid_out_frames, options.image_format, options.dataset_id, place)
     routed = route_images(images, laid_out_frames, options.image_format)
-    gathered = gather_shards(serialize_labels(examples), routed, shard_count)
-    shards = write_records(gathered.withColumn("payload", example_payload()), folder).count()
+    gathered = gather_shards(examples, routed, shard_count)
+    shards = write_records(encode_examples(gathered), folder).count()
     if shards != shard_count:
         raise RuntimeError(f"found the images for only {shards} of {shard_count} shards")
     logger.info("wrote %d shards to %s", shards, folder.uri)

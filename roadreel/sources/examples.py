@@ -6,11 +6,11 @@ from collections.abc import Mapping, Sequence
 from functools import cache, partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from roadreel.functions import jvm
 from roadreel.sources.records import read_records
-from roadreel.workers import convert_columns, require
+from roadreel.workers import require
 
 _SQL_TYPES = {"bytes": "BINARY", "float": "FLOAT", "int64": "BIGINT"}
 
@@ -74,8 +74,7 @@ LABEL_FEATURES = (
     Feature("gps/long", "float", 2),
     Feature("gps/alt", "float", 2),
 )
-_IMAGE = Feature("image/encoded", "bytes")
-TRAINING_FEATURES = (*LABEL_FEATURES, _IMAGE)
+TRAINING_FEATURES = (*LABEL_FEATURES, Feature("image/encoded", "bytes"))
 TEXT_COLUMNS = ("frame_id", "colorspace", "format")
 
 # The features that training on steering angles reads, with their defaults.
@@ -87,22 +86,15 @@ STEERING_FEATURES = (
 )
 
 
-def serialize_labels(examples: DataFrame) -> DataFrame:
-    """Replace the columns of all features but the image with their encoding, ``labels``."""
-    columns = [feature.column for feature in LABEL_FEATURES]
-    as_bytes = examples.withColumns({name: F.expr(f"binary({name})") for name in TEXT_COLUMNS})
-    return convert_columns(as_bytes, columns, _serialize, "labels BINARY")
-
-
-def example_payload(labels: str = "labels", image: str = "encoded") -> Column:
-    """A whole encoded example. The image is added in the JVM, so it need not visit Python."""
-
-    def field(number: int, *parts: str) -> str:
-        return f"roadreel_proto_field({number}, concat({', '.join(parts)}))"
-
-    feature = field(1, field(1, image))
-    entry = field(1, field(1, f"binary('{_IMAGE.name}')"), field(2, feature))
-    return F.expr(field(1, labels, entry))
+def encode_examples(examples: DataFrame) -> DataFrame:
+    """Replace the columns of all training features with the encoded example, ``payload``."""
+    jvm.install(examples.sparkSession)
+    features = ", ".join(
+        f"CAST({feature.column} AS {feature.sql_type}) AS `{feature.name}`"
+        for feature in TRAINING_FEATURES
+    )
+    encoded = examples.selectExpr("*", f"roadreel_encode_example(struct({features})) AS payload")
+    return encoded.drop(*[feature.column for feature in TRAINING_FEATURES])
 
 
 def parse_examples(shards: DataFrame, features: Sequence[Feature] = STEERING_FEATURES) -> DataFrame:
@@ -134,14 +126,6 @@ def _example_class() -> type:
     return _protobuf("message_factory").GetMessageClass(pool.FindMessageTypeByName("Example"))
 
 
-def _serialize(*values) -> dict:
-    features = _example_class()().features
-    add_entry = features.entries.add
-    for (name, kind, count, _), value in zip(LABEL_FEATURES, values):
-        getattr(add_entry(name=name).feature, kind).value.extend([value] if count == 1 else value)
-    return {"labels": features.SerializeToString()}
-
-
 def _stored_features(payload: bytes) -> dict | None:
     """An example's features by name, where the last of a name counts; None if it is malformed."""
     try:

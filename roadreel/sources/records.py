@@ -96,13 +96,10 @@ def write_records(records: DataFrame, folder: Folder) -> DataFrame:
     ``shard_records``. The result has one row per shard.
     """
     jvm.install(records.sparkSession)
-    length = _little_endian_sql("length(payload)", 8)
-    length_checksum = _little_endian_sql(f"roadreel_record_checksum({length})", _CHECKSUM_BYTES)
-    payload_checksum = _little_endian_sql("roadreel_record_checksum(payload)", _CHECKSUM_BYTES)
     pieces = records.selectExpr(
         "shard AS file_path",
         "shard_records AS pieces",
-        f"concat({length}, {length_checksum}, payload, {payload_checksum}) AS content",
+        "roadreel_frame_record(payload) AS content",
     )
     written = write_joined_files(pieces, folder)
     return written.selectExpr("file_path AS shard", "pieces AS records", "size_bytes")
@@ -116,9 +113,3 @@ def _length_checksum(length: int) -> int:
         crc = (crc >> 1) ^ (_CRC32C_POLYNOMIAL if crc & 1 else 0)
     crc ^= 0xFFFFFFFF
     return ((crc >> 15 | crc << 17) + _CHECKSUM_DELTA) & 0xFFFFFFFF
-
-
-def _little_endian_sql(number: str, size: int) -> str:
-    digits = f"lpad(hex({number}), {2 * size}, '0')"
-    reversed_pairs = "".join(f"${pair}" for pair in range(size, 0, -1))
-    return f"unhex(regexp_replace({digits}, '{'(..)' * size}', '{reversed_pairs}'))"

@@ -1,0 +1,58 @@
+"""Rows packed into Arrow blocks, for the way to and from a stateful step.
+
+Streaming state belongs to one task per key. Packing leaves all work per row to the many tasks
+before and after that one, which then handles a few blocks however busy its key is. Blocks also
+pass through pandas untouched, which would blur null with NaN and round nanoseconds.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from roadreel.runtime import task_count
+from roadreel.workers import map_batches
+
+BLOCK = "block BINARY"
+
+
+def pack(rows: pa.Table | pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(block: bytes) -> pa.Table:
+    return pa.ipc.open_stream(block).read_all()
+
+
+def to_blocks(rows: DataFrame, key: str) -> DataFrame:
+    """One ``block`` for each value of the text column ``key`` in each batch of rows."""
+    return map_batches(rows, partial(_pack_by, key), f"{key} STRING, {BLOCK}")
+
+
+def from_blocks(blocks: DataFrame, schema: str) -> DataFrame:
+    """The rows of all blocks, spread over tasks by the other columns, which name each block."""
+    named = blocks.selectExpr("xxhash64(* EXCEPT (block)) AS name", "block")
+    spread = named.repartition(task_count(blocks.sparkSession), "name")
+    return map_batches(spread, _unpack_all, schema)
+
+
+def _pack_by(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = batch.sort_by(key)
+        runs = pc.run_end_encode(rows[key])
+        blocks = [pack(rows[start:end]) for start, end in pairwise([0, *runs.run_ends.to_pylist()])]
+        yield pa.record_batch({key: runs.values, "block": pa.array(blocks, pa.binary())})
+
+
+def _unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in batch["block"]:
+            yield from unpack(block.as_py()).to_batches()

@@ -19,14 +19,19 @@ from roadreel.plans.export import (
     write_shards,
 )
 from roadreel.runtime import checkpoint
-from roadreel.schemas import INVALID_FRAMES, NEIGHBOURS
+from roadreel.schemas import INVALID_FRAMES
 from roadreel.sources.ledger import Table
 from roadreel.streaming.arrivals import Inbox
 from roadreel.streaming.jobs import AppendingJob, CommittingJob
-from roadreel.streaming.reorder import END_OF_DRIVE_TOPIC, align_frames, reorder_frames
+from roadreel.streaming.reorder import (
+    ALIGNMENT,
+    END_OF_DRIVE_TOPIC,
+    RELEASE,
+    align_frames,
+    reorder_frames,
+)
 
-_RELEASE = """bag_path STRING, seq BIGINT, dataset STRING, stamp_ns BIGINT,
-              position BIGINT, mark_ns BIGINT, late BOOLEAN"""
+_FRAME = "bag_path STRING, seq BIGINT, dataset STRING, topic STRING, stamp_ns BIGINT"
 
 _QUARANTINE = Table(name="quarantine", schema=INVALID_FRAMES)
 
@@ -34,7 +39,7 @@ _QUARANTINE = Table(name="quarantine", schema=INVALID_FRAMES)
 class ReorderStream(AppendingJob):
     """Appends each drive's frames to a table in the order of their release."""
 
-    schema = _RELEASE
+    schema = f"{_FRAME}, {RELEASE}"
 
     def start(
         self, messages: DataFrame, buffer_ns: int = REORDER_BUFFER_NS, **trigger
@@ -45,7 +50,7 @@ class ReorderStream(AppendingJob):
 class AlignStream(AppendingJob):
     """Appends released frames to a table, with their samples and the gate's verdict."""
 
-    schema = f"{_RELEASE}, frame_id STRING, run_length BIGINT, kept BOOLEAN, {NEIGHBOURS}"
+    schema = f"{_FRAME}, frame_id STRING, {RELEASE}, kept BOOLEAN, {ALIGNMENT}"
 
     def start(
         self,

@@ -11,9 +11,8 @@ sees one increment's rows of a drive at a time, so the size of increments bounds
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,43 +24,29 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from roadreel import schemas
-from roadreel.functions.names import on_topics
-from roadreel.functions.samples import is_forward_gear, is_too_slow
-from roadreel.operators.alignment import LABELS
+from roadreel.functions.samples import is_moving_forward
+from roadreel.operators.alignment import LABELS, sample_of
 from roadreel.operators.gate import DEFAULT_GATE, Gate
 from roadreel.operators.quality import REORDER_BUFFER_NS
-from roadreel.operators.sensors import filter_topics, sensor_columns
+from roadreel.operators.sensors import IDENTITY, filter_topics
 from roadreel.operators.training import EXPORT_KINDS
 from roadreel.schemas import MESSAGE_KEY, TIE_BREAK
-from roadreel.streaming.releases import hand_over, run_lengths, schedule_releases
+from roadreel.streaming.blocks import BLOCK, from_blocks, pack, to_blocks, unpack
+from roadreel.streaming.releases import Handover, hand_over, run_lengths, schedule_releases
 from roadreel.topics import topics_of
-from roadreel.workers import ship_package
 
 END_OF_DRIVE_TOPIC = "/roadreel/end_of_drive"
 
+RELEASE = "position BIGINT, mark_ns BIGINT, late BOOLEAN"
+ALIGNMENT = f"run_length BIGINT, in_forward_gear BOOLEAN, {schemas.NEIGHBOURS}"
+
 _ARRIVAL_ORDER = [(column, "ascending") for column in ("arrival", *MESSAGE_KEY)]
 _TIME_ORDER = [(column, "ascending") for column in ("stamp_ns", *TIE_BREAK)]
 
-_FRAME_COLUMNS = ("stamp_ns", *TIE_BREAK, "details")
-_RELEASED = """
-    dataset STRING, stamp_ns BIGINT, topic STRING, bag_path STRING, seq BIGINT, details STRING,
-    position BIGINT, mark_ns BIGINT, at_end BOOLEAN, late BOOLEAN, run_length BIGINT,
-    steering_before STRING, steering_after STRING, gps_before STRING, gps_after STRING
-"""
-_STATE = """
-    waiting BINARY, position BIGINT, run_length BIGINT, in_forward_gear BOOLEAN,
-    steering_before STRING, gps_before STRING
-"""
-
-
-class _LastRelease(NamedTuple):
-    """The values of a drive's last released frame that the next one builds on."""
+_FRAMES_PER_BLOCK = 10_000
 
-    position: int = 0
-    run_length: int = 0
-    in_forward_gear: bool = True
-    steering_before: str | None = None
-    gps_before: str | None = None
+# Stands in for the last released frame in a drive that has none yet.
+_DRIVE_START = {"position": 0, "run_length": 0, "in_forward_gear": True}
 
 
 def end_of_drive_markers(datasets: DataFrame) -> DataFrame:
@@ -82,15 +67,14 @@ def end_of_drive_markers(datasets: DataFrame) -> DataFrame:
 
 def reorder_frames(messages: DataFrame, buffer_ns: int = REORDER_BUFFER_NS) -> DataFrame:
     """A stream of released frames with their ``position``, ``mark_ns`` and ``late`` flag."""
-    released = align_frames(messages, buffer_ns=buffer_ns, kinds=())
-    return released.select("bag_path", "seq", "dataset", "stamp_ns", "position", "mark_ns", "late")
+    frames = _arrivals(messages, "camera").select(*IDENTITY, "arrival")
+    return _buffered(frames, buffer_ns, RELEASE)
 
 
 def align_frames(
     messages: DataFrame,
     gate: Gate = DEFAULT_GATE,
     buffer_ns: int = REORDER_BUFFER_NS,
-    kinds: Iterable[str] = EXPORT_KINDS,
     keep: Sequence[str] = ("frame_id",),
 ) -> DataFrame:
     """``reorder_frames`` with the gate's verdict and the samples before and after each frame.
@@ -98,88 +82,68 @@ def align_frames(
     Each frame is decided once, on its release, from the samples that have arrived by then.
     ``keep`` names further columns of the frames to carry along.
     """
-    if buffer_ns < 0:
-        raise ValueError(f"the buffer's length must not be negative, but is {buffer_ns}")
-    ship_package(messages.sparkSession)
-    wanted = filter_topics(messages, (END_OF_DRIVE_TOPIC, *topics_of("camera", *kinds)))
-    released = (
-        _events(wanted, gate, keep)
-        .groupBy("dataset")
-        .applyInPandasWithState(
-            partial(advance_drive, buffer_ns=buffer_ns),
-            _RELEASED,
-            _STATE,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
+    # A row has a speed or a gear but never both, so each is judged on its own.
+    good = is_moving_forward("steering.speed", "gear.gear_state", gate.min_speed)
+    events = (
+        _arrivals(messages, "camera", *EXPORT_KINDS)
+        .withColumns({kind: sample_of(kind) for kind in EXPORT_KINDS})
+        .select(*IDENTITY, "arrival", *keep, F.struct(good.alias("good"), *LABELS).alias("sample"))
     )
-    unpacked = {
-        "details": F.from_json("details", messages.select(*keep).schema),
-        "mark_ns": F.expr("IF(at_end, NULL, mark_ns)"),
-        "kept": F.col("run_length") > gate.warmup,
-    }
-    for kind in LABELS:
-        for column in (f"{kind}_before", f"{kind}_after"):
-            unpacked[column] = F.from_json(column, schemas.SAMPLES[kind])
-    return released.withColumns(unpacked).select("*", "details.*").drop("at_end", "details")
+    released = _buffered(events, buffer_ns, f"{RELEASE}, {ALIGNMENT}")
+    return released.withColumn("kept", F.col("run_length") > gate.warmup)
 
 
-def _events(messages: DataFrame, gate: Gate, keep: Sequence[str]) -> DataFrame:
-    """What the buffer needs of each message: keys, whether it is ``good``, and ``details``.
+def _arrivals(messages: DataFrame, *kinds: str) -> DataFrame:
+    wanted = filter_topics(messages, (END_OF_DRIVE_TOPIC, *topics_of(*kinds)))
+    return wanted.withColumn("arrival", F.unix_micros("received_at"))
 
-    Details pass through pandas as JSON, which keeps null apart from NaN and stamps exact.
-    """
-    details = F.expr(f"to_json(struct({', '.join(keep)}))")
-    for kind in LABELS:
-        sample = F.expr(f"to_json(struct(stamp_ns, {', '.join(sensor_columns(kind))}))")
-        details = F.when(on_topics(topics_of(kind)), sample).otherwise(details)
-    good = F.when(on_topics(topics_of("gear")), is_forward_gear("gear.state.gear")).otherwise(
-        ~is_too_slow("steering.speed", gate.min_speed)
-    )
-    return messages.select(
-        "dataset",
-        "stamp_ns",
-        *TIE_BREAK,
-        F.unix_micros("received_at").alias("arrival"),
-        good.alias("good"),
-        details.alias("details"),
+
+def _buffered(events: DataFrame, buffer_ns: int, added_columns: str) -> DataFrame:
+    if buffer_ns < 0:
+        raise ValueError(f"the buffer's length must not be negative, but is {buffer_ns}")
+    drives = to_blocks(events, "dataset").groupBy("dataset")
+    released = drives.applyInPandasWithState(
+        partial(advance_drive, buffer_ns=buffer_ns),
+        outputStructType=f"dataset STRING, start BIGINT, {BLOCK}",
+        stateStructType="waiting BINARY, last_frame BINARY",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    schema = f"{events.drop('sample').schema.toDDL()}, {added_columns}"
+    return from_blocks(released, schema).drop("arrival")
 
 
 def advance_drive(
     key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState, buffer_ns: int
 ) -> Iterator[pd.DataFrame]:
-    """Take in one increment of a drive's events, and yield the frames that it releases."""
-    arrived = pa.concat_tables(
-        pa.table({name: part[name].to_numpy() for name in part if name != "dataset"})
-        for part in arrivals
-    )
+    """Take in one increment's blocks of a drive's events, and yield blocks of released frames."""
+    arrived = pa.concat_tables(unpack(block) for part in arrivals for block in part["block"])
     events = arrived.filter(pc.not_equal(arrived["topic"], END_OF_DRIVE_TOPIC))
     has_ended = len(events) < len(arrived)
+    events = events.combine_chunks().sort_by(_ARRIVAL_ORDER)
 
-    events, last = events.sort_by(_ARRIVAL_ORDER), _LastRelease()
+    last_frame = None
     if state.exists:
         # The frame that set the mark is still waiting, so the mark need not be stored.
-        waiting, *carried = state.get
-        events = pa.concat_tables([pa.ipc.open_stream(waiting).read_all(), events])
-        last = _LastRelease(*carried)
-
-    frames, waiting = _release(events, last, buffer_ns, has_ended)
-    if len(frames["position"]):
-        last = _LastRelease(*(frames[name].item(-1) for name in _LastRelease._fields))
-        del frames["in_forward_gear"]
-        yield pd.DataFrame({"dataset": key[0], **frames})
+        waiting, last_frame = state.get
+        events = pa.concat_tables([unpack(waiting), events])
+
+    last = unpack(last_frame).to_pylist()[0] if last_frame else _DRIVE_START
+    frames, waiting = _release(events.combine_chunks(), last, buffer_ns, has_ended)
     if has_ended:
         state.remove()
     else:
-        state.update((_serialized(waiting), *last))
+        state.update((pack(waiting), pack(frames[-1:]) if len(frames) else last_frame))
+    for start in range(0, len(frames), _FRAMES_PER_BLOCK):
+        block = pack(frames.slice(start, _FRAMES_PER_BLOCK))
+        yield pd.DataFrame({"dataset": key, "start": [start], "block": [block]})
 
 
 def _release(
-    events: pa.Table, last: _LastRelease, buffer_ns: int, has_ended: bool
-) -> tuple[dict[str, np.ndarray], pa.Table]:
-    """From events in arrival order, the released frames' columns and the events that wait on."""
-    stamps, good, details = (events[name].to_numpy() for name in ("stamp_ns", "good", "details"))
+    events: pa.Table, last: dict, buffer_ns: int, has_ended: bool
+) -> tuple[pa.Table, pa.Table]:
+    """Split events in arrival order into the released frames and all that goes on waiting."""
+    stamps = events["stamp_ns"].to_numpy()
     in_time_order = pc.sort_indices(events, _TIME_ORDER).to_numpy().astype(np.int64)
 
     def of_kind(kind: str) -> np.ndarray:
@@ -189,32 +153,38 @@ def _release(
     releases = schedule_releases(stamps, of_kind("camera"), buffer_ns)
     if not has_ended:
         releases = releases.before(len(events))
-    frames, turns, marks = releases
-    gear, steering, gps = (
-        hand_over(stamps, of_kind(kind), releases) for kind in ("gear", "steering", "gps")
-    )
-    in_forward_gear = gear.latest(last.in_forward_gear, good[gear.taken])
-    runs = run_lengths(good[steering.taken] & in_forward_gear[steering.takers], last.run_length)
-    details_or_none = np.append(details, None)
-
-    columns = {name: events[name].take(frames).to_numpy() for name in _FRAME_COLUMNS} | {
-        "position": last.position + np.arange(1, len(frames) + 1),
-        "mark_ns": marks,
-        "at_end": turns == len(events),
-        "late": turns == frames,
-        "run_length": steering.latest(last.run_length, runs),
+    frames = events.take(releases.frames)
+    columns = dict(zip(frames.column_names, frames.columns)) | {
+        "position": last["position"] + np.arange(1, len(frames) + 1),
+        "mark_ns": pa.array(releases.marks, mask=releases.turns == len(events)),
+        "late": releases.turns == releases.frames,
+    }
+    gone = [releases.frames]
+    if columns.pop("sample", None) is not None:
+        handovers = {kind: hand_over(stamps, of_kind(kind), releases) for kind in EXPORT_KINDS}
+        columns |= _alignment(events["sample"].combine_chunks(), handovers, last)
+        gone += [handover.taken for handover in handovers.values()]
+    return pa.table(columns), events.take(np.delete(np.arange(len(events)), np.concatenate(gone)))
+
+
+def _alignment(samples: pa.StructArray, handovers: dict[str, Handover], last: dict) -> dict:
+    """The ``ALIGNMENT`` columns of the released frames."""
+    good = samples.field("good").to_numpy(zero_copy_only=False)
+    gear, steering = handovers["gear"], handovers["steering"]
+    in_forward_gear = gear.latest(last["in_forward_gear"], good[gear.taken])
+    runs = run_lengths(good[steering.taken] & in_forward_gear[steering.takers], last["run_length"])
+    columns = {
+        "run_length": steering.latest(last["run_length"], runs),
         "in_forward_gear": in_forward_gear,
-        "steering_before": steering.latest(last.steering_before, details[steering.taken]),
-        "steering_after": details_or_none[steering.upcoming],
-        "gps_before": gps.latest(last.gps_before, details[gps.taken]),
-        "gps_after": details_or_none[gps.upcoming],
     }
-    gone = np.concatenate([frames, gear.taken, steering.taken, gps.taken])
-    return columns, events.take(np.delete(np.arange(len(events)), gone))
+    for kind in LABELS:
+        values, handover = samples.field(kind), handovers[kind]
+        taken_last = handover.latest(-1, handover.taken)
+        columns[f"{kind}_before"] = _pick(values, taken_last, last.get(f"{kind}_before"))
+        columns[f"{kind}_after"] = _pick(values, handover.upcoming, None)
+    return columns
 
 
-def _serialized(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
+def _pick(values: pa.Array, turns: np.ndarray, default: dict | None) -> pa.Array:
+    """The value of each turn, or the default where the turn is -1."""
+    return pa.concat_arrays([pa.array([default], values.type), values]).take(turns + 1)

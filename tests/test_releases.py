@@ -1,17 +1,19 @@
 """The reorder buffer's arithmetic against a replay of one message at a time, without Spark."""
 
-import json
 from itertools import pairwise
 
 import pandas as pd
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from roadreel.streaming.blocks import pack, unpack
 from roadreel.streaming.reorder import END_OF_DRIVE_TOPIC, advance_drive
 from tests import builders as build
 from tests.brute_force import drives
 
 SAMPLES = ("steering_before", "steering_after", "gps_before", "gps_after")
+COMPARED = ("seq", "position", "mark_ns", "late", "run_length", *[f"{s}.seq" for s in SAMPLES])
 
 stamps = st.integers(0, 30).map(lambda offset: build.EPOCH_NS + offset)
 messages = st.one_of(
@@ -40,27 +42,25 @@ class State:
 
 def event(message: dict) -> dict:
     is_bad = drives.value(message, "speed") == 0.5 or drives.value(message, "gear_state") == 2
-    keys = {name: message[name] for name in ("dataset", "stamp_ns", "topic", "bag_path", "seq")}
-    return keys | {"arrival": message["seq"], "good": not is_bad, "details": str(message["seq"])}
+    keys = {name: message[name] for name in ("stamp_ns", "topic", "bag_path", "seq")}
+    sample = {"good": not is_bad, "steering": keys, "gps": keys}
+    return keys | {"arrival": message["seq"], "sample": sample}
 
 
-@given(st.lists(messages, max_size=80), st.integers(0, 12), st.sets(st.integers(1, 80), max_size=4))
-@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.lists(messages, max_size=80), st.integers(0, 12), st.sets(st.integers(1, 80), max_size=6))
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
 def test_any_disorder_and_any_cut_give_the_replayed_result(arrivals, buffer_ns, cuts):
     arrivals = build.numbered([*arrivals, {"topic": END_OF_DRIVE_TOPIC, "stamp_ns": 0}])
     state, released = State(), []
-    for start, end in pairwise([0, *sorted(cuts), None]):
+    for start, end in pairwise([0, *sorted(cut % len(arrivals) for cut in cuts), None]):
         if increment := arrivals[start:end]:
-            unordered = pd.DataFrame(map(event, reversed(increment)))
-            for frames in advance_drive(("drive",), iter([unordered]), state, buffer_ns):
-                released += frames.to_dict("records")
+            unordered = pa.Table.from_pylist([event(message) for message in reversed(increment)])
+            blocks = iter([pd.DataFrame({"block": [pack(unordered)]})])
+            for part in advance_drive(("drive",), blocks, state, buffer_ns):
+                released += unpack(part["block"].item()).to_pylist()
 
     assert not state.exists
     expected = drives.align(arrivals, buffer_ns)
-    assert len(released) == len(expected)
-    for got, wanted in zip(released, expected):
-        for column in ("seq", "position", "late", "run_length"):
-            assert got[column] == wanted[column]
-        assert (None if got["at_end"] else got["mark_ns"]) == wanted["mark_ns"]
-        for column in SAMPLES:
-            assert json.loads(got[column] or "null") == drives.value(wanted[column], "seq")
+    assert [[drives.value(frame, name) for name in COMPARED] for frame in released] == [
+        [drives.value(frame, name) for name in COMPARED] for frame in expected
+    ]
