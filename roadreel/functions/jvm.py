@@ -1,20 +1,17 @@
-"""SQL functions that reach the JDK's image codecs and CRC-32C.
+"""SQL functions that reach the JVM's own image codecs and CRC-32C.
 
 Image bytes thus stay in the executor's JVM, and no imaging library has to be installed. The
-sources in ``java/`` are compiled on first use, and the jar is kept in the shared folder.
+sources in ``java/`` are compiled on first use by Janino, the compiler that comes with Spark, and
+the jar is kept in the shared folder. Janino knows no lambdas and ignores type arguments, which is
+why the functions take objects and cast them.
 """
 
 from __future__ import annotations
 
-import os
-import shutil
-import subprocess
-import tempfile
-from collections.abc import Mapping
-from pathlib import Path
+from pathlib import PurePosixPath
 
-import pyspark
 from pyspark.sql import SparkSession
+from pyspark.sql.types import DataType
 
 from roadreel.workers import package_files, shared_archive
 
@@ -29,8 +26,8 @@ _FUNCTIONS = {
         "ChannelMoments",
         "mean_r DOUBLE, mean_g DOUBLE, mean_b DOUBLE, var_r DOUBLE, var_g DOUBLE, var_b DOUBLE",
     ),
-    "roadreel_record_checksum": ("RecordChecksum", "BIGINT"),
-    "roadreel_frame_record": ("FrameRecord", "BINARY"),
+    "roadreel_record_checksum": ("Records$Checksum", "BIGINT"),
+    "roadreel_frame_record": ("Records$Frame", "BINARY"),
     "roadreel_encode_example": ("EncodeExample", "BINARY"),
 }
 
@@ -39,31 +36,24 @@ def install(spark: SparkSession) -> None:
     """Register the functions in a session, unless it has them already."""
     if spark.conf.get(_INSTALLED, None):
         return
-    jar = shared_archive(spark, package_files(".java"), "jar", build=_compile)
-    spark.sql(f'ADD JAR "{jar}"')
+    # Each source file stands alone.
+    compilers = {}
+    for path, source in package_files(".java").items():
+        compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
+        compiler.cook(source.decode())
+        compilers[PurePosixPath(path).stem] = compiler
+    class_files = {
+        f"{name.replace('.', '/')}.class": bytes(code)
+        for compiler in compilers.values()
+        for name, code in compiler.getBytecodes().items()
+    }
+    spark.sql(f'ADD JAR "{shared_archive(spark, class_files, "jar")}"')
+
+    # Registering by class name would need the type arguments that Janino leaves out.
+    session = spark._jsparkSession
     for name, (java_class, result_type) in _FUNCTIONS.items():
-        spark.udf.registerJavaFunction(name, f"roadreel.{java_class}", result_type)
+        loader = compilers[java_class.partition("$")[0]].getClassLoader()
+        function = loader.loadClass(f"roadreel.{java_class}").newInstance()
+        data_type = session.parseDataType(DataType.fromDDL(result_type).json())
+        session.udf().register(name, function, data_type)
     spark.conf.set(_INSTALLED, "true")
-
-
-def _compile(sources: Mapping[str, bytes]) -> dict[str, bytes]:
-    java_tools = os.path.join(os.environ.get("JAVA_HOME", ""), "bin")
-    compiler = shutil.which("javac", path=java_tools) or shutil.which("javac")
-    if compiler is None:
-        raise RuntimeError("the first job that handles images or records needs javac 17 or later")
-    spark_jars = Path(os.environ.get("SPARK_HOME") or Path(pyspark.__file__).parent) / "jars"
-    libraries = [*spark_jars.glob("spark-sql-api*.jar"), *spark_jars.glob("scala-library*.jar")]
-
-    with tempfile.TemporaryDirectory() as build:
-        files = {Path(build, Path(path).name): text for path, text in sources.items()}
-        for file, text in files.items():
-            file.write_bytes(text)
-        options = ["-proc:none", "--release", "17", "-J-XX:TieredStopAtLevel=1", "-d", build]
-        class_path = os.pathsep.join(map(str, libraries))
-        result = subprocess.run(
-            [compiler, *options, "-cp", class_path, *files], capture_output=True, text=True
-        )
-        if result.returncode:
-            raise RuntimeError(f"could not compile the JVM functions:\n{result.stderr}")
-        classes = sorted(Path(build).rglob("*.class"))
-        return {file.relative_to(build).as_posix(): file.read_bytes() for file in classes}

@@ -51,19 +51,14 @@ def package_files(suffix: str) -> dict[str, bytes]:
     return dict(sorted(walk(resources.files(__package__), __package__)))
 
 
-def shared_archive(
-    spark: SparkSession,
-    sources: Mapping[str, bytes],
-    extension: str,
-    build: Callable[[Mapping[str, bytes]], Mapping[str, bytes]] = dict,
-) -> str:
-    """The URI of a ZIP archive of ``build(sources)``, made once per version of the sources."""
-    version = hashlib.sha256(repr(sources).encode()).hexdigest()[:16]
+def shared_archive(spark: SparkSession, files: Mapping[str, bytes], extension: str) -> str:
+    """The URI of a ZIP archive of the files, which is made once for each version of them."""
+    version = hashlib.sha256(repr(sorted(files.items())).encode()).hexdigest()[:16]
     folder, name = shared_folder(spark), f"roadreel-{version}.{extension}"
     if not folder.exists(name):
         packed = io.BytesIO()
         with zipfile.ZipFile(packed, "w") as archive:
-            for path, content in build(sources).items():
+            for path, content in files.items():
                 archive.writestr(zipfile.ZipInfo(path), content)
         folder.write(name, packed.getvalue())
     return (folder / name).uri
