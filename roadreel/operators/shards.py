@@ -83,7 +83,7 @@ def gather_shards(
 ) -> DataFrame:
     """Add each frame's ``encoded`` image. Every shard's rows come out adjacent and in order.
 
-    One shuffle and one sort do both, because each image sorts just ahead of its frame.
+    One shuffle and one sort do both, because each image sorts next to its frame.
     """
     tasks = max(
         min(shard_count, task_count(routed_images.sparkSession)),
@@ -91,17 +91,16 @@ def gather_shards(
     )
     # Shards go to tasks in turn. They are few and large, so hashing would load tasks unevenly.
     turn = F.expr("int(substring_index(substring_index(shard, '-of-', 1), '-', -1))")
-    ahead = f"OVER (PARTITION BY turn, shard ORDER BY {', '.join(_FRAME_ORDER)}, record_index)"
+    key = ["turn", "shard", *_FRAME_ORDER]
+    frames = laid_out_frames.withColumn("turn", turn).selectExpr(
+        *key, f"struct(* EXCEPT ({', '.join(key)})) AS frame"
+    )
     return (
-        laid_out_frames.unionByName(routed_images, allowMissingColumns=True)
-        .withColumn("turn", turn)
+        frames.unionByName(routed_images.withColumn("turn", turn), allowMissingColumns=True)
         .repartitionById(tasks, "turn")
-        .withColumns(
-            {
-                "encoded": F.expr(f"lag(encoded) {ahead}"),
-                "has_image": F.expr(f"lag(struct(bag_path, seq)) {ahead} = struct(bag_path, seq)"),
-            }
-        )
-        .where("record_index IS NOT NULL AND has_image")
-        .drop("turn", "has_image")
+        .groupBy(*key)
+        .agg(*[F.any_value(name, ignoreNulls=True).alias(name) for name in ("frame", "encoded")])
+        .where("frame IS NOT NULL AND encoded IS NOT NULL")
+        .sortWithinPartitions(*key)
+        .select("shard", *_FRAME_ORDER, "frame.*", "encoded")
     )

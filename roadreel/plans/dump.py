@@ -176,7 +176,8 @@ def dump_camera_table(messages: DataFrame, output_dir: str, image_format: str =
 
 def _checked_frames(messages: DataFrame, image_format: str, work: Folder) -> DataFrame:
     """Frames without their bytes, with their file name and their size or the reason for none."""
-    checked = validate_images(frames_of(messages)).withColumnRenamed("error", "reason")
+    frames = filter_topics(messages, topics_of("camera"))
+    checked = validate_images(frames).withColumnRenamed("error", "reason")
     filename = image_filename(image_format).alias("filename")
     return stage(checked.select(*IDENTITY, "frame_id", filename, "reason", "width", "height"), work)
 

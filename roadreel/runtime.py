@@ -23,8 +23,9 @@ _DEFAULT_BROADCAST_BYTES = 256 << 20
 # A task that moves more than this is slow to repeat after its executor is lost.
 _MAX_TASK_BYTES = 1 << 30
 
-# After a run of small samples, Parquet would buffer 10,000 images before it looked at their size.
-PARQUET_OPTIONS = {"parquet.page.size.row.check.max": "200"}
+# These bound the images that a task holds in memory. After a run of small samples, Parquet would
+# otherwise buffer 10,000 rows before it looked at their size.
+PARQUET_OPTIONS = {"parquet.block.size": str(32 << 20), "parquet.page.size.row.check.max": "200"}
 
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
@@ -37,6 +38,9 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.python.unix.domain.socket.enabled": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # The default batches suit rows far smaller than an image.
+            "spark.sql.parquet.columnarReaderBatchSize": "1024",
+            "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
             # One increment of a stream generates more classes than the default cache holds.
             "spark.sql.codegen.cache.maxEntries": "2000",
             **settings,

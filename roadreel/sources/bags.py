@@ -24,6 +24,10 @@ BAG_PATTERN = "*.bag"
 SPAN_BYTES = 128 << 20
 _MAX_SPANS_PER_FILE = 1024
 
+# Spans shrink, down to a limit, until each task gets enough of them for the load to even out.
+_SPANS_PER_TASK = 8
+_MIN_SPAN_BYTES = 8 << 20
+
 _HEADER = pa.field("header", pa.struct([("stamp", pa.int64()), ("frame_id", pa.string())]))
 _KIND_OF_TOPIC = {topic: kind for kind, topics in TOPICS_BY_KIND.items() for topic in topics}
 
@@ -96,11 +100,13 @@ def _spans(bags: DataFrame, span_bytes: int) -> DataFrame:
     if is_held(bags):
         return bags.selectExpr("*", "0 AS span_start", "size_bytes + 1 AS span_bytes")
     (total_bytes,) = bags.selectExpr("nvl(sum(size_bytes), 0)").first()
+    tasks = task_count(bags.sparkSession, total_bytes)
+    span_bytes = min(span_bytes, max(total_bytes // (tasks * _SPANS_PER_TASK), _MIN_SPAN_BYTES))
     length = f"greatest({span_bytes}, size_bytes div {_MAX_SPANS_PER_FILE})"
     return (
         bags.selectExpr("*", f"{length} AS span_bytes")
         .selectExpr("*", "explode(sequence(0L, size_bytes, span_bytes)) AS span_start")
-        .repartitionByRange(task_count(bags.sparkSession, total_bytes), "file_path", "span_start")
+        .repartitionByRange(tasks, "file_path", "span_start")
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from roadreel.sources.ledger import Ledger
 from roadreel.storage import Folder
+from roadreel.workers import ship_package
 
 
 class AppendingJob:
@@ -55,6 +56,8 @@ class CommittingJob(ABC):
             else:
                 self._store(increment, label)
 
+        # Files added from within a stream reach the tasks of that stream alone.
+        ship_package(self.spark)
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_once)
         return _start(writer, self.folder, trigger)
 

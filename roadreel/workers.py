@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from roadreel.runtime import shared_folder
 
 _BATCH_ROWS = 10_000
-_BATCH_BYTES = 32 << 20
+_BATCH_BYTES = 8 << 20
 _PLAIN_TYPES = (pa.int32(), pa.int64(), pa.float32(), pa.float64(), pa.string(), pa.binary())
 
 _shipped_to = weakref.WeakSet()
