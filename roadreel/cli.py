@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 import roadreel
 from roadreel import schemas
-from roadreel.functions.clock import MILLISECOND
+from roadreel.functions.clock import MILLISECOND, SECOND
 from roadreel.functions.images import IMAGE_FORMATS
 from roadreel.operators.gate import DEFAULT_GATE, Gate
 from roadreel.operators.readback import IMAGE_SIZE
@@ -29,6 +29,7 @@ from roadreel.streaming.files import CatalogStream, IngestStream, VerifyStream
 from roadreel.streaming.frames import AlignStream, ExportStream, ReorderStream
 from roadreel.streaming.interpolation import InterpolateStream
 from roadreel.streaming.progress import ProgressStream
+from roadreel.streaming.reorder import DEFAULT_BUFFER, Buffer
 
 _SHOWN_ROWS = 100
 
@@ -42,6 +43,7 @@ _STREAMS = {
     "progress": ProgressStream,
     "export": ExportStream,
 }
+_BUFFERED_STREAMS = ("reorder", "align", "export")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -77,22 +79,33 @@ def _parser() -> argparse.ArgumentParser:
     verify.add_argument("--size", type=int, nargs=2, default=IMAGE_SIZE, metavar=("W", "H"))
 
     stream = _add_command(jobs, "stream", _stream, run=_stream)
-    streams = stream.add_subparsers(required=True, metavar="stream", dest="stream")
+    _add_streams(stream.add_subparsers(required=True, metavar="stream", dest="stream"))
+    query = _add_command(jobs, "query", _query, run=_query)
+    _add_queries(query.add_subparsers(required=True, metavar="query"))
+    return parser
+
+
+def _add_streams(streams) -> None:
     for name, job_class in _STREAMS.items():
         job = _add_command(streams, name, job_class)
         job.add_argument("input", help="folder in which the input arrives")
         job.add_argument("output", help="folder for the tables and the checkpoint")
-        job.add_argument("--once", action="store_true", help="take what has arrived, then stop")
+        # A stream that watches the clock never runs out of work.
+        ending = job.add_mutually_exclusive_group()
+        ending.add_argument("--once", action="store_true", help="take what has arrived, then stop")
+        if name in _BUFFERED_STREAMS:
+            ending.add_argument("--idle-seconds", type=int, help="silence that ends a drive")
+            job.add_argument("--buffer-seconds", type=int, help="how long to hold frames back")
+            job.set_defaults(buffer_seconds=DEFAULT_BUFFER.length_ns // SECOND)
     streams.choices["progress"].add_argument("--scans", help="Parquet table of announced files")
     _add_export_options(streams.choices["export"])
 
-    query = _add_command(jobs, "query", _query, run=_query)
-    queries = query.add_subparsers(required=True, metavar="query")
+
+def _add_queries(queries) -> None:
     for name, function in all_queries().items():
         job = _add_command(queries, name, function, query=function)
         job.add_argument("corpus", help="folder of the corpus's Parquet tables")
         job.add_argument("--output", help="new folder to store the result in, as Parquet")
-    return parser
 
 
 def _add_command(commands, name: str, documented, **defaults) -> argparse.ArgumentParser:
@@ -170,18 +183,20 @@ def _verify(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Keep an output current while files arrive. Starting it again resumes it."""
-    trigger = {"availableNow": True} if arguments.once else {}
     name, output = arguments.stream, arguments.output
+    options = {"availableNow": True} if arguments.once else {}
+    if name in _BUFFERED_STREAMS:
+        options["buffer"] = Buffer(arguments.buffer_seconds * SECOND, arguments.idle_seconds)
     inbox = Inbox(spark, arguments.input, schemas.SCANS if name == "catalog" else schemas.MESSAGES)
     if name == "export":
-        query = ExportStream(spark, output, inbox, _export_options(arguments)).start(**trigger)
+        query = ExportStream(spark, output, inbox, _export_options(arguments)).start(**options)
     elif name in ("ingest", "verify"):
-        query = _STREAMS[name](spark, output).start(watch_tree(spark, arguments.input), **trigger)
+        query = _STREAMS[name](spark, output).start(watch_tree(spark, arguments.input), **options)
     else:
         job = _STREAMS[name](spark, output)
         if name == "progress" and arguments.scans:
             job.announce(spark.read.schema(schemas.SCANS).parquet(arguments.scans))
-        query = job.start(inbox.stream(), **trigger)
+        query = job.start(inbox.stream(), **options)
     query.awaitTermination()
 
 

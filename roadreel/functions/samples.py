@@ -26,12 +26,8 @@ def is_moving_forward(speed: str, gear: str, min_speed: float = MIN_SPEED) -> Co
 
 def padded_pair(before: str, after: str, field: str) -> Column:
     """A field of two samples as ``[before, after]``: a lone sample twice, or zeros for none."""
-
-    def pick(first: str, second: str) -> str:
-        return f"""CASE WHEN {first} IS NOT NULL THEN {first}.{field}
-                        WHEN {second} IS NOT NULL THEN {second}.{field} ELSE 0 END"""
-
-    return F.expr(f"array({pick(before, after)}, {pick(after, before)})")
+    first, last = f"coalesce({before}, {after})", f"coalesce({after}, {before})"
+    return F.expr(f"IF({first} IS NULL, array(0, 0), array({first}.{field}, {last}.{field}))")
 
 
 def samples_found(before: str, after: str) -> Column:

@@ -21,25 +21,22 @@ VEHICLE_STATE = {
 }
 
 
-def _estimate(timeline: Timeline, values: Mapping[str, str], time: str) -> Timeline:
-    """Set a column per SQL expression in ``values``, with its null and NaN gaps filled.
-
-    A gap before the first known value stays null, and the last known value holds to the end.
-    """
-    neighbours, estimates = {}, {}
+def _with_known_neighbours(timeline: Timeline, values: Mapping[str, str], time: str) -> Timeline:
+    """Add, for each named value, its nearest points on either side that are not null or NaN."""
+    neighbours = {}
     for name, value in values.items():
-        is_known = f"{value} IS NOT NULL AND NOT isnan({value})"
-        point = f"IF({is_known}, named_struct('t', {time}, 'v', {value}), NULL)"
-        before, after = f"_{name}_before", f"_{name}_after"
-        neighbours |= {before: previous(point), after: following(point)}
-        elapsed = f"({time} - {before}.t) / ({after}.t - {before}.t)"
-        estimates[name] = f"""CASE
-            WHEN {is_known} THEN {value}
-            WHEN {after}.t = {time} THEN {after}.v
-            WHEN {after} IS NULL THEN {before}.v
-            ELSE {before}.v + ({after}.v - {before}.v) * ({elapsed}) END"""
-    estimated = timeline.scan(**neighbours).derive(**estimates)
-    return estimated.with_rows(estimated.rows.drop(*neighbours))
+        point = f"IF(isnull({value}) OR isnan({value}), NULL, struct({time} AS t, {value} AS v))"
+        neighbours |= {f"_{name}_before": previous(point), f"_{name}_after": following(point)}
+    return timeline.scan(**neighbours)
+
+
+def _estimate(name: str, time: str) -> str:
+    """SQL for a value between its known neighbours: null before the first, held after the last."""
+    before, after = f"_{name}_before", f"_{name}_after"
+    elapsed = f"({time} - {before}.t) / ({after}.t - {before}.t)"
+    return f"""CASE WHEN {after} IS NULL THEN {before}.v
+                    WHEN {after}.t = {time} THEN {after}.v
+                    ELSE {before}.v + ({after}.v - {before}.v) * ({elapsed}) END"""
 
 
 def fill_gaps(
@@ -54,7 +51,9 @@ def fill_gaps(
     ``at_most`` is as for ``Timeline.of``.
     """
     timeline = Timeline.of(rows, by, [on], at_most)
-    return _estimate(timeline, {column: column for column in columns}, on).table()
+    scanned = _with_known_neighbours(timeline, {name: name for name in columns}, on)
+    filled = {name: f"coalesce(nanvl({name}, NULL), {_estimate(name, on)})" for name in columns}
+    return scanned.derive(**filled).rows.select(rows.columns)
 
 
 def with_estimates(events: Timeline, fields: Mapping[str, Sequence[str]] = LABELS) -> Timeline:
@@ -64,12 +63,12 @@ def with_estimates(events: Timeline, fields: Mapping[str, Sequence[str]] = LABEL
     """
     next_stamps = {f"_next_{kind}": following(f"{kind}.stamp_ns") for kind in fields}
     superseded = " OR ".join(f"{kind}.stamp_ns = _next_{kind}" for kind in fields)
-    marked = events.scan(**next_stamps).rows
-    current = events.with_rows(marked.where(f"({superseded}) IS NOT TRUE").drop(*next_stamps))
+    current = events.scan(**next_stamps).where(f"({superseded}) IS NOT TRUE")
 
     values = {field: f"{kind}.{field}" for kind in fields for field in fields[kind]}
-    estimated = _estimate(current, values, "stamp_ns")
-    return estimated.derive(**{field: f"coalesce({field}, 0D)" for field in values})
+    estimates = {field: f"coalesce({_estimate(field, 'stamp_ns')}, 0D)" for field in values}
+    estimated = _with_known_neighbours(current, values, "stamp_ns").derive(**estimates)
+    return estimated.with_rows(estimated.rows.select(*events.rows.columns, *estimates))
 
 
 def interpolate_frames(messages: DataFrame, keep: Sequence[str] = ("frame_id",)) -> DataFrame:

@@ -134,8 +134,7 @@ def build_examples(
     for feature in LABEL_FEATURES:
         value = feature.column
         if feature.kind == "float":
-            elements = (f"nvl({value}[{place}], double('NaN'))" for place in range(feature.count))
-            value = f"array({', '.join(elements)})"
+            value = f"transform({value}, label -> coalesce(label, double('NaN')))"
         sql_type = "STRING" if feature.column in TEXT_COLUMNS else feature.sql_type
         typed.append(f"CAST({value} AS {sql_type}) AS {feature.column}")
     return frames.withColumns(features).selectExpr(*keep, *typed)

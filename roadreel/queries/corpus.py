@@ -40,3 +40,7 @@ def bags(spark: SparkSession, folder: str) -> DataFrame:
 
 def shards(spark: SparkSession, folder: str, splits: Iterable[str] = SPLITS) -> DataFrame:
     return only_shards(held_files(read_table(spark, folder, "record_shards"), "shard_path"), splits)
+
+
+def shards_to_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(shards(spark, folder))

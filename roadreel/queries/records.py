@@ -22,12 +22,12 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_examples(spark: SparkSession, folder: str) -> DataFrame:
     """The image, time and steering features of the intact records, with defaults if absent."""
-    return readback.read_examples(corpus.shards(spark, folder)).drop("split")
+    return readback.read_examples(corpus.shards_to_parse(spark, folder)).drop("split")
 
 
 def batch_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Each split's examples in consecutive batches of ten."""
-    return readback.batch_examples(corpus.shards(spark, folder)).selectExpr(
+    return readback.batch_examples(corpus.shards_to_parse(spark, folder)).selectExpr(
         "split",
         "batch",
         "examples[0].shard_path AS first_shard",
@@ -51,4 +51,4 @@ def audit_shard_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_feature_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The features that stored examples really have, with their types and lengths."""
-    return readback.feature_profile(corpus.shards(spark, folder))
+    return readback.feature_profile(corpus.shards_to_parse(spark, folder))

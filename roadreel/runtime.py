@@ -43,6 +43,8 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
             "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
             # One increment of a stream generates more classes than the default cache holds.
             "spark.sql.codegen.cache.maxEntries": "2000",
+            # The JVM would leave larger generated methods to its interpreter.
+            "spark.sql.codegen.hugeMethodLimit": "8000",
             **settings,
         }
     )
@@ -54,7 +56,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="roadreel-")
     if context.getCheckpointDir() is None:
@@ -120,9 +122,11 @@ def task_count(spark: SparkSession, size_bytes: int = 0) -> int:
 
     ``size_bytes`` is what the tasks will move in all, if that is known.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    return max(shuffle_partitions, cores, size_bytes // _MAX_TASK_BYTES)
+    tasks = max(spark.sparkContext.defaultParallelism, size_bytes // _MAX_TASK_BYTES)
+    if _is_local(spark):
+        return tasks
+    # A cluster may grow, so the cores that it has now say little.
+    return max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(scan: DataFrame, *by: Column) -> DataFrame:
@@ -131,6 +135,10 @@ def spread(scan: DataFrame, *by: Column) -> DataFrame:
     return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+
+
 def _unused(parent: Folder, purpose: str) -> Folder:
     return parent / f"{purpose}-{uuid.uuid4().hex}"
 

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadreel.operators.gate import DEFAULT_GATE, Gate
 from roadreel.operators.images import validate_images
-from roadreel.operators.quality import REORDER_BUFFER_NS
 from roadreel.operators.sensors import filter_topics, shift_clocks
 from roadreel.operators.shards import assign_shards
 from roadreel.operators.training import with_outcomes
@@ -25,8 +24,10 @@ from roadreel.streaming.arrivals import Inbox
 from roadreel.streaming.jobs import AppendingJob, CommittingJob
 from roadreel.streaming.reorder import (
     ALIGNMENT,
+    DEFAULT_BUFFER,
     END_OF_DRIVE_TOPIC,
     RELEASE,
+    Buffer,
     align_frames,
     reorder_frames,
 )
@@ -42,9 +43,9 @@ class ReorderStream(AppendingJob):
     schema = f"{_FRAME}, {RELEASE}"
 
     def start(
-        self, messages: DataFrame, buffer_ns: int = REORDER_BUFFER_NS, **trigger
+        self, messages: DataFrame, buffer: Buffer = DEFAULT_BUFFER, **trigger
     ) -> StreamingQuery:
-        return self._run(reorder_frames(messages, buffer_ns), trigger)
+        return self._run(reorder_frames(messages, buffer), trigger)
 
 
 class AlignStream(AppendingJob):
@@ -56,10 +57,10 @@ class AlignStream(AppendingJob):
         self,
         messages: DataFrame,
         gate: Gate = DEFAULT_GATE,
-        buffer_ns: int = REORDER_BUFFER_NS,
+        buffer: Buffer = DEFAULT_BUFFER,
         **trigger,
     ) -> StreamingQuery:
-        return self._run(align_frames(messages, gate, buffer_ns), trigger)
+        return self._run(align_frames(messages, gate, buffer), trigger)
 
 
 class ExportStream(CommittingJob):
@@ -82,13 +83,13 @@ class ExportStream(CommittingJob):
         self.inbox = inbox
         self.options = options
 
-    def start(self, buffer_ns: int = REORDER_BUFFER_NS, **trigger) -> StreamingQuery:
+    def start(self, buffer: Buffer = DEFAULT_BUFFER, **trigger) -> StreamingQuery:
         options = self.options
         messages = self.inbox.stream().selectExpr("*", "_metadata.file_path AS source_file")
         chosen = filter_topics(messages, (END_OF_DRIVE_TOPIC, *options.topics))
         shifted = shift_clocks(chosen, options.steering_offset_ns, options.gps_offset_ns)
         carried = ("frame_id", "error", "width", "height", "source_file")
-        frames = align_frames(validate_images(shifted), options.gate, buffer_ns, keep=carried)
+        frames = align_frames(validate_images(shifted), options.gate, buffer, keep=carried)
         return self._run(with_outcomes(frames.where("kept"), options.sampling), trigger)
 
     def examples(self) -> DataFrame:

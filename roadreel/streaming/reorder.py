@@ -12,6 +12,7 @@ sees one increment's rows of a drive at a time, so the size of increments bounds
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -49,6 +50,22 @@ _FRAMES_PER_BLOCK = 10_000
 _DRIVE_START = {"position": 0, "run_length": 0, "in_forward_gear": True}
 
 
+@dataclass(frozen=True)
+class Buffer:
+    """How long frames are held back."""
+
+    length_ns: int = REORDER_BUFFER_NS
+    idle_seconds: int | None = None
+    """End a drive, as its marker would, once nothing has arrived for it for this long."""
+
+    def __post_init__(self):
+        if self.length_ns < 0:
+            raise ValueError(f"a buffer's length must not be negative, but is {self.length_ns}")
+
+
+DEFAULT_BUFFER = Buffer()
+
+
 def end_of_drive_markers(datasets: DataFrame) -> DataFrame:
     """Message rows that end the given drives.
 
@@ -65,16 +82,16 @@ def end_of_drive_markers(datasets: DataFrame) -> DataFrame:
     return markers.to(StructType.fromDDL(schemas.MESSAGES))
 
 
-def reorder_frames(messages: DataFrame, buffer_ns: int = REORDER_BUFFER_NS) -> DataFrame:
+def reorder_frames(messages: DataFrame, buffer: Buffer = DEFAULT_BUFFER) -> DataFrame:
     """A stream of released frames with their ``position``, ``mark_ns`` and ``late`` flag."""
     frames = _arrivals(messages, "camera").select(*IDENTITY, "arrival")
-    return _buffered(frames, buffer_ns, RELEASE)
+    return _buffered(frames, buffer, RELEASE)
 
 
 def align_frames(
     messages: DataFrame,
     gate: Gate = DEFAULT_GATE,
-    buffer_ns: int = REORDER_BUFFER_NS,
+    buffer: Buffer = DEFAULT_BUFFER,
     keep: Sequence[str] = ("frame_id",),
 ) -> DataFrame:
     """``reorder_frames`` with the gate's verdict and the samples before and after each frame.
@@ -89,7 +106,7 @@ def align_frames(
         .withColumns({kind: sample_of(kind) for kind in EXPORT_KINDS})
         .select(*IDENTITY, "arrival", *keep, F.struct(good.alias("good"), *LABELS).alias("sample"))
     )
-    released = _buffered(events, buffer_ns, f"{RELEASE}, {ALIGNMENT}")
+    released = _buffered(events, buffer, f"{RELEASE}, {ALIGNMENT}")
     return released.withColumn("kept", F.col("run_length") > gate.warmup)
 
 
@@ -98,47 +115,53 @@ def _arrivals(messages: DataFrame, *kinds: str) -> DataFrame:
     return wanted.withColumn("arrival", F.unix_micros("received_at"))
 
 
-def _buffered(events: DataFrame, buffer_ns: int, added_columns: str) -> DataFrame:
-    if buffer_ns < 0:
-        raise ValueError(f"the buffer's length must not be negative, but is {buffer_ns}")
+def _buffered(events: DataFrame, buffer: Buffer, added_columns: str) -> DataFrame:
+    timeout = GroupStateTimeout.ProcessingTimeTimeout
     drives = to_blocks(events, "dataset").groupBy("dataset")
     released = drives.applyInPandasWithState(
-        partial(advance_drive, buffer_ns=buffer_ns),
+        partial(advance_drive, buffer=buffer),
         outputStructType=f"dataset STRING, start BIGINT, {BLOCK}",
         stateStructType="waiting BINARY, last_frame BINARY",
         outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+        timeoutConf=timeout if buffer.idle_seconds else GroupStateTimeout.NoTimeout,
     )
     schema = f"{events.drop('sample').schema.toDDL()}, {added_columns}"
     return from_blocks(released, schema).drop("arrival")
 
 
 def advance_drive(
-    key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState, buffer_ns: int
+    key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState, buffer: Buffer
 ) -> Iterator[pd.DataFrame]:
     """Take in one increment's blocks of a drive's events, and yield blocks of released frames."""
-    arrived = pa.concat_tables(unpack(block) for part in arrivals for block in part["block"])
-    events = arrived.filter(pc.not_equal(arrived["topic"], END_OF_DRIVE_TOPIC))
-    has_ended = len(events) < len(arrived)
-    events = events.combine_chunks().sort_by(_ARRIVAL_ORDER)
-
-    last_frame = None
-    if state.exists:
-        # The frame that set the mark is still waiting, so the mark need not be stored.
-        waiting, last_frame = state.get
-        events = pa.concat_tables([unpack(waiting), events])
+    # The frame that set the mark is always among those waiting, so the mark need not be stored.
+    stored, last_frame = state.getOption or (None, None)
+    blocks = [] if state.hasTimedOut else [block for part in arrivals for block in part["block"]]
+    events, has_marker = _in_arrival_order(stored, blocks)
+    has_ended = has_marker or state.hasTimedOut
 
     last = unpack(last_frame).to_pylist()[0] if last_frame else _DRIVE_START
-    frames, waiting = _release(events.combine_chunks(), last, buffer_ns, has_ended)
+    frames, waiting = _release(events, last, buffer.length_ns, has_ended)
     if has_ended:
         state.remove()
     else:
         state.update((pack(waiting), pack(frames[-1:]) if len(frames) else last_frame))
+        if buffer.idle_seconds:
+            state.setTimeoutDuration(1000 * buffer.idle_seconds)
     for start in range(0, len(frames), _FRAMES_PER_BLOCK):
         block = pack(frames.slice(start, _FRAMES_PER_BLOCK))
         yield pd.DataFrame({"dataset": key, "start": [start], "block": [block]})
 
 
+def _in_arrival_order(stored: bytes | None, blocks: list[bytes]) -> tuple[pa.Table, bool]:
+    """The stored and the new events of a drive, and whether its end marker came with them."""
+    parts = [unpack(stored)] if stored else []
+    if blocks:
+        parts.append(pa.concat_tables(map(unpack, blocks)).combine_chunks().sort_by(_ARRIVAL_ORDER))
+    rows = pa.concat_tables(parts)
+    events = rows.filter(pc.not_equal(rows["topic"], END_OF_DRIVE_TOPIC))
+    return events.combine_chunks(), len(events) < len(rows)
+
+
 def _release(
     events: pa.Table, last: dict, buffer_ns: int, has_ended: bool
 ) -> tuple[pa.Table, pa.Table]:

@@ -145,25 +145,34 @@ def test_a_resumed_export_equals_an_undisturbed_one(spark, corpus):
     assert_same_rows(jobs.export_resume(spark, corpus), expected)
 
 
-def test_every_frame_has_one_outcome(spark, corpus):
-    rows = rows_of(jobs.export_train_validation(spark, corpus))
-    draws = {(row["bag_path"], row["seq"]): row["draw"] for row in rows}
-
+def judged_by_hand(corpus: str, drawn: list[dict], train_below: float, keep: float) -> list[dict]:
+    draws = {(row["bag_path"], row["seq"]): row["draw"] for row in drawn}
     frames = []
     for frame in drives.align(drives.combined_corpus(corpus)):
         draw, side = draws[frame["bag_path"], frame["seq"]], drives.side_of(frame)
         valid = not images.check(frame["camera"]).error
         applies = {
             "gated": not frame["kept"],
-            "unsampled": draw >= 0.5,
-            "side_validation": draw >= 0.4 and side != "center",
+            "unsampled": draw >= keep,
+            "side_validation": draw >= train_below and side != "center",
             "invalid": not valid,
         }
         outcome = next(filter(applies.get, applies), "written")
-        split = None if outcome != "written" else "train" if draw < 0.4 else "validation"
-        frames.append(
-            frame | dict(side=side, valid=valid, outcome=outcome, split=split, shard=None)
-        )
+        split = None if outcome != "written" else "train" if draw < train_below else "validation"
+        judged = {"side": side, "valid": valid, "outcome": outcome, "split": split, "shard": None}
+        frames.append(frame | judged)
+    return frames
+
+
+def test_a_dry_run_counts_the_outcomes(spark, corpus):
+    frames = judged_by_hand(corpus, rows_of(queries.assign_split(spark, corpus)), 0.9, keep=1)
+    counts = Counter((frame["outcome"], frame["split"]) for frame in frames)
+    assert {row[:2]: row.frames for row in queries.export_counts(spark, corpus).collect()} == counts
+
+
+def test_every_frame_has_one_outcome(spark, corpus):
+    rows = rows_of(jobs.export_train_validation(spark, corpus))
+    frames = judged_by_hand(corpus, rows, train_below=0.4, keep=0.5)
 
     expected = [frame for frame in frames if not frame["split"]]
     for split in ("train", "validation"):

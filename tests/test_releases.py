@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roadreel.streaming.blocks import pack, unpack
-from roadreel.streaming.reorder import END_OF_DRIVE_TOPIC, advance_drive
+from roadreel.streaming.reorder import END_OF_DRIVE_TOPIC, Buffer, advance_drive
 from tests import builders as build
 from tests.brute_force import drives
 
@@ -27,17 +27,14 @@ messages = st.one_of(
 class State:
     """Stands in for the state that Spark keeps per drive."""
 
-    get = None
-
-    @property
-    def exists(self) -> bool:
-        return self.get is not None
+    getOption = None
+    hasTimedOut = False
 
     def update(self, value: tuple) -> None:
-        self.get = value
+        self.getOption = value
 
     def remove(self) -> None:
-        self.get = None
+        self.getOption = None
 
 
 def event(message: dict) -> dict:
@@ -56,10 +53,10 @@ def test_any_disorder_and_any_cut_give_the_replayed_result(arrivals, buffer_ns,
         if increment := arrivals[start:end]:
             unordered = pa.Table.from_pylist([event(message) for message in reversed(increment)])
             blocks = iter([pd.DataFrame({"block": [pack(unordered)]})])
-            for part in advance_drive(("drive",), blocks, state, buffer_ns):
+            for part in advance_drive(("drive",), blocks, state, Buffer(buffer_ns)):
                 released += unpack(part["block"].item()).to_pylist()
 
-    assert not state.exists
+    assert state.getOption is None
     expected = drives.align(arrivals, buffer_ns)
     assert [[drives.value(frame, name) for name in COMPARED] for frame in released] == [
         [drives.value(frame, name) for name in COMPARED] for frame in expected

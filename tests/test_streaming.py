@@ -1,6 +1,7 @@
 """Streaming jobs give the same tables however their input is cut, and across restarts."""
 
 import random
+import time
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from roadreel.streaming.files import CatalogStream, IngestStream, VerifyStream
 from roadreel.streaming.frames import AlignStream, ExportStream, ReorderStream
 from roadreel.streaming.interpolation import InterpolateStream
 from roadreel.streaming.progress import ProgressStream
-from roadreel.streaming.reorder import end_of_drive_markers
+from roadreel.streaming.reorder import Buffer, end_of_drive_markers
 from tests import builders as build
 from tests import odd_corpus
 from tests.brute_force import drives, table
@@ -82,15 +83,29 @@ def test_a_frame_waits_until_it_is_more_than_the_buffer_behind(spark, tmp_path):
     assert released()[2:] == [(1, None, False), (2, None, False)]
 
 
+def test_a_drive_that_falls_silent_ends_without_a_marker(spark, tmp_path):
+    delivery, drive = Delivery(spark, tmp_path), build.numbered(build.forward_drive(5))
+    job = AlignStream(spark, delivery.output)
+    delivery.send(drive)
+
+    query = job.start(delivery.inbox.stream(), buffer=Buffer(idle_seconds=1))
+    deadline = time.monotonic() + 120
+    while job.frames().isEmpty() and time.monotonic() < deadline:
+        query.awaitTermination(0.5)
+    query.stop()
+
+    assert_same_rows(job.frames(), pick(drives.align(drive), *KEY, "position", "mark_ns", "kept"))
+
+
 @pytest.mark.parametrize(("buffer_ns", "parts"), [(240 * SECOND, 4), (SECOND // 2, 2)])
 def test_frames_are_aligned_with_what_had_arrived(spark, tmp_path, arrivals, buffer_ns, parts):
     delivery = Delivery(spark, tmp_path)
     for part in cut(arrivals, parts):
         delivery.send(part)
-        delivery.run(AlignStream(spark, delivery.output), buffer_ns=buffer_ns)
+        delivery.run(AlignStream(spark, delivery.output), buffer=Buffer(buffer_ns))
     delivery.forget_that_the_last_increment_finished()
     delivery.end_all_drives()
-    delivery.run(job := AlignStream(spark, delivery.output), buffer_ns=buffer_ns)
+    delivery.run(job := AlignStream(spark, delivery.output), buffer=Buffer(buffer_ns))
 
     columns = (*KEY, "position", "mark_ns", "late", "kept")
     values = {"steering": ("stamp_ns", "angle"), "gps": ("stamp_ns", "lat")}
