@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import SparkSession
@@ -17,8 +17,10 @@ from roadreel.operators.gate import DEFAULT_GATE, Gate
 from roadreel.operators.readback import IMAGE_SIZE
 from roadreel.operators.shards import SHARD_SIZE
 from roadreel.operators.training import Sampling
+from roadreel.plans.catalog_store import CatalogStore
 from roadreel.plans.dump import dump_recordings, dumped_topics
 from roadreel.plans.export import ExportOptions, export_recordings
+from roadreel.plans.incremental import IncrementalDump
 from roadreel.plans.ingest import MessageStore, ingest_recordings
 from roadreel.plans.inputs import Recordings
 from roadreel.plans.verify import verify_training_set
@@ -59,9 +61,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master URL, if not set by spark-submit")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    dump = _add_command(jobs, "dump", _dump, run=_dump)
-    export = _add_command(jobs, "export", _export, run=_export)
-    ingest = _add_command(jobs, "ingest", _ingest, run=_ingest)
+    dump = _add_job(jobs, "dump", _dump)
+    export = _add_job(jobs, "export", _export)
+    ingest = _add_job(jobs, "ingest", _ingest)
     for job in (dump, export, ingest):
         job.add_argument("input", help="folder tree with one folder of bags per drive")
         job.add_argument("output", help="output folder")
@@ -72,15 +74,23 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--resume", action="store_true", help="finish a stopped export")
     _add_export_options(export)
 
-    verify = _add_command(jobs, "verify", _verify, run=_verify)
+    refresh = _add_job(jobs, "refresh", _refresh)
+    refresh.add_argument("input", help="an ingest's output")
+    refresh.add_argument("output", help="folder of the interpolated table")
+
+    merge = _add_job(jobs, "merge-scans", _merge_scans)
+    merge.add_argument("input", help="Parquet table of scan results")
+    merge.add_argument("output", help="folder of the catalog")
+
+    verify = _add_job(jobs, "verify", _verify)
     verify.add_argument("input", help="folder of shards")
     verify.add_argument("--split", default="train")
     verify.add_argument("--report", help="folder for the list of failing records")
     verify.add_argument("--size", type=int, nargs=2, default=IMAGE_SIZE, metavar=("W", "H"))
 
-    stream = _add_command(jobs, "stream", _stream, run=_stream)
+    stream = _add_job(jobs, "stream", _stream)
     _add_streams(stream.add_subparsers(required=True, metavar="stream", dest="stream"))
-    query = _add_command(jobs, "query", _query, run=_query)
+    query = _add_job(jobs, "query", _query)
     _add_queries(query.add_subparsers(required=True, metavar="query"))
     return parser
 
@@ -108,7 +118,12 @@ def _add_queries(queries) -> None:
         job.add_argument("--output", help="new folder to store the result in, as Parquet")
 
 
+def _add_job(jobs, name: str, run: Callable) -> argparse.ArgumentParser:
+    return _add_command(jobs, name, run, run=run)
+
+
 def _add_command(commands, name: str, documented, **defaults) -> argparse.ArgumentParser:
+    """Add a subcommand whose help is the first line of a function's or a class's docstring."""
     summary = documented.__doc__.splitlines()[0]
     command = commands.add_parser(name, help=summary, description=summary)
     command.set_defaults(**defaults)
@@ -145,7 +160,7 @@ def _recordings(
     spark: SparkSession, arguments: argparse.Namespace, topics: Iterable[str]
 ) -> AbstractContextManager[Recordings]:
     if arguments.from_store:
-        return nullcontext(MessageStore(spark, arguments.input).recordings())
+        return nullcontext(MessageStore.existing(spark, arguments.input).recordings())
     return Recordings.from_bags(spark, arguments.input, topics)
 
 
@@ -173,6 +188,17 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     store.quarantine().groupBy("reason").count().show(truncate=False)
 
 
+def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Bring the interpolated table up to date, redoing only the drives that got new files."""
+    IncrementalDump(spark, arguments.output).refresh(MessageStore.existing(spark, arguments.input))
+
+
+def _merge_scans(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Merge scan results into a stored file catalog, where the newest scan of each file wins."""
+    scans = spark.read.schema(schemas.RESCANS).parquet(arguments.input)
+    CatalogStore(spark, arguments.output).merge(scans.fillna(False, "removed"))
+
+
 def _verify(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Read a training set back. Fails if it is empty or any record is faulty."""
     result = verify_training_set(

@@ -38,9 +38,11 @@ def admit_files(
     A drive's files are taken in path order. One without a start or an end is ``untimed``. The
     first other one is ``admitted``, and so is each later one within ``gap_ns`` of the time range
     of those admitted before it. The rest are ``orphan`` files, strays from other recordings.
+    A file that is listed more than once counts once, with times if any of its rows has them.
     """
+    listed = catalog.withColumn("_untimed", F.expr("start_ns IS NULL OR end_ns IS NULL"))
     files = (
-        Timeline.of(catalog, ["dataset"], ["bag_path"])
+        Timeline.of(listed, ["dataset"], ["bag_path", "_untimed"])
         .derive(swapped=name_matches("bag_path", miswired))
         .scan(swapped=group_max("swapped"), _previous_path=previous("bag_path"))
         .where("_previous_path IS DISTINCT FROM bag_path")

@@ -14,10 +14,18 @@ from pyspark.sql import functions as F
 
 from roadreel.functions.clock import SECOND
 from roadreel.functions.numbers import finite
-from roadreel.operators.alignment import asof_join
+from roadreel.operators.alignment import asof_join, drive_events, event_timeline, frame_rows
 from roadreel.operators.images import valid_images, with_pixels
-from roadreel.operators.sensors import IDENTITY, frames_of, select_cameras, sensor_table
+from roadreel.operators.sensors import (
+    IDENTITY,
+    filter_topics,
+    frames_of,
+    select_cameras,
+    sensor_table,
+)
+from roadreel.operators.timeline import previous
 from roadreel.runtime import checkpoint
+from roadreel.topics import topics_of
 from roadreel.workers import convert_columns
 
 logger = logging.getLogger(__name__)
@@ -61,14 +69,17 @@ def steering_from_pixels(messages: DataFrame, max_age_ns: int = SECOND) -> Basel
 def acceleration_from_pedals(messages: DataFrame, max_age_ns: int = 2 * SECOND) -> Baseline:
     """Predict forward acceleration from throttle, brake and speed."""
     inputs = {"throttle": "throttle_input", "brake": "brake_input", "steering": "speed"}
-    labels = sensor_table(messages, "imu").select(*IDENTITY, finite("ax").alias("label"))
-    oldest = f"least({', '.join(f'{kind}.stamp_ns' for kind in inputs)})"
-    values = [finite(f"{kind}.{field}").alias(field) for kind, field in inputs.items()]
-    samples = {kind: sensor_table(messages, kind) for kind in inputs}
+    kinds = ("imu", *inputs)
+    # The IMU samples take the place of frames here.
+    events = drive_events(filter_topics(messages, topics_of(*kinds)), kinds)
+    timeline = event_timeline(events.withColumn("is_sample", F.isnull("imu")))
+    matched = frame_rows(timeline.scan(**{f"last_{kind}": previous(kind) for kind in inputs}))
+
+    oldest = f"least({', '.join(f'last_{kind}.stamp_ns' for kind in inputs)})"
+    values = [finite(f"last_{kind}.{field}").alias(field) for kind, field in inputs.items()]
     examples = (
-        asof_join(labels, samples, keep_ties=False)
-        .where(f"stamp_ns - {oldest} <= {max_age_ns}")
-        .select(*labels.columns, *values)
+        matched.where(f"stamp_ns - {oldest} <= {max_age_ns}")
+        .select(*IDENTITY, finite("imu.ax").alias("label"), *values)
         .dropna()
         .withColumn("features", F.array(*inputs.values()))
     )

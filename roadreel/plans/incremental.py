@@ -12,10 +12,15 @@ from roadreel.functions.clock import utc_day
 from roadreel.functions.names import drive_key, image_filename
 from roadreel.operators.catalog import catalog_from_scans
 from roadreel.operators.interpolation import interpolate_frames
+from roadreel.plans.ingest import MessageStore
 from roadreel.plans.inputs import Recordings
+from roadreel.runtime import checkpoint
 from roadreel.sources.ledger import Grouped, Keyed, Ledger, Table
 from roadreel.storage import Folder
 
+# A load of more drives than this scans the whole store instead of naming their folders.
+_MAX_NAMED_DRIVES = 5000
+
 _CATALOG = Table(name="catalog", schema=schemas.CATALOG)
 _DRIVES = Keyed(name="drives", schema="dataset STRING", key=("dataset",))
 _FRAMES = Grouped(
@@ -52,6 +57,17 @@ class IncrementalDump:
         )
         self.ledger.commit(name, {_CATALOG: new_files, _DRIVES: drives, _FRAMES: frames})
 
+    def refresh(self, store: MessageStore) -> None:
+        """Load the files that a message store has gained, reading only their drives' folders."""
+        known = self.ledger.read(_CATALOG)
+        new_files = checkpoint(store.catalog().join(known, ["bag_path", "size_bytes"], "left_anti"))
+        drives = new_files.select(drive_key()).distinct().take(_MAX_NAMED_DRIVES + 1)
+        messages = store.messages()
+        if len(drives) <= _MAX_NAMED_DRIVES:
+            messages = messages.where(F.col("drive").isin([drive for (drive,) in drives]))
+        if drives:
+            self.load(f"refresh {len(self.ledger.labels()) + 1}", new_files, messages)
+
     def load_by_month(self, scans: DataFrame, messages: DataFrame) -> None:
         """Work off a backlog in one load per UTC month of arrival; finished months are skipped."""
         month = F.substring_index(utc_day("scanned_at"), "-", 2)

@@ -36,6 +36,14 @@ class MessageStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.ledger = Ledger(spark, Folder.at(spark, folder))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, folder: str) -> MessageStore:
+        """A store to read from. A mistyped folder is an error, not an empty store."""
+        store = cls(spark, folder)
+        if not store.ledger.labels():
+            raise FileNotFoundError(f"there is no message store in {folder}")
+        return store
+
     def messages(self) -> DataFrame:
         """All messages as recorded. Filters on ``drive`` and ``kind`` prune folders."""
         return readable_messages(self.ledger.read(_DECODED).where(f"kind != '{_UNREADABLE}'"))
@@ -49,8 +57,6 @@ class MessageStore:
 
     def recordings(self) -> Recordings:
         """The store's content as the input of a dump or an export."""
-        if not self.ledger.labels():
-            raise FileNotFoundError(f"there is no message store in {self.ledger.folder.uri}")
         damaged_parts = self.quarantine().where("first_seq IS NOT NULL")
         return Recordings.from_tables(self.catalog(), self.messages(), damaged_parts)
 

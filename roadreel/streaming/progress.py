@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadreel.functions.names import on_topics
 from roadreel.sources.ledger import Keyed, Snapshot
 from roadreel.streaming.jobs import CommittingJob
+from roadreel.streaming.reorder import END_OF_DRIVE_TOPIC
 from roadreel.topics import topics_of
 
 _ARRIVED = Keyed(
@@ -38,7 +39,8 @@ class ProgressStream(CommittingJob):
 
     def start(self, messages: DataFrame, **trigger) -> StreamingQuery:
         frame_stamp = F.when(on_topics(topics_of("camera")), F.col("stamp_ns"))
-        totals = messages.groupBy("dataset").agg(
+        recorded = messages.where(F.col("topic") != END_OF_DRIVE_TOPIC)
+        totals = recorded.groupBy("dataset").agg(
             F.count("*").alias("messages"),
             F.count(frame_stamp).alias("images"),
             F.max(frame_stamp).alias("newest_frame_ns"),

@@ -10,8 +10,12 @@ from tests import odd_corpus
 
 @pytest.fixture(scope="session")
 def spark():
-    # Two attempts per task, so that tests can make one fail.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    # Two attempts per task and many per stage, so that tests can make them fail.
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.stage.maxConsecutiveAttempts": "100",
+    }
     session = build_session("local[8,2]", **settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

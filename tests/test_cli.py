@@ -3,9 +3,18 @@
 import pytest
 
 from roadreel.cli import main
+from roadreel.plans.catalog_store import CatalogStore
+from roadreel.plans.incremental import IncrementalDump
+from roadreel.queries.catalog import UPSERT_CATALOG_SQL
 from roadreel.queries.quality import MESSAGE_COUNTS_SQL
+from roadreel.streaming.frames import AlignStream, ExportStream, ReorderStream
+from roadreel.streaming.interpolation import InterpolateStream
+from roadreel.streaming.progress import ProgressStream
 from tests import builders as build
-from tests.compare import assert_same_rows, files_below, sql_rows
+from tests.brute_force import drives
+from tests.brute_force.files import read_bags
+from tests.compare import assert_same_rows, files_below, pick, sql_rows
+from tests.delivery import Delivery
 
 
 @pytest.fixture
@@ -55,3 +64,51 @@ def test_help_needs_no_session(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         main([*command, "--help"])
     assert "usage: roadreel" in capsys.readouterr().out
+
+
+def test_a_refresh_redoes_only_drives_with_new_or_mended_files(spark, tmp_path):
+    drive = build.bag(build.forward_drive(6))
+    late_sample = build.bag([build.steering(build.EPOCH_NS + 1_200_000_005, angle=9.0)])
+    tree = {"grown/a.bag": drive, "mended/a.bag": drive[:-9], "same/a.bag": drive}
+    store, output = str(tmp_path / "store"), str(tmp_path / "labels")
+
+    for upload in ({}, {"grown/b.bag": late_sample, "mended/a.bag": drive}):
+        tree |= upload
+        assert main(["ingest", build.write_tree(tmp_path / "in", tree), store]) == 0
+        assert main(["refresh", store, output]) == 0
+    assert main(["refresh", store, output]) == 0
+
+    expected = [
+        pick([frame], "bag_path", "seq", "angle", "lat")[0]
+        | {"last_load": "refresh 1" if frame["dataset"] == "same" else "refresh 2"}
+        for frame in drives.interpolate(drives.combine(*read_bags(tree)))
+    ]
+    assert_same_rows(IncrementalDump(spark, output).frames(), expected)
+
+
+def test_first_and_later_scans_merge_into_one_catalog(spark, awkward_corpus, tmp_path):
+    for name in ("bag_infos", "bag_rescans"):
+        assert main(["merge-scans", f"{awkward_corpus}/{name}.parquet", str(tmp_path)]) == 0
+    expected = pick(sql_rows(UPSERT_CATALOG_SQL, awkward_corpus), "bag_path", "scan_id")
+    assert_same_rows(CatalogStore(spark, str(tmp_path)).scans(), expected)
+
+
+@pytest.mark.parametrize("stream", ["reorder", "align", "export", "interpolate", "progress"])
+def test_message_streams_take_what_has_arrived(spark, tmp_path, stream):
+    delivery = Delivery(spark, tmp_path)
+    delivery.send(build.numbered(build.forward_drive(5)))
+    delivery.end_all_drives()
+
+    assert main(["stream", stream, str(delivery.folder), delivery.output, "--once"]) == 0
+
+    results = {
+        "reorder": ReorderStream(spark, delivery.output).frames,
+        "align": AlignStream(spark, delivery.output).frames,
+        "export": ExportStream(spark, delivery.output, delivery.inbox).examples,
+        "interpolate": InterpolateStream(spark, delivery.output).frames,
+    }
+    if stream == "progress":
+        progress = ProgressStream(spark, delivery.output).progress()
+        assert progress.select("messages", "images").collect() == [(26, 5)]
+    else:
+        assert results[stream]().count() == 5

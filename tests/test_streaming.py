@@ -11,56 +11,25 @@ from roadreel.operators.catalog import catalog_from_scans
 from roadreel.plans.export import ExportOptions
 from roadreel.sources.files import held_files
 from roadreel.sources.tables import read_table
-from roadreel.streaming.arrivals import Inbox, watch_tree
+from roadreel.streaming.arrivals import watch_tree
 from roadreel.streaming.files import CatalogStream, IngestStream, VerifyStream
 from roadreel.streaming.frames import AlignStream, ExportStream, ReorderStream
 from roadreel.streaming.interpolation import InterpolateStream
 from roadreel.streaming.progress import ProgressStream
-from roadreel.streaming.reorder import Buffer, end_of_drive_markers
+from roadreel.streaming.reorder import Buffer
 from tests import builders as build
 from tests import odd_corpus
 from tests.brute_force import drives, table
 from tests.brute_force.files import read_bags, read_shards
 from tests.builders import SECOND
 from tests.compare import assert_same_rows, pick, rows_of
+from tests.delivery import Delivery, cut
 
 KEY = ("bag_path", "seq")
 LABELS = ("angle", "torque", "speed", "lat", "long", "alt")
 NEIGHBOURS = ("steering_before", "steering_after", "gps_before", "gps_after")
 
 
-class Delivery:
-    """Drops rows into an inbox, and runs a freshly started job until it has taken them."""
-
-    def __init__(self, spark, root: Path, name: str = "messages", schema: str = schemas.MESSAGES):
-        self.name, self.folder, self.output = name, root / "in box 100%", str(root / "out")
-        self.folder.mkdir()
-        self.inbox = Inbox(spark, str(self.folder), schema)
-
-    def send(self, rows: list[dict]) -> None:
-        number = len(list(self.folder.iterdir()))
-        odd_corpus.write_table(self.folder / f"{number}.parquet", self.name, rows)
-
-    def end_all_drives(self) -> None:
-        arrived = self.inbox.read(path.as_uri() for path in self.folder.iterdir())
-        self.send(rows_of(end_of_drive_markers(arrived.select("dataset").distinct())))
-
-    def run(self, job, **options) -> None:
-        job.start(self.inbox.stream(), availableNow=True, **options).awaitTermination()
-
-    def forget_that_the_last_increment_finished(self) -> None:
-        """What a crash between the job's commit and Spark's own leaves behind."""
-        commits = Path(self.output, "checkpoint/commits")
-        last = max(path.name for path in commits.iterdir() if path.name.isdigit())
-        for name in (last, f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
-
-
-def cut(rows: list[dict], parts: int, seed: int = 0) -> list[list[dict]]:
-    edges = [0, *sorted(random.Random(seed).sample(range(1, len(rows)), parts - 1)), len(rows)]
-    return [rows[start:end] for start, end in zip(edges, edges[1:])]
-
-
 @pytest.fixture
 def arrivals(awkward_corpus) -> list[dict]:
     return sorted(table(awkward_corpus, "messages"), key=drives.ARRIVAL_ORDER)
