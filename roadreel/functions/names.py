@@ -2,23 +2,22 @@
 
 import re
 from collections.abc import Iterable, Mapping
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadreel.topics import CAMERA_TOPICS, TOPICS_BY_KIND
+from roadreel.topics import KIND_OF_TOPIC, SIDE_OF_TOPIC
 
 
 def _quoted(texts: Iterable[str]) -> str:
     return ", ".join("'" + re.sub(r"(['\\])", r"\\\1", text) + "'" for text in texts)
 
 
-def _label(column: str, groups: Mapping[str, Iterable[str]], otherwise: str) -> Column:
-    cases = " ".join(
-        f"WHEN {column} IN ({_quoted(members)}) THEN {_quoted([label])}"
-        for label, members in groups.items()
-    )
-    return F.expr(f"CASE {cases} ELSE {otherwise} END")
+def _look_up(column: str, values: Mapping[str, str], otherwise: str = "NULL") -> Column:
+    # A CASE would repeat the column's expression in every branch once Spark inlines it.
+    entries = _quoted(chain.from_iterable(values.items()))
+    return F.expr(f"coalesce(try_element_at(map({entries}), {column}), {otherwise})")
 
 
 def on_topics(topics: Iterable[str], topic: str = "topic") -> Column:
@@ -29,20 +28,17 @@ def on_topics(topics: Iterable[str], topic: str = "topic") -> Column:
 
 def sensor_kind(topic: str = "topic") -> Column:
     """``camera``, ``steering``, ``gps`` and so on; ``other`` for an unknown topic."""
-    return _label(topic, TOPICS_BY_KIND, "'other'")
+    return _look_up(topic, KIND_OF_TOPIC, otherwise="'other'")
 
 
 def camera_side(topic: str = "topic") -> Column:
     """``left``, ``center`` or ``right``; null for a topic that is no camera's."""
-    return _label(topic, CAMERA_TOPICS, "NULL")
+    return _look_up(topic, SIDE_OF_TOPIC)
 
 
 def renamed(column: str, renames: Mapping[str, str]) -> Column:
     """The value's new name if ``renames`` has one, else the value itself."""
-    old_names = {}
-    for old, new in renames.items():
-        old_names.setdefault(new, []).append(old)
-    return _label(column, old_names, column)
+    return _look_up(column, renames, otherwise=column)
 
 
 def image_filename(image_format: str, topic: str = "topic", stamp: str = "stamp_ns") -> Column:

@@ -70,8 +70,7 @@ def _settle(files: Timeline, judged: Timeline, gap_ns: int) -> Timeline:
         if openings is not None and revised.subtract(openings).isEmpty():
             return judged
         openings = revised
-        opened = files.rows.join(F.broadcast(openings), files.slice_key, "left")
-        judged = _judge(files.with_rows(opened), gap_ns)
+        judged = _judge(files.with_slice_values(openings), gap_ns)
 
 
 def _judge(files: Timeline, gap_ns: int) -> Timeline:

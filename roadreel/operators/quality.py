@@ -117,15 +117,15 @@ def stamp_collisions(messages: DataFrame) -> DataFrame:
     )
     # Collisions are rare, so a plain count finds them before the costly aggregates describe them.
     shared = stage(sourced.groupBy(*instant).count().where("count > 1"))
-    # A source has at most two topics, so the least and the greatest tell how many occur.
-    return (
-        sourced.join(shared, instant, "left_semi")
-        .groupBy(*instant)
-        .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("count(DISTINCT bag_path) AS files"),
-            F.expr("IF(min(topic) = max(topic), 1L, 2L) AS topics"),
-            F.expr("max(struct(topic, bag_path, seq)) AS winner"),
-        )
-        .selectExpr("* EXCEPT (winner)", "winner.bag_path AS last_path", "winner.seq AS last_seq")
+    # Grouping by the join's own columns would keep Spark from splitting a pile of equal stamps.
+    collisions = sourced.join(shared, instant, "left_semi").groupBy(F.struct(*instant).alias("key"))
+    described = collisions.agg(
+        F.expr("count(*) AS messages"),
+        F.expr("count(DISTINCT bag_path) AS files"),
+        # A source has at most two topics, so the least and the greatest tell how many occur.
+        F.expr("IF(min(topic) = max(topic), 1L, 2L) AS topics"),
+        F.expr("max(struct(topic, bag_path, seq)) AS winner"),
+    )
+    return described.selectExpr(
+        "key.*", "* EXCEPT (key, winner)", "winner.bag_path AS last_path", "winner.seq AS last_seq"
     )

@@ -24,13 +24,12 @@ def recorded_topics(topics: Iterable[str]) -> set[str]:
 
 def swap_cameras(messages: DataFrame, where: str = "swapped") -> DataFrame:
     """Exchange the left and center cameras, in topic and frame id, on the rows that need it."""
-    miswired = F.expr(where) & on_topics(SWAPPED_TOPICS)
-    renames = {"topic": SWAPPED_TOPICS, "frame_id": SWAPPED_FRAME_IDS}
+    topic = F.when(F.expr(where), renamed("topic", SWAPPED_TOPICS))
+    frame_id = F.when(
+        F.expr(where) & on_topics(SWAPPED_TOPICS), renamed("frame_id", SWAPPED_FRAME_IDS)
+    )
     return messages.withColumns(
-        {
-            column: F.when(miswired, renamed(column, names)).otherwise(F.col(column))
-            for column, names in renames.items()
-        }
+        {"topic": F.coalesce(topic, "topic"), "frame_id": F.coalesce(frame_id, "frame_id")}
     )
 
 

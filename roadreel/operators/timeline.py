@@ -5,6 +5,11 @@ A plain window runs each group in one task, and one drive can hold a third of a
 consecutive slices at sampled sort keys, and the window runs per slice. What a row needs from
 outside its slice comes from a second, tiny window over one summary row per slice. Cuts fall on
 the whole sort key, so even a pile of equal stamps is divided. Results never depend on the cuts.
+
+For example, the last known speed at every row, and the row's number in its drive::
+
+    timeline = Timeline.of(rows, by=["dataset"], order=["stamp_ns", "seq"])
+    timeline.scan(last_speed=previous("speed"), number=count_before()).table()
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ _MAX_SHARES = 4096
 _SLICES_PER_SHARE = 4
 _SAMPLES_PER_SLICE = 32
 
+# The fewest tasks that a window gets, and the range of rows that is worth one task.
 _MIN_TASKS = 8
 _MIN_TASK_ROWS = 20_000
 _MAX_TASK_ROWS = 8_000_000
@@ -182,7 +188,7 @@ class Timeline:
             name: F.expr(measure.merge.format(inside=name, outside=f"_outside_{name}"))
             for name, measure in measures.items()
         }
-        joined = scanned.rows.join(F.broadcast(outside), self.slice_key, "left")
+        joined = scanned.with_slice_values(outside).rows
         return scanned.with_rows(joined.withColumns(merged).select(scanned.rows.columns))
 
     def across_slices(self, **measures: Measure) -> DataFrame:
@@ -203,41 +209,38 @@ class Timeline:
         slices = self.rows.where(self.in_cut_group).groupBy(*self.slice_key).agg(*summaries)
         return stage(slices.selectExpr(*self.slice_key, *windows))
 
+    def with_slice_values(self, values: DataFrame) -> Timeline:
+        """Give each row its slice's columns from ``across_slices``, or nulls in an uncut group."""
+        aliases = {name: f"_of_{name}" for name in self.slice_key}
+        same_slice = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items()))
+        joined = self.rows.join(F.broadcast(values.withColumnsRenamed(aliases)), same_slice, "left")
+        return self.with_rows(joined.drop(*aliases.values()))
+
     def table(self) -> DataFrame:
         """The rows with all that was added to them."""
         return self.rows.drop(_SLICE) if self.is_cut else self.rows
 
     def _cut_groups_above(self, share: int) -> Timeline:
+        """Number the slices of the groups that have more than about ``share`` rows."""
         keys = self.rows.select(*self.by, *self.order)
         key = f"struct({', '.join(keys.columns)})"
         group = f"xxhash64({', '.join(self.by)})"
-        spec = _window_spec(self.by, self.order)
-        fraction = min(1.0, _SAMPLES_PER_SLICE * _SLICES_PER_SHARE / share)
-        stride = max(1, round(share * fraction / _SLICES_PER_SHARE))
-
-        cuts = (
-            keys.sample(fraction=fraction, seed=0)
-            .selectExpr(
-                f"{key} AS cut",
-                f"{group} AS group_hash",
-                f"row_number() OVER ({spec}) AS place",
-                f"count(*) OVER ({spec} {_ALL_ROWS}) AS sampled",
-            )
-            .where(f"sampled > {share * fraction / 2} AND place % {stride} = 0")
-        )
-        sorted_cuts, groups, names = cuts.selectExpr(
-            "transform(sort_array(collect_list(cut)), cut -> to_json(cut))",
-            "collect_set(group_hash)",
-            f"collect_set(cut.{self.by[0]})",
+        cuts = _sampled_cuts(keys, _window_spec(self.by, self.order), share)
+        sorted_cuts, group_hashes, names = cuts.selectExpr(
+            f"transform(sort_array(collect_list({key})), cut -> to_json(cut))",
+            f"collect_set({group})",
+            f"collect_set({self.by[0]})",
         ).first()
         if not sorted_cuts:
             return self
 
-        in_cut_group = F.expr(f"{group} IN ({', '.join(f'{value}L' for value in groups)})")
+        in_cut_group = F.expr(f"{group} IN ({', '.join(f'{value}L' for value in group_hashes)})")
         keyed = self.rows.withColumn("_key", F.when(in_cut_group, F.expr(key)))
         sliced = _with_slice_numbers(keyed, sorted_cuts, keys.schema).drop("_key")
         # A scan can skip files by the names, which it cannot by their hashes.
-        return replace(self, rows=sliced, in_cut_group=F.col(self.by[0]).isin(names) & in_cut_group)
+        name = F.col(self.by[0])
+        is_named = name.isin(names) | name.isNull()
+        return replace(self, rows=sliced, in_cut_group=is_named & in_cut_group)
 
     def _dealt_out(self) -> Timeline:
         """Shuffle the slices to as many tasks as their rows call for.
@@ -255,6 +258,23 @@ def _window_spec(by: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)}"
 
 
+def _sampled_cuts(keys: DataFrame, spec: str, share: int) -> DataFrame:
+    """Evenly spaced keys of each large group, from a sample whose size is bounded for any input."""
+    fraction = min(1.0, _SAMPLES_PER_SLICE * _SLICES_PER_SHARE / share)
+    stride = max(1, round(share * fraction / _SLICES_PER_SHARE))
+    # Half a share is the threshold, so that no large group is missed by the luck of the sample.
+    return (
+        keys.sample(fraction=fraction, seed=0)
+        .selectExpr(
+            "*",
+            f"row_number() OVER ({spec}) AS _place",
+            f"count(*) OVER ({spec} {_ALL_ROWS}) AS _sampled",
+        )
+        .where(f"_sampled > {share * fraction / 2} AND _place % {stride} = 0")
+        .select(keys.columns)
+    )
+
+
 def _with_slice_numbers(rows: DataFrame, sorted_cuts: list[str], key: StructType) -> DataFrame:
     """Count the cuts, given as JSON, at or before each ``_key``.
 

@@ -43,15 +43,14 @@ def verify_training_set(
     Failing records are stored in ``report_dir``, or in a new shared folder if none is given.
     """
     shards = only_shards(list_files(spark, folder), [split])
-    if shards.isEmpty():
-        logger.warning("found no shards of split %r below %s", split, folder)
-
     records = stage(check_records(shards, image_size))
     ledger = Ledger(spark, Folder.at(spark, report_dir or fresh_folder(spark, "verification")))
     ledger.commit(split, {_QUARANTINE: records.where("verdict != 'passed'")})
 
     read, passed = records.selectExpr("count(*)", "count_if(verdict = 'passed')").first()
     logger.info("read %d records, of which %d passed", read, passed)
+    if read == 0 and shards.isEmpty():
+        logger.warning("found no shards of split %r below %s", split, folder)
     if passed < read:
         logger.warning("%d records failed; see %s", read - passed, ledger.folder.uri)
 

@@ -13,9 +13,9 @@ from roadreel import schemas
 from roadreel.functions.names import name_matches, parent_folder
 from roadreel.runtime import task_count
 from roadreel.sources.bag_format import Connection, UnreadableBag, read_chunk, read_index
-from roadreel.sources.files import deal_out, is_held, open_file
+from roadreel.sources.files import deal_out, is_held, open_file, total_bytes
 from roadreel.sources.message_layout import message_reader
-from roadreel.topics import TOPICS_BY_KIND
+from roadreel.topics import KIND_OF_TOPIC
 from roadreel.workers import arrow_schema, flat_map
 
 BAG_PATTERN = "*.bag"
@@ -29,7 +29,6 @@ _SPANS_PER_TASK = 8
 _MIN_SPAN_BYTES = 8 << 20
 
 _HEADER = pa.field("header", pa.struct([("stamp", pa.int64()), ("frame_id", pa.string())]))
-_KIND_OF_TOPIC = {topic: kind for kind, topics in TOPICS_BY_KIND.items() for topic in topics}
 
 
 def only_bags(files: DataFrame, pattern: str = BAG_PATTERN) -> DataFrame:
@@ -99,9 +98,9 @@ def _spans(bags: DataFrame, span_bytes: int) -> DataFrame:
     """Cut files into byte ranges and deal these out in path order, which keeps drives together."""
     if is_held(bags):
         return bags.selectExpr("*", "0 AS span_start", "size_bytes + 1 AS span_bytes")
-    (total_bytes,) = bags.selectExpr("nvl(sum(size_bytes), 0)").first()
-    tasks = task_count(bags.sparkSession, total_bytes)
-    span_bytes = min(span_bytes, max(total_bytes // (tasks * _SPANS_PER_TASK), _MIN_SPAN_BYTES))
+    size_bytes = total_bytes(bags)
+    tasks = task_count(bags.sparkSession, size_bytes)
+    span_bytes = min(span_bytes, max(size_bytes // (tasks * _SPANS_PER_TASK), _MIN_SPAN_BYTES))
     length = f"greatest({span_bytes}, size_bytes div {_MAX_SPANS_PER_FILE})"
     return (
         bags.selectExpr("*", f"{length} AS span_bytes")
@@ -175,7 +174,7 @@ class _Decoders(dict):
         self._schema = schema
 
     def __missing__(self, connection: Connection) -> Callable[[bytes], dict]:
-        kind = _KIND_OF_TOPIC.get(connection.topic)
+        kind = KIND_OF_TOPIC.get(connection.topic)
         column = kind if kind in self._schema.names else None
         wanted = pa.struct([_HEADER, *(self._schema.field(column).type if column else ())])
         read = message_reader(connection.message_type, connection.definition, wanted)

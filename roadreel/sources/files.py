@@ -90,11 +90,19 @@ def is_held(files: DataFrame) -> bool:
     return "content" in files.columns
 
 
-def deal_out(files: DataFrame) -> DataFrame:
-    """Spread listed files evenly over the tasks that will read them. Held files stay put."""
+def deal_out(files: DataFrame, read_whole: bool = False) -> DataFrame:
+    """Spread listed files evenly over the tasks that will read them. Held files stay put.
+
+    Files of known size that will be ``read_whole`` get as many tasks as their bytes call for.
+    """
     if is_held(files):
         return files
-    return files.repartition(task_count(files.sparkSession))
+    size_bytes = total_bytes(files) if read_whole and "size_bytes" in files.columns else 0
+    return files.repartition(task_count(files.sparkSession, size_bytes))
+
+
+def total_bytes(files: DataFrame) -> int:
+    return files.selectExpr("nvl(sum(size_bytes), 0)").first()[0]
 
 
 def open_file(file: dict) -> pa.NativeFile:

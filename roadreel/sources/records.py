@@ -51,7 +51,7 @@ def read_records(
     """
     jvm.install(shards.sparkSession)
     framed = flat_map(
-        deal_out(shards),
+        deal_out(shards, read_whole=True),
         partial(_split_records, parse=parse),
         ", ".join(filter(None, [_FRAMING, "payload BINARY", parsed])),
         weigh=lambda record: len(record.get("payload", b"")),

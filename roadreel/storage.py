@@ -21,6 +21,9 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _WRITE_BUFFER_BYTES = 64 << 10
 _REMOTE_THREADS = 16
 
+# These show an upload only once it is whole, and can rename only by copying.
+_OBJECT_STORES = ("s3", "gcs")
+
 
 @cache
 def _filesystem(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
@@ -112,7 +115,13 @@ class Folder:
             return source.read()
 
     def write(self, path: str, content: bytes) -> None:
-        with self.publishing(path) as sink:
+        """Write a file that readers see either whole or not at all."""
+        filesystem, target = self._resolve(path)
+        if filesystem.type_name in _OBJECT_STORES:
+            opened = filesystem.open_output_stream(target, compression=None)
+        else:
+            opened = self.publishing(path)
+        with opened as sink:
             sink.write(content)
 
     @contextmanager

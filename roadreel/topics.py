@@ -60,3 +60,5 @@ def topics_of(*kinds: str) -> tuple[str, ...]:
 
 
 KNOWN_TOPICS = topics_of(*TOPICS_BY_KIND)
+KIND_OF_TOPIC = {topic: kind for kind, topics in TOPICS_BY_KIND.items() for topic in topics}
+SIDE_OF_TOPIC = {topic: side for side, topics in CAMERA_TOPICS.items() for topic in topics}

@@ -8,10 +8,11 @@ from pyspark import TaskContext
 from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.sql import functions as F
 
+from roadreel import storage
 from roadreel.runtime import scratch, shared_folder, stage
 from roadreel.sources import ledger as ledgers
 from roadreel.sources.csv_tables import CsvTable, csv_line, read_csv_tables, write_csv_tables
-from roadreel.sources.files import list_files, write_joined_files
+from roadreel.sources.files import list_files, write_files, write_joined_files
 from roadreel.sources.ledger import Grouped, Keyed, Ledger, Snapshot, Table
 from roadreel.storage import Folder
 from tests.builders import write_tree
@@ -45,6 +46,23 @@ def test_paths_cannot_leave_their_folder(spark, tmp_path):
         Folder.at(spark, tmp_path / "out").write("a/../../b", b"")
 
 
+def test_files_are_written_directly_and_side_by_side_where_storage_is_remote(
+    spark, tmp_path, monkeypatch
+):
+    folder = Folder.at(spark, tmp_path)
+    monkeypatch.setattr(Folder, "threads", 4)
+    files = spark.range(50).selectExpr(
+        "id", "concat(id % 3, '/', id) AS file_path", "binary(repeat('x', int(id))) AS content"
+    )
+    assert contents(write_files(files, folder)) == [(n, f"{n % 3}/{n}", n) for n in range(50)]
+
+    monkeypatch.setattr(storage, "_OBJECT_STORES", ("local",))
+    monkeypatch.delattr(Folder, "publishing")
+    folder.write("direct.gz", b"whole")
+    expected = {f"{n % 3}/{n}": b"x" * n for n in range(50)}
+    assert files_below(tmp_path) == expected | {"direct.gz": b"whole"}
+
+
 def test_scratch_lies_in_the_shared_folder_and_is_cleared(spark):
     with scratch(spark) as folder:
         assert stage(spark.range(3), folder).count() == 3

@@ -20,7 +20,7 @@ ALL_MEASURES = {
 }
 
 
-def measured_by_hand(group: str, values: list[int | None]) -> list[dict]:
+def measured_by_hand(group: str | None, values: list[int | None]) -> list[dict]:
     rows = []
     for place in range(len(values)):
         earlier = [value for value in values[:place] if value is not None]
@@ -44,7 +44,7 @@ def test_measures_reach_across_any_number_of_slices(spark, cut_groups, share_kno
     chance = random.Random(3)
     groups = {
         name: [chance.randint(-99, 99) if chance.random() < share_known else None for _ in range(n)]
-        for name, n in {"hot": 1500, "Hot": 600, "it's \\ small": 20, "one": 1}.items()
+        for name, n in {"hot": 1500, "Hot": 600, None: 500, "it's \\ small": 20, "one": 1}.items()
     }
     rows = [(name, *each) for name, values in groups.items() for each in enumerate(values)]
     table = spark.createDataFrame(rows, "name STRING, place BIGINT, value BIGINT")
