@@ -35,7 +35,7 @@ _SAMPLES_PER_SLICE = 32
 # The fewest tasks that a window gets, and the range of rows that is worth one task.
 _MIN_TASKS = 8
 _MIN_TASK_ROWS = 20_000
-_MAX_TASK_ROWS = 8_000_000
+_MAX_TASK_ROWS = 2_000_000
 
 _SLICE = "_slice"
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

@@ -146,7 +146,7 @@ def dump_recordings(
             outputs[_QUARANTINE] = frames.where("reason IS NOT NULL")
             outputs[_IMAGE_FILES] = _write_images(frames, messages, image_format, dump.folder, work)
 
-        datasets = admitted.select("dataset").distinct()
+        datasets = admitted.select("dataset").union(counts.select("dataset")).distinct()
         outputs[_TABLE_FILES] = write_csv_tables(
             lines, tables, datasets, dump.folder, longest_table
         )
