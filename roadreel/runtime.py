@@ -103,16 +103,13 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a stored table of texts and numbers, and have it broadcast if its size allows.
+    """Measure a stored table of texts, numbers and lists of numbers, and broadcast it if it fits.
 
-    This is for joins with image bytes, where a shuffle costs so much that a broadcast pays far
-    beyond Spark's own threshold. A larger table is joined by shuffle.
+    This is for joins with images or long texts, where a shuffle costs so much that a broadcast
+    pays far beyond Spark's own threshold. A larger table is joined by shuffle.
     """
     limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-    row_bytes = " + ".join(
-        f"16 + nvl(octet_length({name}), 0)" if sql_type == "string" else "8"
-        for name, sql_type in table.dtypes
-    )
+    row_bytes = " + ".join(_value_bytes(name, sql_type) for name, sql_type in table.dtypes)
     (size,) = table.selectExpr(f"nvl(sum({row_bytes}), 0)").first()
     return F.broadcast(table) if size <= int(limit) else table.hint("merge")
 
@@ -135,6 +132,12 @@ def spread(scan: DataFrame, *by: Column) -> DataFrame:
     return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def _value_bytes(column: str, sql_type: str) -> str:
+    if sql_type in ("string", "binary"):
+        return f"16 + nvl(octet_length({column}), 0)"
+    return f"24 + 8 * nvl(array_size({column}), 0)" if sql_type.startswith("array") else "8"
+
+
 def _is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
 
