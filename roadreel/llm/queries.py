@@ -1,8 +1,11 @@
 """Each operator with its production settings, over a corpus kept as Parquet tables in a folder.
 
-Texts, ids and spans are reported as digests, which are small enough to compare between runs.
+Texts, ids and spans are reported as digests, which are small enough to compare between runs. Where
+plain SQL can state columns of a query, a ``..._SQL`` constant does so in DuckDB's dialect.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,8 @@ MERGE_RANKS = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 4096
 END_ID = 2
 
+_WORD = r"[^\x20\x09-\x0D]+"
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
@@ -59,6 +64,29 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(_documents(spark, sf_dir), minhash)
 
 
+NEAR_DUPLICATE_COMPONENTS_SQL = rf"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '{_WORD}') AS w
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(w[i:i + 4], ' ') AS shingle
+    FROM (SELECT *, unnest(range(1, greatest(len(w) - 3, 2))) AS i FROM worded WHERE len(w) > 0)),
+sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY ALL),
+shared AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n
+    FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
+links AS (
+    SELECT a, b FROM shared s JOIN sizes x ON a = x.doc_id JOIN sizes y ON b = y.doc_id
+    WHERE 100 * s.n >= 85 * (x.n + y.n - s.n)),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
+SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(other) AS component_id,
+       doc_id = component_id AS kept
+FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY doc_id"""
+
+
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's language, by profiles that never saw the held-out fifth."""
     docs, held_out = _documents(spark, sf_dir), F.expr("crc32(binary(string(doc_id))) % 5 = 0")
@@ -102,6 +130,24 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.judge_quality(docs, rules).select("doc_id", *counts, *verdict)
 
 
+QUALITY_STATISTICS_SQL = rf"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS t, regexp_extract_all(t, '{_WORD}') AS w,
+           list_filter(string_split(t, chr(10)), lambda line: regexp_matches(line, '{_WORD}')) AS l
+    FROM documents),
+windows AS (
+    SELECT doc_id, i, count(*) OVER (PARTITION BY doc_id, w[i], w[i + 1], w[i + 2]) AS n
+    FROM (SELECT doc_id, w, unnest(range(1, len(w) - 1)) AS i FROM split)),
+repeated AS (
+    SELECT doc_id, count(DISTINCT j) AS n
+    FROM (SELECT doc_id, unnest(range(i, i + 3)) AS j FROM windows WHERE n > 1) GROUP BY ALL)
+SELECT doc_id, len(w) AS n_words, coalesce(length(array_to_string(w, '')), 0) AS word_chars,
+       len(regexp_extract_all(t, '[#*$%&|<>]')) AS n_symbols,
+       len(l) - len(list_distinct(l)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM split LEFT JOIN repeated USING (doc_id)"""
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every document holds secrets: those of known patterns, and all with the random ones."""
 

@@ -45,7 +45,7 @@ class IdSerializer:
         if not self._by_word:
             return pa.array(self._encode(values_of(texts)), pa.large_binary())
         words = Words.of(texts)
-        parts = _stems_and_marks(words.distinct)
+        parts = _stems_and_marks(words.distinct, self._letters)
         return words.replaced(parts.replaced(self._memo(parts.distinct)))
 
     def pack(self, ids: list[int]) -> bytes:
@@ -78,10 +78,11 @@ def serializer_for(vocabulary: Vocabulary) -> IdSerializer:
     return IdSerializer(vocabulary)
 
 
-def _stems_and_marks(words: pa.Array) -> Words:
+def _stems_and_marks(words: pa.Array, letters: str) -> Words:
     """Each word as two parts: its letters in lower case and the marks after them, if it is so."""
     offsets, stems = offsets_of(words), pc.ascii_rtrim(words, _TRAILING_MARKS)
-    stem_sizes = pc.binary_length(pc.if_else(pc.utf8_is_alpha(stems), stems, words)).to_numpy()
+    is_plain = pc.equal(pc.utf8_ltrim(stems, letters), "")
+    stem_sizes = pc.binary_length(pc.if_else(is_plain, stems, words)).to_numpy()
     cuts = np.repeat(offsets, 2)[:-1]
     cuts[1::2] += stem_sizes
     parts = byte_strings(bytes_of(words), cuts).view(pa.large_string())
