@@ -26,12 +26,11 @@ from roadreel.plans.inputs import Recordings
 from roadreel.plans.verify import verify_training_set
 from roadreel.queries import all_queries
 from roadreel.runtime import build_session
-from roadreel.streaming.arrivals import Inbox, watch_tree
+from roadreel.streaming.arrivals import Inbox
 from roadreel.streaming.files import CatalogStream, IngestStream, VerifyStream
-from roadreel.streaming.frames import AlignStream, ExportStream, ReorderStream
+from roadreel.streaming.frames import AlignStream, Buffer, ExportStream, ReorderStream
 from roadreel.streaming.interpolation import InterpolateStream
 from roadreel.streaming.progress import ProgressStream
-from roadreel.streaming.reorder import DEFAULT_BUFFER, Buffer
 
 _SHOWN_ROWS = 100
 
@@ -46,6 +45,7 @@ _STREAMS = {
     "export": ExportStream,
 }
 _BUFFERED_STREAMS = ("reorder", "align", "export")
+_FILE_STREAMS = ("ingest", "verify")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -104,9 +104,12 @@ def _add_streams(streams) -> None:
         ending = job.add_mutually_exclusive_group()
         ending.add_argument("--once", action="store_true", help="take what has arrived, then stop")
         if name in _BUFFERED_STREAMS:
+            ending.add_argument("--flush", action="store_true", help="--once, releasing all frames")
             ending.add_argument("--idle-seconds", type=int, help="silence that ends a drive")
             job.add_argument("--buffer-seconds", type=int, help="how long to hold frames back")
-            job.set_defaults(buffer_seconds=DEFAULT_BUFFER.length_ns // SECOND)
+            job.set_defaults(buffer_seconds=Buffer.length_ns // SECOND)
+        if name in _FILE_STREAMS:
+            job.add_argument("--unfinished", metavar="PATTERN", help="names of uploads in progress")
     streams.choices["progress"].add_argument("--scans", help="Parquet table of announced files")
     _add_export_options(streams.choices["export"])
 
@@ -157,16 +160,17 @@ def _export_options(arguments: argparse.Namespace) -> ExportOptions:
 
 
 def _recordings(
-    spark: SparkSession, arguments: argparse.Namespace, topics: Iterable[str]
+    spark: SparkSession, arguments: argparse.Namespace, topics: Iterable[str], check_images=False
 ) -> AbstractContextManager[Recordings]:
     if arguments.from_store:
         return nullcontext(MessageStore.existing(spark, arguments.input).recordings())
-    return Recordings.from_bags(spark, arguments.input, topics)
+    return Recordings.from_bags(spark, arguments.input, topics, check_images)
 
 
 def _dump(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Write images, sensor tables and interpolated labels for each drive."""
-    with _recordings(spark, arguments, dumped_topics(arguments.messages_only)) as recordings:
+    topics, check_images = dumped_topics(arguments.messages_only), not arguments.messages_only
+    with _recordings(spark, arguments, topics, check_images) as recordings:
         dump = dump_recordings(
             recordings, arguments.output, arguments.image_format, arguments.messages_only
         )
@@ -209,21 +213,30 @@ def _verify(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Keep an output current while files arrive. Starting it again resumes it."""
-    name, output = arguments.stream, arguments.output
-    options = {"availableNow": True} if arguments.once else {}
+    name, trigger = arguments.stream, {"availableNow": True} if arguments.once else {}
     if name in _BUFFERED_STREAMS:
-        options["buffer"] = Buffer(arguments.buffer_seconds * SECOND, arguments.idle_seconds)
-    inbox = Inbox(spark, arguments.input, schemas.SCANS if name == "catalog" else schemas.MESSAGES)
-    if name == "export":
-        query = ExportStream(spark, output, inbox, _export_options(arguments)).start(**options)
-    elif name in ("ingest", "verify"):
-        query = _STREAMS[name](spark, output).start(watch_tree(spark, arguments.input), **options)
+        return _buffered_stream(spark, arguments)
+    job = _STREAMS[name](spark, arguments.output)
+    if name in _FILE_STREAMS:
+        query = job.watch(arguments.input, unfinished=arguments.unfinished, **trigger)
     else:
-        job = _STREAMS[name](spark, output)
         if name == "progress" and arguments.scans:
             job.announce(spark.read.schema(schemas.SCANS).parquet(arguments.scans))
-        query = job.start(inbox.stream(), **options)
-    query.awaitTermination()
+        schema = schemas.SCANS if name == "catalog" else schemas.MESSAGES
+        query = job.start(Inbox(spark, arguments.input, schema).stream(), **trigger)
+    return query.awaitTermination()
+
+
+def _buffered_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    inbox = Inbox(spark, arguments.input, schemas.MESSAGES)
+    buffer = Buffer(arguments.buffer_seconds * SECOND, arguments.idle_seconds)
+    options = {"options": _export_options(arguments)} if arguments.stream == "export" else {}
+    job = _STREAMS[arguments.stream](spark, arguments.output, inbox, buffer, **options)
+    trigger = {"availableNow": True} if arguments.once or arguments.flush else {}
+    job.start(**trigger).awaitTermination()
+    if arguments.flush:
+        job.finish()
+    job.warn_of_loose_ends()
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -26,6 +26,7 @@ _FUNCTIONS = {
         "ChannelMoments",
         "mean_r DOUBLE, mean_g DOUBLE, mean_b DOUBLE, var_r DOUBLE, var_g DOUBLE, var_b DOUBLE",
     ),
+    "roadreel_brightness_grid": ("BrightnessGrid", "ARRAY<FLOAT>"),
     "roadreel_record_checksum": ("Records$Checksum", "BIGINT"),
     "roadreel_frame_record": ("Records$Frame", "BINARY"),
     "roadreel_encode_example": ("EncodeExample", "BINARY"),

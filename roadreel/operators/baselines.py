@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import logging
-from functools import lru_cache
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -26,7 +24,6 @@ from roadreel.operators.sensors import (
 from roadreel.operators.timeline import previous
 from roadreel.runtime import checkpoint
 from roadreel.topics import topics_of
-from roadreel.workers import convert_columns
 
 logger = logging.getLogger(__name__)
 
@@ -52,10 +49,8 @@ class Baseline(NamedTuple):
 def steering_from_pixels(messages: DataFrame, max_age_ns: int = SECOND) -> Baseline:
     """Predict the steering angle from the center camera's image."""
     frames = with_pixels(valid_images(frames_of(select_cameras(messages, center_only=True))))
-    image = ("pixels", "width", "height")
-    thumbnails = convert_columns(
-        frames.select(*IDENTITY, *image), image, _brightness_grid, "features ARRAY<FLOAT>"
-    )
+    grid = f"roadreel_brightness_grid(pixels, width, height, {_GRID[0]}, {_GRID[1]})"
+    thumbnails = frames.selectExpr(*IDENTITY, f"{grid} AS features")
     samples = {"steering": sensor_table(messages, "steering")}
     examples = (
         asof_join(checkpoint(thumbnails), samples, keep_ties=False)
@@ -108,19 +103,3 @@ def _fit(subject: str, examples: DataFrame, ridge: float) -> Baseline:
     baseline = Baseline(predictions, *errors.first())
     logger.info("%s: held-out error %s, against %s for the mean label", subject, *baseline[1:])
     return baseline
-
-
-@lru_cache(maxsize=64)
-def _area_weights(pixels: int, cells: int) -> np.ndarray:
-    """The share of each grid cell that each pixel covers, along one axis."""
-    cell_edges = np.linspace(0, pixels, cells + 1, dtype=np.float32)[:, np.newaxis]
-    covered = np.clip(cell_edges - np.arange(pixels, dtype=np.float32), 0, 1)
-    return np.diff(covered, axis=0) * (cells / pixels)
-
-
-def _brightness_grid(pixels: bytes, width: int, height: int) -> dict:
-    """Shrink an image of any size to the grid, and take out its exposure and contrast."""
-    brightness = np.frombuffer(pixels, np.uint8).reshape(height, width, 3).sum(2, np.float32)
-    grid = _area_weights(height, _GRID[0]) @ brightness @ _area_weights(width, _GRID[1]).T
-    grid -= grid.mean(axis=1, keepdims=True)
-    return {"features": grid.ravel() / (grid.std() + 1)}

@@ -80,12 +80,12 @@ def motion_gate(messages: DataFrame, gate: Gate = DEFAULT_GATE) -> DataFrame:
     return frame_rows(with_gate(drive_timeline(messages, GATE_KINDS), gate))
 
 
-def _judged_samples(messages: DataFrame, gate: Gate) -> Timeline:
+def _judged_samples(events: Timeline, gate: Gate) -> Timeline:
     frame = "IF(is_sample, NULL, struct(stamp_ns, topic, gear_before.gear_state))"
     moving = is_moving_forward("steering.speed", "frame.gear_state", gate.min_speed)
+    earlier_samples = count_before("steering IS NOT NULL")
     return (
-        drive_timeline(messages, GATE_KINDS)
-        .scan(gear_before=previous("gear"), earlier_samples=count_before("steering IS NOT NULL"))
+        events.scan(gear_before=previous("gear"), earlier_samples=earlier_samples)
         .scan(frame=following(frame))
         .where("steering IS NOT NULL")
         .derive(
@@ -100,13 +100,18 @@ def _judged_samples(messages: DataFrame, gate: Gate) -> Timeline:
 
 def assign_samples_to_frames(messages: DataFrame, gate: Gate = DEFAULT_GATE) -> DataFrame:
     """Every steering sample with the first frame after it, that frame's gear and the verdict."""
-    return _judged_samples(messages, gate).table()
+    return _judged_samples(drive_timeline(messages, GATE_KINDS), gate).table()
 
 
 def gate_transitions(messages: DataFrame, gate: Gate = DEFAULT_GATE) -> DataFrame:
     """The steering samples at which the gate opens or shuts. An unknown ``gear`` shows as 0."""
+    return transitions_in(drive_timeline(messages, GATE_KINDS), gate)
+
+
+def transitions_in(events: Timeline, gate: Gate = DEFAULT_GATE) -> DataFrame:
+    """``gate_transitions`` for a drive timeline that is at hand."""
     return (
-        _judged_samples(messages, gate)
+        _judged_samples(events, gate)
         .where("frame IS NOT NULL")
         .scan(last_reset=max_before("IF(moving_forward, NULL, earlier_samples + 1)"))
         .derive(earlier_run="earlier_samples - coalesce(last_reset, 0)")

@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from roadreel.functions.clock import SECOND
 from roadreel.functions.names import camera_side, on_topics, sensor_kind
 from roadreel.functions.numbers import finite
-from roadreel.operators.alignment import drive_timeline, frame_rows, neighbours
-from roadreel.operators.gate import DEFAULT_GATE, Gate, with_gate
+from roadreel.operators.alignment import drive_timeline, frame_rows
+from roadreel.operators.gate import DEFAULT_GATE, Gate
 from roadreel.operators.interpolation import with_estimates
-from roadreel.operators.sensors import filter_topics
+from roadreel.operators.sensors import IDENTITY, filter_topics
 from roadreel.operators.timeline import (
     Timeline,
-    count_before,
-    group_count,
     group_max,
+    group_sum,
     max_before,
     previous,
+    sum_before,
 )
-from roadreel.operators.training import EXPORT_KINDS
+from roadreel.operators.training import EXPORT_KINDS, label_frames
 from roadreel.runtime import stage
 from roadreel.schemas import MESSAGE_KEY
 from roadreel.topics import SENSOR_FIELDS, topics_of
@@ -31,9 +31,13 @@ REORDER_BUFFER_NS = 240 * SECOND
 
 def missing_neighbours(messages: DataFrame, gate: Gate = DEFAULT_GATE) -> DataFrame:
     """Per drive, the kept frames whose labels are padded, and the age of the stalest label."""
-    frames = frame_rows(with_gate(drive_timeline(messages, EXPORT_KINDS), gate, **neighbours()))
+    return count_padded_labels(label_frames(drive_timeline(messages, EXPORT_KINDS), gate))
+
+
+def count_padded_labels(labelled_frames: DataFrame) -> DataFrame:
+    """``missing_neighbours`` for frames that have their samples and the gate's verdict already."""
     return (
-        frames.where("kept")
+        labelled_frames.where("kept")
         .groupBy("dataset")
         .agg(
             F.expr("count(*) AS kept_frames"),
@@ -74,27 +78,32 @@ def sampling_intervals(messages: DataFrame, dropout_factor: int = 5) -> DataFram
         .scan(earlier_ns=previous("nullif(stamp_ns, 0)"))
         .derive(gap_ns="nullif(nullif(stamp_ns, 0) - earlier_ns, 0)")
     )
-    is_gap = "gap_ns IS NOT NULL"
+    gaps = by_time.rows.groupBy(*channel, "gap_ns").agg(
+        F.expr("count(*) AS messages"),
+        F.expr("count_if(stamp_ns = 0) AS unset_stamps"),
+        F.expr("count(gap_ns) AS intervals"),
+    )
+    is_median = "(all_intervals - 1) div 2 BETWEEN shorter AND shorter + intervals - 1"
     by_length = (
-        Timeline.of(by_time.table(), channel, ["gap_ns", *MESSAGE_KEY], by_time.at_most)
-        .scan(shorter=count_before(is_gap), gaps=group_count(is_gap))
-        .scan(median_ns=group_max("IF(shorter = (gaps - 1) div 2, gap_ns, NULL)"))
+        Timeline.of(gaps, channel, ["gap_ns"], by_time.at_most)
+        .scan(shorter=sum_before("intervals"), all_intervals=group_sum("intervals"))
+        .scan(median_ns=group_max(f"IF({is_median}, gap_ns, NULL)"))
     )
     is_dropout = f"gap_ns > try_multiply(median_ns, {dropout_factor})"
     return by_length.rows.groupBy(*channel).agg(
-        F.expr("count(*) AS messages"),
-        F.expr("count_if(stamp_ns = 0) AS unset_stamps"),
-        F.expr("count(gap_ns) AS intervals"),
+        *[F.sum(name).alias(name) for name in ("messages", "unset_stamps", "intervals")],
         F.expr("max(median_ns) AS median_ns"),
         F.expr("max(gap_ns) AS max_ns"),
-        F.expr(f"count_if({is_dropout}) AS dropouts"),
+        F.expr(f"sum(IF({is_dropout}, intervals, 0)) AS dropouts"),
     )
 
 
 def disorder_profile(messages: DataFrame, buffer_ns: int = REORDER_BUFFER_NS) -> DataFrame:
     """Per drive and topic, how far messages arrive behind the newest frame before them."""
-    arrivals = messages.where("stamp_ns != 0").withColumns(
-        {"arrival": F.unix_micros("received_at"), "is_frame": on_topics(topics_of("camera"))}
+    arrivals = messages.where("stamp_ns != 0").select(
+        *IDENTITY,
+        F.unix_micros("received_at").alias("arrival"),
+        on_topics(topics_of("camera")).alias("is_frame"),
     )
     delayed = (
         Timeline.of(arrivals, ["dataset"], ["arrival", *MESSAGE_KEY])

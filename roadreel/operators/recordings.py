@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from roadreel.functions.names import on_topics, renamed
 from roadreel.operators.catalog import admitted_files, is_superseded_gps
-from roadreel.operators.sensors import filter_topics
-from roadreel.runtime import broadcast_if_small
+from roadreel.operators.sensors import filter_topics, frames_of
+from roadreel.runtime import broadcast_if_small, checkpoint
 from roadreel.topics import KNOWN_TOPICS, SWAPPED_FRAME_IDS, SWAPPED_TOPICS
 
 # What must be known about an admitted file to correct its messages.
 FILE_FLAGS = ("swapped", "has_new_gps")
 
+# Verdicts on frames are gathered per stretch of so many messages, however long their file is.
+_STRETCH_MESSAGES = 1 << 14
+
 
 def recorded_topics(topics: Iterable[str]) -> set[str]:
     """The topics to read so as to have all of ``topics`` once miswired cameras are corrected."""
@@ -46,3 +49,22 @@ def combine_recordings(messages: DataFrame, files: DataFrame) -> DataFrame:
     """The corrected messages of the admitted ``files``, be these split by time or by topic."""
     flags = broadcast_if_small(admitted_files(files).select("bag_path", *FILE_FLAGS))
     return correct_messages(messages.join(flags, "bag_path")).select(messages.columns)
+
+
+def pick_frames(messages: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The frames whose ``bag_path`` and ``seq`` have a true verdict, ``wanted``.
+
+    Verdicts come in runs, such as those of the motion gate. Only the places where they turn are
+    sent to the scan of the images, which therefore needs no shuffle while these are small enough
+    to broadcast. A frame without a verdict shares that of the frame before it.
+    """
+    stretch = F.expr(f"seq div {_STRETCH_MESSAGES}")
+    turned = "(each, n) -> each.wanted != nvl(get(listed, n - 1).wanted, false)"
+    turns = checkpoint(
+        verdicts.groupBy(F.col("bag_path").alias("turns_path"), stretch.alias("stretch"))
+        .agg(F.expr("sort_array(collect_list(struct(seq, wanted))) AS listed"))
+        .selectExpr("turns_path", "stretch", f"filter(listed, {turned}).seq AS turns")
+    )
+    is_wanted = F.expr("bag_path = turns_path AND size(filter(turns, at -> at <= seq)) % 2 = 1")
+    in_stretch = stretch == F.col("stretch")
+    return frames_of(messages).join(broadcast_if_small(turns), in_stretch & is_wanted, "left_semi")

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadreel.functions.numbers import finite
-from roadreel.operators.alignment import LABELS, bracket_frames, drive_timeline, frame_rows
-from roadreel.operators.gate import DEFAULT_GATE, GATE_KINDS, Gate, with_gate
+from roadreel.operators.alignment import LABELS, bracket_frames
+from roadreel.operators.gate import DEFAULT_GATE, Gate, motion_gate
 from roadreel.operators.images import with_channel_moments
+from roadreel.operators.recordings import pick_frames
 from roadreel.operators.sensors import sensor_table
 
 # The labels that an export reports on, and their sensors.
@@ -51,8 +52,7 @@ def corpus_channel_statistics(messages: DataFrame, gate: Gate = DEFAULT_GATE) ->
     ``mean`` is the mean of the images' means and ``std`` the root of the mean of their variances,
     so every image weighs the same whatever its size.
     """
-    measured = with_channel_moments(messages)
-    frames = frame_rows(with_gate(drive_timeline(measured, GATE_KINDS, ["moments"]), gate))
+    verdicts = motion_gate(messages, gate).withColumnRenamed("kept", "wanted")
     channels = ", ".join(
         f"""struct('{colour}' AS channel, count(moments) AS images,
                    avg(moments.mean_{colour[0]}) AS mean,
@@ -60,7 +60,7 @@ def corpus_channel_statistics(messages: DataFrame, gate: Gate = DEFAULT_GATE) ->
         for colour in ("red", "green", "blue")
     )
     return (
-        frames.where("kept")
+        with_channel_moments(pick_frames(messages, verdicts))
         .selectExpr(f"array({channels}) AS channels")
         .selectExpr("inline(channels)")
     )

@@ -6,6 +6,9 @@ consecutive slices at sampled sort keys, and the window runs per slice. What a r
 outside its slice comes from a second, tiny window over one summary row per slice. Cuts fall on
 the whole sort key, so even a pile of equal stamps is divided. Results never depend on the cuts.
 
+The input is read twice however many windows follow: once for the sizes of its groups, and once
+for the windows or, if a group is cut, into a staged table that keeps the cut groups apart.
+
 For example, the last known speed at every row, and the row's number in its drive::
 
     timeline = Timeline.of(rows, by=["dataset"], order=["stamp_ns", "seq"])
@@ -17,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -38,6 +41,7 @@ _MIN_TASK_ROWS = 20_000
 _MAX_TASK_ROWS = 2_000_000
 
 _SLICE = "_slice"
+_IS_CUT = "_is_cut"
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -75,16 +79,21 @@ def following(value: str) -> Measure:
     )
 
 
-def count_before(condition: str = "true") -> Measure:
-    """The number of earlier rows that meet the condition."""
+def sum_before(value: str) -> Measure:
+    """The sum of the values in the earlier rows."""
     return Measure(
-        f"IF({condition}, 1L, 0L)",
+        value,
         window=f"coalesce(sum({{value}}) OVER ({{spec}} {_EARLIER_ROWS}), 0)",
         summary="sum({value})",
         merge="{inside} + coalesce({outside}, 0)",
     )
 
 
+def count_before(condition: str = "true") -> Measure:
+    """The number of earlier rows that meet the condition."""
+    return sum_before(f"IF({condition}, 1L, 0L)")
+
+
 def _aggregate(function: str, value: str, frame: str, merge: str) -> Measure:
     summary = f"{function}({{value}})"
     return Measure(value, f"{summary} OVER ({{spec}} {frame})", summary, merge)
@@ -105,9 +114,14 @@ def group_max(value: str) -> Measure:
     return _aggregate("max", value, _ALL_ROWS, "coalesce({outside}, {inside})")
 
 
+def group_sum(value: str) -> Measure:
+    """The sum of the values in the whole group."""
+    return _aggregate("sum", value, _ALL_ROWS, "coalesce({outside}, {inside})")
+
+
 def group_count(condition: str = "true") -> Measure:
     """The number of rows in the whole group that meet the condition."""
-    return _aggregate("sum", f"IF({condition}, 1L, 0L)", _ALL_ROWS, "coalesce({outside}, {inside})")
+    return group_sum(f"IF({condition}, 1L, 0L)")
 
 
 @dataclass(frozen=True, eq=False)
@@ -122,7 +136,7 @@ class Timeline:
     order: tuple[str, ...]
     at_most: int
     """An upper bound of the number of rows."""
-    in_cut_group: Column | None = None
+    is_cut: bool = False
     is_dealt_out: bool = False
 
     @classmethod
@@ -141,16 +155,14 @@ class Timeline:
                 return cls(rows, tuple(by), tuple(order), at_most)
             rows = stage(rows)
 
-        sizes = rows.groupBy(*by).count()
-        total, largest = sizes.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+        large = f"collect_list(IF(count > {uncut_rows}, struct(count, {_hash_of(by)}), NULL))"
+        by_size = f"slice(sort_array({large}, false), 1, {_MAX_SHARES})"
+        total, largest = rows.groupBy(*by).count().selectExpr("nvl(sum(count), 0)", by_size).first()
         core_rows = min(total // spark.sparkContext.defaultParallelism, _MAX_TASK_ROWS)
         share = max(core_rows, uncut_rows, total // _MAX_SHARES)
         whole = cls(rows, tuple(by), tuple(order), total)
-        return whole if largest <= share else whole._cut_groups_above(share)
-
-    @property
-    def is_cut(self) -> bool:
-        return self.in_cut_group is not None
+        too_large = [group_hash for size, group_hash in largest if size > share]
+        return whole._cut(too_large, share) if too_large else whole
 
     @property
     def slice_key(self) -> list[str]:
@@ -161,6 +173,12 @@ class Timeline:
         """This timeline after a step that kept its key columns and added no rows."""
         return replace(self, rows=rows)
 
+    def reordered(self, order: Sequence[str]) -> Timeline:
+        """The same groups in another order. Groups that are whole in their tasks stay there."""
+        if self.is_cut:
+            return Timeline.of(self.table(), self.by, order, self.at_most)
+        return replace(self, order=tuple(order))
+
     def where(self, condition: str | Column) -> Timeline:
         return self.with_rows(self.rows.where(condition))
 
@@ -206,8 +224,11 @@ class Timeline:
             measure.window.format(value=name, spec=spec) + f" AS {name}"
             for name, measure in measures.items()
         ]
-        slices = self.rows.where(self.in_cut_group).groupBy(*self.slice_key).agg(*summaries)
-        return stage(slices.selectExpr(*self.slice_key, *windows))
+        return stage(self.cut_slices().agg(*summaries).selectExpr(*self.slice_key, *windows))
+
+    def cut_slices(self) -> GroupedData:
+        """The rows of the cut groups, grouped by slice."""
+        return self.rows.where(f"{_IS_CUT} = 1").groupBy(*self.slice_key)
 
     def with_slice_values(self, values: DataFrame) -> Timeline:
         """Give each row its slice's columns from ``across_slices``, or nulls in an uncut group."""
@@ -218,29 +239,25 @@ class Timeline:
 
     def table(self) -> DataFrame:
         """The rows with all that was added to them."""
-        return self.rows.drop(_SLICE) if self.is_cut else self.rows
+        return self.rows.drop(_SLICE, _IS_CUT) if self.is_cut else self.rows
 
-    def _cut_groups_above(self, share: int) -> Timeline:
-        """Number the slices of the groups that have more than about ``share`` rows."""
-        keys = self.rows.select(*self.by, *self.order)
+    def _cut(self, group_hashes: Sequence[int], share: int) -> Timeline:
+        """Number the slices of some groups, which have more than ``share`` rows each."""
+        listed = ", ".join(f"{value}L" for value in group_hashes)
+        rows = self.rows.withColumn(_IS_CUT, F.expr(f"int({_hash_of(self.by)} IN ({listed}))"))
+        # Copying images would cost more than reading the narrow columns beside them again.
+        if ":binary" not in rows.schema.simpleString():
+            rows = stage(rows, by=[_IS_CUT])
+
+        keys = rows.where(f"{_IS_CUT} = 1").select(*self.by, *self.order)
         key = f"struct({', '.join(keys.columns)})"
-        group = f"xxhash64({', '.join(self.by)})"
         cuts = _sampled_cuts(keys, _window_spec(self.by, self.order), share)
-        sorted_cuts, group_hashes, names = cuts.selectExpr(
-            f"transform(sort_array(collect_list({key})), cut -> to_json(cut))",
-            f"collect_set({group})",
-            f"collect_set({self.by[0]})",
-        ).first()
-        if not sorted_cuts:
+        in_order = f"transform(sort_array(collect_list({key})), cut -> to_json(cut))"
+        if not (sorted_cuts := cuts.selectExpr(in_order).first()[0]):
             return self
-
-        in_cut_group = F.expr(f"{group} IN ({', '.join(f'{value}L' for value in group_hashes)})")
-        keyed = self.rows.withColumn("_key", F.when(in_cut_group, F.expr(key)))
+        keyed = rows.withColumn("_key", F.expr(f"IF({_IS_CUT} = 1, {key}, NULL)"))
         sliced = _with_slice_numbers(keyed, sorted_cuts, keys.schema).drop("_key")
-        # A scan can skip files by the names, which it cannot by their hashes.
-        name = F.col(self.by[0])
-        is_named = name.isin(names) | name.isNull()
-        return replace(self, rows=sliced, in_cut_group=is_named & in_cut_group)
+        return replace(self, rows=sliced, is_cut=True)
 
     def _dealt_out(self) -> Timeline:
         """Shuffle the slices to as many tasks as their rows call for.
@@ -254,23 +271,22 @@ class Timeline:
         return replace(self, rows=self.rows.repartition(tasks, *self.slice_key), is_dealt_out=True)
 
 
+def _hash_of(by: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(by)})"
+
+
 def _window_spec(by: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)}"
 
 
 def _sampled_cuts(keys: DataFrame, spec: str, share: int) -> DataFrame:
-    """Evenly spaced keys of each large group, from a sample whose size is bounded for any input."""
+    """Evenly spaced keys of each group, from a sample whose size is bounded for any input."""
     fraction = min(1.0, _SAMPLES_PER_SLICE * _SLICES_PER_SHARE / share)
     stride = max(1, round(share * fraction / _SLICES_PER_SHARE))
-    # Half a share is the threshold, so that no large group is missed by the luck of the sample.
     return (
         keys.sample(fraction=fraction, seed=0)
-        .selectExpr(
-            "*",
-            f"row_number() OVER ({spec}) AS _place",
-            f"count(*) OVER ({spec} {_ALL_ROWS}) AS _sampled",
-        )
-        .where(f"_sampled > {share * fraction / 2} AND _place % {stride} = 0")
+        .selectExpr("*", f"row_number() OVER ({spec}) AS _place")
+        .where(f"_place % {stride} = 0")
         .select(keys.columns)
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,14 +18,19 @@ from roadreel.operators.alignment import (
     neighbours,
 )
 from roadreel.operators.gate import DEFAULT_GATE, Gate, with_gate
-from roadreel.operators.images import transcode_images, validate_images
-from roadreel.operators.sensors import frames_of
+from roadreel.operators.images import transcode_images, valid_images, validate_images
+from roadreel.operators.recordings import pick_frames
+from roadreel.operators.timeline import Timeline
+from roadreel.runtime import stage
 from roadreel.schemas import MESSAGE_KEY
 from roadreel.sources.examples import LABEL_FEATURES, TEXT_COLUMNS
 
 # The sensors that an export reads beside the cameras.
 EXPORT_KINDS = ("steering", "gps", "gear")
 
+# Takes verdicts as for ``pick_frames``, and gives the wanted frames with their ``camera`` payload.
+ImageSource = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Sampling:
@@ -79,18 +84,32 @@ def assign_split(frames: DataFrame, sampling: Sampling) -> DataFrame:
     return drawn.withColumn("split", F.expr(split))
 
 
-def label_frames(messages: DataFrame, gate: Gate = DEFAULT_GATE) -> DataFrame:
-    """Every frame with its image check, the gate's verdict and the samples that bracket it.
+def label_frames(events: Timeline, gate: Gate = DEFAULT_GATE) -> DataFrame:
+    """Every frame of a drive timeline with the gate's verdict and the samples that bracket it."""
+    return frame_rows(with_gate(events, gate, **neighbours()))
+
+
+def drawn_images(
+    frames: DataFrame, wanted: str, images: ImageSource, sampling: Sampling
+) -> DataFrame:
+    """The images of those frames that are drawn for a split and meet the condition ``wanted``.
 
-    Images are checked as they are read, and only the verdict takes part in the shuffle.
+    Draws are made again beside the images, so that they do not break up the runs of verdicts.
     """
-    checked = validate_images(messages)
-    events = drive_timeline(checked, EXPORT_KINDS, keep=("frame_id", "error", "width", "height"))
-    return frame_rows(with_gate(events, gate, **neighbours()))
+
+    def drawn(rows: DataFrame) -> DataFrame:
+        return assign_split(rows, sampling).where("split IS NOT NULL")
+
+    return drawn(images(drawn(frames).selectExpr(*MESSAGE_KEY, f"({wanted}) IS TRUE AS wanted")))
 
 
-def with_outcomes(labelled_frames: DataFrame, sampling: Sampling) -> DataFrame:
-    """Add what becomes of each frame, as ``outcome``. Only written frames have a ``split``."""
+def with_outcomes(labelled_frames: DataFrame, images: DataFrame, sampling: Sampling) -> DataFrame:
+    """Add what becomes of each frame, as ``outcome``. Only written frames have a ``split``.
+
+    ``images`` must cover the frames that pass the gate and the draw. Those that it covers get the
+    ``error``, ``width`` and ``height`` of their check.
+    """
+    checks = validate_images(images).select(*MESSAGE_KEY, "error", "width", "height")
     outcome = f"""CASE
         WHEN NOT kept THEN 'gated'
         WHEN draw >= {sampling.used_below}D THEN 'unsampled'
@@ -98,7 +117,7 @@ def with_outcomes(labelled_frames: DataFrame, sampling: Sampling) -> DataFrame:
         WHEN error IS NOT NULL THEN 'invalid'
         ELSE 'written' END"""
     return (
-        assign_split(labelled_frames, sampling)
+        assign_split(labelled_frames.join(checks, list(MESSAGE_KEY), "left"), sampling)
         .withColumn("outcome", F.expr(outcome))
         .withColumn("split", F.expr("IF(outcome = 'written', split, NULL)"))
     )
@@ -140,7 +159,12 @@ def build_examples(
     return frames.withColumns(features).selectExpr(*keep, *typed)
 
 
-def with_images(frames: DataFrame, messages: DataFrame, image_format: str) -> DataFrame:
-    """Add each frame's ``encoded`` image from ``messages``."""
-    images = transcode_images(frames_of(messages), image_format)
-    return frames.join(images.select(*MESSAGE_KEY, "encoded"), list(MESSAGE_KEY))
+def example_table(messages: DataFrame, image_format: str, gate: Gate = DEFAULT_GATE) -> DataFrame:
+    """All training features of the valid frames that pass the gate, which alone are decoded."""
+    frames = stage(label_frames(drive_timeline(messages, EXPORT_KINDS, ["frame_id"]), gate))
+    images = pick_frames(messages, frames.withColumnRenamed("kept", "wanted"))
+    encoded = transcode_images(valid_images(images), image_format)
+    key = list(MESSAGE_KEY)
+    complete = frames.where("kept").join(encoded.select(*key, "width", "height", "encoded"), key)
+    examples = build_examples(complete, image_format, keep=[*key, "encoded"])
+    return examples.selectExpr("* EXCEPT (encoded)", "encoded")

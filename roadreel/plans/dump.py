@@ -2,11 +2,11 @@
 
 Each drive's folder is mirrored in the output::
 
-    <dataset>/<bag>.yaml                  what each admitted bag holds
-    <dataset>/<side>/<stamp>.<format>     one image per camera and stamp
-    <dataset>/<sensor>.csv                camera, steering, gps, imu, gear, throttle, brake
-    <dataset>/interpolated.csv            steering and position at every frame
-    _reports/                             counts, skipped input, invalid frames, written files
+    <dataset>/<bag>.yaml                     what each admitted bag holds
+    <dataset>/<side>/<stamp>.<format>        one image per camera and stamp
+    <dataset>/<sensor>/part-NNNNN.csv        camera, steering, gps, imu, gear, throttle, brake
+    <dataset>/interpolated/part-NNNNN.csv    steering and position at every frame
+    _reports/                                counts, skipped input, invalid frames, written files
 """
 
 from __future__ import annotations
@@ -23,19 +23,20 @@ from roadreel.functions.names import image_filename, on_topics, sensor_kind
 from roadreel.operators.alignment import LABELS
 from roadreel.operators.images import transcode_images, validate_images
 from roadreel.operators.interpolation import interpolate_frames
-from roadreel.operators.sensors import IDENTITY, filter_topics, frames_of, message_counts
+from roadreel.operators.sensors import IDENTITY, filter_topics, message_counts
 from roadreel.plans.inputs import SKIPPED_INPUT, Recordings, warn_of_skipped_input
-from roadreel.runtime import broadcast_if_small, checkpoint, scratch, stage
+from roadreel.runtime import checkpoint, scratch, stage
 from roadreel.schemas import INVALID_FRAMES, MESSAGE_KEY, TIE_BREAK
 from roadreel.sources.csv_tables import (
     CSV_FILES,
     CsvTable,
     csv_line,
+    planned_csv_files,
     read_csv_tables,
     write_csv_tables,
 )
-from roadreel.sources.files import write_files
-from roadreel.sources.info_files import write_info_files
+from roadreel.sources.files import refuse_leftovers, write_files
+from roadreel.sources.info_files import info_file_path, write_info_files
 from roadreel.sources.ledger import Ledger, Snapshot
 from roadreel.storage import Folder
 from roadreel.topics import SENSOR_FIELDS, topics_of
@@ -58,6 +59,8 @@ SENSOR_TABLES = (
 )
 INTERPOLATED = CsvTable("interpolated", f"index STRING, {CAMERA.schema}, {schemas.LABELS}")
 
+_IMAGE_PATH = "concat(dataset, '/', filename) AS file_path"
+
 _TABLE_FILES = Snapshot(name="table_files", schema=CSV_FILES)
 _INFO_FILES = Snapshot(name="info_files", schema="file_path STRING")
 _IMAGE_FILES = Snapshot(
@@ -84,6 +87,11 @@ class Dump:
         """The written images, and how many ``frames`` share each."""
         return self.ledger.read(_IMAGE_FILES)
 
+    def files(self) -> DataFrame:
+        """The ``file_path`` of every image, info file and part of a table."""
+        paths = [self.ledger.read(each).select("file_path") for each in (_INFO_FILES, _TABLE_FILES)]
+        return self.image_files().selectExpr(_IMAGE_PATH).union(paths[0]).union(paths[1])
+
     def quarantine(self) -> DataFrame:
         """The frames that gave no image, with the reason."""
         return self.ledger.read(_QUARANTINE)
@@ -114,14 +122,19 @@ def dump_datasets(
     ``messages_only`` leaves out the images, the camera table and the interpolated table.
     """
     require_format(image_format)
-    with Recordings.from_bags(spark, input_dir, dumped_topics(messages_only)) as recordings:
+    topics, check_images = dumped_topics(messages_only), not messages_only
+    with Recordings.from_bags(spark, input_dir, topics, check_images) as recordings:
         return dump_recordings(recordings, output_dir, image_format, messages_only)
 
 
 def dump_recordings(
     recordings: Recordings, output_dir: str, image_format: str = "jpg", messages_only: bool = False
 ) -> Dump:
-    """Dump recordings that are decoded already. Running again gives the same files."""
+    """Dump recordings. Running again gives the same files.
+
+    If the folder's earlier dump has files that this one would not replace, the run is refused
+    before it changes anything.
+    """
     require_format(image_format)
     messages = filter_topics(recordings.messages, dumped_topics(messages_only))
     counts = checkpoint(message_counts(messages).withColumnRenamed("routed", "messages"))
@@ -132,6 +145,7 @@ def dump_recordings(
     admitted = recordings.files.where("status = 'admitted'")
 
     tables, lines = SENSOR_TABLES, _sample_lines(messages)
+    planned = admitted.select(info_file_path())
     outputs = {
         _INFO_FILES: write_info_files(admitted, dump.folder),
         _COUNTS: counts,
@@ -144,9 +158,14 @@ def dump_recordings(
             tables += (CAMERA, INTERPOLATED)
             lines = lines.union(_frame_lines(labelled, CAMERA, INTERPOLATED))
             outputs[_QUARANTINE] = frames.where("reason IS NOT NULL")
-            outputs[_IMAGE_FILES] = _write_images(frames, messages, image_format, dump.folder, work)
+            files = _image_files(frames)
+            outputs[_IMAGE_FILES] = _write_images(frames, files, recordings, image_format, dump)
+            planned = planned.union(files.selectExpr(_IMAGE_PATH))
 
         datasets = admitted.select("dataset").union(counts.select("dataset")).distinct()
+        if dump.ledger.labels():
+            planned = planned.union(planned_csv_files(lines, tables, datasets))
+            refuse_leftovers(dump.files(), planned, dump.folder)
         outputs[_TABLE_FILES] = write_csv_tables(
             lines, tables, datasets, dump.folder, longest_table
         )
@@ -211,32 +230,27 @@ def _interpolated(frames: DataFrame, messages: DataFrame) -> DataFrame:
     return labelled.withColumn("index", format_nanos("stamp_ns", separator=" ", digits=9))
 
 
-def _write_images(
-    frames: DataFrame, messages: DataFrame, image_format: str, folder: Folder, work: Folder
-) -> DataFrame:
-    """Write the last valid frame of each file name.
-
-    The scan of the image bytes is joined with the frames to leave out, which are few, rather than
-    with those to write. It then needs no shuffle as long as these are small enough to broadcast.
-    """
+def _image_files(frames: DataFrame) -> DataFrame:
+    """Per file name, how many valid ``frames`` share it, and the last of them."""
     last = F.expr(f"max(struct({', '.join(TIE_BREAK)}, width, height)) AS last")
-    files = (
+    return (
         frames.where("reason IS NULL")
         .groupBy("dataset", "filename")
         .agg(F.count("*").alias("frames"), last)
         .select("dataset", "filename", "frames", "last.*")
     )
+
+
+def _write_images(
+    frames: DataFrame, files: DataFrame, recordings: Recordings, image_format: str, dump: Dump
+) -> DataFrame:
+    """Write each file's frame in the task that reads its bytes."""
     key = list(MESSAGE_KEY)
-    left_out = broadcast_if_small(stage(frames.select(key).join(files, key, "left_anti"), work))
+    verdicts = frames.select(key).join(files, key, "left")
+    wanted = recordings.images(verdicts.selectExpr(*key, "filename IS NOT NULL AS wanted"))
     images = (
-        transcode_images(frames_of(messages).join(left_out, key, "left_anti"), image_format)
+        transcode_images(wanted, image_format)
         .withColumn("filename", image_filename(image_format))
-        .selectExpr(
-            "dataset",
-            "filename",
-            "passed_through",
-            "concat(dataset, '/', filename) AS file_path",
-            "encoded AS content",
-        )
+        .selectExpr("dataset", "filename", "passed_through", _IMAGE_PATH, "encoded AS content")
     )
-    return write_files(images, folder).join(files, ["dataset", "filename"], "left")
+    return write_files(images, dump.folder).join(files, ["dataset", "filename"], "left")

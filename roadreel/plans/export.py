@@ -4,9 +4,10 @@ All drives go into one set::
 
     records/<split>-NNNNN-of-MMMMM    the shards
     export.json                       whether the set is complete, and which shards belong to it
-    _reports/                         every frame's outcome, counts, statistics, invalid frames
+    _reports/                         every frame's outcome, the gate's changes, counts, statistics
 
-The job first stores a plan that gives each frame its place, and only then moves image bytes. A
+The gate and the draw work on rows without images, and only the frames that pass both are checked.
+The job then stores a plan that gives each frame its place, and only then moves image bytes. A
 stopped run can therefore go on with the shards that are still missing.
 """
 
@@ -20,23 +21,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadreel.functions.images import require_format
+from roadreel.operators.alignment import drive_timeline
 from roadreel.operators.catalog import expected_counts
-from roadreel.operators.gate import Gate
-from roadreel.operators.sensors import IDENTITY, filter_topics, frames_of, shift_clocks
+from roadreel.operators.gate import Gate, transitions_in
+from roadreel.operators.quality import count_padded_labels
+from roadreel.operators.sensors import IDENTITY, filter_topics, shift_clocks
 from roadreel.operators.shards import SHARD_SIZE, assign_shards, gather_shards, route_images
 from roadreel.operators.statistics import label_statistics
+from roadreel.operators.timeline import Timeline
 from roadreel.operators.totals import sum_with_total
 from roadreel.operators.training import (
     EXPORT_KINDS,
+    ImageSource,
     Sampling,
-    assign_split,
     build_examples,
+    drawn_images,
     label_frames,
     outcome_counts,
     with_outcomes,
 )
 from roadreel.plans.inputs import SKIPPED_INPUT, Recordings, warn_of_skipped_input
-from roadreel.runtime import checkpoint, no_rows, scratch, stage
+from roadreel.runtime import broadcast_if_small, checkpoint, no_rows, scratch, stage
 from roadreel.schemas import INVALID_FRAMES, NEIGHBOURS
 from roadreel.sources.examples import (
     TEXT_COLUMNS,
@@ -44,7 +49,7 @@ from roadreel.sources.examples import (
     encode_examples,
     parse_examples,
 )
-from roadreel.sources.files import LISTING, find_files, list_files
+from roadreel.sources.files import LISTING, find_files, list_files, refuse_leftovers
 from roadreel.sources.ledger import Ledger, Snapshot
 from roadreel.sources.records import only_shards, write_records
 from roadreel.storage import Folder
@@ -76,6 +81,17 @@ _RECONCILIATION = Snapshot(
               read_messages BIGINT, written BIGINT, discarded BIGINT, invalid BIGINT,
               messages_match BOOLEAN, images_match BOOLEAN""",
 )
+_GATE_TRANSITIONS = Snapshot(
+    name="gate_transitions",
+    schema="""bag_path STRING, seq BIGINT, dataset STRING, stamp_ns BIGINT, frame_ns BIGINT,
+              opened BOOLEAN, speed DOUBLE, gear INT""",
+)
+_MISSING_NEIGHBOURS = Snapshot(
+    name="missing_neighbours",
+    schema="""dataset STRING, kept_frames BIGINT, no_next_steering BIGINT, no_prev_gps BIGINT,
+              no_next_gps BIGINT, no_gps BIGINT,
+              max_steering_age_ns BIGINT, max_gps_age_ns BIGINT""",
+)
 _EARLIER_SHARDS = Snapshot(name="earlier_shards", schema="file_path STRING, modified_ns BIGINT")
 
 
@@ -90,6 +106,8 @@ class ExportOptions:
     gps_offset_ns: int = 0
     dataset_id: int = 0
     shard_size: int = SHARD_SIZE
+    check_all_images: bool = False
+    """Also check the images of frames that the gate or the draw discards, for the report."""
 
     def __post_init__(self):
         require_format(self.image_format)
@@ -143,6 +161,14 @@ class Export:
     def reconciliation(self) -> DataFrame:
         return self.ledger.read(_RECONCILIATION)
 
+    def gate_transitions(self) -> DataFrame:
+        """The steering samples at which this run's gate opened or shut."""
+        return self.ledger.read(_GATE_TRANSITIONS)
+
+    def missing_neighbours(self) -> DataFrame:
+        """Per drive, the frames past the gate whose labels had to be padded."""
+        return self.ledger.read(_MISSING_NEIGHBOURS)
+
     def planned_shards(self) -> DataFrame:
         """Each shard's ``file_path``, its ``split`` and the ``records`` it is to hold."""
         first_frames = self.frames().where("record_index = 0")
@@ -162,11 +188,6 @@ class Export:
             .drop("earlier_ns")
         )
 
-    def stale_shards(self) -> DataFrame:
-        """The shards that earlier exports left under names that this one does not use."""
-        earlier = self.ledger.read(_EARLIER_SHARDS).select("file_path")
-        return earlier.join(self.planned_shards(), "file_path", "left_anti")
-
     def examples(self) -> DataFrame:
         """The examples of a complete export, as they are read back from its shards."""
         if not self.is_complete:
@@ -193,12 +214,13 @@ def export_recordings(
     options: ExportOptions = DEFAULT_OPTIONS,
     resume: bool = False,
 ) -> Export:
-    """Export recordings that are decoded already.
+    """Export recordings.
 
-    A run replaces the folder's earlier export. With ``resume``, it finishes that export instead,
-    keeping its plan and its finished shards.
+    A run replaces the folder's earlier export. If that has shards whose names the new one would
+    not use, the run is refused before it changes anything. With ``resume``, it finishes the earlier
+    export instead, keeping its plan and its finished shards.
     """
-    export = Export(recordings.messages.sparkSession, output_dir)
+    export = Export(recordings.spark, output_dir)
     planned = export.ledger.notes(_PLANNED)
     if not resume or planned is None:
         plan_export(export, recordings, options)
@@ -211,14 +233,27 @@ def export_recordings(
     return export
 
 
-def judge_frames(messages: DataFrame, options: ExportOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Every frame of the chosen cameras with its samples and its outcome.
+def judge_frames(recordings: Recordings, options: ExportOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Every frame of the chosen cameras with its samples and its outcome."""
+    return _judge(_events(recordings, options), recordings, options)
 
-    Cameras are chosen before the gate, because it matters which frame takes a steering sample.
-    """
-    chosen = filter_topics(messages, options.topics)
+
+def _events(recordings: Recordings, options: ExportOptions) -> Timeline:
+    """Cameras are chosen before the gate, since it matters which frame takes a steering sample."""
+    chosen = filter_topics(recordings.messages, options.topics)
     shifted = shift_clocks(chosen, options.steering_offset_ns, options.gps_offset_ns)
-    return with_outcomes(label_frames(shifted, options.gate), options.sampling)
+    return drive_timeline(shifted, EXPORT_KINDS, keep=["frame_id"])
+
+
+def _judge(
+    events: Timeline, recordings: Recordings, options: ExportOptions, work: Folder | None = None
+) -> DataFrame:
+    frames = stage(label_frames(events, options.gate), work)
+    if options.check_all_images:
+        images = recordings.images(frames.withColumn("wanted", F.lit(True)))
+    else:
+        images = drawn_images(frames, "kept", recordings.images, options.sampling)
+    return with_outcomes(frames, images, options.sampling)
 
 
 def reconcile_export(
@@ -262,24 +297,31 @@ def warn_of_mismatches(reconciliation: DataFrame) -> None:
 
 def plan_export(export: Export, recordings: Recordings, options: ExportOptions) -> None:
     """Begin a new export: decide and store what becomes of every frame, with the reports."""
-    export.folder.write(_MANIFEST, json.dumps({"complete": False}).encode())
     with scratch(export.spark) as work:
-        frames = stage(judge_frames(recordings.messages, options), work)
+        events = _events(recordings, options)
+        frames = stage(_judge(events, recordings, options, work), work)
         written = frames.where("outcome = 'written'")
         laid_out = assign_shards(written, options.shard_size).unionByName(
             frames.where("outcome != 'written'"), allowMissingColumns=True
         )
+        earlier = shard_files(export.spark, export.records)
+        if export.records.exists():
+            planned = laid_out.where("record_index = 0").selectExpr("shard AS file_path")
+            refuse_leftovers(earlier, planned, export.records)
+
+        export.folder.write(_MANIFEST, json.dumps({"complete": False}).encode())
         tables = {
             _FRAMES: laid_out,
             _QUARANTINE: frames.where("outcome = 'invalid'").withColumnRenamed("error", "reason"),
             _COUNTS: outcome_counts(frames),
             _STATISTICS: label_statistics(written),
             _RECONCILIATION: reconcile_export(recordings, frames, options),
-            _EARLIER_SHARDS: shard_files(export.spark, export.records),
+            _GATE_TRANSITIONS: transitions_in(events, options.gate),
+            _MISSING_NEIGHBOURS: count_padded_labels(frames),
+            _EARLIER_SHARDS: earlier,
             SKIPPED_INPUT: recordings.skipped_input(),
         }
-        notes = {"options": asdict(options), "replaces": export.records.exists()}
-        export.ledger.commit(_PLANNED, tables, **notes)
+        export.ledger.commit(_PLANNED, tables, options=asdict(options))
     warn_of_skipped_input(export.ledger)
     warn_of_mismatches(export.reconciliation())
 
@@ -288,15 +330,15 @@ def write_missing_shards(
     export: Export, recordings: Recordings, options: ExportOptions, at_most: int | None = None
 ) -> None:
     """Write the planned shards that are missing, or only the first ``at_most`` of them."""
-    frames = export.frames().where("shard IS NOT NULL")
-    missing = export.planned_shards()
+    frames, missing = export.frames(), export.planned_shards()
     if export.records.exists() or at_most is not None:
-        missing = export.shards().where("NOT is_written").selectExpr("file_path AS shard")
+        missing = export.shards().where("NOT is_written").select("file_path")
         if at_most is not None:
-            missing = missing.orderBy("shard").limit(at_most)
+            missing = missing.orderBy("file_path").limit(at_most)
         missing = checkpoint(missing)
-        frames = frames.join(missing, "shard", "left_semi")
-    write_shards(frames, missing.count(), recordings.messages, export.records, options)
+        matched = frames.join(broadcast_if_small(missing), F.expr("shard = file_path"), "left")
+        frames = matched.drop("shard").withColumnRenamed("file_path", "shard")
+    write_shards(frames, missing.count(), recordings.images, export.records, options)
 
 
 def finish_export(export: Export) -> None:
@@ -319,22 +361,16 @@ def finish_export(export: Export) -> None:
     export.folder.write(_MANIFEST, json.dumps(manifest, indent=2, sort_keys=True).encode())
     export.ledger.commit(_COMPLETE, {})
     logger.info("exported to %s: %s", export.folder.uri, splits)
-    if export.ledger.notes(_PLANNED)["replaces"] and (stale := export.stale_shards().count()):
-        logger.warning("%d shards in %s belong to earlier exports", stale, export.records.uri)
 
 
 def write_shards(
-    laid_out_frames: DataFrame,
-    shard_count: int,
-    messages: DataFrame,
-    folder: Folder,
-    options: ExportOptions,
+    frames: DataFrame, shard_count: int, source: ImageSource, folder: Folder, options: ExportOptions
 ) -> None:
-    """Fetch the frames' images from ``messages`` and write the shards of ``assign_shards``."""
+    """Fetch the images of the frames that have a ``shard`` from ``assign_shards``, and write it."""
     if shard_count == 0:
         return
-    frames = frames_of(filter_topics(messages, options.camera_topics))
-    images = assign_split(frames, options.sampling)
+    images = drawn_images(frames, "shard IS NOT NULL", source, options.sampling)
+    laid_out_frames = frames.where("shard IS NOT NULL")
     place = (*IDENTITY, "split", "shard", "record_index", "shard_records")
     examples = build_examples(laid_out_frames, options.image_format, options.dataset_id, place)
     routed = route_images(images, laid_out_frames, options.image_format)

@@ -10,18 +10,23 @@ from pyspark.sql import functions as F
 from roadreel import schemas
 from roadreel.functions.clock import utc_day
 from roadreel.functions.names import drive_key, image_filename
+from roadreel.operators.alignment import LABELS
 from roadreel.operators.catalog import catalog_from_scans
 from roadreel.operators.interpolation import interpolate_frames
+from roadreel.operators.sensors import IDENTITY, filter_topics
 from roadreel.plans.ingest import MessageStore
 from roadreel.plans.inputs import Recordings
-from roadreel.runtime import checkpoint
-from roadreel.sources.ledger import Grouped, Keyed, Ledger, Table
+from roadreel.runtime import broadcast_if_small, checkpoint, scratch, stage
+from roadreel.sources.ledger import Grouped, Keyed, Ledger
 from roadreel.storage import Folder
+from roadreel.topics import topics_of
 
 # A load of more drives than this scans the whole store instead of naming their folders.
 _MAX_NAMED_DRIVES = 5000
 
-_CATALOG = Table(name="catalog", schema=schemas.CATALOG)
+_CATALOG = Keyed(
+    name="catalog", schema=f"{schemas.CATALOG}, version INT", key=("dataset", "bag_path")
+)
 _DRIVES = Keyed(name="drives", schema="dataset STRING", key=("dataset",))
 _FRAMES = Grouped(
     name="interpolated",
@@ -45,12 +50,15 @@ class IncrementalDump:
     def load(self, name: str, new_files: DataFrame, messages: DataFrame) -> None:
         """Take in the catalog rows ``new_files``, unless a load of this name has finished before.
 
-        ``messages`` must cover the files of this and all earlier loads. Others are ignored.
+        A row replaces an earlier one of its path. ``messages`` must cover all files that the
+        load's drives have by now. Others are ignored.
         """
         if name in self.ledger.labels():
             return
         drives = new_files.select("dataset").distinct()
-        known_files = self.ledger.read(_CATALOG, only=drives)
+        if "version" not in new_files.columns:
+            new_files = new_files.withColumn("version", F.lit(0))
+        known_files = self.ledger.read(_CATALOG, only=drives).join(new_files, "bag_path", "anti")
         catalog = known_files.union(new_files.select(known_files.columns))
         frames = interpolate_frames(Recordings.from_tables(catalog, messages).messages).withColumns(
             {"filename": image_filename("jpg"), "last_load": F.lit(name), "drive": drive_key()}
@@ -60,7 +68,7 @@ class IncrementalDump:
     def refresh(self, store: MessageStore) -> None:
         """Load the files that a message store has gained, reading only their drives' folders."""
         known = self.ledger.read(_CATALOG)
-        new_files = checkpoint(store.catalog().join(known, ["bag_path", "size_bytes"], "left_anti"))
+        new_files = checkpoint(store.catalog().join(known, ["bag_path", "version"], "left_anti"))
         drives = new_files.select(drive_key()).distinct().take(_MAX_NAMED_DRIVES + 1)
         messages = store.messages()
         if len(drives) <= _MAX_NAMED_DRIVES:
@@ -69,8 +77,24 @@ class IncrementalDump:
             self.load(f"refresh {len(self.ledger.labels()) + 1}", new_files, messages)
 
     def load_by_month(self, scans: DataFrame, messages: DataFrame) -> None:
-        """Work off a backlog in one load per UTC month of arrival; finished months are skipped."""
+        """Work off a backlog in one load per UTC month of arrival; finished months are skipped.
+
+        The messages are read once, and staged by the set of months in which their drive gets
+        files. Each load then reads its own drives and no others.
+        """
         month = F.substring_index(utc_day("scanned_at"), "-", 2)
         catalog = catalog_from_scans(scans).withColumn("month", month)
-        for (name,) in sorted(catalog.select("month").distinct().collect()):
-            self.load(name, catalog.where(F.col("month") == name), messages)
+        drives = checkpoint(
+            catalog.groupBy("dataset")
+            .agg(F.sort_array(F.collect_set("month")).alias("months"))
+            .withColumn("lot", F.xxhash64("months"))
+        )
+        lots = drives.select(F.explode("months").alias("month"), "lot").groupBy("month")
+        files = checkpoint(catalog.join(drives, "dataset").select("bag_path", "lot").distinct())
+        narrow = filter_topics(messages, topics_of("camera", *LABELS))
+        narrow = narrow.select(*IDENTITY, "frame_id", *LABELS)
+        with scratch(scans.sparkSession) as work:
+            staged = stage(narrow.join(broadcast_if_small(files), "bag_path"), work, by=["lot"])
+            for name, own in sorted(lots.agg(F.collect_set("lot")).collect()):
+                new_files = catalog.where(F.col("month") == name)
+                self.load(name, new_files, staged.where(F.col("lot").isin(own)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadreel import schemas
 from roadreel.functions.names import drive_key, sensor_kind
 from roadreel.plans.inputs import Recordings
+from roadreel.runtime import broadcast_if_small, checkpoint
 from roadreel.sources.bags import (
     BAG_PATTERN,
     decode_bags,
@@ -15,7 +16,7 @@ from roadreel.sources.bags import (
     readable_messages,
     unreadable_parts,
 )
-from roadreel.sources.files import list_files
+from roadreel.sources.files import list_files, new_or_changed
 from roadreel.sources.ledger import Keyed, Ledger, Table
 from roadreel.storage import Folder
 
@@ -24,10 +25,15 @@ _UNREADABLE = "unreadable"
 
 _DECODED = Table(
     name="messages",
-    schema=f"{schemas.MESSAGES}, problem STRING, drive STRING, kind STRING",
+    schema=f"{schemas.MESSAGES}, problem STRING, version INT, drive STRING, kind STRING",
     partition_by=("drive", "kind"),
 )
-_CATALOG = Keyed(name="catalog", schema=f"{schemas.CATALOG}, problem STRING", key=("bag_path",))
+# A file's ``version`` counts how often it has changed since it was first stored.
+_CATALOG = Keyed(
+    name="catalog",
+    schema=f"{schemas.CATALOG}, problem STRING, modified_ns BIGINT, version INT",
+    key=("bag_path",),
+)
 
 
 class MessageStore:
@@ -46,34 +52,48 @@ class MessageStore:
 
     def messages(self) -> DataFrame:
         """All messages as recorded. Filters on ``drive`` and ``kind`` prune folders."""
-        return readable_messages(self.ledger.read(_DECODED).where(f"kind != '{_UNREADABLE}'"))
+        return readable_messages(self._decoded().where(f"kind != '{_UNREADABLE}'"))
 
     def catalog(self) -> DataFrame:
         return self.ledger.read(_CATALOG)
 
     def quarantine(self) -> DataFrame:
         """The files, chunks and messages that could not be read, with the reason."""
-        return unreadable_parts(self.ledger.read(_DECODED).where(f"kind = '{_UNREADABLE}'"))
+        return unreadable_parts(self._decoded().where(f"kind = '{_UNREADABLE}'"))
 
     def recordings(self) -> Recordings:
         """The store's content as the input of a dump or an export."""
         damaged_parts = self.quarantine().where("first_seq IS NOT NULL")
         return Recordings.from_tables(self.catalog(), self.messages(), damaged_parts)
 
+    def known_files(self) -> DataFrame:
+        """Path, size and modification time of each file as it was when it was stored."""
+        return self.catalog().select("bag_path", "size_bytes", "modified_ns")
+
     def add(self, bags: DataFrame, label: str = "ingest") -> None:
         """Decode and store those of the bags that are new, in one commit.
 
-        An unreadable file counts as new again once its size has changed, since it may have been
-        caught in the middle of its upload.
+        A file whose size or modification time has changed is decoded again, and its new rows take
+        the place of the old. It may have been mended, or caught in the middle of its upload.
         """
-        known = self.catalog().selectExpr(
-            "bag_path", "size_bytes AS known_size", "problem IS NULL AS decoded"
-        )
-        is_known = F.expr("file_path = bag_path AND (decoded OR size_bytes = known_size)")
-        new = bags.join(known, is_known, "left_anti")
+        versions = self.catalog().selectExpr("bag_path AS file_path", "version + 1 AS version")
+        new = new_or_changed(bags, self.known_files()).join(versions, "file_path", "left")
+        new = new.fillna(0, "version")
         kind = F.when(F.expr("problem IS NULL"), sensor_kind()).otherwise(_UNREADABLE)
-        decoded = decode_bags(new).withColumns({"drive": drive_key(), "kind": kind})
-        self.ledger.commit(label, {_DECODED: decoded, _CATALOG: read_catalog(new)})
+        decoded = decode_bags(new, keep=["version"])
+        changes = {
+            _DECODED: decoded.withColumns({"drive": drive_key(), "kind": kind}),
+            _CATALOG: read_catalog(new, keep=["modified_ns", "version"]),
+        }
+        self.ledger.commit(label, changes)
+
+    def _decoded(self) -> DataFrame:
+        rows = self.ledger.read(_DECODED)
+        if len(self.ledger.labels()) > 1:
+            changed = self.catalog().where("version > 0").select("bag_path", "version")
+            latest = broadcast_if_small(checkpoint(changed.toDF("changed_path", "latest")))
+            rows = rows.join(latest, F.expr("bag_path = changed_path AND version < latest"), "anti")
+        return rows.drop("version")
 
 
 def ingest_recordings(spark: SparkSession, input_dir: str, output_dir: str) -> MessageStore:

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,15 @@ from roadreel.operators.recordings import (
     FILE_FLAGS,
     combine_recordings,
     correct_messages,
+    pick_frames,
     recorded_topics,
 )
+from roadreel.operators.sensors import frames_of
 from roadreel.runtime import checkpoint, scratch, stage
 from roadreel.sources.bags import (
     BAG_PATTERN,
     decode_bags,
+    fetch_messages,
     read_catalog,
     readable_messages,
     unreadable_parts,
@@ -30,7 +34,7 @@ from roadreel.sources.bags import (
 from roadreel.sources.files import list_files
 from roadreel.sources.ledger import Ledger, Snapshot
 from roadreel.storage import Folder
-from roadreel.topics import KNOWN_TOPICS, topics_of
+from roadreel.topics import KNOWN_TOPICS
 
 logger = logging.getLogger(__name__)
 
@@ -40,46 +44,44 @@ SKIPPED_INPUT = Snapshot(
 )
 
 
-@dataclass(frozen=True, eq=False)
 class Recordings:
+    """Judged files and their messages. Make them with ``from_tables`` or ``from_bags``."""
+
+    spark: SparkSession
     files: DataFrame
     """The catalog with each file's admission ``status``."""
     messages: DataFrame
-    """The combined messages of the admitted files."""
-    unreadable: DataFrame | None = None
+    """The combined messages of the admitted files. Get their image bytes through ``images``."""
+    unreadable: DataFrame | None
     """Chunks and messages that were lost in decoding."""
 
-    @classmethod
+    @staticmethod
     def from_tables(
-        cls, catalog: DataFrame, messages: DataFrame, unreadable: DataFrame | None = None
+        catalog: DataFrame, messages: DataFrame, unreadable: DataFrame | None = None
     ) -> Recordings:
         """Recordings that were catalogued and decoded before."""
         files = checkpoint(admit_files(catalog))
-        return cls(files, combine_recordings(messages, files), unreadable)
+        return _Tables(files.sparkSession, files, combine_recordings(messages, files), unreadable)
 
-    @classmethod
+    @staticmethod
     @contextmanager
     def from_bags(
-        cls, spark: SparkSession, input_dir: str, topics: Iterable[str] = KNOWN_TOPICS
+        spark: SparkSession,
+        input_dir: str,
+        topics: Iterable[str] = KNOWN_TOPICS,
+        check_images: bool = False,
     ) -> Iterator[Recordings]:
-        """Catalog a tree of bags and decode the chosen topics of those that are admitted.
+        """The chosen topics of the admitted bags in a tree. No bag is opened before it is needed.
 
-        One pass decodes and corrects the messages and checks their images. The result is kept in
-        scratch space until the block ends, where later steps can read it without the image bytes.
+        The messages are kept in scratch space until the block ends, but their images stay in the
+        bags. With ``check_images``, the pass that decodes the messages also checks all images.
         """
-        topics = recorded_topics(topics)
         with scratch(spark) as folder:
-            catalog = stage(read_catalog(list_files(spark, input_dir, BAG_PATTERN)), folder)
-            files = checkpoint(admit_files(catalog))
-            bags = admitted_files(files).withColumns(
-                {"file_path": F.col("bag_path"), "root": F.lit(Folder.at(spark, input_dir).uri)}
-            )
-            decoded = decode_bags(bags, topics, keep=FILE_FLAGS)
-            if not topics.isdisjoint(topics_of("camera")):
-                decoded = validate_images(decoded)
-            decoded = stage(decoded, folder)
-            messages = correct_messages(readable_messages(decoded))
-            yield cls(files, messages, unreadable_parts(decoded))
+            yield _Bags(spark, input_dir, recorded_topics(topics), check_images, folder)
+
+    def images(self, verdicts: DataFrame) -> DataFrame:
+        """The ``wanted`` frames with their ``camera`` payload; see ``pick_frames``."""
+        return pick_frames(self.messages, verdicts)
 
     def skipped_input(self) -> DataFrame:
         """The ``untimed`` and ``orphan`` files, and the ``damaged`` parts of the others."""
@@ -92,6 +94,53 @@ class Recordings:
         return files.unionByName(self.unreadable.selectExpr("*", "'damaged' AS status"))
 
 
+@dataclass(eq=False)
+class _Tables(Recordings):
+    spark: SparkSession
+    files: DataFrame
+    messages: DataFrame
+    unreadable: DataFrame | None
+
+
+@dataclass(eq=False)
+class _Bags(Recordings):
+    spark: SparkSession
+    root: str
+    topics: set[str]
+    check_images: bool
+    work: Folder
+
+    @cached_property
+    def files(self) -> DataFrame:
+        listed = list_files(self.spark, self.root, BAG_PATTERN, self.work)
+        return checkpoint(admit_files(stage(read_catalog(listed), self.work)))
+
+    @cached_property
+    def messages(self) -> DataFrame:
+        return correct_messages(readable_messages(self._decoded))
+
+    @property
+    def unreadable(self) -> DataFrame:
+        return unreadable_parts(self._decoded)
+
+    def images(self, verdicts: DataFrame) -> DataFrame:
+        fetched = fetch_messages(self._admitted, verdicts.where("wanted"), FILE_FLAGS)
+        return frames_of(correct_messages(fetched))
+
+    @cached_property
+    def _admitted(self) -> DataFrame:
+        root = F.lit(Folder.at(self.spark, self.root).uri)
+        located = {"file_path": F.col("bag_path"), "root": root}
+        return admitted_files(self.files).withColumns(located)
+
+    @cached_property
+    def _decoded(self) -> DataFrame:
+        decoded = decode_bags(self._admitted, self.topics, FILE_FLAGS, images=self.check_images)
+        if self.check_images:
+            decoded = validate_images(decoded)
+        return stage(decoded.drop("camera"), self.work)
+
+
 def warn_of_skipped_input(ledger: Ledger) -> None:
     counts = ledger.read(SKIPPED_INPUT).selectExpr(
         *[f"count_if(status = '{status}')" for status in ("untimed", "orphan", "damaged")]

@@ -8,7 +8,7 @@ from roadreel.functions.samples import samples_found
 from roadreel.operators import alignment, interpolation
 from roadreel.operators.alignment import LABELS
 from roadreel.operators.interpolation import LABEL_COLUMNS, VEHICLE_STATE
-from roadreel.operators.sensors import frames_of, sensor_table, shift_clocks
+from roadreel.operators.sensors import IDENTITY, frames_of, sensor_table, shift_clocks
 from roadreel.queries import corpus
 from roadreel.queries import sql_parts as sql
 from roadreel.queries.corpus import ROW
@@ -16,7 +16,7 @@ from roadreel.queries.corpus import ROW
 
 def order_by_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's position in its drive by header time, over all files and topics."""
-    ordered = alignment.order_by_event_time(corpus.messages(spark, folder))
+    ordered = alignment.order_by_event_time(corpus.messages(spark, folder).select(*IDENTITY))
     return ordered.select("bag_path", "seq", "dataset", "topic", "stamp_ns", "position")
 
 
@@ -29,8 +29,8 @@ FROM messages"""
 def gear_at_frame(spark: SparkSession, folder: str) -> DataFrame:
     """The gear report in force at every frame, and its age."""
     messages = corpus.messages(spark, folder)
-    frames = alignment.asof_join(frames_of(messages), {"gear": sensor_table(messages, "gear")})
-    return frames.selectExpr(
+    samples = {"gear": sensor_table(messages, "gear")}
+    return alignment.asof_join(frames_of(messages).drop("camera"), samples).selectExpr(
         *ROW,
         "gear.stamp_ns AS gear_ns",
         "stamp_ns - gear.stamp_ns AS age_ns",
@@ -49,7 +49,7 @@ def next_gps_fix(spark: SparkSession, folder: str) -> DataFrame:
     """The first GPS sample at or after every frame, and the wait for it."""
     messages = corpus.messages(spark, folder)
     samples = {"gps": sensor_table(messages, "gps")}
-    return alignment.asof_join(frames_of(messages), samples, "forward").selectExpr(
+    return alignment.asof_join(frames_of(messages).drop("camera"), samples, "forward").selectExpr(
         *ROW,
         "gps.stamp_ns AS gps_ns",
         "gps.topic AS gps_topic",

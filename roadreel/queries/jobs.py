@@ -52,7 +52,7 @@ FROM estimated f JOIN loads USING (dataset)"""
 
 def export_train_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Export half of the frames, a fifth of those for validation, and say what became of each."""
-    options = export.ExportOptions(sampling=Sampling(split=0.2, keep=0.5))
+    options = export.ExportOptions(sampling=Sampling(split=0.2, keep=0.5), check_all_images=True)
     output = fresh_folder(spark, "export")
     frames = export.export_recordings(corpus.recordings(spark, folder), output, options).frames()
     return frames.selectExpr(
@@ -74,7 +74,7 @@ def export_resume(spark: SparkSession, folder: str) -> DataFrame:
     output = fresh_folder(spark, "export")
     stopped = export.Export(spark, output)
     export.plan_export(stopped, recordings, options)
-    half = stopped.frames().where("record_index = 0").count() // 2
+    half = (stopped.planned_shards().count() + 1) // 2
     export.write_missing_shards(stopped, recordings, options, at_most=half)
 
     resumed = export.export_recordings(recordings, output, options, resume=True)
@@ -93,7 +93,7 @@ def export_resume(spark: SparkSession, folder: str) -> DataFrame:
 def export_report(spark: SparkSession, folder: str) -> DataFrame:
     """What the catalog announces against what a default export reads, writes and discards."""
     recordings = corpus.recordings(spark, folder)
-    frames = export.judge_frames(recordings.messages)
+    frames = export.judge_frames(recordings)
     report = checkpoint(export.reconcile_export(recordings, frames))
     export.warn_of_mismatches(report)
     return report

@@ -28,9 +28,7 @@ def assign_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_examples(spark: SparkSession, folder: str) -> DataFrame:
     """The 17 training features of every valid frame that passes the gate, as a table."""
-    messages = corpus.messages(spark, folder)
-    frames = training.label_frames(messages).where("kept AND error IS NULL")
-    return training.with_images(training.build_examples(frames, "jpg"), messages, "jpg")
+    return training.example_table(corpus.messages(spark, folder), "jpg")
 
 
 def assign_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,10 +62,10 @@ FROM named"""
 def export_counts(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of an export with a tenth for validation: its frames per outcome and split."""
     options = ExportOptions(sampling=training.Sampling(split=0.1))
-    return training.outcome_counts(judge_frames(corpus.recordings(spark, folder).messages, options))
+    return training.outcome_counts(judge_frames(corpus.recordings(spark, folder), options))
 
 
 def export_label_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, deviation and range of the angles and positions that a default export writes."""
-    frames = judge_frames(corpus.recordings(spark, folder).messages)
+    frames = judge_frames(corpus.recordings(spark, folder))
     return label_statistics(frames.where("outcome = 'written'"))

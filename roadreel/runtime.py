@@ -6,7 +6,7 @@ import atexit
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from functools import cache
 
@@ -85,15 +85,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, parent: Folder | None = None) -> DataFrame:
+def stage(rows: DataFrame, parent: Folder | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table on shared storage.
 
-    Unlike a checkpoint, the table can be read by column, and Spark knows its true size when it
-    chooses a join strategy. It lasts as long as its ``scratch`` folder, or else as this program.
+    Unlike a checkpoint, the table can be read by column and ``by`` the values of some columns, and
+    Spark knows its true size when it chooses a join strategy. It lasts as long as its ``scratch``
+    folder, or else as this program.
     """
     spark = rows.sparkSession
     table = _unused(parent or _scratch_until_exit(shared_folder(spark)), "stage")
-    rows.write.options(**PARQUET_OPTIONS).parquet(table.uri)
+    rows.write.options(**PARQUET_OPTIONS).partitionBy(*by).parquet(table.uri)
     return spark.read.schema(rows.schema).parquet(table.literal_uri)
 
 

@@ -37,10 +37,11 @@ SAMPLES = {
     "steering": "STRUCT<stamp_ns: BIGINT, angle: DOUBLE, torque: DOUBLE, speed: DOUBLE>",
     "gps": """STRUCT<stamp_ns: BIGINT, status: INT, service: INT,
                      lat: DOUBLE, long: DOUBLE, alt: DOUBLE>""",
+    "gear": "STRUCT<stamp_ns: BIGINT, gear_state: INT, gear_cmd: INT>",
 }
 
 NEIGHBOURS = ", ".join(
-    f"{kind}_{side} {sample}" for kind, sample in SAMPLES.items() for side in ("before", "after")
+    f"{kind}_{side} {SAMPLES[kind]}" for kind in ("steering", "gps") for side in ("before", "after")
 )
 
 LABELS = "angle DOUBLE, torque DOUBLE, speed DOUBLE, lat DOUBLE, long DOUBLE, alt DOUBLE"

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from itertools import islice
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 
 from roadreel.functions.clock import SECOND
@@ -26,6 +27,9 @@ _UINT32 = struct.Struct("<I")
 _UINT64 = struct.Struct("<Q")
 _PAIR = struct.Struct("<II")
 
+# The bytes of a message's connection and of its time, counted from the start of each.
+_VALUE_BYTES = np.array([*range(_UINT32.size), *range(_PAIR.size)])
+
 _LAYOUT_ERRORS = (KeyError, struct.error)
 
 
@@ -55,10 +59,10 @@ class Index(NamedTuple):
     chunks: list[Chunk]
 
 
-class RawMessage(NamedTuple):
-    connection: int
-    received_ns: int
-    body: bytes
+class ChunkContent(NamedTuple):
+    data: bytes
+    messages: np.ndarray
+    """A row per message: its connection, when it was received, and its body's start and end."""
 
 
 def read_index(source: pa.NativeFile) -> Index:
@@ -90,21 +94,60 @@ def read_index(source: pa.NativeFile) -> Index:
     return index
 
 
-def read_chunk(source: pa.NativeFile, chunk: Chunk) -> list[RawMessage]:
+def read_chunk(source: pa.NativeFile, chunk: Chunk) -> ChunkContent:
     """All messages of a chunk in stored order, provided that they agree with the index."""
     try:
-        header, data = _record_at(source, chunk.position, _CHUNK)
+        header, packed = _record_at(source, chunk.position, _CHUNK)
         (size,) = _UINT32.unpack(header[b"size"])
-        messages = [
-            RawMessage(_UINT32.unpack(fields[b"conn"])[0], _nanos(fields[b"time"]), body)
-            for fields, body in _records(_decompress(data, header[b"compression"], size))
-            if fields[b"op"] == _MESSAGE
-        ]
+        data = _decompress(packed, header[b"compression"], size)
+        messages = _locate_messages(data)
     except _LAYOUT_ERRORS as error:
         raise UnreadableBag("damaged chunk") from error
-    if Counter(message.connection for message in messages) != chunk.counts:
+    if Counter(messages[:, 0].tolist()) != chunk.counts:
         raise UnreadableBag("chunk disagrees with the index")
-    return messages
+    return ChunkContent(data, messages)
+
+
+def _locate_messages(data: bytes) -> np.ndarray:
+    """Writers lay out all message headers alike, so one is parsed and the rest compared with it."""
+    bounds = np.array([0, *_block_ends(data)])
+    ends = bounds[2::2]
+    heads, bodies = bounds[:-2:2] + _UINT32.size, bounds[1:-1:2] + _UINT32.size
+    # Where each record's connection and time are stored: 0 if it is no message, -1 if not known.
+    places = np.full((len(ends), 2), -1)
+    content, has_compared = np.frombuffer(data, np.uint8), False
+    unknown = list(range(len(ends)))
+    while unknown:
+        record = unknown.pop()
+        header = data[heads[record] : bodies[record] - _UINT32.size]
+        if (offsets := _message_fields(header)) is None:
+            places[record] = 0
+            continue
+        places[record] = heads[record] + offsets
+        if not has_compared:
+            fixed = np.delete(np.arange(len(header)), offsets.repeat([4, 8]) + _VALUE_BYTES)
+            alike = np.flatnonzero(bodies - heads == len(header) + _UINT32.size)
+            same = content[heads[alike, None] + fixed] == content[heads[record] + fixed]
+            alike = alike[same.all(axis=1)]
+            places[alike] = heads[alike, None] + offsets
+            unknown, has_compared = np.flatnonzero(places[:, 0] < 0).tolist(), True
+
+    numbers = np.ndarray(max(len(data) - 3, 0), "<u4", data, strides=1)
+    is_message = places[:, 0] > 0
+    connections, times = places[is_message].T
+    received = numbers[times].astype(np.int64) * SECOND + numbers[times + _UINT32.size]
+    return np.column_stack([numbers[connections], received, bodies[is_message], ends[is_message]])
+
+
+def _message_fields(header: bytes) -> np.ndarray | None:
+    """Where a message's header holds its connection and its time, or None for another record."""
+    fields = _fields(header)
+    if fields[b"op"] != _MESSAGE:
+        return None
+    if (len(fields[b"conn"]), len(fields[b"time"])) != (_UINT32.size, _PAIR.size):
+        raise UnreadableBag("damaged chunk")
+    ends = dict(zip((field.partition(b"=")[0] for field in _blocks(header)), _block_ends(header)))
+    return np.array([ends[b"conn"] - _UINT32.size, ends[b"time"] - _PAIR.size])
 
 
 def _decompress(data: bytes, compression: bytes, size: int) -> bytes:
@@ -139,15 +182,21 @@ def _nanos(time: bytes) -> int:
     return seconds * SECOND + nanos
 
 
-def _blocks(data: bytes) -> Iterator[bytes]:
-    """Split bytes into the blocks that each follow their length."""
-    end = 0
-    while end < len(data):
-        start = end + 4
-        end = start + int.from_bytes(data[end:start], "little")
-        if end > len(data):
+def _block_ends(data: bytes) -> Iterator[int]:
+    """Where each block ends, in bytes that consist of blocks which each follow their length."""
+    end, size = 0, len(data)
+    while end < size:
+        end += 4 + int.from_bytes(data[end : end + 4], "little")
+        if end > size:
             raise UnreadableBag("cut short")
+        yield end
+
+
+def _blocks(data: bytes) -> Iterator[bytes]:
+    start = 4
+    for end in _block_ends(data):
         yield data[start:end]
+        start = end + 4
 
 
 def _fields(header: bytes) -> dict[bytes, bytes]:

@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadreel import schemas
 from roadreel.functions.names import name_matches, parent_folder
 from roadreel.runtime import task_count
-from roadreel.sources.bag_format import Connection, UnreadableBag, read_chunk, read_index
+from roadreel.sources.bag_format import UnreadableBag, read_index
 from roadreel.sources.files import deal_out, is_held, open_file, total_bytes
-from roadreel.sources.message_layout import message_reader
-from roadreel.topics import KIND_OF_TOPIC
-from roadreel.workers import arrow_schema, flat_map
+from roadreel.sources.span_decoder import SpanDecoder
+from roadreel.workers import arrow_schema, flat_map, map_batches
 
 BAG_PATTERN = "*.bag"
 
@@ -28,7 +26,8 @@ _MAX_SPANS_PER_FILE = 1024
 _SPANS_PER_TASK = 8
 _MIN_SPAN_BYTES = 8 << 20
 
-_HEADER = pa.field("header", pa.struct([("stamp", pa.int64()), ("frame_id", pa.string())]))
+# Chosen messages are fetched by stretches of so many positions in their file.
+_SPAN_MESSAGES = 8192
 
 
 def only_bags(files: DataFrame, pattern: str = BAG_PATTERN) -> DataFrame:
@@ -42,20 +41,21 @@ def _located(bags: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return bags.select("file_path", dataset, "size_bytes", source, *keep)
 
 
-def read_catalog(bags: DataFrame) -> DataFrame:
-    """One catalog row per file, from its index alone.
+def _with_kept(schema: str, bags: DataFrame, keep: Sequence[str]) -> str:
+    return f"{schema}, {bags.select(*keep).schema.toDDL()}" if keep else schema
+
+
+def read_catalog(bags: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One catalog row per file, from its index alone, with the file's columns named in ``keep``.
 
     A file without a usable index has no times and topics, and says why in ``problem``.
     """
-    return flat_map(deal_out(_located(bags)), _describe, f"{schemas.CATALOG}, problem STRING")
+    schema = _with_kept(f"{schemas.CATALOG}, problem STRING", bags, keep)
+    return flat_map(deal_out(_located(bags, keep)), _describe, schema)
 
 
 def _describe(file: dict) -> Iterator[dict]:
-    entry = {
-        "bag_path": file["file_path"],
-        "dataset": file["dataset"],
-        "size_bytes": file["size_bytes"],
-    }
+    entry = file | {"bag_path": file["file_path"]}
     try:
         with open_file(file) as source:
             connections, chunks = read_index(source)
@@ -78,20 +78,37 @@ def decode_bags(
     topics: Iterable[str] = (),
     keep: Sequence[str] = (),
     span_bytes: int = SPAN_BYTES,
+    images: bool = True,
 ) -> DataFrame:
     """The messages on the given topics, or on all if none are given, and what could not be read.
 
     An unreadable file, chunk or message gives one row with a ``problem`` in place of its
-    messages. ``seq`` counts all messages of the file, so it depends neither on the choice of
-    topics nor on damage. Chunks without a chosen topic are not fetched. ``keep`` names columns of
-    the files to repeat on their messages, which saves a join.
+    messages. A message with an integer beyond 32 bits has null for it, and such a row beside it.
+    ``seq`` counts all messages of the file, so it depends neither on the choice of topics nor on
+    damage. Chunks without a chosen topic are not fetched. ``keep`` names columns of the files to
+    repeat on their messages, which saves a join. Without ``images``, ``camera`` is null.
     """
-    schema = f"{schemas.MESSAGES}, problem STRING"
-    if keep:
-        schema += f", {bags.select(*keep).schema.toDDL()}"
-    decoders = _Decoders(arrow_schema(schemas.MESSAGES))
-    decode = partial(_decode_span, topics=frozenset(topics), keep=keep, decoders=decoders)
-    return flat_map(_spans(_located(bags, keep), span_bytes), decode, schema, weigh=_image_bytes)
+    return _decode(_spans(_located(bags, keep), span_bytes), topics, keep, images)
+
+
+def fetch_messages(bags: DataFrame, keys: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The messages with the given ``bag_path`` and ``seq``, from only the chunks that hold one."""
+    spans = (
+        keys.groupBy(F.col("bag_path").alias("file_path"), F.expr(f"seq div {_SPAN_MESSAGES}"))
+        .agg(F.sort_array(F.collect_list("seq")).alias("seqs"))
+        .select("file_path", "seqs")
+        .join(_located(bags, keep), "file_path")
+        .repartition(task_count(bags.sparkSession, total_bytes(bags)), "file_path", "seqs")
+    )
+    return readable_messages(_decode(spans, (), keep, images=True))
+
+
+def _decode(
+    spans: DataFrame, topics: Iterable[str], keep: Sequence[str], images: bool
+) -> DataFrame:
+    schema = _with_kept(f"{schemas.MESSAGES}, problem STRING", spans, keep)
+    decoder = SpanDecoder(arrow_schema(schema), frozenset(topics), tuple(keep), images)
+    return map_batches(spans, decoder.decode, schema)
 
 
 def _spans(bags: DataFrame, span_bytes: int) -> DataFrame:
@@ -123,74 +140,3 @@ def unreadable_parts(decoded: DataFrame) -> DataFrame:
 def read_messages(bags: DataFrame, topics: Iterable[str] = ()) -> DataFrame:
     """The readable messages on the given topics, or on all if none are given."""
     return readable_messages(decode_bags(bags, topics))
-
-
-def _image_bytes(message: dict) -> int:
-    return len(message.get("camera", {}).get("data") or b"")
-
-
-def _decode_span(
-    span: dict, topics: frozenset[str], keep: Sequence[str], decoders: _Decoders
-) -> Iterator[dict]:
-    """Decode the chunks that begin within one byte range of a file."""
-    origin = {"bag_path": span["file_path"]} | {name: span[name] for name in ("dataset", *keep)}
-    positions = range(span["span_start"], span["span_start"] + span["span_bytes"])
-    with open_file(span) as source:
-        try:
-            connections, chunks = read_index(source)
-        except UnreadableBag as problem:
-            if positions.start == 0:
-                yield origin | {"problem": str(problem)}
-            return
-
-        chosen = {
-            number: decoders[connection]
-            for number, connection in connections.items()
-            if not topics or connection.topic in topics
-        }
-        next_seq = 0
-        for chunk in chunks:
-            first_seq, next_seq = next_seq, next_seq + chunk.counts.total()
-            in_span = min(chunk.position, span["size_bytes"]) in positions
-            if not in_span or chosen.keys().isdisjoint(chunk.counts):
-                continue
-            try:
-                messages = read_chunk(source, chunk)
-            except UnreadableBag as problem:
-                yield origin | {"seq": first_seq, "problem": str(problem)}
-                continue
-            for seq, (number, received_ns, body) in enumerate(messages, first_seq):
-                if number in chosen:
-                    message = chosen[number](body)
-                    message.update(origin, seq=seq, received_at=received_ns // 1000)
-                    yield message
-
-
-class _Decoders(dict):
-    """Per connection, a function that turns message bodies into rows of the message table."""
-
-    def __init__(self, schema: pa.Schema):
-        super().__init__()
-        self._schema = schema
-
-    def __missing__(self, connection: Connection) -> Callable[[bytes], dict]:
-        kind = KIND_OF_TOPIC.get(connection.topic)
-        column = kind if kind in self._schema.names else None
-        wanted = pa.struct([_HEADER, *(self._schema.field(column).type if column else ())])
-        read = message_reader(connection.message_type, connection.definition, wanted)
-        self[connection] = partial(_decode_message, read, connection.topic, column)
-        return self[connection]
-
-
-def _decode_message(
-    read: Callable[[bytes], dict | None], topic: str, column: str | None, body: bytes
-) -> dict:
-    fields = read(body)
-    if fields is None:
-        return {"topic": topic, "problem": "message does not fit its definition"}
-    header = fields.get("header") or {}
-    stamp, frame_id = header.get("stamp") or 0, header.get("frame_id")
-    message = {"topic": topic, "stamp_ns": stamp, "frame_id": frame_id}
-    if column:
-        message[column] = fields
-    return message

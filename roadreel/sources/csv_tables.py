@@ -1,7 +1,7 @@
-"""CSV tables that lie in each drive's own folder, such as ``<dataset>/steering.csv``.
+"""CSV tables that lie in each drive's own folder.
 
-A table longer than ``rows_per_file`` goes on in ``steering.00001.csv`` and so on, each file with
-its own header, so that a long drive is written and read by many tasks.
+A table of any length is a folder of parts in time order, ``<dataset>/steering/part-00000.csv`` and
+so on. Each part has its own header, so that a long drive is written and read by many tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ ROWS_PER_FILE = 1_000_000
 CSV_FILES = "dataset STRING, table STRING, file_path STRING, rows BIGINT, size_bytes BIGINT"
 
 _LINE_ORDER = ("stamp_ns", *TIE_BREAK)
+_PART_PATH = "concat(dataset, '/', table, '/part-', lpad(part, 5, '0'), '.csv')"
 
 # Quotes are doubled and outer spaces kept, as RFC 4180 has it.
 _DIALECT = {
@@ -81,27 +82,40 @@ def write_csv_tables(
             .table()
         )
 
-    names = F.explode(F.lit([table.name for table in tables])).alias("table")
-    headers = datasets.select("dataset", names).selectExpr("*", "0 AS part", f"{header} AS line")
+    headers = _first_parts(tables, datasets).withColumn("line", F.expr(header))
 
     # A header has no stamp, and null sorts first.
-    suffix = "IF(part = 0, '.csv', format_string('.%05d.csv', part))"
     pieces = (
         lines.unionByName(headers, allowMissingColumns=True)
-        .withColumn("file_path", F.expr(f"concat(dataset, '/', table, {suffix})"))
+        .withColumn("file_path", F.expr(_PART_PATH))
         .repartition("file_path")
         .sortWithinPartitions("file_path", *_LINE_ORDER)
         .selectExpr("file_path", r"binary(concat(line, '\n')) AS content")
     )
-    return write_joined_files(pieces, folder).select(
-        parent_folder("file_path").alias("dataset"),
-        F.substring_index(base_name("file_path"), ".", 1).alias("table"),
+    written = write_joined_files(pieces, folder).withColumn("folder", parent_folder("file_path"))
+    return written.select(
+        parent_folder("folder").alias("dataset"),
+        base_name("folder").alias("table"),
         "file_path",
         F.expr("pieces - 1 AS rows"),
         "size_bytes",
     )
 
 
+def planned_csv_files(
+    lines: DataFrame, tables: Sequence[CsvTable], datasets: DataFrame
+) -> DataFrame:
+    """Each ``file_path`` that ``write_csv_tables`` would write."""
+    parts = f"explode(sequence(0, (count - 1) div {ROWS_PER_FILE})) AS part"
+    filled = lines.groupBy("dataset", "table").count().selectExpr("dataset", "table", parts)
+    return filled.union(_first_parts(tables, datasets)).selectExpr(f"{_PART_PATH} AS file_path")
+
+
+def _first_parts(tables: Sequence[CsvTable], datasets: DataFrame) -> DataFrame:
+    names = F.explode(F.lit([table.name for table in tables])).alias("table")
+    return datasets.select("dataset", names, F.lit(0).alias("part"))
+
+
 def read_csv_tables(files: DataFrame, tables: Sequence[CsvTable], folder: Folder) -> DataFrame:
     """Read back files that ``write_csv_tables`` listed.
 

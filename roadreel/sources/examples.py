@@ -7,6 +7,7 @@ from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadreel.functions import jvm
 from roadreel.sources.records import read_records
@@ -102,9 +103,16 @@ def parse_examples(shards: DataFrame, features: Sequence[Feature] = STEERING_FEA
 
     The errors are ``malformed`` and ``wrong_feature``, for another type or number of values.
     """
-    columns = ", ".join(f"{feature.column} {feature.sql_type}" for feature in features)
+    types, cut_out = {feature.column: feature.sql_type for feature in features}, {}
+    for feature in filter(_is_cut_out, features):
+        place = F.col(feature.column)
+        types[feature.column] = "ARRAY<INT>"
+        default = F.when(F.expr("status = 'ok' AND error IS NULL"), F.lit(feature.default))
+        cut_out[feature.column] = F.coalesce(F.substr("payload", place[0] + 1, place[1]), default)
+    columns = ", ".join(f"{column} {sql_type}" for column, sql_type in types.items())
     extract = partial(_extract, {feature.column: feature for feature in features})
-    return read_records(shards, extract, f"error STRING, {columns}").drop("byte_offset", "payload")
+    parsed = read_records(shards, extract, f"error STRING, {columns}")
+    return parsed.withColumns(cut_out).drop("byte_offset", "payload")
 
 
 def describe_examples(shards: DataFrame) -> DataFrame:
@@ -145,16 +153,28 @@ def _extract(features: Mapping[str, Feature], payload: bytes) -> dict:
     if stored is None:
         return {"error": "malformed"}
     row = {}
-    for column, (name, wanted_kind, count, default) in features.items():
-        kind, values = _kind_and_values(stored.get(name))
-        if kind == "none":
-            values = [default] * count
-        elif kind != wanted_kind or len(values) != count:
+    for column, feature in features.items():
+        kind, values = _kind_and_values(stored.get(feature.name))
+        if kind != "none" and (kind != feature.kind or len(values) != feature.count):
             return {"error": "wrong_feature"}
-        row[column] = values[0] if count == 1 else values[:]
+        if _is_cut_out(feature):
+            row[column] = _place_of(values[0], payload) if values else None
+        else:
+            values = values or [feature.default] * feature.count
+            row[column] = values[0] if feature.count == 1 else values[:]
     return row
 
 
+def _is_cut_out(feature: Feature) -> bool:
+    """Whether the JVM cuts the value out of the payload, which it gets anyway for the checksum."""
+    return feature.sql_type == "BINARY" and feature.column not in TEXT_COLUMNS
+
+
+def _place_of(value: bytes, payload: bytes) -> tuple[int, int]:
+    likely = payload.find(value[:16])
+    return likely if payload.startswith(value, likely) else payload.find(value), len(value)
+
+
 def _describe(payload: bytes) -> dict:
     stored = _stored_features(payload)
     if stored is None:

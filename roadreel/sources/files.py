@@ -6,8 +6,10 @@ either left on storage below ``root`` or held in a ``content`` column. Readers t
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -16,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadreel.runtime import stage, task_count
 from roadreel.storage import Folder
@@ -25,37 +28,45 @@ _SIZED_PATH = "file_path STRING, size_bytes BIGINT"
 _JOINED_FILES = f"{_SIZED_PATH}, pieces BIGINT"
 LISTING = f"{_SIZED_PATH}, modified_ns BIGINT, root STRING"
 
-# The tree is opened up level by level until it has this many branches for tasks to list.
-_LISTING_BRANCHES = 64
+# A task opens so many folders below the one that it was given, and hands the rest to other tasks.
+_FOLDERS_PER_TURN = 512
 
 
-def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+def list_files(
+    spark: SparkSession, root: str, pattern: str = "*", scratch_folder: Folder | None = None
+) -> DataFrame:
     """The files that are below ``root`` right now and whose base name matches the pattern.
 
     Spark's file sources pass over empty files and names that begin with ``.`` or ``_``, and its
-    binary source refuses files over 2 GB. Recordings come in all three kinds.
+    binary source refuses files over 2 GB. Recordings come in all three kinds. Tasks do all the
+    listing, so a wide or deep branch is shared among them like any other.
     """
     folder = Folder.at(spark, root)
     if not folder.exists():
         raise FileNotFoundError(f"there is no folder {folder.uri}")
-    trunks, branches = [], [""]
-    while branches and len(trunks) + len(branches) < _LISTING_BRANCHES:
-        trunks += branches
-        branches = [
-            path
-            for branch in branches
-            for path, info in folder.entries(branch)
-            if info.type == fs.FileType.Directory
-        ]
-
-    def files_in(part: dict) -> Iterator[dict]:
-        for path, info in folder.entries(part["path"], part["recursive"]):
-            if info.is_file and fnmatchcase(info.base_name, pattern):
+    walk = partial(_walk, folder, pattern, _FOLDERS_PER_TURN)
+    found, unopened = None, spark.range(0, 1, 1, 1).selectExpr("'' AS file_path")
+    while True:
+        entries = stage(flat_map(unopened, walk, LISTING), scratch_folder)
+        files, folders = entries.where("root IS NOT NULL"), entries.where("root IS NULL")
+        found = files if found is None else found.union(files)
+        if folders.isEmpty():
+            return found
+        unopened = deal_out(folders.select("file_path"))
+
+
+def _walk(folder: Folder, pattern: str, at_most: int, start: dict) -> Iterator[dict]:
+    """List folders level by level. Those left unopened are given as rows with a path alone."""
+    waiting = deque([start["file_path"]])
+    for _ in range(at_most):
+        for path, info in folder.entries(waiting.popleft()):
+            if info.type == fs.FileType.Directory:
+                waiting.append(path)
+            elif info.is_file and fnmatchcase(info.base_name, pattern):
                 yield _listed(folder, path, info)
-
-    recursive = [False] * len(trunks) + [True] * len(branches)
-    parts = spark.createDataFrame(pa.table({"path": trunks + branches, "recursive": recursive}))
-    return stage(flat_map(parts, files_in, LISTING))
+        if not waiting:
+            return
+    yield from ({"file_path": path} for path in waiting)
 
 
 def find_files(paths: DataFrame, folder: Folder) -> DataFrame:
@@ -82,10 +93,19 @@ def _listed(folder: Folder, path: str, info: fs.FileInfo) -> dict:
 def held_files(table: DataFrame, path: str = "file_path") -> DataFrame:
     """A table that holds whole files in its ``content`` column, as a table of files."""
     return table.selectExpr(
-        f"{path} AS file_path", "bigint(length(content)) AS size_bytes", "content"
+        f"{path} AS file_path",
+        "bigint(length(content)) AS size_bytes",
+        "bigint(NULL) AS modified_ns",
+        "content",
     )
 
 
+def new_or_changed(files: DataFrame, known: DataFrame) -> DataFrame:
+    """The files that ``known``, three columns of path, size and time, does not list as they are."""
+    same = "file_path = known_path AND size_bytes <=> known_size AND modified_ns <=> known_ns"
+    return files.join(known.toDF("known_path", "known_size", "known_ns"), F.expr(same), "left_anti")
+
+
 def is_held(files: DataFrame) -> bool:
     return "content" in files.columns
 
@@ -112,6 +132,21 @@ def open_file(file: dict) -> pa.NativeFile:
     return Folder(file["root"]).open(file["file_path"])
 
 
+def refuse_leftovers(earlier: DataFrame, planned: DataFrame, folder: Folder) -> None:
+    """Fail if the folder holds an ``earlier`` run's file that no ``planned`` one would replace.
+
+    Jobs delete nothing, so such a file would stay and pass for a part of the new output.
+    """
+    unplanned = earlier.select("file_path").join(planned, "file_path", "left_anti")
+    leftovers = find_files(unplanned, folder).where("size_bytes IS NOT NULL")
+    count, example = leftovers.selectExpr("count(*)", "min(file_path)").first()
+    if count:
+        raise FileExistsError(
+            f"this run would leave {count} files of an earlier one in {folder.uri}, such as "
+            f"{example}; remove them or choose another folder"
+        )
+
+
 def write_files(files: DataFrame, folder: Folder) -> DataFrame:
     """Write each row's ``content`` to its ``file_path`` when the result is computed.
 

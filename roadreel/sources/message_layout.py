@@ -1,65 +1,96 @@
 """Picks wanted fields out of message bodies, by the definition that each bag carries.
 
 Layouts differ between vehicles and firmware versions, so fields are found by name. A wanted field
-that is absent, or of a type that does not fit, is left out.
+that is absent, or of a type that does not fit, is null. Many bodies of one layout are read side by
+side, a field at a time.
 """
 
 from __future__ import annotations
 
 import re
-import struct
 from collections.abc import Callable
-from typing import Any
 
+import numpy as np
 import pyarrow as pa
 
 from roadreel.functions.clock import SECOND
 
-# Takes a body and an offset into it. Gives the value there and the offset after it.
-Reader = Callable[[bytes, int], tuple[Any, int]]
-
-# The numeric field types and their struct codes.
+# The numeric field types and their NumPy codes.
 _NUMBERS = {
-    "bool": "B",
-    "byte": "b",
-    "char": "B",
-    "int8": "b",
-    "uint8": "B",
-    "int16": "h",
-    "uint16": "H",
-    "int32": "i",
-    "uint32": "I",
-    "int64": "q",
-    "uint64": "Q",
-    "float32": "f",
-    "float64": "d",
+    "bool": "u1",
+    "byte": "i1",
+    "char": "u1",
+    "int8": "i1",
+    "uint8": "u1",
+    "int16": "<i2",
+    "uint16": "<u2",
+    "int32": "<i4",
+    "uint32": "<u4",
+    "int64": "<i8",
+    "uint64": "<u8",
+    "float32": "<f4",
+    "float64": "<f8",
 }
-_TIMES = {"time": struct.Struct("<II"), "duration": struct.Struct("<ii")}
-_LENGTH = struct.Struct("<I")
+_TIMES = {"time": "<u4", "duration": "<i4"}
+
+# The spare bytes that a buffer needs after its last body, for a read that does not fit.
+PADDING = bytes(8)
 
 _SECTION = re.compile(r"^=+\s*MSG:\s*(\S+)\s*$", re.MULTILINE)
 _FIELD = re.compile(r"^[ \t]*([\w/]+)(\[\d*])?[ \t]+(\w+)\s*?(?:#.*)?$", re.MULTILINE)
 
 
-def message_reader(
-    message_type: str, definition: str, wanted: pa.StructType
-) -> Callable[[bytes], dict | None]:
-    """A function that gives a body's ``wanted`` fields as nested dictionaries.
+class Bodies:
+    """Message bodies that lie one after another in a buffer, and how far each has been read."""
 
-    It gives None if the body does not fit the definition, or the definition makes no sense.
-    """
-    try:
-        read_fields = _compile(message_type, definition, wanted)
-    except (ValueError, RecursionError):
-        return lambda body: None
+    def __init__(self, buffer: bytes, starts: np.ndarray, ends: np.ndarray):
+        self._buffer, self._at, self._ends = buffer, starts, ends
+        self.sizes = ends - starts
+        self.reading = np.ones(len(starts), bool)
+        self.fits = np.ones(len(starts), bool)
+        """Whether each body held all that was read from it. If not, its values mean nothing."""
+        self.overflows = np.zeros(len(starts), bool)
+        """Whether a wanted integer did not fit 32 bits, and is null for that reason."""
 
-    def read(body: bytes) -> dict | None:
-        try:
-            return read_fields(body, 0)[0]
-        except (ValueError, struct.error):
-            return None
+    def step(self, sizes: int | np.ndarray) -> np.ndarray:
+        """Move on by so many bytes, and tell from where."""
+        starts, sizes = self._at, np.where(self.reading, sizes, 0)
+        self.fits &= sizes <= self._ends - starts
+        self._at = starts + sizes * self.fits
+        return starts
+
+    def numbers(self, code: str) -> np.ndarray:
+        at_every_byte = np.ndarray(len(self._buffer) - 7, code, self._buffer, strides=1)
+        return at_every_byte[self.step(at_every_byte.itemsize)]
+
+    def counts(self, fixed: int | None) -> np.ndarray:
+        """The length of a list, which is stored before it unless the definition fixes it."""
+        if fixed is None:
+            return self.numbers("<u4").astype(np.int64)
+        return np.full(len(self.sizes), min(fixed, 1 << 32))
+
+    def byte_strings(self, sizes: np.ndarray) -> pa.Array:
+        bounds = np.column_stack([self.step(sizes), self._at]).ravel()
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self._buffer)]
+        with_gaps = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        return with_gaps.take(np.arange(0, len(bounds), 2)).cast(pa.binary())
 
-    return read
+
+# Reads one field of all bodies. Gives its column if the field is wanted.
+Reader = Callable[[Bodies], pa.Array | None]
+
+
+def message_reader(message_type: str, definition: str, wanted: pa.StructType) -> Reader:
+    """A reader of the ``wanted`` fields. If the definition makes no sense, no body fits."""
+
+    def read_nothing(bodies: Bodies) -> pa.Array:
+        bodies.fits[:] = False
+        return pa.nulls(len(bodies.fits), wanted)
+
+    try:
+        return _compile(message_type, definition, wanted)
+    except (ValueError, RecursionError):
+        return read_nothing
 
 
 def _compile(message_type: str, definition: str, wanted: pa.StructType) -> Reader:
@@ -80,9 +111,10 @@ def _compile(message_type: str, definition: str, wanted: pa.StructType) -> Reade
         if name in _TIMES:
             return _time(_TIMES[name], keep=target == pa.int64())
         if name == "string":
-            return _sized(1, None, _text if target == pa.string() else None)
+            return _text if target == pa.string() else _sized(1, None, keep=False)
+        return record(resolve(name, owner), target)
 
-        name = resolve(name, owner)
+    def record(name: str, target: pa.DataType) -> Reader:
         targets = {each.name: each.type for each in target} if pa.types.is_struct(target) else {}
         members = []
         for kind, brackets, field in _FIELD.findall(sections[name]):
@@ -91,76 +123,82 @@ def _compile(message_type: str, definition: str, wanted: pa.StructType) -> Reade
             if not brackets:
                 read = reader(kind, name, wanted_type)
             elif kind in _NUMBERS:
-                convert = bytes if wanted_type == pa.binary() else None
-                read = _sized(struct.calcsize(f"<{_NUMBERS[kind]}"), count, convert)
+                read = _sized(np.dtype(_NUMBERS[kind]).itemsize, count, wanted_type == pa.binary())
             else:
                 read = _skipped_list(reader(kind, name, pa.null()), count)
             members.append((field, read))
-        return _record(members, keep=bool(targets))
+        return _record(members, targets)
 
-    return reader(message_type, "", wanted)
+    return record(message_type, wanted)
 
 
-def _text(data: bytes) -> str:
-    return data.decode(errors="replace")
+def _text(bodies: Bodies) -> pa.Array:
+    values = bodies.byte_strings(bodies.counts(None))
+    try:
+        return values.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([value.decode(errors="replace") for value in values.to_pylist()])
 
 
 def _number(code: str, target: pa.DataType) -> Reader:
-    layout = struct.Struct(f"<{code}")
-    unpack, size = layout.unpack_from, layout.size
+    def read_float(bodies):
+        with np.errstate(invalid="ignore"):
+            return pa.array(bodies.numbers(code).astype(np.float64))
 
-    def read_int(body, at):
-        (value,) = unpack(body, at)
-        return (value if -(2**31) <= value < 2**31 else None), at + size
+    def read_int(bodies):
+        values = bodies.numbers(code)
+        overflows = (values < -(2**31)) | (values >= 2**31)
+        bodies.overflows |= overflows
+        return pa.array(values.astype(np.int32), mask=overflows)
 
     if target == pa.float64():
-        return lambda body, at: (float(unpack(body, at)[0]), at + size)
-    return read_int if target == pa.int32() and code not in "fd" else _sized(size, 1, None)
+        return read_float
+    is_wanted = target == pa.int32() and np.dtype(code).kind != "f"
+    return read_int if is_wanted else _sized(np.dtype(code).itemsize, 1, keep=False)
 
 
-def _time(layout: struct.Struct, keep: bool) -> Reader:
-    def read(body, at):
-        seconds, nanos = layout.unpack_from(body, at)
-        return (seconds * SECOND + nanos if keep else None), at + layout.size
+def _time(code: str, keep: bool) -> Reader:
+    def read(bodies):
+        nanos = bodies.numbers(code).astype(np.int64) * SECOND + bodies.numbers(code)
+        return pa.array(nanos) if keep else None
 
     return read
 
 
-def _sized(item_bytes: int, count: int | None, convert: Callable[[bytes], Any] | None) -> Reader:
+def _sized(item_bytes: int, count: int | None, keep: bool) -> Reader:
     """Reads a run of items of one size; ``count`` is None if their number is stored first."""
 
-    def read(body, at):
-        if count is None:
-            start = at + _LENGTH.size
-            end = start + item_bytes * _LENGTH.unpack_from(body, at)[0]
-        else:
-            start, end = at, at + item_bytes * count
-        if end > len(body):
-            raise ValueError("the message is shorter than its definition")
-        return (convert(body[start:end]) if convert else None), end
+    def read(bodies):
+        sizes = item_bytes * bodies.counts(count)
+        if keep:
+            return bodies.byte_strings(sizes)
+        bodies.step(sizes)
+        return None
 
     return read
 
 
 def _skipped_list(read_item: Reader, count: int | None) -> Reader:
-    def read(body, at):
-        items = count
-        if items is None:
-            items, at = _LENGTH.unpack_from(body, at)[0], at + _LENGTH.size
-        if items > len(body):
-            raise ValueError("the message is shorter than its definition")
-        for _ in range(items):
-            _, at = read_item(body, at)
-        return None, at
+    def read(bodies):
+        outer = bodies.reading
+        left = bodies.counts(count) * outer
+        bodies.fits &= left <= bodies.sizes
+        while (more := bodies.fits & (left > 0)).any():
+            bodies.reading = more
+            read_item(bodies)
+            left -= 1
+        bodies.reading = outer
 
     return read
 
 
-def _record(members: list[tuple[str, Reader]], keep: bool) -> Reader:
-    def read(body, at):
-        values = {}
-        for name, read_member in members:
-            values[name], at = read_member(body, at)
-        return (values if keep else None), at
+def _record(members: list[tuple[str, Reader]], targets: dict[str, pa.DataType]) -> Reader:
+    def read(bodies):
+        values = {name: read_member(bodies) for name, read_member in members}
+        columns = [
+            pa.nulls(len(bodies.sizes), kind) if values.get(name) is None else values[name]
+            for name, kind in targets.items()
+        ]
+        return pa.StructArray.from_arrays(columns, list(targets)) if targets else None
 
     return read

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadreel.storage import Folder
 
@@ -26,32 +25,17 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         """The rows of the arriving files, oldest first, in increments of bounded size."""
-        reader = self.spark.readStream.schema(self.schema).options(**_ANY_AGE)
-        reader = reader.option("maxBytesPerTrigger", self.bytes_per_increment)
-        return reader.parquet(Folder.at(self.spark, self.path).literal_uri)
+        return self._stream(maxBytesPerTrigger=self.bytes_per_increment)
+
+    def deliveries(self) -> DataFrame:
+        """The same rows in increments of all that has landed, for jobs to which order matters."""
+        return self._stream()
 
     def read(self, files: Iterable[str]) -> DataFrame:
         """The rows of some of the files, named as in the stream's ``_metadata.file_path``."""
         paths = [Folder(unquote(file)).literal_uri for file in files]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-
-def watch_tree(spark: SparkSession, root: str, files_per_increment: int = 1000) -> DataFrame:
-    """The files that land below ``root``, as a stream of the rows that ``list_files`` gives.
-
-    Only names and sizes are streamed. Spark's file source does not notice empty files, nor names
-    that begin with ``.`` or ``_``, so an upload can use such a name until it is whole.
-    """
-    folder = Folder.at(spark, root)
-    reader = spark.readStream.format("binaryFile").options(**_ANY_AGE)
-    files = (
-        reader.schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
-        .option("maxFilesPerTrigger", files_per_increment)
-        .load(folder.literal_uri)
-    )
-    absolute_path = F.regexp_replace("path", r"^[^/]+:(//[^/]*)?", "")
-    return files.select(
-        F.substr(absolute_path, F.lit(len(folder.path) + 2)).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.lit(folder.uri).alias("root"),
-    )
+    def _stream(self, **limits) -> DataFrame:
+        reader = self.spark.readStream.schema(self.schema).options(**_ANY_AGE, **limits)
+        return reader.parquet(Folder.at(self.spark, self.path).literal_uri)

@@ -11,9 +11,9 @@ from roadreel.plans.ingest import MessageStore
 from roadreel.plans.verify import FAILED_RECORDS
 from roadreel.runtime import checkpoint, spread
 from roadreel.sources.bags import only_bags
-from roadreel.sources.ledger import Keyed, Table
+from roadreel.sources.ledger import Grouped, Keyed
 from roadreel.sources.records import only_shards
-from roadreel.streaming.jobs import CommittingJob
+from roadreel.streaming.jobs import CommittingJob, FileJob
 
 _STATUSES = Keyed(
     name="statuses",
@@ -21,23 +21,27 @@ _STATUSES = Keyed(
               status STRING, swapped BOOLEAN""",
     key=("dataset", "bag_path"),
 )
-_VERDICTS = Table(
+_VERDICTS = Keyed(
     name="verdicts",
     schema="""shard_path STRING, records BIGINT, damaged BIGINT, unparsed BIGINT,
-              bad_images BIGINT, passed BIGINT""",
+              bad_images BIGINT, passed BIGINT, size_bytes BIGINT, modified_ns BIGINT""",
+    key=("shard_path",),
 )
-_FAILED_RECORDS = Table(name="quarantine", schema=FAILED_RECORDS)
+_FAILED_RECORDS = Grouped(name="quarantine", schema=FAILED_RECORDS, index=_VERDICTS)
 
 
-class IngestStream(CommittingJob):
+class IngestStream(FileJob):
     """Decodes bags as they land and appends their messages to a message store."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.store = MessageStore(spark, folder)
 
-    def start(self, files: DataFrame, **trigger) -> StreamingQuery:
-        return self._run(only_bags(files), trigger)
+    def _choose(self, files: DataFrame) -> DataFrame:
+        return only_bags(files)
+
+    def _known_files(self) -> DataFrame:
+        return self.store.known_files()
 
     def _store(self, increment: DataFrame, label: str) -> None:
         self.store.add(spread(increment, parent_folder("file_path")), label)
@@ -64,27 +68,32 @@ class CatalogStream(CommittingJob):
         self.ledger.commit(label, {_STATUSES: changed})
 
 
-class VerifyStream(CommittingJob):
+class VerifyStream(FileJob):
     """Checks every shard as it lands, so that damage is known before training starts."""
 
     def __init__(self, spark: SparkSession, folder: str, image_size: tuple[int, int] = IMAGE_SIZE):
         super().__init__(spark, folder)
         self.image_size = image_size
 
-    def start(self, files: DataFrame, **trigger) -> StreamingQuery:
-        return self._run(only_shards(files), trigger)
-
     def verdicts(self) -> DataFrame:
         """Per shard, how many records passed and how many failed in which way."""
-        return self.ledger.read(_VERDICTS)
+        return self.ledger.read(_VERDICTS).drop("size_bytes", "modified_ns")
 
     def quarantine(self) -> DataFrame:
         """The failing records, with the reason."""
         return self.ledger.read(_FAILED_RECORDS)
 
+    def _choose(self, files: DataFrame) -> DataFrame:
+        return only_shards(files)
+
+    def _known_files(self) -> DataFrame:
+        return self.ledger.read(_VERDICTS).select("shard_path", "size_bytes", "modified_ns")
+
     def _store(self, increment: DataFrame, label: str) -> None:
         records = checkpoint(check_records(spread(increment), self.image_size))
-        failed = records.where("verdict != 'passed'")
-        self.ledger.commit(
-            label, {_VERDICTS: shard_verdicts(increment, records), _FAILED_RECORDS: failed}
-        )
+        files = increment.selectExpr("file_path AS shard_path", "size_bytes", "modified_ns")
+        changes = {
+            _VERDICTS: shard_verdicts(increment, records).join(files, "shard_path"),
+            _FAILED_RECORDS: records.where("verdict != 'passed'"),
+        }
+        self.ledger.commit(label, changes)

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+import threading
+import time
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadreel.operators.alignment import drive_events
 from roadreel.operators.gate import DEFAULT_GATE, Gate
-from roadreel.operators.images import validate_images
+from roadreel.operators.quality import REORDER_BUFFER_NS
+from roadreel.operators.recordings import pick_frames
 from roadreel.operators.sensors import filter_topics, shift_clocks
 from roadreel.operators.shards import assign_shards
-from roadreel.operators.training import with_outcomes
+from roadreel.operators.training import EXPORT_KINDS, drawn_images, with_outcomes
 from roadreel.plans.export import (
     DEFAULT_OPTIONS,
     ExportOptions,
@@ -17,80 +25,176 @@ from roadreel.plans.export import (
     shard_files,
     write_shards,
 )
-from roadreel.runtime import checkpoint
+from roadreel.runtime import scratch, stage
 from roadreel.schemas import INVALID_FRAMES
-from roadreel.sources.ledger import Table
+from roadreel.sources.ledger import Grouped, Keyed, Snapshot, Table
+from roadreel.streaming import reorder
 from roadreel.streaming.arrivals import Inbox
-from roadreel.streaming.jobs import AppendingJob, CommittingJob
-from roadreel.streaming.reorder import (
-    ALIGNMENT,
-    DEFAULT_BUFFER,
-    END_OF_DRIVE_TOPIC,
-    RELEASE,
-    Buffer,
-    align_frames,
-    reorder_frames,
-)
+from roadreel.streaming.jobs import CommittingJob
+from roadreel.topics import topics_of
 
-_FRAME = "bag_path STRING, seq BIGINT, dataset STRING, topic STRING, stamp_ns BIGINT"
+logger = logging.getLogger(__name__)
 
+_DRIVES = Keyed(name="drives", schema=reorder.DRIVES, key=("dataset",))
+_WAITING = Grouped(name="waiting", schema=reorder.EVENTS, index=_DRIVES)
+_FRAMES = Table(name="frames", schema=reorder.RELEASED)
+_LAST_RELEASED = Snapshot(name="released", schema=reorder.RELEASED)
 _QUARANTINE = Table(name="quarantine", schema=INVALID_FRAMES)
 
+_PUBLISHED = "published"
 
-class ReorderStream(AppendingJob):
-    """Appends each drive's frames to a table in the order of their release."""
 
-    schema = f"{_FRAME}, {RELEASE}"
+@dataclass(frozen=True)
+class Buffer:
+    """How long frames are held back."""
+
+    length_ns: int = REORDER_BUFFER_NS
+    idle_seconds: int | None = None
+    """Finish a drive once nothing has arrived for it for this long."""
 
-    def start(
-        self, messages: DataFrame, buffer: Buffer = DEFAULT_BUFFER, **trigger
-    ) -> StreamingQuery:
-        return self._run(reorder_frames(messages, buffer), trigger)
+    def __post_init__(self):
+        if self.length_ns < 0:
+            raise ValueError(f"a buffer's length must not be negative, but is {self.length_ns}")
 
 
-class AlignStream(AppendingJob):
-    """Appends released frames to a table, with their samples and the gate's verdict."""
+DEFAULT_BUFFER = Buffer()
+
+
+class BufferedJob(CommittingJob):
+    """A job that passes the messages of an inbox through a reorder buffer per drive.
+
+    An increment is all that has landed since the last, so the files of a delivery may be in any
+    order. The waiting rows are a table, of which an increment rewrites only its own drives.
+    """
 
-    schema = f"{_FRAME}, frame_id STRING, {RELEASE}, kept BOOLEAN, {ALIGNMENT}"
+    _released: Table = _FRAMES
 
-    def start(
+    def __init__(
         self,
-        messages: DataFrame,
-        gate: Gate = DEFAULT_GATE,
+        spark: SparkSession,
+        folder: str,
+        inbox: Inbox,
         buffer: Buffer = DEFAULT_BUFFER,
-        **trigger,
-    ) -> StreamingQuery:
-        return self._run(align_frames(messages, gate, buffer), trigger)
+        gate: Gate = DEFAULT_GATE,
+    ):
+        super().__init__(spark, folder)
+        self.inbox, self.buffer, self.gate = inbox, buffer, gate
+        self._stepping = threading.Lock()
+
+    def start(self, **trigger) -> StreamingQuery:
+        messages = self.inbox.deliveries().selectExpr(
+            "*", "_metadata.file_path AS source_file", "unix_micros(received_at) AS arrival"
+        )
+        carried = ("frame_id", "source_file", "arrival")
+        query = self._run(drive_events(self._choose(messages), EXPORT_KINDS, carried), trigger)
+        if self.buffer.idle_seconds:
+            threading.Thread(target=self._finish_idle_drives, args=[query], daemon=True).start()
+        return query
+
+    def finish(self, where: str = "true") -> None:
+        """Release all waiting frames of the ``drives`` that meet a condition.
+
+        A drive keeps its mark, its count of frames, its run and its last samples, so whatever
+        arrives afterwards goes on from there.
+        """
+        with self._stepping:
+            ending = self.drives().where(f"waiting_frames > 0 AND ({where})").select("dataset")
+            if not ending.isEmpty():
+                self._advance(ending, None, f"end{len(self.ledger.labels()):08d}")
+            self._publish()
+
+    def drives(self) -> DataFrame:
+        """Per drive, its ``waiting_frames`` and the messages that came ``out_of_order``.
+
+        Those were received before a message of an earlier delivery. They count as arriving when
+        they were delivered.
+        """
+        return self.ledger.read(_DRIVES)
+
+    def warn_of_loose_ends(self) -> None:
+        totals = self.drives().selectExpr("sum(waiting_frames)", "sum(out_of_order)")
+        waiting, out_of_order = totals.first()
+        if waiting:
+            logger.warning("%d frames are still waiting; flush the job to release them", waiting)
+        if out_of_order:
+            logger.warning("%d messages were delivered after ones received later", out_of_order)
+
+    def _choose(self, messages: DataFrame) -> DataFrame:
+        return messages
+
+    def _publish(self) -> None:
+        """Do what remains to be done for the frames of the last step."""
 
+    def _store(self, increment: DataFrame, label: str) -> None:
+        with self._stepping:
+            self._advance(increment.select("dataset").distinct(), increment, label)
+            self._publish()
+
+    def _advance(self, datasets: DataFrame, arrivals: DataFrame | None, label: str) -> None:
+        self._publish()
+        events = self.ledger.read(_WAITING, datasets).selectExpr("*", "double(NULL) AS seen_at")
+        if arrivals is not None:
+            events = events.unionByName(arrivals.withColumn("seen_at", F.lit(time.time())))
+        drives, flush = self.ledger.read(_DRIVES, datasets), arrivals is None
+        with scratch(self.spark) as work:
+            step = reorder.advance(drives, events, self.buffer.length_ns, self.gate, flush, work)
+            self.ledger.commit(label, dict(zip((self._released, _WAITING, _DRIVES), step)))
+
+    def _finish_idle_drives(self, query: StreamingQuery) -> None:
+        try:
+            while not query.awaitTermination(self.buffer.idle_seconds):
+                self.finish(f"seen_at < {time.time() - self.buffer.idle_seconds}D")
+        finally:
+            query.stop()
+
+
+class ReorderStream(BufferedJob):
+    """Appends each drive's frames to a table in the order of their release."""
+
+    def frames(self) -> DataFrame:
+        """The frames released so far, with their ``position``, ``mark_ns`` and ``late`` flag."""
+        return self.ledger.read(_FRAMES).select(
+            "bag_path", "seq", "dataset", "topic", "stamp_ns", "position", "mark_ns", "late"
+        )
+
+    def _choose(self, messages: DataFrame) -> DataFrame:
+        return filter_topics(messages, topics_of("camera"))
+
+
+class AlignStream(BufferedJob):
+    """Appends released frames to a table, with their samples and the gate's verdict.
+
+    Each frame is decided once, on its release, from the samples that have arrived by then.
+    """
 
-class ExportStream(CommittingJob):
+    def frames(self) -> DataFrame:
+        return self.ledger.read(_FRAMES)
+
+
+class ExportStream(BufferedJob):
     """Publishes training shards while messages arrive in an inbox.
 
-    Each increment gives shards ``records/<split>-<increment>-NNNNN-of-MMMMM``. A repeated
-    increment writes the same files again, so every example is stored exactly once. Images wait in
-    the inbox and not in the stream's state: its files must stay until their frames are released.
+    Each step gives shards ``records/<split>-<step>-NNNNN-of-MMMMM``. Its frames are stored before
+    its shards are written, so a restart writes the same files again and every example is stored
+    exactly once. Images wait in the inbox: its files must stay until their frames are released.
     """
 
+    _released = _LAST_RELEASED
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         inbox: Inbox,
+        buffer: Buffer = DEFAULT_BUFFER,
         options: ExportOptions = DEFAULT_OPTIONS,
     ):
-        super().__init__(spark, folder)
-        self.records = self.folder / "records"
-        self.inbox = inbox
-        self.options = options
-
-    def start(self, buffer: Buffer = DEFAULT_BUFFER, **trigger) -> StreamingQuery:
-        options = self.options
-        messages = self.inbox.stream().selectExpr("*", "_metadata.file_path AS source_file")
-        chosen = filter_topics(messages, (END_OF_DRIVE_TOPIC, *options.topics))
-        shifted = shift_clocks(chosen, options.steering_offset_ns, options.gps_offset_ns)
-        carried = ("frame_id", "error", "width", "height", "source_file")
-        frames = align_frames(validate_images(shifted), options.gate, buffer, keep=carried)
-        return self._run(with_outcomes(frames.where("kept"), options.sampling), trigger)
+        super().__init__(spark, folder, inbox, buffer, options.gate)
+        self.records, self.options = self.folder / "records", options
+
+    def start(self, **trigger) -> StreamingQuery:
+        self._publish()
+        return super().start(**trigger)
 
     def examples(self) -> DataFrame:
         """The examples as they are read back from all shards so far."""
@@ -100,16 +204,27 @@ class ExportStream(CommittingJob):
         """The frames that would have been written but gave no image, with the reason."""
         return self.ledger.read(_QUARANTINE)
 
-    def _store(self, increment: DataFrame, label: str) -> None:
-        frames = checkpoint(increment)
-        written = frames.where("outcome = 'written'")
-        laid_out = checkpoint(assign_shards(written, self.options.shard_size, series=f"{label}-"))
+    def _choose(self, messages: DataFrame) -> DataFrame:
+        chosen = filter_topics(messages, self.options.topics)
+        return shift_clocks(chosen, self.options.steering_offset_ns, self.options.gps_offset_ns)
+
+    def _publish(self) -> None:
+        if (label := [_PUBLISHED, *self.ledger.labels()][-1]) == _PUBLISHED:
+            return
+        released, sampling = self.ledger.read(_LAST_RELEASED), self.options.sampling
         # These files are the increment's own, and those that frames had been waiting in.
-        shard_count, source_files = laid_out.selectExpr(
-            "count_if(record_index = 0)", "collect_set(source_file)"
-        ).first()
-        if shard_count:
-            messages = self.inbox.read(source_files)
-            write_shards(laid_out, shard_count, messages, self.records, self.options)
-        invalid = frames.where("outcome = 'invalid'").withColumnRenamed("error", "reason")
-        self.ledger.commit(label, {_QUARANTINE: invalid})
+        (files,) = released.where("kept").selectExpr("collect_set(source_file)").first()
+
+        def source(verdicts: DataFrame) -> DataFrame:
+            return pick_frames(self.inbox.read(files), verdicts)
+
+        with scratch(self.spark) as work:
+            images = drawn_images(released, "kept", source, sampling)
+            frames = stage(with_outcomes(released, images, sampling), work)
+            written, others = (frames.where(f"outcome {test} 'written'") for test in ("=", "!="))
+            laid_out = assign_shards(written, self.options.shard_size, series=f"{label}-")
+            frames = stage(laid_out.unionByName(others, allowMissingColumns=True), work)
+            shard_count = frames.where("record_index = 0").count()
+            write_shards(frames, shard_count, source, self.records, self.options)
+            invalid = frames.where("outcome = 'invalid'").withColumnRenamed("error", "reason")
+            self.ledger.commit(_PUBLISHED, {_QUARANTINE: invalid})

@@ -21,13 +21,17 @@ from roadreel.streaming.jobs import CommittingJob
 
 _BUCKET = ("dataset", "bucket")
 
+# Events are stored in folders by their drive's hash, so that an increment skips most other drives.
+_LANE = "int(pmod(xxhash64(dataset), 32))"
+
 # ``known`` has a bit for each label of which the bucket holds a value.
 _BUCKETS = Keyed(name="buckets", schema="dataset STRING, bucket BIGINT, known INT", key=_BUCKET)
 _EVENTS = Grouped(
     name="events",
     schema=f"""dataset STRING, bucket BIGINT, stamp_ns BIGINT, topic STRING, bag_path STRING,
                seq BIGINT, is_sample BOOLEAN, steering {schemas.SAMPLES["steering"]},
-               gps {schemas.SAMPLES["gps"]}, {schemas.LABELS}""",
+               gps {schemas.SAMPLES["gps"]}, {schemas.LABELS}, lane INT""",
+    partition_by=("lane",),
     index=_BUCKETS,
 )
 
@@ -55,13 +59,16 @@ class InterpolateStream(CommittingJob):
         stored = self.ledger.read(_BUCKETS, only=touched.select("dataset"))
         nearby = checkpoint(_with_distances(stored, touched).where("distance <= 1"))
 
+        (lanes,) = touched.selectExpr(f"collect_set({_LANE})").first()
         context = self.ledger.read(_EVENTS, only=nearby.select(*_BUCKET))
+        context = context.where(F.col("lane").isin(lanes))
         events = checkpoint(context.select(increment.columns).union(increment))
         affected = nearby.where("distance = 0")
         rewritten = checkpoint(
             with_estimates(event_timeline(events)).rows.join(affected, list(_BUCKET), "left_semi")
         )
-        self.ledger.commit(label, {_EVENTS: rewritten, _BUCKETS: _summarize(rewritten)})
+        by_lane = rewritten.withColumn("lane", F.expr(_LANE)).hint("rebalance", "lane")
+        self.ledger.commit(label, {_EVENTS: by_lane, _BUCKETS: _summarize(rewritten)})
 
 
 def _summarize(events: DataFrame) -> DataFrame:

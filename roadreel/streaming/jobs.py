@@ -1,7 +1,4 @@
-"""The two ways in which streaming jobs store each increment exactly once.
-
-Either kind keeps its checkpoint in its output folder, so starting it again resumes it.
-"""
+"""How streaming jobs store each increment exactly once."""
 
 from __future__ import annotations
 
@@ -9,33 +6,22 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
+from roadreel.functions.names import name_matches
+from roadreel.runtime import fresh_folder, scratch, stage
+from roadreel.sources.files import list_files, new_or_changed
 from roadreel.sources.ledger import Ledger
 from roadreel.storage import Folder
 from roadreel.workers import ship_package
 
-
-class AppendingJob:
-    """A job whose frames are final, so that Spark's file sink can append them to ``frames/``."""
-
-    schema: str
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = Folder.at(spark, folder)
-
-    def frames(self) -> DataFrame:
-        """The frames of all finished increments."""
-        return self.spark.read.schema(self.schema).parquet((self.folder / "frames").uri)
-
-    def _run(self, frames: DataFrame, trigger: dict) -> StreamingQuery:
-        writer = frames.to(StructType.fromDDL(self.schema)).writeStream.format("parquet")
-        return _start(writer.option("path", (self.folder / "frames").uri), self.folder, trigger)
+_POLLING = {"processingTime": "30 seconds"}
 
 
 class CommittingJob(ABC):
-    """A job that revises rows or changes several tables, in one commit per increment."""
+    """A job that changes its tables in one commit per increment.
+
+    It keeps its checkpoint in its output folder, so starting it again resumes it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -56,12 +42,52 @@ class CommittingJob(ABC):
             else:
                 self._store(increment, label)
 
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_once)
+        return self._start(writer, (self.folder / "checkpoint").uri, trigger)
+
+    def _start(self, writer: DataStreamWriter, checkpoint: str, trigger: dict) -> StreamingQuery:
         # Files added from within a stream reach the tasks of that stream alone.
         ship_package(self.spark)
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_once)
-        return _start(writer, self.folder, trigger)
+        writer = writer.option("checkpointLocation", checkpoint)
+        return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+class FileJob(CommittingJob):
+    """A job that handles whole files, from a stream of them or from a folder tree."""
+
+    def start(self, files: DataFrame, **trigger) -> StreamingQuery:
+        return self._run(self._choose(files), trigger)
+
+    def watch(
+        self, root: str, files_per_increment: int = 1000, unfinished: str | None = None, **trigger
+    ) -> StreamingQuery:
+        """Handle every file below ``root`` that is new or has changed, the oldest first.
+
+        Spark's file source would pass over empty files and names that begin with ``.`` or ``_``.
+        So each trigger lists the tree as the batch jobs do, and compares it with the files stored.
+        Names that match the pattern ``unfinished`` are uploads in progress, and are left alone.
+        """
+
+        def catch_up(tick: DataFrame, number: int) -> None:
+            with scratch(self.spark) as work:
+                files = self._choose(list_files(self.spark, root, scratch_folder=work))
+                if unfinished:
+                    files = files.where(~name_matches("file_path", unfinished))
+                while True:
+                    new = new_or_changed(files, self._known_files())
+                    oldest = new.orderBy("modified_ns", "file_path").limit(files_per_increment)
+                    if (increment := stage(oldest, work)).isEmpty():
+                        return
+                    self._store(increment, "listed")
+
+        clock = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        writer = clock.writeStream.foreachBatch(catch_up)
+        return self._start(writer, fresh_folder(self.spark, "clock"), trigger or _POLLING)
 
+    @abstractmethod
+    def _choose(self, files: DataFrame) -> DataFrame:
+        """The files that are this job's business."""
 
-def _start(writer: DataStreamWriter, folder: Folder, trigger: dict) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", (folder / "checkpoint").uri)
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    @abstractmethod
+    def _known_files(self) -> DataFrame:
+        """Path, size and modification time of the files handled so far."""

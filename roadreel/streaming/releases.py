@@ -1,85 +1,22 @@
-"""When a drive's frames are released, and which samples they take, for a whole increment at once.
+"""Which frame takes each sample, within one slice of a drive's releases.
 
-A message is known here by its turn, its number in the order of arrival. Lists of frames and of
-samples are given in time order.
+Late frames make this the one step of the reorder buffer that no window function can state: a
+sample goes to the first release after its arrival whose stamp is greater than its own.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 
-_LIMITS = np.iinfo(np.int64)
-
-
-class Releases(NamedTuple):
-    frames: np.ndarray
-    """The frames in the order of their release."""
-    turns: np.ndarray
-    """The turn at which each is released, or the number of messages if it is not due yet."""
-    marks: np.ndarray
-    """The greatest frame stamp that has arrived by that turn."""
-
-    def before(self, turn: int) -> Releases:
-        count = self.turns.searchsorted(turn)
-        return Releases(*(column[:count] for column in self))
-
-
-class Handover(NamedTuple):
-    """What becomes of one sensor's samples over a series of releases."""
-
-    taken: np.ndarray
-    """The samples that frames take, in the order in which they do."""
-    takers: np.ndarray
-    """For each of these, the number of the release that takes it."""
-    taken_so_far: np.ndarray
-    """For each release, how many samples it and the earlier ones took."""
-    upcoming: np.ndarray
-    """For each release, the earliest sample that is waiting after it, or -1."""
-
-    def latest(self, initial, values: np.ndarray) -> np.ndarray:
-        """For each release, the value that goes with the sample taken last, or ``initial``."""
-        return np.concatenate([np.array([initial], values.dtype), values])[self.taken_so_far]
-
-
-def schedule_releases(stamps: np.ndarray, frames: np.ndarray, buffer_ns: int) -> Releases:
-    """A frame is due at the first turn, from its own on, with a mark over ``buffer_ns`` ahead."""
-    frame_stamps = np.full(len(stamps) + 1, _LIMITS.min)
-    frame_stamps[frames] = stamps[frames]
-    marks = np.maximum.accumulate(frame_stamps)
-    due = np.maximum(marks[:-1].searchsorted(stamps[frames] + buffer_ns, "right"), frames)
-    order = due.argsort(kind="stable")
-    return Releases(frames[order], due[order], marks[due[order]])
-
-
-def hand_over(stamps: np.ndarray, samples: np.ndarray, releases: Releases) -> Handover:
-    """A sample waits from the first release after its arrival until that of a later stamp."""
-    count = len(releases.frames)
-    waits_from = releases.turns.searchsorted(samples)
-    waits_until = _first_above(stamps[releases.frames], waits_from, stamps[samples])
-    order = waits_until.argsort(kind="stable")[: np.count_nonzero(waits_until < count)]
-    takers = waits_until[order]
-    return Handover(
-        taken=samples[order],
-        takers=takers,
-        taken_so_far=takers.searchsorted(np.arange(count), "right"),
-        upcoming=np.append(samples, -1)[_first_covering(waits_from, waits_until, count)],
-    )
-
-
-def run_lengths(good: np.ndarray, initial: int) -> np.ndarray:
-    """The length of the run of good samples that ends at each one, after a run of ``initial``."""
-    seen = np.arange(1, len(good) + 1)
-    return seen - np.maximum.accumulate(np.where(good, -initial, seen))
+_NEVER = np.iinfo(np.int64).max
 
 
-def _first_above(values: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
+def first_above(values: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """From each start, the first position with a value above the limit, or else ``len(values)``.
 
     All searches leap together, over ever shorter stretches whose peak is not above their limit.
     """
-    peaks = [np.append(values, _LIMITS.max)]
+    peaks = [np.append(values, _NEVER)]
     while (width := 1 << len(peaks) - 1) < len(values):
         halves = peaks[-1]
         peaks.append(np.concatenate([np.maximum(halves[:-width], halves[width:]), halves[-width:]]))
@@ -88,7 +25,7 @@ def _first_above(values: np.ndarray, starts: np.ndarray, limits: np.ndarray) ->
     return starts
 
 
-def _first_covering(starts: np.ndarray, ends: np.ndarray, positions: int) -> np.ndarray:
+def first_covering(starts: np.ndarray, ends: np.ndarray, positions: int) -> np.ndarray:
     """For each position, the first of the ranges [start, end) that has it, or ``len(starts)``.
 
     Each range is two overlapping stretches whose length is a power of two. Stretches are halved

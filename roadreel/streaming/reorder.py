@@ -1,213 +1,240 @@
-"""A reorder buffer per drive, which releases frames in time order with the samples known by then.
+"""One step of the reorder buffers, which release each drive's frames in time order.
 
 Spark's watermark is one for the whole stream, so it would take an older drive for late as a
-whole and drop it. Here each drive has its own mark, the greatest frame stamp that has arrived.
+whole and drop it. Here each drive has its own *mark*, the greatest frame stamp that has arrived.
 A frame is released once it is more than the buffer's length behind the mark. One that is that far
-behind on arrival is released at once and flagged ``late``.
+behind on arrival is released at once and flagged ``late``. A released frame takes all waiting
+samples that are stamped before it.
 
-A drive's state holds keys and sensor values for about one buffer length, and never images. A task
-sees one increment's rows of a drive at a time, so the size of increments bounds its memory.
+A step is a series of ``Timeline`` windows over the waiting and the new rows, so a drive of any
+size is shared among tasks: the mark is a running maximum in the order of arrival, the moment of a
+release is an as-of lookup among the marks, and the gate is that of the batch jobs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections import defaultdict
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from roadreel import schemas
-from roadreel.functions.samples import is_moving_forward
-from roadreel.operators.alignment import LABELS, sample_of
-from roadreel.operators.gate import DEFAULT_GATE, Gate
-from roadreel.operators.quality import REORDER_BUFFER_NS
-from roadreel.operators.sensors import IDENTITY, filter_topics
+from roadreel.operators.alignment import LABELS
+from roadreel.operators.gate import Gate, with_gate
+from roadreel.operators.timeline import Timeline, count_before, following, max_before, previous
 from roadreel.operators.training import EXPORT_KINDS
+from roadreel.runtime import stage
 from roadreel.schemas import MESSAGE_KEY, TIE_BREAK
-from roadreel.streaming.blocks import BLOCK, from_blocks, pack, to_blocks, unpack
-from roadreel.streaming.releases import Handover, hand_over, run_lengths, schedule_releases
-from roadreel.topics import topics_of
-
-END_OF_DRIVE_TOPIC = "/roadreel/end_of_drive"
-
-RELEASE = "position BIGINT, mark_ns BIGINT, late BOOLEAN"
-ALIGNMENT = f"run_length BIGINT, in_forward_gear BOOLEAN, {schemas.NEIGHBOURS}"
-
-_ARRIVAL_ORDER = [(column, "ascending") for column in ("arrival", *MESSAGE_KEY)]
-_TIME_ORDER = [(column, "ascending") for column in ("stamp_ns", *TIE_BREAK)]
-
-_FRAMES_PER_BLOCK = 10_000
-
-# Stands in for the last released frame in a drive that has none yet.
-_DRIVE_START = {"position": 0, "run_length": 0, "in_forward_gear": True}
-
-
-@dataclass(frozen=True)
-class Buffer:
-    """How long frames are held back."""
-
-    length_ns: int = REORDER_BUFFER_NS
-    idle_seconds: int | None = None
-    """End a drive, as its marker would, once nothing has arrived for it for this long."""
-
-    def __post_init__(self):
-        if self.length_ns < 0:
-            raise ValueError(f"a buffer's length must not be negative, but is {self.length_ns}")
-
-
-DEFAULT_BUFFER = Buffer()
-
-
-def end_of_drive_markers(datasets: DataFrame) -> DataFrame:
-    """Message rows that end the given drives.
-
-    Sent after a drive's last message, a marker releases its waiting frames and frees its state.
+from roadreel.storage import Folder
+from roadreel.streaming.releases import first_above, first_covering
+from roadreel.workers import ship_package
+
+_FRAME = """bag_path STRING, seq BIGINT, dataset STRING, topic STRING, stamp_ns BIGINT,
+            frame_id STRING, source_file STRING"""
+_SAMPLES = ", ".join(f"{kind} {schemas.SAMPLES[kind]}" for kind in EXPORT_KINDS)
+
+# Frames and samples as they enter a buffer and wait in it.
+EVENTS = f"{_FRAME}, arrival BIGINT, is_sample BOOLEAN, {_SAMPLES}"
+RELEASED = f"""{_FRAME}, position BIGINT, mark_ns BIGINT, late BOOLEAN,
+               run_length BIGINT, kept BOOLEAN, {schemas.NEIGHBOURS}"""
+# What a drive carries from step to step. ``latest`` describes its last released frame.
+DRIVES = f"""dataset STRING, mark_ns BIGINT, waiting_frames BIGINT, out_of_order BIGINT,
+             seen_at DOUBLE, last_arrival STRUCT<arrival BIGINT, bag_path STRING, seq BIGINT>,
+             latest STRUCT<position BIGINT, run_length BIGINT, {_SAMPLES}>"""
+
+_ARRIVAL_ORDER = ("arrival", *MESSAGE_KEY)
+_ARRIVAL = f"struct({', '.join(_ARRIVAL_ORDER)})"
+_TIME_ORDER = ("stamp_ns", *TIE_BREAK)
+_NEXT = tuple(f"{kind}_next" for kind in LABELS)
+_NEVER = 2**63 - 1
+
+
+class Step(NamedTuple):
+    released: DataFrame
+    waiting: DataFrame
+    drives: DataFrame
+
+
+def advance(
+    drives: DataFrame,
+    events: DataFrame,
+    buffer_ns: int,
+    gate: Gate,
+    flush: bool,
+    work: Folder | None = None,
+) -> Step:
+    """Release what is due among ``events``, or with ``flush`` every frame.
+
+    New events have the time ``seen_at``, and waiting ones null. ``drives`` must hold the rows that
+    the last step gave for these events' drives.
     """
-    markers = datasets.selectExpr(
-        "dataset",
-        f"'{END_OF_DRIVE_TOPIC}' AS topic",
-        "'' AS bag_path",
-        "0L AS seq",
-        "0L AS stamp_ns",
-        "timestamp_micros(0) AS received_at",
+    # A drive's own row comes first in every order, and hands on what the drive carries.
+    carried = drives.selectExpr(
+        "dataset", "struct(* EXCEPT (dataset)) AS carried", "true AS is_sample", "latest.gear"
+    )
+    rows = stage(carried.unionByName(events, allowMissingColumns=True), work)
+    releases = _in_release_order(rows, buffer_ns, flush)
+    judged = stage(_judge(_with_takers(releases, work), releases.at_most, gate), work)
+    return Step(judged.where("released"), judged.where("waits"), _summarize(judged))
+
+
+def _in_release_order(rows: DataFrame, buffer_ns: int, flush: bool) -> Timeline:
+    """Frames at their release and samples at their arrival. ``place`` counts earlier releases."""
+    arrivals = Timeline.of(rows, ["dataset"], ["seen_at", *_ARRIVAL_ORDER]).scan(
+        turn=count_before(),
+        mark=max_before("IF(is_sample, carried.mark_ns, stamp_ns)"),
+        last_arrival=previous("carried.last_arrival"),
+    )
+    # A frame that raises the mark gets a second row, which stands for the new mark.
+    roles = "IF(is_sample OR mark >= stamp_ns, array(true), array(true, false))"
+    return (
+        arrivals.derive(
+            late=f"NOT is_sample AND (mark > stamp_ns + {buffer_ns}) IS TRUE",
+            out_of_order=f"seen_at IS NOT NULL AND {_ARRIVAL} <= last_arrival",
+        )
+        .derive(is_event=f"explode({roles})")
+        .derive(level=f"IF(is_event, stamp_ns + {buffer_ns}, stamp_ns)")
+        .reordered(["level", "is_event", "turn"])
+        .scan(due=following("IF(is_event, NULL, struct(turn, stamp_ns))"))
+        .where("is_event")
+        .derive(
+            released=f"NOT is_sample AND (late OR due IS NOT NULL OR {flush})",
+            mark_ns="IF(late, mark, due.stamp_ns)",
+            turn=f"IF(is_sample OR late, turn, nvl(due.turn, {_NEVER}))",
+        )
+        .reordered(["turn", *_TIME_ORDER])
+        .scan(place=count_before("released"))
     )
-    return markers.to(StructType.fromDDL(schemas.MESSAGES))
-
-
-def reorder_frames(messages: DataFrame, buffer: Buffer = DEFAULT_BUFFER) -> DataFrame:
-    """A stream of released frames with their ``position``, ``mark_ns`` and ``late`` flag."""
-    frames = _arrivals(messages, "camera").select(*IDENTITY, "arrival")
-    return _buffered(frames, buffer, RELEASE)
 
 
-def align_frames(
-    messages: DataFrame,
-    gate: Gate = DEFAULT_GATE,
-    buffer: Buffer = DEFAULT_BUFFER,
-    keep: Sequence[str] = ("frame_id",),
-) -> DataFrame:
-    """``reorder_frames`` with the gate's verdict and the samples before and after each frame.
+def _with_takers(releases: Timeline, work: Folder | None) -> DataFrame:
+    """Add the ``place`` of the frame that takes each sample, or of a frame itself, as ``taker``.
 
-    Each frame is decided once, on its release, from the samples that have arrived by then.
-    ``keep`` names further columns of the frames to carry along.
+    A frame also gets the first sample of each kind that goes on waiting, as ``<kind>_next``.
     """
-    # A row has a speed or a gear but never both, so each is judged on its own.
-    good = is_moving_forward("steering.speed", "gear.gear_state", gate.min_speed)
-    events = (
-        _arrivals(messages, "camera", *EXPORT_KINDS)
-        .withColumns({kind: sample_of(kind) for kind in EXPORT_KINDS})
-        .select(*IDENTITY, "arrival", *keep, F.struct(good.alias("good"), *LABELS).alias("sample"))
+    tops = defaultdict(list)
+    if releases.is_cut:
+        slices = releases.cut_slices().agg(F.expr("max(IF(released, stamp_ns, NULL)) AS top"))
+        for dataset, number, top in slices.where("top IS NOT NULL").collect():
+            tops[dataset].append((number, top))
+
+    def hand_over(key: tuple, rows: pa.Table) -> pa.Table:
+        dataset, *number = (part.as_py() for part in key)
+        return _hand_over(rows, sum(number), sorted(tops[dataset]))
+
+    offers = {
+        name: f"IF({kind} IS NULL, NULL, struct({', '.join(_TIME_ORDER)}, {kind} AS sample))"
+        for name, kind in zip(_NEXT, LABELS)
+    }
+    rows = releases.derive(**offers).rows.drop("turn", "mark", "last_arrival", "level", "due")
+    ship_package(rows.sparkSession)
+    schema = f"{rows.schema.toNullable().toDDL()}, taker BIGINT, level BIGINT, target INT"
+    handed = rows.groupBy(*releases.slice_key).applyInArrow(hand_over, schema)
+    if not releases.is_cut:
+        return handed
+    return _across_slices(stage(handed, work), own_slice=releases.slice_key[-1])
+
+
+def _hand_over(rows: pa.Table, own_slice: int, tops: list[tuple[int, int]]) -> pa.Table:
+    """Match the frames and samples of one slice. ``tops`` has each slice's greatest release."""
+    rows = rows.sort_by([(column, "ascending") for column in _TIME_ORDER]).combine_chunks()
+    stamps, places = rows["stamp_ns"].fill_null(0).to_numpy(), rows["place"].to_numpy()
+    frames = np.flatnonzero(rows["released"])
+    frames = frames[places[frames].argsort()]
+    takers, targets, levels = np.full(len(rows), -1), np.full(len(rows), -1), stamps.copy()
+    takers[frames], levels[frames] = places[frames], np.maximum.accumulate(stamps[frames])
+    targets[frames] = own_slice if tops else -1
+    later, peaks = np.array([top for top in tops if top[0] > own_slice], int).reshape(-1, 2).T
+
+    columns = dict(zip(rows.column_names, rows.columns))
+    for kind in EXPORT_KINDS:
+        samples = np.flatnonzero(np.logical_and(rows[kind].is_valid(), rows["topic"].is_valid()))
+        waits_from = places[samples] - places.min()
+        waits_until = first_above(stamps[frames], waits_from, stamps[samples])
+        takers[samples] = np.append(places[frames], -1)[waits_until]
+        if len(later):
+            left = samples[waits_until == len(frames)]
+            outdone = np.maximum.accumulate(peaks).searchsorted(stamps[left], "right")
+            targets[left] = np.append(later, later[-1] + 1)[outdone]
+        if kind in LABELS:
+            first = first_covering(waits_from, waits_until, len(frames))
+            shown, has_next = np.arange(len(rows)), first < len(samples)
+            shown[frames[has_next]] = samples[first[has_next]]
+            columns[f"{kind}_next"] = rows[f"{kind}_next"].take(shown)
+    columns["taker"], columns["level"] = pa.array(takers, mask=takers < 0), levels
+    return pa.table(columns | {"target": pa.array(targets, pa.int32(), mask=targets < 0)})
+
+
+def _across_slices(handed: DataFrame, own_slice: str) -> DataFrame:
+    """Send each sample that its own slice left waiting to the ``target`` slice that takes it.
+
+    It waits there from the start, so its taker is the first frame whose running maximum, ``level``,
+    is above it. The slices in between need only the earliest sample that passes them.
+    """
+    crossing, earliest = handed.where("target IS NOT NULL"), [F.min(n).alias(n) for n in _NEXT]
+    passing = (
+        crossing.where(f"target > {own_slice} + 1")
+        .groupBy("dataset", own_slice, "target")
+        .agg(*earliest)
+        .withColumn("target", F.expr(f"explode(sequence({own_slice} + 1, target - 1))"))
+        .groupBy("dataset", "target")
+        .agg(*earliest)
+        .selectExpr("*", f"{_NEVER} AS level", "true AS is_sample")
     )
-    released = _buffered(events, buffer, f"{RELEASE}, {ALIGNMENT}")
-    return released.withColumn("kept", F.col("run_length") > gate.warmup)
-
-
-def _arrivals(messages: DataFrame, *kinds: str) -> DataFrame:
-    wanted = filter_topics(messages, (END_OF_DRIVE_TOPIC, *topics_of(*kinds)))
-    return wanted.withColumn("arrival", F.unix_micros("received_at"))
+    rows = crossing.select(handed.drop(own_slice).columns).unionByName(passing, True)
+    offered = {f"_{name}": following(f"IF(is_sample, {name}, NULL)") for name in _NEXT}
+    matched = (
+        Timeline.of(rows, ["dataset", "target"], ["level", "is_sample", "taker", *TIE_BREAK])
+        .scan(_taker=following("taker"), **offered)
+        .derive(taker="nvl(taker, _taker)", **{name: f"least({name}, _{name})" for name in _NEXT})
+        .where("topic IS NOT NULL")
+        .table()
+        .drop("_taker", *offered)
+    )
+    return matched.union(handed.where("target IS NULL").select(matched.columns))
 
 
-def _buffered(events: DataFrame, buffer: Buffer, added_columns: str) -> DataFrame:
-    timeout = GroupStateTimeout.ProcessingTimeTimeout
-    drives = to_blocks(events, "dataset").groupBy("dataset")
-    released = drives.applyInPandasWithState(
-        partial(advance_drive, buffer=buffer),
-        outputStructType=f"dataset STRING, start BIGINT, {BLOCK}",
-        stateStructType="waiting BINARY, last_frame BINARY",
-        outputMode="append",
-        timeoutConf=timeout if buffer.idle_seconds else GroupStateTimeout.NoTimeout,
+def _judge(handed: DataFrame, at_most: int, gate: Gate) -> DataFrame:
+    """Put each sample before the frame that takes it, and read the frames as a batch job would."""
+    rows = handed.withColumns(
+        {
+            "waits": F.expr("carried IS NULL AND taker IS NULL"),
+            "taker": F.expr(f"IF(carried IS NULL, nvl(taker, {_NEVER}), -1)"),
+        }
+    )
+    gated = with_gate(
+        Timeline.of(rows, ["dataset"], ["taker", "released", *_TIME_ORDER], at_most),
+        gate,
+        latest=previous("carried.latest"),
+        steering_samples=count_before("steering IS NOT NULL"),
+        **{f"{kind}_before": previous(kind) for kind in EXPORT_KINDS},
+    )
+    unbroken = "run_length = steering_samples"
+    return (
+        gated.derive(
+            position="nvl(latest.position, 0) + place + 1",
+            run_length=f"run_length + IF({unbroken}, nvl(latest.run_length, 0), 0)",
+            **{f"{kind}_before": f"nvl({kind}_before, latest.{kind})" for kind in LABELS},
+            **{f"{kind}_after": f"{kind}_next.sample" for kind in LABELS},
+        )
+        .derive(kept=f"run_length > {gate.warmup}")
+        .table()
+        .drop("latest", *_NEXT)
     )
-    schema = f"{events.drop('sample').schema.toDDL()}, {added_columns}"
-    return from_blocks(released, schema).drop("arrival")
-
-
-def advance_drive(
-    key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState, buffer: Buffer
-) -> Iterator[pd.DataFrame]:
-    """Take in one increment's blocks of a drive's events, and yield blocks of released frames."""
-    # The frame that set the mark is always among those waiting, so the mark need not be stored.
-    stored, last_frame = state.getOption or (None, None)
-    blocks = [] if state.hasTimedOut else [block for part in arrivals for block in part["block"]]
-    events, has_marker = _in_arrival_order(stored, blocks)
-    has_ended = has_marker or state.hasTimedOut
-
-    last = unpack(last_frame).to_pylist()[0] if last_frame else _DRIVE_START
-    frames, waiting = _release(events, last, buffer.length_ns, has_ended)
-    if has_ended:
-        state.remove()
-    else:
-        state.update((pack(waiting), pack(frames[-1:]) if len(frames) else last_frame))
-        if buffer.idle_seconds:
-            state.setTimeoutDuration(1000 * buffer.idle_seconds)
-    for start in range(0, len(frames), _FRAMES_PER_BLOCK):
-        block = pack(frames.slice(start, _FRAMES_PER_BLOCK))
-        yield pd.DataFrame({"dataset": key, "start": [start], "block": [block]})
-
-
-def _in_arrival_order(stored: bytes | None, blocks: list[bytes]) -> tuple[pa.Table, bool]:
-    """The stored and the new events of a drive, and whether its end marker came with them."""
-    parts = [unpack(stored)] if stored else []
-    if blocks:
-        parts.append(pa.concat_tables(map(unpack, blocks)).combine_chunks().sort_by(_ARRIVAL_ORDER))
-    rows = pa.concat_tables(parts)
-    events = rows.filter(pc.not_equal(rows["topic"], END_OF_DRIVE_TOPIC))
-    return events.combine_chunks(), len(events) < len(rows)
-
-
-def _release(
-    events: pa.Table, last: dict, buffer_ns: int, has_ended: bool
-) -> tuple[pa.Table, pa.Table]:
-    """Split events in arrival order into the released frames and all that goes on waiting."""
-    stamps = events["stamp_ns"].to_numpy()
-    in_time_order = pc.sort_indices(events, _TIME_ORDER).to_numpy().astype(np.int64)
-
-    def of_kind(kind: str) -> np.ndarray:
-        is_kind = pc.is_in(events["topic"], pa.array(topics_of(kind))).to_numpy()
-        return in_time_order[is_kind[in_time_order]]
-
-    releases = schedule_releases(stamps, of_kind("camera"), buffer_ns)
-    if not has_ended:
-        releases = releases.before(len(events))
-    frames = events.take(releases.frames)
-    columns = dict(zip(frames.column_names, frames.columns)) | {
-        "position": last["position"] + np.arange(1, len(frames) + 1),
-        "mark_ns": pa.array(releases.marks, mask=releases.turns == len(events)),
-        "late": releases.turns == releases.frames,
-    }
-    gone = [releases.frames]
-    if columns.pop("sample", None) is not None:
-        handovers = {kind: hand_over(stamps, of_kind(kind), releases) for kind in EXPORT_KINDS}
-        columns |= _alignment(events["sample"].combine_chunks(), handovers, last)
-        gone += [handover.taken for handover in handovers.values()]
-    return pa.table(columns), events.take(np.delete(np.arange(len(events)), np.concatenate(gone)))
-
-
-def _alignment(samples: pa.StructArray, handovers: dict[str, Handover], last: dict) -> dict:
-    """The ``ALIGNMENT`` columns of the released frames."""
-    good = samples.field("good").to_numpy(zero_copy_only=False)
-    gear, steering = handovers["gear"], handovers["steering"]
-    in_forward_gear = gear.latest(last["in_forward_gear"], good[gear.taken])
-    runs = run_lengths(good[steering.taken] & in_forward_gear[steering.takers], last["run_length"])
-    columns = {
-        "run_length": steering.latest(last["run_length"], runs),
-        "in_forward_gear": in_forward_gear,
-    }
-    for kind in LABELS:
-        values, handover = samples.field(kind), handovers[kind]
-        taken_last = handover.latest(-1, handover.taken)
-        columns[f"{kind}_before"] = _pick(values, taken_last, last.get(f"{kind}_before"))
-        columns[f"{kind}_after"] = _pick(values, handover.upcoming, None)
-    return columns
 
 
-def _pick(values: pa.Array, turns: np.ndarray, default: dict | None) -> pa.Array:
-    """The value of each turn, or the default where the turn is -1."""
-    return pa.concat_arrays([pa.array([default], values.type), values]).take(turns + 1)
+def _summarize(judged: DataFrame) -> DataFrame:
+    samples = ", ".join(f"{kind}_before AS {kind}" for kind in EXPORT_KINDS)
+    summaries = {
+        "mark_ns": "max(IF(is_sample, carried.mark_ns, stamp_ns))",
+        "waiting_frames": "count_if(waits AND NOT is_sample)",
+        "out_of_order": "count_if(out_of_order) + nvl(max(carried.out_of_order), 0)",
+        "seen_at": "max(nvl(seen_at, carried.seen_at))",
+        "last_arrival": f"max(nvl(carried.last_arrival, {_ARRIVAL}))",
+        "latest": f"max(IF(released, struct(position, run_length, {samples}), carried.latest))",
+    }
+    columns = [F.expr(f"{summary} AS {name}") for name, summary in summaries.items()]
+    return judged.groupBy("dataset").agg(*columns)

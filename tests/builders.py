@@ -26,6 +26,17 @@ GEAR = "/vehicle/gear_report"
 NEW_GPS = "/fix"
 OLD_GPS = "/vehicle/gps/fix"
 
+# First column, first row and the two strides of each pass of an interlaced PNG.
+_ADAM7 = [
+    (0, 0, 8, 8),
+    (4, 0, 8, 8),
+    (0, 4, 4, 8),
+    (2, 0, 4, 4),
+    (0, 2, 2, 4),
+    (1, 0, 2, 2),
+    (0, 1, 1, 2),
+]
+
 
 def raw_image(pixels: np.ndarray, encoding: str = "bgr8", padding: int = 0) -> dict:
     height, width = pixels.shape[:2]
@@ -99,7 +110,7 @@ def write_tree(root: Path, files: dict[str, bytes]) -> str:
     return str(root)
 
 
-def png(samples: np.ndarray, colour_type: int = 2, palette: bytes = b"") -> bytes:
+def png(samples: np.ndarray, colour_type: int = 2, palette: bytes = b"", interlaced=False) -> bytes:
     """An unfiltered PNG. The array's type tells whether samples have 8 or 16 bits."""
 
     def chunk(name: bytes, content: bytes) -> bytes:
@@ -107,12 +118,14 @@ def png(samples: np.ndarray, colour_type: int = 2, palette: bytes = b"") -> byte
         return struct.pack(">I", len(content)) + body + struct.pack(">I", zlib.crc32(body))
 
     height, width = samples.shape[:2]
-    header = struct.pack(">IIBBBBB", width, height, 8 * samples.itemsize, colour_type, 0, 0, 0)
-    rows = b"".join(b"\0" + row.astype(f">u{samples.itemsize}").tobytes() for row in samples)
+    header = struct.pack(">IIBBBB", width, height, 8 * samples.itemsize, colour_type, 0, 0)
+    passes = _ADAM7 if interlaced else [(0, 0, 1, 1)]
+    lines = (row for x, y, right, down in passes for row in samples[y::down, x::right] if row.size)
+    rows = b"".join(b"\0" + row.astype(f">u{samples.itemsize}").tobytes() for row in lines)
     return b"".join(
         [
             b"\x89PNG\r\n\x1a\n",
-            chunk(b"IHDR", header),
+            chunk(b"IHDR", header + bytes([interlaced])),
             chunk(b"PLTE", palette) if palette else b"",
             chunk(b"IDAT", zlib.compress(rows)),
             chunk(b"IEND", b""),
@@ -120,7 +133,7 @@ def png(samples: np.ndarray, colour_type: int = 2, palette: bytes = b"") -> byte
     )
 
 
-def plain_jpeg(width: int, height: int, components: int = 3) -> bytes:
+def plain_jpeg(width: int, height: int, components: int = 3, progressive=False) -> bytes:
     """A mid-grey JPEG. Each Huffman table has one code, so every block is two zero bits."""
 
     def segment(marker: int, content: bytes) -> bytes:
@@ -129,15 +142,16 @@ def plain_jpeg(width: int, height: int, components: int = 3) -> bytes:
     numbers = range(1, components + 1)
     layout = b"".join(bytes([number, 0x11, 0]) for number in numbers)
     scan = b"".join(bytes([number, 0]) for number in numbers)
+    frame_marker, last_coefficient = (0xC2, 0) if progressive else (0xC0, 63)
     blocks = -(-width // 8) * -(-height // 8) * components
     return b"".join(
         [
             b"\xff\xd8",
             segment(0xDB, bytes([0] + [1] * 64)),
-            segment(0xC0, struct.pack(">BHHB", 8, height, width, components) + layout),
+            segment(frame_marker, struct.pack(">BHHB", 8, height, width, components) + layout),
             segment(0xC4, bytes([0x00, 1] + [0] * 16)),
             segment(0xC4, bytes([0x10, 1] + [0] * 16)),
-            segment(0xDA, bytes([components]) + scan + b"\x00\x3f\x00"),
+            segment(0xDA, bytes([components]) + scan + bytes([0, last_coefficient, 0])),
             bytes(-(-blocks // 4)),
             b"\xff\xd9",
         ]

@@ -26,9 +26,9 @@ def files_below(root: Path, without: str = "_reports") -> dict[str, bytes]:
     return {path.relative_to(root).as_posix(): path.read_bytes() for path in files}
 
 
-def physical_plan(result: DataFrame) -> str:
+def physical_plan(result: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        result.explain()
+        result.explain(mode)
     return text.getvalue()
 
 

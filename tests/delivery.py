@@ -5,9 +5,8 @@ from pathlib import Path
 
 from roadreel import schemas
 from roadreel.streaming.arrivals import Inbox
-from roadreel.streaming.reorder import end_of_drive_markers
+from roadreel.streaming.frames import BufferedJob
 from tests import odd_corpus
-from tests.compare import rows_of
 
 
 class Delivery:
@@ -22,12 +21,12 @@ class Delivery:
         number = len(list(self.folder.iterdir()))
         odd_corpus.write_table(self.folder / f"{number}.parquet", self.name, rows)
 
-    def end_all_drives(self) -> None:
-        arrived = self.inbox.read(path.as_uri() for path in self.folder.iterdir())
-        self.send(rows_of(end_of_drive_markers(arrived.select("dataset").distinct())))
+    def buffered(self, kind: type[BufferedJob], *settings, **named):
+        return kind(self.inbox.spark, self.output, self.inbox, *settings, **named)
 
-    def run(self, job, **options) -> None:
-        job.start(self.inbox.stream(), availableNow=True, **options).awaitTermination()
+    def run(self, job) -> None:
+        stream = [] if isinstance(job, BufferedJob) else [self.inbox.stream()]
+        job.start(*stream, availableNow=True).awaitTermination()
 
     def forget_that_the_last_increment_finished(self) -> None:
         """What a crash between the job's commit and Spark's own leaves behind."""

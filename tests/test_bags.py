@@ -92,6 +92,19 @@ def test_fields_are_found_by_name_in_each_layout(spark):
     assert rows.collect() == [(2.5, -3.0, True), (None, 0.0, True), lost, lost, (7.0, 0.25, True)]
 
 
+def test_an_integer_beyond_32_bits_is_reported(spark):
+    layout = build.definition("Gear state", Gear="int64 gear")
+    reports = [
+        {"topic": GEAR, "stamp_ns": 1, "definition": layout, "payload": struct.pack("<q", value)}
+        for value in (2**31 - 1, 2**31)
+    ]
+    decoded = bags.decode_bags(held(spark, {"a.bag": build.bag(reports)}))
+    gears = bags.readable_messages(decoded).select("seq", "gear.state.gear")
+    assert dict(gears.collect()) == {0: 2**31 - 1, 1: None}
+    problems = bags.unreadable_parts(decoded).select("first_seq", "reason")
+    assert problems.collect() == [(1, "integer does not fit 32 bits")]
+
+
 def test_no_damage_fails_the_job(spark):
     # Deliberately corrupted copies of a made-up bag.
     chance, files = random.Random(0), {}

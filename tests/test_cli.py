@@ -11,7 +11,7 @@ from roadreel.streaming.frames import AlignStream, ExportStream, ReorderStream
 from roadreel.streaming.interpolation import InterpolateStream
 from roadreel.streaming.progress import ProgressStream
 from tests import builders as build
-from tests.brute_force import drives
+from tests.brute_force import drives, table
 from tests.brute_force.files import read_bags
 from tests.compare import assert_same_rows, files_below, pick, sql_rows
 from tests.delivery import Delivery
@@ -72,9 +72,9 @@ def test_a_refresh_redoes_only_drives_with_new_or_mended_files(spark, tmp_path):
     tree = {"grown/a.bag": drive, "mended/a.bag": drive[:-9], "same/a.bag": drive}
     store, output = str(tmp_path / "store"), str(tmp_path / "labels")
 
-    for upload in ({}, {"grown/b.bag": late_sample, "mended/a.bag": drive}):
+    for upload in (dict(tree), {"grown/b.bag": late_sample, "mended/a.bag": drive}):
         tree |= upload
-        assert main(["ingest", build.write_tree(tmp_path / "in", tree), store]) == 0
+        assert main(["ingest", build.write_tree(tmp_path / "in", upload), store]) == 0
         assert main(["refresh", store, output]) == 0
     assert main(["refresh", store, output]) == 0
 
@@ -97,14 +97,14 @@ def test_first_and_later_scans_merge_into_one_catalog(spark, awkward_corpus, tmp
 def test_message_streams_take_what_has_arrived(spark, tmp_path, stream):
     delivery = Delivery(spark, tmp_path)
     delivery.send(build.numbered(build.forward_drive(5)))
-    delivery.end_all_drives()
+    ending = "--once" if stream in ("interpolate", "progress") else "--flush"
 
-    assert main(["stream", stream, str(delivery.folder), delivery.output, "--once"]) == 0
+    assert main(["stream", stream, str(delivery.folder), delivery.output, ending]) == 0
 
     results = {
-        "reorder": ReorderStream(spark, delivery.output).frames,
-        "align": AlignStream(spark, delivery.output).frames,
-        "export": ExportStream(spark, delivery.output, delivery.inbox).examples,
+        "reorder": delivery.buffered(ReorderStream).frames,
+        "align": delivery.buffered(AlignStream).frames,
+        "export": delivery.buffered(ExportStream).examples,
         "interpolate": InterpolateStream(spark, delivery.output).frames,
     }
     if stream == "progress":
@@ -112,3 +112,20 @@ def test_message_streams_take_what_has_arrived(spark, tmp_path, stream):
         assert progress.select("messages", "images").collect() == [(26, 5)]
     else:
         assert results[stream]().count() == 5
+
+
+def test_a_stream_tells_of_waiting_frames_and_a_flush_releases_all(
+    spark, medium_corpus, tmp_path, caplog
+):
+    delivery, messages = Delivery(spark, tmp_path), table(medium_corpus, "messages")
+    for part in range(3):
+        delivery.send(messages[part::3])
+    expected = drives.align(messages, 240 * build.SECOND)
+    command = ["stream", "reorder", str(delivery.folder), delivery.output]
+
+    assert main([*command, "--once"]) == 0
+    assert f"{sum(f['mark_ns'] is None for f in expected)} frames are still waiting" in caplog.text
+    assert main([*command, "--flush"]) == 0
+
+    released = delivery.buffered(ReorderStream).frames()
+    assert_same_rows(released, pick(expected, *released.columns))

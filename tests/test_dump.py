@@ -49,9 +49,9 @@ def test_each_drive_has_all_tables_with_headers(written, output):
     files = files_below(output / DRIVE)
     tables = {name for name in files if name.endswith(".csv")}
     names = ("camera", "steering", "gps", "imu", "gear", "throttle", "brake", "interpolated")
-    assert tables == {f"{name}.csv" for name in names}
-    assert files["imu.csv"] == b"timestamp,ax,ay,az\n"
-    header = next(csv.reader(io.StringIO(files["interpolated.csv"].decode())))
+    assert tables == {f"{name}/part-00000.csv" for name in names}
+    assert files["imu/part-00000.csv"] == b"timestamp,ax,ay,az\n"
+    header = next(csv.reader(io.StringIO(files["interpolated/part-00000.csv"].decode())))
     assert header == ["index", *CAMERA_COLUMNS[1:], *LABELS]
 
 
@@ -95,10 +95,34 @@ def test_running_again_changes_no_file(spark, written, bags, output):
     assert again.read(dump.CAMERA).count() == len(drives.dumped_frames(MESSAGES))
 
 
+def test_a_late_camera_swap_is_refused_in_a_used_folder_and_noted_in_a_new_one(spark, tmp_path):
+    content = build.bag([build.frame(7, build.LEFT)])
+    bags = build.write_tree(tmp_path / "in", {"d/a.bag": content})
+    dump.dump_datasets(spark, bags, str(tmp_path / "used"))
+    before = files_below(tmp_path / "used", without="")
+
+    build.write_tree(tmp_path / "in", {"d/2016-10-25-b.bag": content})
+    with pytest.raises(FileExistsError, match="1 files .* such as d/left/7.jpg"):
+        dump.dump_datasets(spark, bags, str(tmp_path / "used"))
+    assert files_below(tmp_path / "used", without="") == before
+
+    dump.dump_datasets(spark, bags, str(tmp_path / "new"))
+    files = files_below(tmp_path / "new/d")
+    assert "center/7.jpg" in files and "remap" not in yaml.safe_load(files["a.yaml"])
+    assert yaml.safe_load(files["2016-10-25-b.yaml"])["remap"] == {
+        "/left_camera/image_color": "/center_camera/image_color",
+        "/left_camera/image_color/compressed": "/center_camera/image_color/compressed",
+        "/center_camera/image_color": "/left_camera/image_color",
+        "/center_camera/image_color/compressed": "/left_camera/image_color/compressed",
+        "left_camera": "center_camera",
+        "center_camera": "left_camera",
+    }
+
+
 def test_messages_only_leaves_out_all_that_needs_images(spark, bags, tmp_path):
     sensors = dump.dump_datasets(spark, bags, str(tmp_path), messages_only=True)
     assert_same_rows(sensors.read(*dump.SENSOR_TABLES), drives.dumped_samples(MESSAGES))
-    unwanted = (".jpg", "camera.csv", "interpolated.csv")
+    unwanted = (".jpg", "camera/part-00000.csv", "interpolated/part-00000.csv")
     assert not [path for path in files_below(tmp_path) if path.endswith(unwanted)]
 
 

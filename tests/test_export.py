@@ -13,11 +13,13 @@ import pytest
 
 from roadreel import schemas
 from roadreel.operators import training
+from roadreel.operators.gate import Gate
 from roadreel.operators.sensors import frames_of
 from roadreel.operators.training import Sampling
 from roadreel.plans import export
 from roadreel.plans.export import Export, ExportOptions
 from roadreel.plans.inputs import Recordings
+from roadreel.plans.verify import verify_training_set
 from roadreel.queries import jobs
 from roadreel.queries import training as queries
 from roadreel.sources.tables import read_table
@@ -106,19 +108,63 @@ def test_a_stopped_export_goes_on_without_redoing_shards(spark, tmp_path):
     assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == times
 
 
-def test_a_new_run_replaces_the_earlier_export(spark, tmp_path, caplog):
+def test_a_new_run_replaces_the_earlier_export_or_changes_nothing(spark, tmp_path):
     export.export_recordings(short_drive(spark), str(tmp_path), SMALL_SHARDS)
     as_png = replace(SMALL_SHARDS, image_format="png", dataset_id=7)
     export.export_recordings(short_drive(spark), str(tmp_path), as_png)
     assert {(e["format"], e["dataset_id"]) for e in stored_examples(tmp_path)} == {("png", 7)}
 
-    with caplog.at_level(logging.WARNING):
-        smaller = export.export_recordings(short_drive(spark, 6), str(tmp_path), SMALL_SHARDS)
+    before = files_below(tmp_path, without="")
+    with pytest.raises(FileExistsError, match="leave 3 files"):
+        export.export_recordings(short_drive(spark, 6), str(tmp_path), SMALL_SHARDS)
+    assert files_below(tmp_path, without="") == before
+
 
-    assert smaller.examples().count() == 6
+def test_a_smaller_export_with_the_same_shard_names_leaves_no_old_record(spark, tmp_path):
+    build.write_tree(tmp_path, {"records/notes.txt": b"mine"})
+    for frames in (17, 6):
+        export.export_recordings(short_drive(spark, frames), str(tmp_path))
+    assert verify_training_set(spark, str(tmp_path), image_size=(4, 2)).records_read == 6
     splits = json.loads((tmp_path / "export.json").read_text())["splits"]
     assert splits == {"train": {"examples": 6, "shards": "records/train-*-of-00000"}}
-    assert "3 shards" in caplog.text
+    assert (tmp_path / "records/notes.txt").read_bytes() == b"mine"
+
+
+def test_a_resume_reads_only_the_chunks_of_missing_shards(spark, tmp_path):
+    drive, output = build.forward_drive(10), tmp_path / "out"
+    sixth_frame = [number for number, message in enumerate(drive) if "camera" in message][5]
+    chunks = drive[:sixth_frame], drive[sixth_frame:]
+    bags = build.write_tree(tmp_path / "in", {"a.bag": build.bag(*chunks)})
+    with Recordings.from_bags(spark, bags) as recordings:
+        assert "camera" not in recordings.messages.columns
+        export.plan_export(stopped := Export(spark, str(output)), recordings, SMALL_SHARDS)
+        export.write_missing_shards(stopped, recordings, SMALL_SHARDS, at_most=1)
+
+    # The damage is made up for the test.
+    build.write_tree(tmp_path / "in", {"a.bag": build.bag(*chunks, spoiled=0)})
+    export.export_training_set(spark, bags, str(output), SMALL_SHARDS, resume=True)
+    assert len(stored_examples(output)) == 10
+    gone = str(tmp_path / "no bags")
+    assert export.export_training_set(spark, gone, str(output), SMALL_SHARDS, True).is_complete
+
+
+def test_clock_offsets_move_the_gate_the_labels_and_their_reports(spark, tmp_path):
+    speeds = {100: 5.0, 200: 5.0, 300: 5.0, 400: 0.5}
+    messages = [build.steering(stamp, speed=speed) for stamp, speed in speeds.items()]
+    messages += [build.gps(370), *map(build.frame, (205, 305, 405, 505))]
+    bags = build.write_tree(tmp_path / "in", {"a.bag": build.bag(messages)})
+    options = ExportOptions(gate=Gate(warmup=1), steering_offset_ns=10, gps_offset_ns=-60)
+
+    written = export.export_training_set(spark, bags, str(tmp_path / "out"), options)
+
+    labels = itemgetter("timestamp", "steer_timestamp", "gps_timestamp")
+    assert list(map(labels, stored_examples(tmp_path / "out"))) == [
+        (305, [210, 310], [310, 310]),
+        (405, [310, 410], [310, 310]),
+    ]
+    changes = written.gate_transitions().select("stamp_ns", "frame_ns", "opened", "speed", "gear")
+    assert sorted(changes.collect()) == [(210, 305, True, 5.0, 0), (410, 505, False, 0.5, 0)]
+    assert written.missing_neighbours().collect() == [(".", 2, 0, 1, 1, 0, 95, 95)]
 
 
 def test_no_frames_give_no_shards(spark, tmp_path):

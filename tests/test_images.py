@@ -6,8 +6,11 @@ import numpy as np
 import pytest
 
 from roadreel.operators import images
+from roadreel.operators.readback import check_records
 from roadreel.operators.sensors import frames_of
 from roadreel.queries import images as queries
+from roadreel.sources.files import held_files
+from roadreel.sources.records import only_shards
 from tests import builders as build
 from tests.brute_force import drives, table
 from tests.brute_force import images as textbook
@@ -124,6 +127,35 @@ def test_deceptive_images_are_rejected_and_harm_no_later_one(spark):
     assert errors == [None, "undecodable", None] * len(deceptive)
 
 
+def test_the_check_the_decoder_and_the_read_back_accept_the_same_images(spark):
+    # Adobe's segment with transform 0 says that the components are RGB or CMYK as they stand.
+    untransformed = b"\xff\xd8\xff\xee\x00\x0eAdobe\x00\x64" + bytes(5)
+    unusual = [
+        untransformed + build.plain_jpeg(16, 8)[2:],
+        untransformed + build.plain_jpeg(16, 8, components=4)[2:],
+        build.plain_jpeg(16, 8, progressive=True),
+        build.png(np.full((8, 16, 3), 128, np.uint8), interlaced=True),
+    ]
+    frames = frames_with(spark, *map(build.compressed_image, unusual))
+    shard = b"".join(build.record(build.steering_example(1, image)) for image in unusual)
+    files = spark.createDataFrame([("train-0", shard)], "file_path STRING, content BINARY")
+
+    checks = images.validate_images(frames).select("error", "width", "height")
+    assert checks.collect() == [(None, 16, 8)] * 4
+    levels = [set(row["pixels"]) for row in rows_of(images.decode_images(frames).orderBy("seq"))]
+    assert levels == [{128}, {64}, {128}, {128}]
+    verdicts = check_records(only_shards(held_files(files)), (16, 8)).select("verdict")
+    assert verdicts.collect() == [("passed",)] * 4
+
+
+def test_size_alone_makes_no_image_undecodable(spark):
+    huge, large = (build.png(np.zeros((n, n), np.uint8), 3, bytes(3)) for n in (12_000, 4_200))
+    checked = images.validate_images(frames_with(spark, build.compressed_image(huge)))
+    assert checked.select("error", "width").collect() == [(None, 12_000)]
+    decoded = images.decode_images(frames_with(spark, build.compressed_image(large)))
+    assert decoded.selectExpr("length(pixels)").collect() == [(3 * 4_200**2,)]
+
+
 def test_an_unknown_output_format_is_refused(spark):
     with pytest.raises(ValueError, match="image format"):
         images.transcode_images(frames_with(spark), "gif")

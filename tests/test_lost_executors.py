@@ -50,14 +50,13 @@ def test_dump_and_export_write_the_same_files(spark, tmp_path):
 def test_a_stateful_stream_releases_each_frame_once(spark, tmp_path, awkward_corpus):
     arrivals = sorted(table(awkward_corpus, "messages"), key=drives.ARRIVAL_ORDER)
     delivery = Delivery(spark, tmp_path)
-    job = AlignStream(spark, delivery.output)
+    job = delivery.buffered(AlignStream)
 
     with losing_shuffle_files(spark):
         for part in cut(arrivals, 3):
             delivery.send(part)
             delivery.run(job)
-        delivery.end_all_drives()
-        delivery.run(job)
+        job.finish()
 
     expected = drives.align(arrivals, 240 * build.SECOND)
     assert_same_rows(job.frames(), pick(expected, "bag_path", "seq", "position", "run_length"))

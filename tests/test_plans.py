@@ -3,17 +3,26 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from roadreel.operators.gate import driving_segments
+from roadreel.operators.interpolation import interpolate_frames
 from roadreel.operators.sensors import frames_of
 from roadreel.operators.shards import assign_shards, gather_shards, route_images
-from roadreel.operators.training import Sampling, assign_split
+from roadreel.operators.training import Sampling, assign_split, drawn_images
 from roadreel.plans import dump, export
-from roadreel.plans.inputs import Recordings
-from roadreel.queries import alignment, catalog, corpus, gate, images
+from roadreel.plans.incremental import IncrementalDump
+from roadreel.queries import alignment, catalog, corpus, gate, images, training
 from roadreel.runtime import BROADCAST_BYTES_SETTING
-from tests import builders as build
-from tests import odd_corpus
-from tests.compare import files_below, physical_plan
+from roadreel.sources.tables import read_table
+from tests.compare import assert_same_rows, files_below, physical_plan, rows_of
+
+
+@pytest.fixture
+def no_auto_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.fixture
@@ -49,11 +58,62 @@ def test_each_image_is_decoded_once(spark, small_corpus, query):
     assert physical_plan(query(spark, small_corpus)).count("roadreel_decode_image") == 1
 
 
-def test_an_export_of_bags_is_planned_without_reading_images_again(spark, tmp_path, whole_plans):
-    bags = build.write_tree(tmp_path, odd_corpus.bag_tree())
-    with Recordings.from_bags(spark, bags) as recordings:
-        plan = physical_plan(export.judge_frames(recordings.messages))
-    assert "data:binary" not in plan and "Join" not in plan
+def shuffled_columns(result) -> str:
+    plan = physical_plan(result, "formatted")
+    return " ".join(re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE))
+
+
+def test_only_frames_past_the_gate_and_the_draw_are_read_on(spark, small_corpus, no_auto_broadcast):
+    recordings, sampling = corpus.recordings(spark, small_corpus), Sampling(keep=0.5)
+    frames = export.judge_frames(recordings, export.ExportOptions(sampling=sampling))
+    used = frames.where("outcome IN ('written', 'invalid')").select("bag_path", "seq")
+
+    chosen = drawn_images(frames, "kept", recordings.images, sampling)
+
+    assert_same_rows(chosen, rows_of(used))
+    assert_same_rows(frames.where("nvl(error, string(width)) IS NOT NULL"), rows_of(used))
+    assert used.count() < frames.count() / 2 and not shuffled_columns(chosen)
+
+
+@pytest.mark.parametrize("query", [training.build_examples, images.corpus_channel_stats])
+def test_images_are_decoded_above_the_gate_filter(spark, small_corpus, no_auto_broadcast, query):
+    result = query(spark, small_corpus)
+    around_the_filter = physical_plan(result).split("LeftSemi")
+    assert [part.count("roadreel_decode_image") for part in around_the_filter] == [1, 0]
+    assert "camera" not in shuffled_columns(result)
+
+
+def counted(spark, table):
+    """The table, and a counter of the rows that all jobs together read from it."""
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(count, table.schema), rows_read
+
+
+@pytest.mark.parametrize("operator", [interpolate_frames, driving_segments])
+def test_messages_are_read_twice_even_if_a_drive_is_cut(spark, small_corpus, cut_groups, operator):
+    one_drive = corpus.messages(spark, small_corpus).withColumn("dataset", F.lit("long"))
+    messages, rows_read = counted(spark, one_drive)
+    assert operator(messages).collect()
+    assert rows_read.value == 2 * one_drive.count()
+
+
+def test_a_backlog_is_read_once_and_each_load_gets_its_own_drives(spark, medium_corpus, tmp_path):
+    class Recorder(IncrementalDump):
+        def load(self, name, new_files, messages):
+            assert "PartitionFilters: [lot#" in physical_plan(messages).replace("(lot#", "lot#")
+            loads.append(messages.join(new_files, "dataset", "left_anti").count())
+
+    loads, (messages, rows_read) = [], counted(spark, corpus.messages(spark, medium_corpus))
+    scans = read_table(spark, medium_corpus, "bag_infos")
+    Recorder(spark, str(tmp_path)).load_by_month(scans, messages)
+    assert len(loads) > 1 and not any(loads)
+    assert rows_read.value == corpus.messages(spark, medium_corpus).count()
 
 
 def test_images_reach_their_shards_in_one_shuffle_and_one_sort(spark, small_corpus):

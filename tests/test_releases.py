@@ -1,63 +1,84 @@
-"""The reorder buffer's arithmetic against a replay of one message at a time, without Spark."""
+"""The reorder buffer's windows against a replay of one message at a time."""
 
-from itertools import pairwise
+import random
 
-import pandas as pd
 import pyarrow as pa
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pytest
 
-from roadreel.streaming.blocks import pack, unpack
-from roadreel.streaming.reorder import END_OF_DRIVE_TOPIC, Buffer, advance_drive
+from roadreel import schemas
+from roadreel.operators.alignment import drive_events
+from roadreel.operators.gate import DEFAULT_GATE
+from roadreel.operators.training import EXPORT_KINDS
+from roadreel.runtime import no_rows
+from roadreel.streaming import reorder
+from roadreel.workers import arrow_schema
 from tests import builders as build
 from tests.brute_force import drives
+from tests.compare import assert_same_rows, rows_of
 
-SAMPLES = ("steering_before", "steering_after", "gps_before", "gps_after")
-COMPARED = ("seq", "position", "mark_ns", "late", "run_length", *[f"{s}.seq" for s in SAMPLES])
+SAMPLES = {"steering": "angle", "gps": "lat"}
 
-stamps = st.integers(0, 30).map(lambda offset: build.EPOCH_NS + offset)
-messages = st.one_of(
-    st.builds(build.frame, stamps, st.sampled_from([build.LEFT, build.CENTER])),
-    st.builds(build.steering, stamps, speed=st.sampled_from([5.0, 5.0, 5.0, 0.5])),
-    st.builds(build.gear, stamps, st.sampled_from([4, 4, 2])),
-    st.builds(build.gps, stamps, topic=st.sampled_from([build.OLD_GPS, build.NEW_GPS])),
-)
 
+def disordered_drive(name: str, length: int, draw: random.Random) -> list[dict]:
+    """Stamps that tie, fall far behind or run far ahead, and a stretch without frames."""
+    messages = []
+    for number in range(length):
+        shift = draw.choice([0, 0, 0, 1, -2, -5, -9, -draw.randrange(99)])
+        stamp = build.EPOCH_NS + number // 3 + shift
+        ahead = stamp + draw.choice([0] * 20 + [draw.randrange(length)])
+        choices = [
+            build.steering(ahead, float(number), draw.choice([5.0] * 9 + [0.5])),
+            build.steering(stamp, float(number)),
+            build.gear(ahead, draw.choice([4] * 5 + [2])),
+            build.gps(ahead, float(number), topic=draw.choice([build.OLD_GPS, build.NEW_GPS])),
+        ]
+        if not 0.4 < number / length < 0.55:
+            choices += [build.frame(stamp, build.LEFT), build.frame(stamp, build.CENTER)]
+        messages.append(draw.choice(choices) | {"dataset": name})
+    return build.numbered(messages)
 
-class State:
-    """Stands in for the state that Spark keeps per drive."""
 
-    getOption = None
-    hasTimedOut = False
+def events_of(spark, messages: list[dict]):
+    table = spark.createDataFrame(pa.Table.from_pylist(messages, arrow_schema(schemas.MESSAGES)))
+    arrived = table.selectExpr("*", "'' AS source_file", "seq AS arrival", "1D AS seen_at")
+    return drive_events(arrived, EXPORT_KINDS, ["frame_id", "source_file", "arrival", "seen_at"])
 
-    def update(self, value: tuple) -> None:
-        self.getOption = value
 
-    def remove(self) -> None:
-        self.getOption = None
+def compared(frame: dict) -> dict:
+    columns = ("dataset", "seq", "position", "mark_ns", "late", "run_length")
+    return {name: frame[name] for name in columns} | {
+        f"{kind}_{side}": (sample := frame[f"{kind}_{side}"])
+        and (sample[field] if field in sample else drives.value(sample, field))
+        for kind, field in SAMPLES.items()
+        for side in ("before", "after")
+    }
 
 
-def event(message: dict) -> dict:
-    is_bad = drives.value(message, "speed") == 0.5 or drives.value(message, "gear_state") == 2
-    keys = {name: message[name] for name in ("stamp_ns", "topic", "bag_path", "seq")}
-    sample = {"good": not is_bad, "steering": keys, "gps": keys}
-    return keys | {"arrival": message["seq"], "sample": sample}
+@pytest.mark.parametrize(("buffer_ns", "is_cut"), [(0, False), (6, False), (4, True)])
+def test_any_disorder_and_any_cut_give_the_replayed_result(spark, request, buffer_ns, is_cut):
+    if is_cut:
+        request.getfixturevalue("cut_groups")
+    draw = random.Random(buffer_ns)
+    lengths = [1500, 700, 40, 1] if is_cut else [draw.randint(1, 80) for _ in range(250)]
+    recorded = [disordered_drive(str(n), length, draw) for n, length in enumerate(lengths)]
+    edges = [draw.randint(len(drive) // 3, len(drive) * 2 // 3 + 1) for drive in recorded]
+    first = [message for drive, edge in zip(recorded, edges) for message in drive[:edge]]
+    second = [message for drive, edge in zip(recorded, edges) for message in drive[edge:]]
 
+    none = no_rows(spark, reorder.DRIVES)
+    one = reorder.advance(none, events_of(spark, first), buffer_ns, DEFAULT_GATE, flush=False)
+    waiting = one.waiting.select(no_rows(spark, reorder.EVENTS).columns)
+    events = waiting.unionByName(events_of(spark, second), allowMissingColumns=True)
+    two = reorder.advance(one.drives, events, buffer_ns, DEFAULT_GATE, flush=True)
 
-@given(st.lists(messages, max_size=80), st.integers(0, 12), st.sets(st.integers(1, 80), max_size=6))
-@settings(max_examples=500, deadline=None, derandomize=True, database=None)
-def test_any_disorder_and_any_cut_give_the_replayed_result(arrivals, buffer_ns, cuts):
-    arrivals = build.numbered([*arrivals, {"topic": END_OF_DRIVE_TOPIC, "stamp_ns": 0}])
-    state, released = State(), []
-    for start, end in pairwise([0, *sorted(cut % len(arrivals) for cut in cuts), None]):
-        if increment := arrivals[start:end]:
-            unordered = pa.Table.from_pylist([event(message) for message in reversed(increment)])
-            blocks = iter([pd.DataFrame({"block": [pack(unordered)]})])
-            for part in advance_drive(("drive",), blocks, state, Buffer(buffer_ns)):
-                released += unpack(part["block"].item()).to_pylist()
+    released = rows_of(one.released) + rows_of(two.released)
+    replayed = drives.align(first + second, buffer_ns)
+    assert_same_rows(map(compared, released), map(compared, replayed))
 
-    assert state.getOption is None
-    expected = drives.align(arrivals, buffer_ns)
-    assert [[drives.value(frame, name) for name in COMPARED] for frame in released] == [
-        [drives.value(frame, name) for name in COMPARED] for frame in expected
-    ]
+
+def test_no_task_gets_all_of_a_long_drive_without_frames(spark, cut_groups):
+    events = events_of(spark, build.numbered([build.steering(n) for n in range(4000)]))
+    carried = no_rows(spark, f"carried STRUCT<{reorder.DRIVES}>")
+    releases = reorder._in_release_order(events.unionByName(carried, True), 0, flush=False)
+    sizes = [row["count"] for row in releases.rows.groupBy(releases.slice_key).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 4000 / 8

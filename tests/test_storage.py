@@ -70,7 +70,8 @@ def test_scratch_lies_in_the_shared_folder_and_is_cleared(spark):
     assert not folder.exists()
 
 
-def test_listing_finds_hidden_and_empty_files_in_a_wide_tree(spark, tmp_path):
+def test_listing_finds_hidden_and_empty_files_in_a_wide_tree(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadreel.sources.files._FOLDERS_PER_TURN", 5)
     files = {f"car {n % 9}/_drive%{n}/.deep/ü{n}.bag": bytes(n % 3) for n in range(150)}
     files |= {"top.bag": b"x", "folder.bag/inner.bag": b""}
     root = write_tree(tmp_path / "in [1]", files | {"car 1/notes.BAG": b""})
@@ -119,8 +120,8 @@ def test_a_long_csv_table_is_split_in_time_order(spark, tmp_path, cut_groups):
 
     read_back = read_csv_tables(files, [table], folder).drop("table")
     assert contents(read_back) == [(*row[:2], *row[5:]) for row in rows]
-    assert files_below(tmp_path)["idle/notes.csv"] == b"stamp_ns,text,value\n"
-    with Path(tmp_path, "a/b/notes.00001.csv").open(encoding="utf-8", newline="") as part:
+    assert files_below(tmp_path)["idle/notes/part-00000.csv"] == b"stamp_ns,text,value\n"
+    with Path(tmp_path, "a/b/notes/part-00001.csv").open(encoding="utf-8", newline="") as part:
         assert [row["text"] for row in csv.DictReader(part)] == [row[5] for row in rows[10:20]]
 
 

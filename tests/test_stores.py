@@ -43,6 +43,16 @@ def test_ingesting_again_adds_only_new_and_mended_files(spark, tmp_path):
     assert list(tmp_path.glob("store/messages/*/drive=new-*/kind=camera"))
 
 
+def test_a_changed_bag_replaces_its_earlier_messages(spark, tmp_path):
+    drive = build.forward_drive(10)
+    same_size = [message | {"stamp_ns": message["stamp_ns"] + 1} for message in drive]
+    for content in (build.bag(drive)[:-5], *map(build.bag, (drive[:10], drive, same_size))):
+        tree = {"d/a.bag": content}
+        store = ingest_recordings(spark, build.write_tree(tmp_path / "in", tree), f"{tmp_path}/out")
+        assert_same_rows(store.messages(), pick(read_bags(tree)[1], *IDENTITY))
+    assert store.quarantine().isEmpty()
+
+
 def test_catalog_deliveries_can_come_in_any_order_and_twice(spark, awkward_corpus, tmp_path):
     rescans = read_table(spark, awkward_corpus, "bag_rescans")
     removals, updates = rescans.where("removed"), rescans.where("NOT removed")

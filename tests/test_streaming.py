@@ -2,6 +2,7 @@
 
 import random
 import time
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -11,12 +12,10 @@ from roadreel.operators.catalog import catalog_from_scans
 from roadreel.plans.export import ExportOptions
 from roadreel.sources.files import held_files
 from roadreel.sources.tables import read_table
-from roadreel.streaming.arrivals import watch_tree
 from roadreel.streaming.files import CatalogStream, IngestStream, VerifyStream
-from roadreel.streaming.frames import AlignStream, ExportStream, ReorderStream
+from roadreel.streaming.frames import AlignStream, Buffer, ExportStream, ReorderStream
 from roadreel.streaming.interpolation import InterpolateStream
 from roadreel.streaming.progress import ProgressStream
-from roadreel.streaming.reorder import Buffer
 from tests import builders as build
 from tests import odd_corpus
 from tests.brute_force import drives, table
@@ -37,8 +36,8 @@ def arrivals(awkward_corpus) -> list[dict]:
 
 def test_a_frame_waits_until_it_is_more_than_the_buffer_behind(spark, tmp_path):
     delivery = Delivery(spark, tmp_path)
-    job = ReorderStream(spark, delivery.output)
-    frames = build.numbered([build.frame(second * SECOND) for second in (1, 241, 242, 0)])
+    job = delivery.buffered(ReorderStream)
+    frames = build.numbered([build.frame(second * SECOND) for second in (1, 241, 242, 0, 1)])
 
     def released() -> list[tuple]:
         delivery.run(job)
@@ -46,20 +45,39 @@ def test_a_frame_waits_until_it_is_more_than_the_buffer_behind(spark, tmp_path):
 
     delivery.send(frames[:2])
     assert released() == []
-    delivery.send(frames[2:])
+    delivery.send(frames[2:4])
     assert released() == [(0, 242 * SECOND, False), (3, 242 * SECOND, True)]
-    delivery.end_all_drives()
+    job.finish()
     assert released()[2:] == [(1, None, False), (2, None, False)]
 
+    delivery.send(frames[4:])
+    assert released()[4:] == [(4, 242 * SECOND, True)]
+    assert job.frames().where("seq = 4").first().position == 5
 
-def test_a_drive_that_falls_silent_ends_without_a_marker(spark, tmp_path):
+
+def test_a_delivery_is_taken_whole_and_one_that_runs_behind_is_counted(spark, tmp_path):
+    delivery = Delivery(spark, tmp_path)
+    delivery.inbox = replace(delivery.inbox, bytes_per_increment=1)
+    job = delivery.buffered(ReorderStream)
+    first, *frames = build.numbered([build.frame(300 * n * SECOND) for n in range(4)])
+    for frame in reversed(frames):
+        delivery.send([frame])
+    delivery.run(job)
+    assert sorted(job.frames().select("seq", "late").collect()) == [(1, False), (2, False)]
+
+    delivery.send([first])
+    delivery.run(job)
+    assert job.drives().select("waiting_frames", "out_of_order").collect() == [(1, 1)]
+
+
+def test_a_drive_that_falls_silent_is_finished(spark, tmp_path):
     delivery, drive = Delivery(spark, tmp_path), build.numbered(build.forward_drive(5))
-    job = AlignStream(spark, delivery.output)
+    job = delivery.buffered(AlignStream, Buffer(idle_seconds=1))
     delivery.send(drive)
 
-    query = job.start(delivery.inbox.stream(), buffer=Buffer(idle_seconds=1))
+    query = job.start()
     deadline = time.monotonic() + 120
-    while job.frames().isEmpty() and time.monotonic() < deadline:
+    while delivery.buffered(AlignStream).frames().isEmpty() and time.monotonic() < deadline:
         query.awaitTermination(0.5)
     query.stop()
 
@@ -71,10 +89,10 @@ def test_frames_are_aligned_with_what_had_arrived(spark, tmp_path, arrivals, buf
     delivery = Delivery(spark, tmp_path)
     for part in cut(arrivals, parts):
         delivery.send(part)
-        delivery.run(AlignStream(spark, delivery.output), buffer=Buffer(buffer_ns))
+        delivery.run(delivery.buffered(AlignStream, Buffer(buffer_ns)))
     delivery.forget_that_the_last_increment_finished()
-    delivery.end_all_drives()
-    delivery.run(job := AlignStream(spark, delivery.output), buffer=Buffer(buffer_ns))
+    delivery.run(job := delivery.buffered(AlignStream, Buffer(buffer_ns)))
+    job.finish()
 
     columns = (*KEY, "position", "mark_ns", "late", "kept")
     values = {"steering": ("stamp_ns", "angle"), "gps": ("stamp_ns", "lat")}
@@ -89,7 +107,7 @@ def test_frames_are_aligned_with_what_had_arrived(spark, tmp_path, arrivals, buf
 
 def test_each_example_is_exported_once(spark, tmp_path, arrivals):
     delivery = Delivery(spark, tmp_path)
-    job = ExportStream(spark, delivery.output, delivery.inbox, ExportOptions(shard_size=20))
+    job = delivery.buffered(ExportStream, options=ExportOptions(shard_size=20))
     first, second = cut(arrivals, 2)
 
     delivery.send(first)
@@ -97,8 +115,8 @@ def test_each_example_is_exported_once(spark, tmp_path, arrivals):
     assert not job.examples().isEmpty()
     delivery.forget_that_the_last_increment_finished()
     delivery.send(second)
-    delivery.end_all_drives()
     job.start(availableNow=True).awaitTermination()
+    job.finish()
 
     kept = [frame for frame in drives.align(arrivals, 240 * SECOND) if frame["kept"]]
     assert_same_rows(job.examples(), map(drives.example_of, filter(drives.is_written, kept)))
@@ -160,15 +178,32 @@ def test_statuses_are_right_after_every_increment(spark, tmp_path, awkward_corpu
 
 
 def test_bags_are_ingested_as_they_land_in_a_tree(spark, tmp_path):
-    visible = {p: data for p, data in odd_corpus.bag_tree().items() if not p.startswith("_")}
+    content = odd_corpus.bag_tree()["root.bag"]
+    tree = odd_corpus.bag_tree() | {"_x/a.bag": content, ".a.bag": content}
     job, landed = IngestStream(spark, str(tmp_path / "store")), {}
-    for part in cut(list(visible.items()), 2):
-        root = build.write_tree(tmp_path / "the tree", dict(part))
-        job.start(watch_tree(spark, root, 4), availableNow=True).awaitTermination()
+    for part in cut(list(tree.items()), 2):
+        root = build.write_tree(tmp_path / "the tree", dict(part) | {"b.part.bag": content})
+        job.watch(root, 8, unfinished="*.part.bag", availableNow=True).awaitTermination()
         landed |= dict(part)
         expected = pick(read_bags(landed)[1], *KEY, "dataset", "topic", "stamp_ns")
         assert_same_rows(job.store.messages(), expected)
-    assert job.store.quarantine().count() == 3
+    assert job.store.quarantine().count() == 6
+
+
+def test_shards_in_a_tree_get_a_verdict_even_if_empty_and_a_new_one_if_changed(spark, tmp_path):
+    job = VerifyStream(spark, str(tmp_path / "out"))
+    record = build.record(build.steering_example(1))
+
+    def verdicts(files: dict[str, bytes]) -> list[tuple]:
+        job.watch(build.write_tree(tmp_path / "in", files), availableNow=True).awaitTermination()
+        return sorted(job.verdicts().select("shard_path", "records", "passed").collect())
+
+    assert verdicts({"_x/train-0": record[:-1], "train-1": b""}) == [
+        ("_x/train-0", 1, 0),
+        ("train-1", 0, 0),
+    ]
+    assert verdicts({"_x/train-0": record}) == [("_x/train-0", 1, 1), ("train-1", 0, 0)]
+    assert job.quarantine().isEmpty()
 
 
 def test_every_landed_shard_gets_a_verdict(spark, tmp_path, awkward_corpus):
