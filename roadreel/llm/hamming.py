@@ -7,7 +7,7 @@ signatures within ``radius`` of each other have a chunk with at most ``errors``
 probe and meet in its bucket. No such pair can be missed, and no bucket is ever cut short.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import combinations
@@ -23,6 +23,9 @@ from roadreel.workers import arrow_schema, map_batches
 
 SYMBOL = np.dtype("<u2")
 
+# Takes items as structs and two arrays of positions in them, and tells which pairs may go on.
+Screen = Callable[[pa.StructArray, np.ndarray, np.ndarray], np.ndarray]
+
 _PAIRS_AT_ONCE = 1 << 13
 # Hot keys are looked for among so many items per task.
 _SCOUTS_PER_TASK = 16
@@ -84,11 +87,14 @@ class HammingJoin:
         measured = batches.with_computed(joined, both, distances, "distance INT")
         return measured.where(F.col("distance") <= self.radius).select("a", "b")
 
-    def pairs_across(self, buckets: DataFrame, items: DataFrame) -> DataFrame:
+    def pairs_across(
+        self, buckets: DataFrame, items: DataFrame, screen: Screen | None = None
+    ) -> DataFrame:
         """Every pair within the radius whose members have different ``label`` values, once.
 
         A bucket's most frequent label is its core, and blocks of the core meet only the blocks of
-        the rest. A huge group that already has one label therefore costs linear work.
+        the rest. A huge group that already has one label therefore costs linear work. A pair
+        that fails the ``screen`` never leaves its tile.
         """
         blocks = (
             buckets.groupBy("key", "label")
@@ -123,7 +129,10 @@ class HammingJoin:
             for batch in tile_batches:
                 members = batch["members"].flatten().field("item")
                 for a, b in self._close_members(batch):
-                    yield batches.record_batch([members.take(a), members.take(b)], schema)
+                    if screen:
+                        a, b = np.stack([a, b])[:, screen(members, a, b)]
+                    if len(a):
+                        yield batches.record_batch([members.take(a), members.take(b)], schema)
 
         return map_batches(tiles, compare, columns)
 

@@ -4,9 +4,10 @@ Signatures follow Li and König (2010), "b-Bit Minwise Hashing". The job has the
 
 1. One pass sketches each text. Documents with the same shingle set become one *class*.
 2. The classes' signatures are put into the buckets of a ``HammingJoin``.
-3. Each class is compared with the first of its buckets, which unites even a huge group of near
-   copies with linear work.
-4. The join then finds all remaining pairs within its radius that are not in one group yet.
+3. Each class is compared with the *hubs* of its buckets, the members that share the most buckets
+   with others. The original of a group of near copies is such a hub, and unites it in linear time.
+4. The join then finds all remaining pairs within its radius that are not in one group yet. Those
+   that a lossless bound rules out are dropped where they are found.
 
 A pair becomes a link only after its similarity is confirmed on the full sets.
 """
@@ -22,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadreel.llm import batches
@@ -39,6 +40,7 @@ _BLOCK_BYTES = 1 << 20
 _LEAST_TEXT_BYTES = _BLOCK_BYTES // 512
 
 _ROW_KEY = ["doc_id", "text_hash"]
+_BOUNDS = "size BIGINT, parity BINARY"
 
 
 @dataclass(frozen=True)
@@ -96,6 +98,19 @@ class MinHash:
         least, union = self._least_similarity, len(one) + len(other) - int(shared)
         return int(shared) * least.denominator >= least.numerator * union
 
+    def may_be_similar(self, sets: pa.StructArray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Rule out pairs by their sets' ``size`` and ``parity``, but never a similar one.
+
+        Each bit in which two parity maps differ proves a shingle that only one of the sets has
+        (Sandes, Teodoro and Melo 2020, "Bitmap filter").
+        """
+        least, sizes = self._least_similarity, sets.field("size").to_numpy()
+        allowed = (sizes[a] + sizes[b]) * float((1 - least) / (1 + least)) + 1e-6
+        involved = np.union1d(a, b)
+        maps = dict(zip(involved.tolist(), values_of(sets.field("parity").take(involved))))
+        proven = [_differing_bits(maps[x], maps[y]) for x, y in zip(a.tolist(), b.tolist())]
+        return np.maximum(proven, abs(sizes[a] - sizes[b])) <= allowed
+
     @cached_property
     def _least_similarity(self) -> Fraction:
         return Fraction(str(self.threshold))
@@ -193,32 +208,52 @@ def _linked_classes(
 ) -> DataFrame:
     """``id`` and ``label`` of each class that is linked to a lesser one, directly or not."""
     buckets = stage(minhash.join.shared_buckets(classes), folder)
-    firsts = stage(buckets.groupBy("key").agg(F.min("id").alias("first")), folder)
-    stars = stage(buckets.join(firsts, "key").select("first", "id").distinct(), folder)
-    suspects = stage(_with_texts(_in_blocks(stars, classes, folder), rows), folder)
+    ranked = buckets.withColumn("shared", F.count("*").over(Window.partitionBy("id")))
+    hubs = stage(ranked.groupBy("key").agg(F.expr("min(struct(-shared, id)).id AS hub")), folder)
+    stars = stage(buckets.join(hubs, "key").groupBy("hub", "id").count(), folder)
+    suspects = stage(_with_texts(_in_blocks(stars, classes, folder), rows, minhash), folder)
     items = suspects.drop("text")
 
-    to_firsts = minhash.join.pairs_among(stars.where("first != id"), items)
-    groups = connected_components(_confirm(to_firsts, suspects, minhash)).toDF("id", "label")
+    to_hubs = minhash.join.pairs_among(stars.where("hub != id").drop("count"), items.drop("parity"))
+    groups = connected_components(_confirm(to_hubs, suspects, minhash)).toDF("id", "label")
     labelled = buckets.join(groups, "id", "left").selectExpr("key", "id", "nvl(label, id) AS label")
-    remaining = minhash.join.pairs_across(stage(labelled, folder), items)
+    remaining = minhash.join.pairs_across(stage(labelled, folder), items, minhash.may_be_similar)
     links = groups.union(_confirm(remaining, suspects, minhash))
     return connected_components(links).toDF("id", "label")
 
 
 def _in_blocks(stars: DataFrame, classes: DataFrame, folder: Folder) -> DataFrame:
     """The classes that share a bucket, each in a ``block`` of bounded size with likely peers."""
-    homes = stars.groupBy("id").agg(F.min("first").alias("home")).join(classes, "id")
-    homes = stage(homes.drop("set_hash"), folder)
+    homes = stars.groupBy("id").agg(F.expr("max(struct(count, hub)).hub AS home"))
+    homes = stage(homes.join(classes, "id").drop("set_hash"), folder)
     blocks = f"ceil(sum(greatest(n_bytes, {_LEAST_TEXT_BYTES})) / {_BLOCK_BYTES}) AS blocks"
     sizes = stage(homes.groupBy("home").agg(F.expr(blocks)).where("blocks > 1"), folder)
     block = F.expr("xxhash64(home, pmod(hash(id), nvl(blocks, 1)))").alias("block")
     return homes.join(sizes, "home", "left").select("id", *_ROW_KEY, "signature", block)
 
 
-def _with_texts(suspects: DataFrame, rows: DataFrame) -> DataFrame:
+def _with_texts(suspects: DataFrame, rows: DataFrame, minhash: MinHash) -> DataFrame:
+    def describe(texts: pa.Array) -> list[tuple]:
+        return list(zip(*((len(each), _parity_map(each)) for each in minhash.shingle_sets(texts))))
+
     texts = rows.drop("row").join(broadcast_if_small(suspects.select(_ROW_KEY)), _ROW_KEY, "semi")
-    return suspects.join(texts.distinct(), _ROW_KEY).drop(*_ROW_KEY)
+    joined = suspects.join(texts.distinct(), _ROW_KEY).drop(*_ROW_KEY)
+    return batches.with_computed(joined, batches.text_of("text"), describe, _BOUNDS)
+
+
+def _parity_map(shingles: np.ndarray) -> bytes:
+    """A power of two of bits, over four per shingle, each set if an odd number hash to it."""
+    bits = 4 << max(len(shingles), 64).bit_length()
+    counts = np.bincount((shingles >> 24).view(np.int64) % bits, minlength=bits)
+    return np.packbits(counts % 2).tobytes()
+
+
+def _differing_bits(one: bytes, other: bytes) -> int:
+    """Compare two parity maps, after folding the longer to the length of the shorter."""
+    width, both, difference = min(len(one), len(other)), one + other, 0
+    for start in range(0, len(both), width):
+        difference ^= int.from_bytes(both[start : start + width])
+    return difference.bit_count()
 
 
 def _confirm(pairs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:

@@ -93,7 +93,8 @@ def test_ids_that_are_no_text_become_replacement_characters(spark):
     encoded = byte_bpe.encode(corpora.frame(spark, corpora.numbered(texts)), queries.MERGE_RANKS)
     letter, half = RANKS[b"a"], RANKS[b"\xe2"]
     spoiled = [(2, None), (3, []), (4, [letter, None, -1, 10**6, half, letter, half])]
-    ids = encoded.select("doc_id", "ids").union(spark.createDataFrame(spoiled, "a LONG, b ARRAY<INT>"))
+    ids = spark.createDataFrame(spoiled, "doc_id BIGINT, ids ARRAY<INT>")
+    ids = ids.union(encoded.select(ids.columns))
     decoded = [*texts, "", "", "a????a?".replace("?", "\N{REPLACEMENT CHARACTER}")]
     expected = [{"doc_id": number, "decoded": text} for number, text in enumerate(decoded)]
     assert_same_rows(byte_bpe.decode(ids, queries.MERGE_RANKS), expected)

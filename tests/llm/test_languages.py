@@ -68,8 +68,8 @@ def test_held_out_documents_get_their_language(spark, medium_corpus):
 
 def test_ties_go_to_the_first_name_and_no_training_gives_no_language(spark):
     docs = corpora.frame(spark, [{"text": "same", "lang": lang} for lang in ("zz", "aa", None)])
-    assert {row.lang_pred for row in identify_languages(docs, learn_profiles(docs)).take(3)} == {"aa"}
-    untrained = learn_profiles(docs.where("lang IS NULL"))
+    tied, untrained = learn_profiles(docs), learn_profiles(docs.where("lang IS NULL"))
+    assert {row.lang_pred for row in identify_languages(docs, tied).take(3)} == {"aa"}
     assert {row.lang_pred for row in identify_languages(docs, untrained).take(3)} == {"und"}
     with pytest.raises(ValueError, match="more than 1 languages"):
         learn_profiles(docs, max_languages=1)

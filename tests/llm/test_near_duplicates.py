@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from roadreel.llm import queries
+from roadreel.llm import near_duplicates, queries
 from roadreel.llm.hamming import HammingJoin
 from roadreel.llm.near_duplicates import MinHash, drop_near_duplicates, near_duplicate_groups
 from tests.compare import assert_same_rows, rows_of
@@ -68,6 +68,19 @@ def test_the_radius_keeps_misses_below_the_stated_rate():
     assert [MinHash(threshold).join.radius for threshold in (0.8, 0.85, 1)] == [49, 41, 0]
 
 
+def test_the_parity_bound_keeps_all_similar_pairs_and_few_others():
+    minhash, base = MinHash(threshold=0.85), corpora.words(280, 0)
+    texts = [edited(base[: 245 + seed % 35], seed % 5, seed) for seed in range(120)]
+    sets = list(minhash.shingle_sets(pa.array(texts)))
+    bounds = [{"size": len(each), "parity": near_duplicates._parity_map(each)} for each in sets]
+    a, b = np.triu_indices(len(sets), 1)
+
+    passed = minhash.may_be_similar(pa.array(bounds), a, b)
+
+    similar = np.array([minhash.are_similar(sets[one], sets[other]) for one, other in zip(a, b)])
+    assert similar.any() and passed[similar].all() and passed[~similar].mean() < 0.05
+
+
 def test_the_query_matches_its_sql(spark, small_corpus):
     expected = corpora.sql_rows(queries.NEAR_DUPLICATE_COMPONENTS_SQL, small_corpus)
     assert not all(row["kept"] for row in expected)
@@ -79,7 +92,7 @@ def test_chains_crowds_and_borderline_pairs_are_grouped_exactly(spark):
     texts = [
         *(edited(base, 1 + seed % 4, seed) for seed in range(150)),
         *(" ".join(road[at : at + 100]) for at in range(0, 600, 6)),
-        *(f"{corpora.prose(60, 13)} {corpora.prose(4 + seed % 9, seed)}" for seed in range(100, 200)),
+        *(f"{corpora.prose(60, 13)} {corpora.prose(4 + n % 9, n)}" for n in range(100, 200)),
         *(" ".join(edge[:end]) for end in (104, 89)),
         " ".join(edge[16:]),
         *["Same\tFEW words", "same few  words\n", "same few", "É É", "é é"] * 2,

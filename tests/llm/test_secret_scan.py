@@ -54,7 +54,8 @@ def test_the_query_finds_the_patterns_and_nothing_in_prose(spark, tmp_path, medi
 @pytest.mark.parametrize("encoding", ENCODINGS, ids=lambda encoding: encoding.name)
 def test_each_statistic_averages_its_degrees_of_freedom_on_random_strings(encoding):
     draw = random.Random(0)
-    results = [encoding.battery("".join(draw.choices(encoding.alphabet, k=40))) for _ in range(1500)]
+    tokens = ["".join(draw.choices(encoding.alphabet, k=40)) for _ in range(1500)]
+    results = [encoding.battery(token) for token in tokens]
     for test, (_, freedom) in results[0].items():
         assert np.mean([each[test][0] for each in results]) == pytest.approx(freedom, rel=0.15)
 
