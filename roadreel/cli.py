@@ -18,11 +18,14 @@ from roadreel.operators.readback import IMAGE_SIZE
 from roadreel.operators.shards import SHARD_SIZE
 from roadreel.operators.training import Sampling
 from roadreel.plans.catalog_store import CatalogStore
+from roadreel.plans.describe import describe_recordings
 from roadreel.plans.dump import dump_recordings, dumped_topics
 from roadreel.plans.export import ExportOptions, export_recordings
 from roadreel.plans.incremental import IncrementalDump
 from roadreel.plans.ingest import MessageStore, ingest_recordings
 from roadreel.plans.inputs import Recordings
+from roadreel.plans.merge import merge_exports
+from roadreel.plans.repair import repair_recordings
 from roadreel.plans.verify import verify_training_set
 from roadreel.queries import all_queries
 from roadreel.runtime import build_session
@@ -64,7 +67,9 @@ def _parser() -> argparse.ArgumentParser:
     dump = _add_job(jobs, "dump", _dump)
     export = _add_job(jobs, "export", _export)
     ingest = _add_job(jobs, "ingest", _ingest)
-    for job in (dump, export, ingest):
+    describe = _add_job(jobs, "describe", _describe)
+    repair = _add_job(jobs, "repair", _repair)
+    for job in (dump, export, ingest, describe, repair):
         job.add_argument("input", help="folder tree with one folder of bags per drive")
         job.add_argument("output", help="output folder")
     for job in (dump, export):
@@ -86,7 +91,13 @@ def _parser() -> argparse.ArgumentParser:
     verify.add_argument("input", help="folder of shards")
     verify.add_argument("--split", default="train")
     verify.add_argument("--report", help="folder for the list of failing records")
-    verify.add_argument("--size", type=int, nargs=2, default=IMAGE_SIZE, metavar=("W", "H"))
+
+    combine = _add_job(jobs, "merge-exports", _merge_exports)
+    combine.add_argument("input", help="folder tree with the shards of earlier exports")
+    combine.add_argument("output", help="output folder")
+    combine.add_argument("--shard-size", type=int, default=SHARD_SIZE, help="records per shard")
+    for job in (verify, combine):
+        job.add_argument("--size", type=int, nargs=2, default=IMAGE_SIZE, metavar=("W", "H"))
 
     stream = _add_job(jobs, "stream", _stream)
     _add_streams(stream.add_subparsers(required=True, metavar="stream", dest="stream"))
@@ -107,6 +118,7 @@ def _add_streams(streams) -> None:
             ending.add_argument("--flush", action="store_true", help="--once, releasing all frames")
             ending.add_argument("--idle-seconds", type=int, help="silence that ends a drive")
             job.add_argument("--buffer-seconds", type=int, help="how long to hold frames back")
+            job.add_argument("--run-name", help="stored with the frames of a --once or --flush run")
             job.set_defaults(buffer_seconds=Buffer.length_ns // SECOND)
         if name in _FILE_STREAMS:
             job.add_argument("--unfinished", metavar="PATTERN", help="names of uploads in progress")
@@ -192,6 +204,23 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     store.quarantine().groupBy("reason").count().show(truncate=False)
 
 
+def _describe(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write a YAML description of each admitted bag."""
+    describe_recordings(spark, arguments.input, arguments.output)
+
+
+def _repair(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Rebuild unindexed and cut-short bags from their whole chunks."""
+    files = repair_recordings(spark, arguments.input, arguments.output).files()
+    files.groupBy("status").sum("chunks", "messages").show()
+
+
+def _merge_exports(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Combine the sound records of earlier exports into one evenly sharded set."""
+    size = tuple(arguments.size)
+    merge_exports(spark, arguments.input, arguments.output, size, arguments.shard_size)
+
+
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Bring the interpolated table up to date, redoing only the drives that got new files."""
     IncrementalDump(spark, arguments.output).refresh(MessageStore.existing(spark, arguments.input))
@@ -232,11 +261,10 @@ def _buffered_stream(spark: SparkSession, arguments: argparse.Namespace) -> None
     buffer = Buffer(arguments.buffer_seconds * SECOND, arguments.idle_seconds)
     options = {"options": _export_options(arguments)} if arguments.stream == "export" else {}
     job = _STREAMS[arguments.stream](spark, arguments.output, inbox, buffer, **options)
-    trigger = {"availableNow": True} if arguments.once or arguments.flush else {}
-    job.start(**trigger).awaitTermination()
-    if arguments.flush:
-        job.finish()
-    job.warn_of_loose_ends()
+    if arguments.once or arguments.flush:
+        job.catch_up(arguments.flush, arguments.run_name)
+    else:
+        job.start().awaitTermination()
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -1,5 +1,7 @@
 """Laying frames out in shards, and bringing their images there."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,13 @@ _SHARDS_PER_TASK = 4
 _MAX_TASKS = 1 << 15
 
 
-def assign_shards(frames: DataFrame, shard_size: int = SHARD_SIZE, series: str = "") -> DataFrame:
-    """Lay out each ``split``'s frames, by drive and time, in shards that differ by one at most.
+def assign_shards(
+    frames: DataFrame,
+    shard_size: int = SHARD_SIZE,
+    series: str = "",
+    order: Sequence[str] = _FRAME_ORDER,
+) -> DataFrame:
+    """Lay out each ``split``'s frames in the given order, in shards that differ by one at most.
 
     Adds ``position``, ``record_index``, the size ``shard_records`` and the file name ``shard``,
     which is ``<split>-<series>NNNNN-of-MMMMM``. It ends in the last number, not in the count.
@@ -33,7 +40,7 @@ def assign_shards(frames: DataFrame, shard_size: int = SHARD_SIZE, series: str =
 
     name = "%s-%s%05d-of-%05d"
     return (
-        Timeline.of(frames, ["split"], _FRAME_ORDER)
+        Timeline.of(frames, ["split"], order)
         .scan(position=count_before(), _frames=group_count())
         .derive(
             _shards=f"greatest(_frames div {shard_size}, 1)",
@@ -79,7 +86,10 @@ def route_images(images: DataFrame, laid_out_frames: DataFrame, image_format: st
 
 
 def gather_shards(
-    laid_out_frames: DataFrame, routed_images: DataFrame, shard_count: int
+    laid_out_frames: DataFrame,
+    routed_images: DataFrame,
+    shard_count: int,
+    order: Sequence[str] = _FRAME_ORDER,
 ) -> DataFrame:
     """Add each frame's ``encoded`` image. Every shard's rows come out adjacent and in order.
 
@@ -91,7 +101,7 @@ def gather_shards(
     )
     # Shards go to tasks in turn. They are few and large, so hashing would load tasks unevenly.
     turn = F.expr("int(substring_index(substring_index(shard, '-of-', 1), '-', -1))")
-    key = ["turn", "shard", *_FRAME_ORDER]
+    key = ["turn", "shard", *order]
     frames = laid_out_frames.withColumn("turn", turn).selectExpr(
         *key, f"struct(* EXCEPT ({', '.join(key)})) AS frame"
     )
@@ -102,5 +112,5 @@ def gather_shards(
         .agg(*[F.any_value(name, ignoreNulls=True).alias(name) for name in ("frame", "encoded")])
         .where("frame IS NOT NULL AND encoded IS NOT NULL")
         .sortWithinPartitions(*key)
-        .select("shard", *_FRAME_ORDER, "frame.*", "encoded")
+        .select("shard", *order, "frame.*", "encoded")
     )

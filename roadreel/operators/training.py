@@ -128,6 +128,32 @@ def outcome_counts(judged_frames: DataFrame) -> DataFrame:
     return judged_frames.groupBy("outcome", "split").agg(F.count("*").alias("frames"))
 
 
+def export_events(transitions: DataFrame, judged_frames: DataFrame) -> DataFrame:
+    """Why frames were dropped or padded: a row per message and ``event``.
+
+    A steering sample can give ``gate_opened`` or ``gate_shut``. A frame that passes the gate can
+    give ``no_next_steering``, ``no_prev_gps``, ``no_next_gps`` and ``invalid_image``.
+    """
+    causes = {
+        "no_next_steering": "steering_after IS NULL",
+        "no_prev_gps": "gps_before IS NULL",
+        "no_next_gps": "gps_after IS NULL",
+        "invalid_image": "error IS NOT NULL",
+    }
+    listed = ", ".join(f"IF({cause}, '{event}', NULL)" for event, cause in causes.items())
+    message = (*MESSAGE_KEY, "dataset", "stamp_ns")
+    of_gate = transitions.selectExpr(
+        *message, "IF(opened, 'gate_opened', 'gate_shut') AS event", "frame_ns", "speed", "gear"
+    )
+    of_frames = (
+        judged_frames.where("kept")
+        .selectExpr(*message, "side", "error", f"explode(array_compact(array({listed}))) AS event")
+        .withColumn("frame_ns", F.col("stamp_ns"))
+        .withColumn("error", F.expr("IF(event = 'invalid_image', error, NULL)"))
+    )
+    return of_gate.unionByName(of_frames, allowMissingColumns=True)
+
+
 def build_examples(
     frames: DataFrame,
     image_format: str,

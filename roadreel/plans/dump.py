@@ -147,7 +147,7 @@ def dump_recordings(
     tables, lines = SENSOR_TABLES, _sample_lines(messages)
     planned = admitted.select(info_file_path())
     outputs = {
-        _INFO_FILES: write_info_files(admitted, dump.folder),
+        _INFO_FILES: write_info_files(recordings.descriptions(), dump.folder),
         _COUNTS: counts,
         SKIPPED_INPUT: recordings.skipped_input(),
     }

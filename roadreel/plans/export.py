@@ -36,6 +36,7 @@ from roadreel.operators.training import (
     Sampling,
     build_examples,
     drawn_images,
+    export_events,
     label_frames,
     outcome_counts,
     with_outcomes,
@@ -81,16 +82,10 @@ _RECONCILIATION = Snapshot(
               read_messages BIGINT, written BIGINT, discarded BIGINT, invalid BIGINT,
               messages_match BOOLEAN, images_match BOOLEAN""",
 )
-_GATE_TRANSITIONS = Snapshot(
-    name="gate_transitions",
-    schema="""bag_path STRING, seq BIGINT, dataset STRING, stamp_ns BIGINT, frame_ns BIGINT,
-              opened BOOLEAN, speed DOUBLE, gear INT""",
-)
-_MISSING_NEIGHBOURS = Snapshot(
-    name="missing_neighbours",
-    schema="""dataset STRING, kept_frames BIGINT, no_next_steering BIGINT, no_prev_gps BIGINT,
-              no_next_gps BIGINT, no_gps BIGINT,
-              max_steering_age_ns BIGINT, max_gps_age_ns BIGINT""",
+_EVENT_LOG = Snapshot(
+    name="event_log",
+    schema="""bag_path STRING, seq BIGINT, event STRING, dataset STRING, frame_ns BIGINT,
+              side STRING, speed DOUBLE, gear INT, error STRING, stamp_ns BIGINT""",
 )
 _EARLIER_SHARDS = Snapshot(name="earlier_shards", schema="file_path STRING, modified_ns BIGINT")
 
@@ -161,13 +156,18 @@ class Export:
     def reconciliation(self) -> DataFrame:
         return self.ledger.read(_RECONCILIATION)
 
+    def event_log(self) -> DataFrame:
+        """Each change of the gate, missing neighbour and invalid image; see ``export_events``."""
+        return self.ledger.read(_EVENT_LOG)
+
     def gate_transitions(self) -> DataFrame:
         """The steering samples at which this run's gate opened or shut."""
-        return self.ledger.read(_GATE_TRANSITIONS)
+        changes = self.event_log().where("event IN ('gate_opened', 'gate_shut')")
+        return changes.selectExpr("* EXCEPT (event, side, error)", "event = 'gate_opened' opened")
 
     def missing_neighbours(self) -> DataFrame:
         """Per drive, the frames past the gate whose labels had to be padded."""
-        return self.ledger.read(_MISSING_NEIGHBOURS)
+        return count_padded_labels(self.frames())
 
     def planned_shards(self) -> DataFrame:
         """Each shard's ``file_path``, its ``split`` and the ``records`` it is to hold."""
@@ -316,8 +316,7 @@ def plan_export(export: Export, recordings: Recordings, options: ExportOptions)
             _COUNTS: outcome_counts(frames),
             _STATISTICS: label_statistics(written),
             _RECONCILIATION: reconcile_export(recordings, frames, options),
-            _GATE_TRANSITIONS: transitions_in(events, options.gate),
-            _MISSING_NEIGHBOURS: count_padded_labels(frames),
+            _EVENT_LOG: export_events(transitions_in(events, options.gate), frames),
             _EARLIER_SHARDS: earlier,
             SKIPPED_INPUT: recordings.skipped_input(),
         }

@@ -26,6 +26,7 @@ from roadreel.runtime import checkpoint, scratch, stage
 from roadreel.sources.bags import (
     BAG_PATTERN,
     decode_bags,
+    describe_bags,
     fetch_messages,
     read_catalog,
     readable_messages,
@@ -83,15 +84,23 @@ class Recordings:
         """The ``wanted`` frames with their ``camera`` payload; see ``pick_frames``."""
         return pick_frames(self.messages, verdicts)
 
-    def skipped_input(self) -> DataFrame:
-        """The ``untimed`` and ``orphan`` files, and the ``damaged`` parts of the others."""
+    def descriptions(self) -> DataFrame:
+        """All that is known about each admitted file."""
+        return self.files.where("status = 'admitted'")
+
+    def skipped_files(self) -> DataFrame:
+        """The ``untimed`` and ``orphan`` files."""
         reason = "problem" if "problem" in self.files.columns else "string(NULL)"
-        files = self.files.where("status != 'admitted'").selectExpr(
+        return self.files.where("status != 'admitted'").selectExpr(
             "bag_path", "dataset", "status", "bigint(NULL) AS first_seq", f"{reason} AS reason"
         )
+
+    def skipped_input(self) -> DataFrame:
+        """The skipped files, and the ``damaged`` parts of the others."""
         if self.unreadable is None:
-            return files
-        return files.unionByName(self.unreadable.selectExpr("*", "'damaged' AS status"))
+            return self.skipped_files()
+        damaged = self.unreadable.selectExpr("*", "'damaged' AS status")
+        return self.skipped_files().unionByName(damaged)
 
 
 @dataclass(eq=False)
@@ -127,6 +136,9 @@ class _Bags(Recordings):
         fetched = fetch_messages(self._admitted, verdicts.where("wanted"), FILE_FLAGS)
         return frames_of(correct_messages(fetched))
 
+    def descriptions(self) -> DataFrame:
+        return describe_bags(self._admitted)
+
     @cached_property
     def _admitted(self) -> DataFrame:
         root = F.lit(Folder.at(self.spark, self.root).uri)

@@ -21,6 +21,16 @@ CATALOG = f"""
     start_ns BIGINT, end_ns BIGINT, duration_ns BIGINT, topics {TOPIC_COUNTS}
 """
 
+# A catalog row with all else that a bag's index and chunk headers tell.
+DESCRIPTIONS = """
+    bag_path STRING, dataset STRING, format_version DOUBLE, size_bytes BIGINT,
+    start_ns BIGINT, end_ns BIGINT, duration_ns BIGINT, messages BIGINT, indexed BOOLEAN,
+    compression STRING, uncompressed_bytes BIGINT, compressed_bytes BIGINT,
+    types ARRAY<STRUCT<type: STRING, md5: STRING>>,
+    topics ARRAY<STRUCT<topic: STRING, type: STRING, md5: STRING, messages: BIGINT,
+                        connections: INT>>
+"""
+
 SCANS = f"""
     bag_path STRING, dataset STRING, scanned_at TIMESTAMP, size_bytes BIGINT,
     start_s DOUBLE, end_s DOUBLE, duration_s DOUBLE, topics {TOPIC_COUNTS}

@@ -14,14 +14,15 @@ import pyarrow as pa
 
 from roadreel.functions.clock import SECOND
 
-_MAGIC = b"#ROSBAG V2.0\n"
+MAGIC = b"#ROSBAG V2.0\n"
 
 # Values of the op field, which tells the kinds of record apart.
-_MESSAGE = b"\x02"
-_FILE_HEADER = b"\x03"
-_CHUNK = b"\x05"
-_CHUNK_INFO = b"\x06"
-_CONNECTION = b"\x07"
+MESSAGE = b"\x02"
+FILE_HEADER = b"\x03"
+CHUNK_INDEX = b"\x04"
+CHUNK = b"\x05"
+CHUNK_INFO = b"\x06"
+CONNECTION = b"\x07"
 
 _UINT32 = struct.Struct("<I")
 _UINT64 = struct.Struct("<Q")
@@ -44,6 +45,7 @@ class Connection(NamedTuple):
     topic: str
     message_type: str
     definition: str
+    md5sum: str | None
 
 
 class Chunk(NamedTuple):
@@ -63,14 +65,34 @@ class ChunkContent(NamedTuple):
     data: bytes
     messages: np.ndarray
     """A row per message: its connection, when it was received, and its body's start and end."""
+    message_starts: np.ndarray
+    other_records: list[bytes]
+
+    def connections(self) -> dict[int, bytes]:
+        """The whole records that define connections in this chunk, by number."""
+        try:
+            return {
+                _connection(header, data)[0]: record
+                for record in reversed(self.other_records)
+                for header, data in _records(record)
+                if header[b"op"] == CONNECTION
+            }
+        except _LAYOUT_ERRORS as error:
+            raise UnreadableBag("damaged chunk") from error
+
+
+class Packing(NamedTuple):
+    compression: str
+    uncompressed_bytes: int
+    compressed_bytes: int
 
 
 def read_index(source: pa.NativeFile) -> Index:
     """Read the index at the end of a bag, and nothing else but the file's header."""
-    if _read(source, 0, len(_MAGIC)) != _MAGIC:
+    if _read(source, 0, len(MAGIC)) != MAGIC:
         raise UnreadableBag("not a version 2.0 bag")
     try:
-        header, _ = _record_at(source, len(_MAGIC), _FILE_HEADER)
+        header, _ = _record_at(source, len(MAGIC), FILE_HEADER)
         (position,) = _UINT64.unpack(header[b"index_pos"])
         (connection_count,) = _UINT32.unpack(header[b"conn_count"])
         (chunk_count,) = _UINT32.unpack(header[b"chunk_count"])
@@ -79,8 +101,8 @@ def read_index(source: pa.NativeFile) -> Index:
 
         tail = _read(source, position, source.size())
         records = list(islice(_records(tail), connection_count + chunk_count))
-        connections = [_connection(*each) for each in records if each[0][b"op"] == _CONNECTION]
-        chunks = [_chunk(*each) for each in records if each[0][b"op"] == _CHUNK_INFO]
+        connections = [_connection(*each) for each in records if each[0][b"op"] == CONNECTION]
+        chunks = [_chunk(*each) for each in records if each[0][b"op"] == CHUNK_INFO]
     except _LAYOUT_ERRORS as error:
         raise UnreadableBag("damaged index") from error
 
@@ -96,23 +118,59 @@ def read_index(source: pa.NativeFile) -> Index:
 
 def read_chunk(source: pa.NativeFile, chunk: Chunk) -> ChunkContent:
     """All messages of a chunk in stored order, provided that they agree with the index."""
+    content = open_chunk(source, chunk.position)
+    if Counter(content.messages[:, 0].tolist()) != chunk.counts:
+        raise UnreadableBag("chunk disagrees with the index")
+    return content
+
+
+def open_chunk(source: pa.NativeFile, position: int) -> ChunkContent:
     try:
-        header, packed = _record_at(source, chunk.position, _CHUNK)
+        header, packed = _record_at(source, position, CHUNK)
         (size,) = _UINT32.unpack(header[b"size"])
-        data = _decompress(packed, header[b"compression"], size)
-        messages = _locate_messages(data)
+        return _locate_messages(_decompress(packed, header[b"compression"], size))
     except _LAYOUT_ERRORS as error:
         raise UnreadableBag("damaged chunk") from error
-    if Counter(messages[:, 0].tolist()) != chunk.counts:
-        raise UnreadableBag("chunk disagrees with the index")
-    return ChunkContent(data, messages)
 
 
-def _locate_messages(data: bytes) -> np.ndarray:
+def read_packing(source: pa.NativeFile, chunk: Chunk) -> Packing:
+    """How a chunk is stored, from its header alone."""
+    header, start, end = _header_at(source, chunk.position)
+    if header[b"op"] != CHUNK or b"compression" not in header or len(header.get(b"size", "")) != 4:
+        raise UnreadableBag("damaged chunk")
+    compression = header[b"compression"].decode(errors="replace")
+    return Packing(compression, *_UINT32.unpack(header[b"size"]), end - start)
+
+
+def walk_records(source: pa.NativeFile) -> Iterator[tuple[bytes, int, int]]:
+    """Kind, start and end of each record from the front of a bag, without the help of its index."""
+    if _read(source, 0, len(MAGIC)) != MAGIC:
+        raise UnreadableBag("not a version 2.0 bag")
+    position = len(MAGIC)
+    while position < source.size():
+        header, _, end = _header_at(source, position)
+        if end > source.size():
+            raise UnreadableBag("cut short")
+        yield header[b"op"], position, end
+        position = end
+
+
+def _header_at(source: pa.NativeFile, position: int) -> tuple[dict, int, int]:
+    """A record's fields, and where its data starts and ends."""
+    header = _block_at(source, position)
+    fields, start = _fields(header), position + len(header) + 2 * _UINT32.size
+    if len(fields.get(b"op", b"")) != 1 or not all(b"=" in each for each in _blocks(header)):
+        raise UnreadableBag("malformed record")
+    return fields, start, start + int.from_bytes(_read(source, start - 4, 4), "little")
+
+
+def _locate_messages(data: bytes) -> ChunkContent:
     """Writers lay out all message headers alike, so one is parsed and the rest compared with it."""
     bounds = np.array([0, *_block_ends(data)])
-    ends = bounds[2::2]
-    heads, bodies = bounds[:-2:2] + _UINT32.size, bounds[1:-1:2] + _UINT32.size
+    if len(bounds) % 2 == 0:
+        raise UnreadableBag("cut short")
+    starts, ends = bounds[:-1:2], bounds[2::2]
+    heads, bodies = starts + _UINT32.size, bounds[1::2] + _UINT32.size
     # Where each record's connection and time are stored: 0 if it is no message, -1 if not known.
     places = np.full((len(ends), 2), -1)
     content, has_compared = np.frombuffer(data, np.uint8), False
@@ -136,13 +194,15 @@ def _locate_messages(data: bytes) -> np.ndarray:
     is_message = places[:, 0] > 0
     connections, times = places[is_message].T
     received = numbers[times].astype(np.int64) * SECOND + numbers[times + _UINT32.size]
-    return np.column_stack([numbers[connections], received, bodies[is_message], ends[is_message]])
+    columns = numbers[connections], received, bodies[is_message], ends[is_message]
+    others = [data[start:end] for start, end in zip(starts[~is_message], ends[~is_message])]
+    return ChunkContent(data, np.column_stack(columns), starts[is_message], others)
 
 
 def _message_fields(header: bytes) -> np.ndarray | None:
     """Where a message's header holds its connection and its time, or None for another record."""
     fields = _fields(header)
-    if fields[b"op"] != _MESSAGE:
+    if fields[b"op"] != MESSAGE:
         return None
     if (len(fields[b"conn"]), len(fields[b"time"])) != (_UINT32.size, _PAIR.size):
         raise UnreadableBag("damaged chunk")
@@ -168,7 +228,8 @@ def _connection(header: dict, data: bytes) -> tuple[int, Connection]:
     described = _fields(data)
     texts = header[b"topic"], described[b"type"], described[b"message_definition"]
     (number,) = _UINT32.unpack(header[b"conn"])
-    return number, Connection(*(text.decode(errors="replace") for text in texts))
+    md5sum = described[b"md5sum"].decode(errors="replace") if b"md5sum" in described else None
+    return number, Connection(*(text.decode(errors="replace") for text in texts), md5sum)
 
 
 def _chunk(header: dict, data: bytes) -> Chunk:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from roadreel import schemas
 from roadreel.functions.names import name_matches, parent_folder
 from roadreel.runtime import task_count
-from roadreel.sources.bag_format import UnreadableBag, read_index
+from roadreel.sources.bag_format import Index, UnreadableBag, read_index, read_packing
 from roadreel.sources.files import deal_out, is_held, open_file, total_bytes
 from roadreel.sources.span_decoder import SpanDecoder
 from roadreel.workers import arrow_schema, flat_map, map_batches
@@ -38,7 +39,7 @@ def only_bags(files: DataFrame, pattern: str = BAG_PATTERN) -> DataFrame:
 def _located(bags: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     source = "content" if is_held(bags) else "root"
     dataset = parent_folder("file_path").alias("dataset")
-    return bags.select("file_path", dataset, "size_bytes", source, *keep)
+    return bags.select("file_path", dataset, *dict.fromkeys(["size_bytes", source, *keep]))
 
 
 def _with_kept(schema: str, bags: DataFrame, keep: Sequence[str]) -> str:
@@ -51,26 +52,53 @@ def read_catalog(bags: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     A file without a usable index has no times and topics, and says why in ``problem``.
     """
     schema = _with_kept(f"{schemas.CATALOG}, problem STRING", bags, keep)
-    return flat_map(deal_out(_located(bags, keep)), _describe, schema)
+    return flat_map(deal_out(_located(bags, keep)), _catalog_row, schema)
 
 
-def _describe(file: dict) -> Iterator[dict]:
-    entry = file | {"bag_path": file["file_path"]}
+def describe_bags(indexed_bags: DataFrame) -> DataFrame:
+    """``read_catalog`` with message types, connections and compression, at a read per chunk.
+
+    A topic has the type of its lowest-numbered connection, and a file the compression of most of
+    its chunks. If a chunk's header is unreadable, compression and both byte counts are null.
+    """
+    return flat_map(deal_out(_located(indexed_bags)), _description, schemas.DESCRIPTIONS)
+
+
+def _catalog_row(file: dict) -> Iterator[dict]:
     try:
         with open_file(file) as source:
-            connections, chunks = read_index(source)
+            yield _summary(file, read_index(source))
     except UnreadableBag as problem:
-        yield entry | {"problem": str(problem)}
-        return
+        yield file | {"bag_path": file["file_path"], "problem": str(problem)}
+
 
+def _summary(file: dict, index: Index) -> dict:
     counts = Counter()
-    for chunk in chunks:
+    for chunk in index.chunks:
         for number, messages in chunk.counts.items():
-            counts[connections[number].topic] += messages
-    start = min(chunk.start_ns for chunk in chunks)
-    end = max(chunk.end_ns for chunk in chunks)
-    topics = sorted(counts.items())
-    yield entry | {"start_ns": start, "end_ns": end, "duration_ns": end - start, "topics": topics}
+            counts[index.connections[number].topic] += messages
+    start = min(chunk.start_ns for chunk in index.chunks)
+    end = max(chunk.end_ns for chunk in index.chunks)
+    times = {"start_ns": start, "end_ns": end, "duration_ns": end - start}
+    return file | times | {"bag_path": file["file_path"], "topics": sorted(counts.items())}
+
+
+def _description(file: dict) -> Iterator[dict]:
+    with open_file(file) as source:
+        index = read_index(source)
+        entry = _summary(file, index) | {"format_version": 2.0, "indexed": True}
+        with suppress(UnreadableBag):
+            names, plain, packed = zip(*[read_packing(source, chunk) for chunk in index.chunks])
+            entry["compression"] = max(set(names), key=lambda name: (names.count(name), name))
+            entry |= {"uncompressed_bytes": sum(plain), "compressed_bytes": sum(packed)}
+
+    connections, topics = [each for _, each in sorted(index.connections.items())], []
+    for topic, messages in entry["topics"]:
+        own = [each for each in connections if each.topic == topic]
+        topics.append((topic, own[0].message_type, own[0].md5sum, messages, len(own)))
+    types = list(dict.fromkeys((each.message_type, each.md5sum) for each in connections))
+    messages = sum(messages for _, messages in entry["topics"])
+    yield entry | {"messages": messages, "types": types, "topics": topics}
 
 
 def decode_bags(

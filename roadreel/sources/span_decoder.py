@@ -81,7 +81,7 @@ class SpanDecoder:
                 if not seqs or layouts.keys().isdisjoint(chunk.counts):
                     continue
                 try:
-                    data, messages = read_chunk(source, chunk)
+                    data, messages, *_ = read_chunk(source, chunk)
                 except UnreadableBag as problem:
                     problems.append(origin | {"seq": first_seq, "problem": str(problem)})
                     continue

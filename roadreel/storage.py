@@ -74,6 +74,12 @@ class Folder:
         """How many small files a task should work on at once, to hide the storage's latency."""
         return 1 if self.uri.startswith("file:") else _REMOTE_THREADS
 
+    def require_apart_from(self, source: Folder) -> None:
+        """Fail if writing here could change the folder that a job reads."""
+        one, other = (f"{folder.uri}/".replace(":///", ":/", 1) for folder in (self, source))
+        if one.startswith(other) or other.startswith(one):
+            raise ValueError(f"the output {self.uri} and the input {source.uri} must not overlap")
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(f"{self.uri}/{name}")
 

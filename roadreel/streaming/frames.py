@@ -6,6 +6,7 @@ import logging
 import threading
 import time
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from roadreel.operators.alignment import drive_events
 from roadreel.operators.gate import DEFAULT_GATE, Gate
 from roadreel.operators.quality import REORDER_BUFFER_NS
 from roadreel.operators.recordings import pick_frames
-from roadreel.operators.sensors import filter_topics, shift_clocks
+from roadreel.operators.sensors import IDENTITY, filter_topics, shift_clocks
 from roadreel.operators.shards import assign_shards
 from roadreel.operators.training import EXPORT_KINDS, drawn_images, with_outcomes
 from roadreel.plans.export import (
@@ -26,7 +27,7 @@ from roadreel.plans.export import (
     write_shards,
 )
 from roadreel.runtime import scratch, stage
-from roadreel.schemas import INVALID_FRAMES
+from roadreel.schemas import MESSAGE_KEY
 from roadreel.sources.ledger import Grouped, Keyed, Snapshot, Table
 from roadreel.streaming import reorder
 from roadreel.streaming.arrivals import Inbox
@@ -37,9 +38,11 @@ logger = logging.getLogger(__name__)
 
 _DRIVES = Keyed(name="drives", schema=reorder.DRIVES, key=("dataset",))
 _WAITING = Grouped(name="waiting", schema=reorder.EVENTS, index=_DRIVES)
-_FRAMES = Table(name="frames", schema=reorder.RELEASED)
-_LAST_RELEASED = Snapshot(name="released", schema=reorder.RELEASED)
-_QUARANTINE = Table(name="quarantine", schema=INVALID_FRAMES)
+_FRAMES = Table(name="frames", schema=f"{reorder.RELEASED}, run STRING")
+_LAST_RELEASED = Snapshot(name="released", schema=_FRAMES.schema)
+_OUTCOMES = Table(
+    name="outcomes", schema=f"{_FRAMES.schema}, outcome STRING, error STRING, shard STRING"
+)
 
 _PUBLISHED = "published"
 
@@ -60,6 +63,15 @@ class Buffer:
 DEFAULT_BUFFER = Buffer()
 
 
+class RunReport(NamedTuple):
+    released: int
+    """The frames that the run released."""
+    waiting: int
+    """The frames that are still waiting after it."""
+    out_of_order: int
+    """Its messages that were received before one of an earlier delivery."""
+
+
 class BufferedJob(CommittingJob):
     """A job that passes the messages of an inbox through a reorder buffer per drive.
 
@@ -79,7 +91,7 @@ class BufferedJob(CommittingJob):
     ):
         super().__init__(spark, folder)
         self.inbox, self.buffer, self.gate = inbox, buffer, gate
-        self._stepping = threading.Lock()
+        self._stepping, self._run_name = threading.Lock(), None
 
     def start(self, **trigger) -> StreamingQuery:
         messages = self.inbox.deliveries().selectExpr(
@@ -91,6 +103,24 @@ class BufferedJob(CommittingJob):
             threading.Thread(target=self._finish_idle_drives, args=[query], daemon=True).start()
         return query
 
+    def catch_up(self, flush: bool = True, name: str | None = None) -> RunReport:
+        """Take what has arrived, ``finish`` all drives unless told otherwise, and return.
+
+        The frames that this releases get ``name`` as their ``run``.
+        """
+        before, self._run_name = self._totals(), name
+        self.start(availableNow=True).awaitTermination()
+        if flush:
+            self.finish()
+        released, waiting, out_of_order = self._totals()
+        report = RunReport(released - before.released, waiting, out_of_order - before.out_of_order)
+        logger.log(
+            logging.WARNING if report.waiting or report.out_of_order else logging.INFO,
+            "released %d frames; %d frames are still waiting; %d messages came out of order",
+            *report,
+        )
+        return report
+
     def finish(self, where: str = "true") -> None:
         """Release all waiting frames of the ``drives`` that meet a condition.
 
@@ -111,13 +141,9 @@ class BufferedJob(CommittingJob):
         """
         return self.ledger.read(_DRIVES)
 
-    def warn_of_loose_ends(self) -> None:
-        totals = self.drives().selectExpr("sum(waiting_frames)", "sum(out_of_order)")
-        waiting, out_of_order = totals.first()
-        if waiting:
-            logger.warning("%d frames are still waiting; flush the job to release them", waiting)
-        if out_of_order:
-            logger.warning("%d messages were delivered after ones received later", out_of_order)
+    def _totals(self) -> RunReport:
+        counts = ("latest.position", "waiting_frames", "out_of_order")
+        return RunReport(*self.drives().selectExpr([f"nvl(sum({n}), 0)" for n in counts]).first())
 
     def _choose(self, messages: DataFrame) -> DataFrame:
         return messages
@@ -138,7 +164,9 @@ class BufferedJob(CommittingJob):
         drives, flush = self.ledger.read(_DRIVES, datasets), arrivals is None
         with scratch(self.spark) as work:
             step = reorder.advance(drives, events, self.buffer.length_ns, self.gate, flush, work)
-            self.ledger.commit(label, dict(zip((self._released, _WAITING, _DRIVES), step)))
+            released = step.released.withColumn("run", F.lit(self._run_name).cast("string"))
+            changes = {self._released: released, _WAITING: step.waiting, _DRIVES: step.drives}
+            self.ledger.commit(label, changes)
 
     def _finish_idle_drives(self, query: StreamingQuery) -> None:
         try:
@@ -196,13 +224,18 @@ class ExportStream(BufferedJob):
         self._publish()
         return super().start(**trigger)
 
+    def frames(self) -> DataFrame:
+        """Every released frame with its ``outcome`` and, if it is written, its ``shard``."""
+        return self.ledger.read(_OUTCOMES)
+
     def examples(self) -> DataFrame:
         """The examples as they are read back from all shards so far."""
         return read_training_examples(shard_files(self.spark, self.records))
 
     def quarantine(self) -> DataFrame:
         """The frames that would have been written but gave no image, with the reason."""
-        return self.ledger.read(_QUARANTINE)
+        invalid = self.frames().where("outcome = 'invalid'")
+        return invalid.selectExpr(*IDENTITY, "error AS reason")
 
     def _choose(self, messages: DataFrame) -> DataFrame:
         chosen = filter_topics(messages, self.options.topics)
@@ -221,10 +254,10 @@ class ExportStream(BufferedJob):
         with scratch(self.spark) as work:
             images = drawn_images(released, "kept", source, sampling)
             frames = stage(with_outcomes(released, images, sampling), work)
-            written, others = (frames.where(f"outcome {test} 'written'") for test in ("=", "!="))
-            laid_out = assign_shards(written, self.options.shard_size, series=f"{label}-")
-            frames = stage(laid_out.unionByName(others, allowMissingColumns=True), work)
+            written = frames.where("outcome = 'written'").select(*IDENTITY, "split")
+            places = assign_shards(written, self.options.shard_size, series=f"{label}-")
+            places = places.select(*MESSAGE_KEY, "shard", "record_index", "shard_records")
+            frames = stage(frames.join(places, list(MESSAGE_KEY), "left"), work)
             shard_count = frames.where("record_index = 0").count()
             write_shards(frames, shard_count, source, self.records, self.options)
-            invalid = frames.where("outcome = 'invalid'").withColumnRenamed("error", "reason")
-            self.ledger.commit(_PUBLISHED, {_QUARANTINE: invalid})
+            self.ledger.commit(_PUBLISHED, {_OUTCOMES: frames})

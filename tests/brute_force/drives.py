@@ -150,14 +150,17 @@ def _align_drive(messages: list[dict], buffer_ns: float) -> list[dict]:
         columns |= {"run_length": run_length, "kept": run_length > 10}
         released.append(frame | columns | {"position": len(released) + 1})
 
-    for message in messages if buffer_ns == math.inf else sorted(messages, key=ARRIVAL_ORDER):
-        waiting[kind_of(message["topic"])].append(message)
-        if kind_of(message["topic"]) == "camera":
-            mark = max(mark, message["stamp_ns"])
-            for frame in take("camera", mark - buffer_ns):
-                release(frame, mark_ns=mark, late=frame is message)
-    for frame in take("camera", math.inf):
-        release(frame, mark_ns=None, late=False)
+    # Messages may name the ``run`` that delivers them. Each run ends by releasing all frames.
+    for run in sorted({message.get("run", "") for message in messages}):
+        arrivals = [message for message in messages if message.get("run", "") == run]
+        for message in arrivals if buffer_ns == math.inf else sorted(arrivals, key=ARRIVAL_ORDER):
+            waiting[kind_of(message["topic"])].append(message)
+            if kind_of(message["topic"]) == "camera":
+                mark = max(mark, message["stamp_ns"])
+                for frame in take("camera", mark - buffer_ns):
+                    release(frame, mark_ns=mark, late=frame is message)
+        for frame in take("camera", math.inf):
+            release(frame, mark_ns=None, late=False)
     return released
 
 

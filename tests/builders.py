@@ -1,6 +1,7 @@
 """Made-up messages, images, bags and shards, built without the library's own writers."""
 
 import bz2
+import hashlib
 import struct
 import zlib
 from collections import Counter
@@ -220,7 +221,10 @@ def bag(*chunks: list[dict], compression: str = "none", spoiled: int | None = No
         content, counts = b"", Counter()
         for message in messages:
             text, payload = _definition_and_payload(message)
-            conn = connections.setdefault((message["topic"], text), len(connections))
+            if (key := (message["topic"], text)) not in connections:
+                connections[key] = len(connections)
+                content += _connection_record(*key, connections[key])
+            conn = connections[key]
             stamp = _time(message["stamp_ns"])
             header = bytes(4) + stamp + sized(message.get("frame_id", "").encode())
             content += _bag_record(2, header + payload, conn=conn, time=stamp)
@@ -243,18 +247,16 @@ def bag(*chunks: list[dict], compression: str = "none", spoiled: int | None = No
         packed = bytes(byte ^ 0x5A for byte in packed) if number == spoiled else packed
         body += _bag_record(5, packed, compression=compression.encode(), size=len(content))
 
-    index = b"".join(
-        _bag_record(
-            7,
-            _named(type=b"test_msgs/Message", message_definition=text.encode()),
-            conn=conn,
-            topic=topic.encode(),
-        )
-        for (topic, text), conn in connections.items()
-    )
+    index = b"".join(_connection_record(*key, conn) for key, conn in connections.items())
     return _bag_head(start + len(body), len(connections), len(chunks)) + body + index + chunk_infos
 
 
+def _connection_record(topic: str, text: str, conn: int) -> bytes:
+    md5sum = hashlib.md5(text.encode()).hexdigest().encode()
+    described = _named(type=b"test_msgs/Message", md5sum=md5sum, message_definition=text.encode())
+    return _bag_record(7, described, conn=conn, topic=topic.encode())
+
+
 def without_index(content: bytes) -> bytes:
     head = _bag_head(0, 0, 0)
     return head + content[len(head) :]

@@ -69,10 +69,16 @@ def test_each_admitted_bag_has_an_info_file(written, output):
     infos = {path: text for path, text in files_below(output).items() if path.endswith(".yaml")}
     stems = ["root", "_swapped/.hidden", f"{DRIVE}/a", f"{DRIVE}/b.1", f"{DRIVE}/c"]
     assert set(infos) == {f"{stem}.yaml" for stem in stems}
-    assert yaml.safe_load(infos[f"{DRIVE}/c.yaml"]) == {
-        **{"path": f"{DRIVE}/c.bag", "size": len(odd_corpus.bag_tree()[f"{DRIVE}/c.bag"])},
-        **{"start": build.EPOCH_NS + 9, "end": build.EPOCH_NS + 9, "duration": 0},
-        "topics": [{"topic": build.OLD_GPS, "messages": 1}],
+    info = yaml.safe_load(infos[f"{DRIVE}/c.yaml"])
+    content = odd_corpus.bag_tree()[f"{DRIVE}/c.bag"]
+    kind = {"type": "test_msgs/Message", "md5": content.split(b"md5sum=")[1][:32].decode()}
+    chunk_bytes = int.from_bytes(content.split(b"size=")[1][:4], "little")
+    assert info == {
+        **{"path": f"{DRIVE}/c.bag", "version": 2.0, "size": len(content), "indexed": True},
+        **{"start": build.EPOCH_NS + 9, "end": build.EPOCH_NS + 9, "duration": 0, "messages": 1},
+        **{"compression": "none", "uncompressed": chunk_bytes, "compressed": chunk_bytes},
+        "types": [kind],
+        "topics": [{"topic": build.OLD_GPS, **kind, "messages": 1, "connections": 1}],
     }
 
 
