@@ -14,6 +14,8 @@ import numpy as np
 
 # Names, paths and words add at least this much to the battery's statistic with each character.
 _STRUCTURE_PER_CHARACTER = 1.0
+# A random string of any length hardly ever exceeds this, but long encoded prose does.
+_PLAINLY_ORDERED = 80
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,8 @@ class Encoding:
         by a cube root (Abdel-Aty 1954). A short string can never get a small p-value.
         """
         statistic, freedom = map(sum, zip(*self.battery(token).values()))
+        if statistic > _PLAINLY_ORDERED:
+            return 1.0
         shift = _STRUCTURE_PER_CHARACTER * len(token)
         variance = 2 * (freedom + 2 * shift) / (9 * (freedom + shift) ** 2)
         normal = ((statistic / (freedom + shift)) ** (1 / 3) - 1 + variance) / sqrt(variance)

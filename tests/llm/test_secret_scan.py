@@ -3,6 +3,7 @@
 Every credential in this file is made up for the test.
 """
 
+import base64
 import random
 import re
 from hashlib import sha256
@@ -74,6 +75,12 @@ def test_each_test_catches_its_kind_of_order(token, test):
     assert statistic > 15 + freedom
 
 
+def test_length_makes_random_bytes_certain_but_not_encoded_prose():
+    contents = random.Random(0).randbytes(900), corpora.prose(200, 0).encode()[:900]
+    noise, prose = (ENCODINGS[-2].p_value(base64.b64encode(each).decode()) for each in contents)
+    assert noise < 1e-50 and prose == 1
+
+
 def test_random_strings_are_found_among_look_alikes_with_few_false_alarms(spark):
     draw = random.Random(1)
     keys = {"".join(draw.choices(each.alphabet, k=draw.randint(32, 60))) for each in ENCODINGS * 40}
