@@ -27,8 +27,8 @@ SYMBOL = np.dtype("<u2")
 Screen = Callable[[pa.StructArray, np.ndarray, np.ndarray], np.ndarray]
 
 _PAIRS_AT_ONCE = 1 << 13
-# Hot keys are looked for among so many items per task.
-_SCOUTS_PER_TASK = 16
+# Hot keys are looked for in a sample that is just large enough to hold each about so often.
+_SIGHTINGS = 24
 
 
 @dataclass(frozen=True)
@@ -155,10 +155,10 @@ class HammingJoin:
 
         They only steer the shuffle. Each is seen twice here, so it is known to be shared.
         """
-        tasks = task_count(items.sparkSession)
-        stride = max(1, items.count() // (tasks * _SCOUTS_PER_TASK))
+        hot_share = min(1, len(self.probes) / (8 * task_count(items.sparkSession)))
+        stride = max(1, int(items.count() * hot_share / _SIGHTINGS))
         scouts = items.where(F.pmod(F.xxhash64("id"), F.lit(stride)) == 0)
-        least = max(2, scouts.count() * len(self.probes) / (8 * tasks))
+        least = max(2, scouts.count() * hot_share)
         counts = self._keyed(scouts).groupBy("key").count()
         return counts.where(F.col("count") >= least).selectExpr("key", "true AS hot")
 
