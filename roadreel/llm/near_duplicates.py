@@ -3,7 +3,8 @@
 Signatures follow Li and König (2010), "b-Bit Minwise Hashing". The job has these steps:
 
 1. One pass sketches each text. Documents with the same shingle set become one *class*.
-2. The classes' signatures are put into the buckets of a ``HammingJoin``.
+2. The classes' signatures are put into the buckets of a ``HammingJoin``. Classes that share a
+   bucket but have too many shingles of their own to be similar to any other leave here.
 3. Each class is compared with the *hubs* of its buckets, the members that share the most buckets
    with others. The original of a group of near copies is such a hub, and unites it in linear time.
 4. The join then finds all remaining pairs within its radius that are not in one group yet. Those
@@ -40,7 +41,6 @@ _BLOCK_BYTES = 1 << 20
 _LEAST_TEXT_BYTES = _BLOCK_BYTES // 512
 
 _ROW_KEY = ["doc_id", "text_hash"]
-_BOUNDS = "size BIGINT, parity BINARY"
 
 
 @dataclass(frozen=True)
@@ -169,8 +169,9 @@ def _groups(rows: DataFrame, minhash: MinHash) -> DataFrame:
         sketches = stage(_sketch(rows, minhash), folder)
         classes = stage(
             sketches.where("set_hash IS NOT NULL")
+            .withColumnRenamed("n_shingles", "size")
             .groupBy("set_hash")
-            .agg(F.expr("min(struct(doc_id, text_hash, n_bytes, signature)) AS first"))
+            .agg(F.expr("min(struct(doc_id, text_hash, n_bytes, size, signature)) AS first"))
             .selectExpr("monotonically_increasing_id() AS id", "set_hash", "first.*"),
             folder,
         )
@@ -208,37 +209,64 @@ def _linked_classes(
 ) -> DataFrame:
     """``id`` and ``label`` of each class that is linked to a lesser one, directly or not."""
     buckets = stage(minhash.join.shared_buckets(classes), folder)
-    ranked = buckets.withColumn("shared", F.count("*").over(Window.partitionBy("id")))
-    hubs = stage(ranked.groupBy("key").agg(F.expr("min(struct(-shared, id)).id AS hub")), folder)
+    texts = _with_texts(stage(classes.join(buckets, "id", "semi"), folder), rows)
+    texts = stage(_without_loners(stage(texts, folder), minhash), folder)
+
+    buckets = buckets.join(texts.select("id").hint("merge"), "id", "semi")
+    shared = F.count("*").over(Window.partitionBy("id"))
+    buckets = stage(buckets.withColumn("shared", shared), folder)
+    hubs = stage(buckets.groupBy("key").agg(F.expr("min(struct(-shared, id)).id AS hub")), folder)
     stars = stage(buckets.join(hubs, "key").groupBy("hub", "id").count(), folder)
-    suspects = stage(_with_texts(_in_blocks(stars, classes, folder), rows, minhash), folder)
-    items = suspects.drop("text")
+    items = stage(_in_blocks(stars, texts.drop("text"), folder), folder)
 
     to_hubs = minhash.join.pairs_among(stars.where("hub != id").drop("count"), items.drop("parity"))
-    groups = connected_components(_confirm(to_hubs, suspects, minhash)).toDF("id", "label")
+    groups = connected_components(_confirm(to_hubs, texts, minhash)).toDF("id", "label")
     labelled = buckets.join(groups, "id", "left").selectExpr("key", "id", "nvl(label, id) AS label")
     remaining = minhash.join.pairs_across(stage(labelled, folder), items, minhash.may_be_similar)
-    links = groups.union(_confirm(remaining, suspects, minhash))
+    links = groups.union(_confirm(remaining, texts, minhash))
     return connected_components(links).toDF("id", "label")
 
 
-def _in_blocks(stars: DataFrame, classes: DataFrame, folder: Folder) -> DataFrame:
-    """The classes that share a bucket, each in a ``block`` of bounded size with likely peers."""
+def _with_texts(classes: DataFrame, rows: DataFrame) -> DataFrame:
+    wanted = broadcast_if_small(classes.select(*_ROW_KEY, "id"))
+    texts = rows.join(wanted, _ROW_KEY).select("id", batches.text_of("text").alias("text"))
+    described = classes.select("id", "n_bytes", "size", "signature")
+    return texts.dropDuplicates(["id"]).join(described, "id")
+
+
+def _without_loners(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The texts that share enough shingles with all others together, each with its ``parity`` map.
+
+    Without this, all texts that hold one common passage would be compared with each other.
+    """
+
+    def shingles(batch: pa.Array) -> list[list[np.ndarray]]:
+        return [[each.view(np.int64) for each in minhash.shingle_sets(batch)]]
+
+    def bounds(batch: pa.Array) -> list[list[bytes]]:
+        return [list(map(_parity_map, minhash.shingle_sets(batch)))]
+
+    own = (
+        batches.with_computed(texts, F.col("text"), shingles, "shingles ARRAY<BIGINT>")
+        .select("id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.expr("IF(min(id) = max(id), min(id), NULL) AS id"))
+        .groupBy("id")
+        .agg(F.count("*").alias("own"))
+    )
+    enough = F.expr("size - nvl(own, 0)") >= F.col("size") * minhash.threshold - 1e-6
+    sociable = texts.join(own, "id", "left").where(enough).drop("own")
+    return batches.with_computed(sociable, F.col("text"), bounds, "parity BINARY")
+
+
+def _in_blocks(stars: DataFrame, items: DataFrame, folder: Folder) -> DataFrame:
+    """Put each item into a ``block`` of bounded size with its likely peers."""
     homes = stars.groupBy("id").agg(F.expr("max(struct(count, hub)).hub AS home"))
-    homes = stage(homes.join(classes, "id").drop("set_hash"), folder)
+    homes = stage(homes.join(items, "id"), folder)
     blocks = f"ceil(sum(greatest(n_bytes, {_LEAST_TEXT_BYTES})) / {_BLOCK_BYTES}) AS blocks"
     sizes = stage(homes.groupBy("home").agg(F.expr(blocks)).where("blocks > 1"), folder)
     block = F.expr("xxhash64(home, pmod(hash(id), nvl(blocks, 1)))").alias("block")
-    return homes.join(sizes, "home", "left").select("id", *_ROW_KEY, "signature", block)
-
-
-def _with_texts(suspects: DataFrame, rows: DataFrame, minhash: MinHash) -> DataFrame:
-    def describe(texts: pa.Array) -> list[tuple]:
-        return list(zip(*((len(each), _parity_map(each)) for each in minhash.shingle_sets(texts))))
-
-    texts = rows.drop("row").join(broadcast_if_small(suspects.select(_ROW_KEY)), _ROW_KEY, "semi")
-    joined = suspects.join(texts.distinct(), _ROW_KEY).drop(*_ROW_KEY)
-    return batches.with_computed(joined, batches.text_of("text"), describe, _BOUNDS)
+    return homes.join(sizes, "home", "left").select("id", "signature", "size", "parity", block)
 
 
 def _parity_map(shingles: np.ndarray) -> bytes:
@@ -256,7 +284,7 @@ def _differing_bits(one: bytes, other: bytes) -> int:
     return difference.bit_count()
 
 
-def _confirm(pairs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
+def _confirm(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Enough of the truly similar ``pairs`` to connect all that they connect.
 
     Pairs are gathered by their two blocks, so a text travels once per tile and not once per pair.
@@ -272,7 +300,6 @@ def _confirm(pairs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFra
                 if links := list(_spanning_links(tiles[part].flatten(), minhash)):
                     yield batches.record_batch(list(zip(*links)), schema)
 
-    member = F.struct("id", "partners", batches.text_of("text").alias("text"))
     tiles = (
         pairs.selectExpr(
             "xxhash64(least(a.block, b.block), greatest(a.block, b.block)) AS tile",
@@ -280,9 +307,9 @@ def _confirm(pairs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFra
         )
         .groupBy("tile", "id")
         .agg(F.collect_list("partner").alias("partners"))
-        .join(suspects.select("id", "text"), "id")
+        .join(texts.select("id", "text"), "id")
         .groupBy("tile")
-        .agg(F.collect_list(member).alias("members"))
+        .agg(F.collect_list(F.struct("id", "partners", "text")).alias("members"))
     )
     return map_batches(tiles, confirm, columns)
 

@@ -81,6 +81,17 @@ def test_the_parity_bound_keeps_all_similar_pairs_and_few_others():
     assert similar.any() and passed[similar].all() and passed[~similar].mean() < 0.05
 
 
+def test_a_common_passage_keeps_only_texts_that_could_be_similar(spark):
+    own_words = {1: 0, 2: 15, 3: 16, 4: 300}
+    rows = [
+        (number, f"{corpora.prose(89, 0)} {corpora.prose(own, number)}", 85 + own)
+        for number, own in own_words.items()
+    ]
+    texts = spark.createDataFrame(rows, "id BIGINT, text STRING, size BIGINT")
+    sociable = near_duplicates._without_loners(texts, MinHash(threshold=0.85))
+    assert sorted(row.id for row in sociable.collect()) == [1, 2]
+
+
 def test_the_query_matches_its_sql(spark, small_corpus):
     expected = corpora.sql_rows(queries.NEAR_DUPLICATE_COMPONENTS_SQL, small_corpus)
     assert not all(row["kept"] for row in expected)
