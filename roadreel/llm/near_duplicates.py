@@ -36,9 +36,9 @@ from roadreel.storage import Folder
 from roadreel.workers import arrow_schema, map_batches, values_of
 
 _SHINGLES_AT_ONCE = 1024
-# Texts are confirmed in blocks of about this many bytes, and of about 512 texts at most.
-_BLOCK_BYTES = 1 << 20
-_LEAST_TEXT_BYTES = _BLOCK_BYTES // 512
+# Texts are confirmed in blocks of about this many bytes, and of about 64 texts at most.
+_BLOCK_BYTES = 1 << 18
+_LEAST_TEXT_BYTES = _BLOCK_BYTES // 64
 
 _ROW_KEY = ["doc_id", "text_hash"]
 
