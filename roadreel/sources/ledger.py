@@ -152,9 +152,12 @@ class Ledger:
         return layers
 
     def _log(self) -> list[dict]:
-        while self.folder.exists(path := _entry_path(len(self._entries))):
-            self._entries.append(json.loads(self.folder.read(path)))
-        return self._entries
+        # Several threads may read at once, so each extends a list of its own.
+        entries = list(self._entries)
+        while self.folder.exists(path := _entry_path(len(entries))):
+            entries.append(json.loads(self.folder.read(path)))
+        self._entries = entries
+        return entries
 
 
 def _entry_path(number: int) -> str:
