@@ -49,7 +49,7 @@ class MergeTransducer:
     A move is worked out when it is first taken. Beyond ``max_moves`` all are forgotten.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_moves: int = 600_000):
+    def __init__(self, ranks: dict[bytes, int], max_moves: int = 280_000):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must have a token for every byte")
         self._ranks, self._max_moves = ranks, max_moves

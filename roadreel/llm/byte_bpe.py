@@ -20,7 +20,8 @@ from roadreel.llm.words import WordMemo, Words
 # signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_WORDS = 500_000
+# With the transducer's moves, these keep what a worker remembers to about 130 MB.
+_REMEMBERED_WORDS = 200_000
 _IDS_AT_ONCE = 1 << 16
 
 _BYTES = np.arange(256)
@@ -34,7 +35,7 @@ def encode(docs: DataFrame, ranks_file: str | os.PathLike, text_col: str = "text
     """Add ``ids``: each match of ``SPLIT_PATTERN`` encoded by the ranks, without special tokens.
 
     ``ranks_file`` has a token in Base64 and its rank on each line. A null or empty text gets no
-    ids.
+    ids. What counts as a letter follows the Unicode version of the ``regex`` package.
     """
     vocabulary = Vocabulary.read(ranks_file)
 
