@@ -27,8 +27,8 @@ _MAX_SPANS_PER_FILE = 1024
 _SPANS_PER_TASK = 8
 _MIN_SPAN_BYTES = 8 << 20
 
-# Chosen messages are fetched by stretches of so many positions in their file.
-_SPAN_MESSAGES = 8192
+# A span of chosen messages lists their positions, and so must not have too many.
+_MAX_SPAN_MESSAGES = 1 << 16
 
 
 def only_bags(files: DataFrame, pattern: str = BAG_PATTERN) -> DataFrame:
@@ -120,13 +120,21 @@ def decode_bags(
 
 
 def fetch_messages(bags: DataFrame, keys: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The messages with the given ``bag_path`` and ``seq``, from only the chunks that hold one."""
+    """The messages with the given ``bag_path`` and ``seq``, from only the chunks that hold one.
+
+    ``bags`` need their catalog's ``topics``, which tell how many messages make a span.
+    """
+    tasks, span_bytes = _tasks_and_span_bytes(bags, SPAN_BYTES)
+    messages = "aggregate(topics.messages, 0L, (total, count) -> total + count)"
+    length = F.expr(f"least(ceil({span_bytes} / size_bytes * {messages}), {_MAX_SPAN_MESSAGES})")
+    files = _located(bags.withColumn("length", length), [*keep, "length"])
     spans = (
-        keys.groupBy(F.col("bag_path").alias("file_path"), F.expr(f"seq div {_SPAN_MESSAGES}"))
+        keys.selectExpr("bag_path AS file_path", "seq")
+        .join(files, "file_path")
+        .groupBy(*files.columns, F.expr("seq div length"))
         .agg(F.sort_array(F.collect_list("seq")).alias("seqs"))
-        .select("file_path", "seqs")
-        .join(_located(bags, keep), "file_path")
-        .repartition(task_count(bags.sparkSession, total_bytes(bags)), "file_path", "seqs")
+        .select(*files.columns, "seqs")
+        .repartition(tasks)
     )
     return readable_messages(_decode(spans, (), keep, images=True))
 
@@ -139,14 +147,19 @@ def _decode(
     return map_batches(spans, decoder.decode, schema)
 
 
+def _tasks_and_span_bytes(bags: DataFrame, span_bytes: int) -> tuple[int, str]:
+    """How many tasks should read the bags, and SQL for the length of each file's spans."""
+    size_bytes = total_bytes(bags)
+    tasks = task_count(bags.sparkSession, size_bytes)
+    span_bytes = min(span_bytes, max(size_bytes // (tasks * _SPANS_PER_TASK), _MIN_SPAN_BYTES))
+    return tasks, f"greatest({span_bytes}, size_bytes div {_MAX_SPANS_PER_FILE})"
+
+
 def _spans(bags: DataFrame, span_bytes: int) -> DataFrame:
     """Cut files into byte ranges and deal these out in path order, which keeps drives together."""
     if is_held(bags):
         return bags.selectExpr("*", "0 AS span_start", "size_bytes + 1 AS span_bytes")
-    size_bytes = total_bytes(bags)
-    tasks = task_count(bags.sparkSession, size_bytes)
-    span_bytes = min(span_bytes, max(size_bytes // (tasks * _SPANS_PER_TASK), _MIN_SPAN_BYTES))
-    length = f"greatest({span_bytes}, size_bytes div {_MAX_SPANS_PER_FILE})"
+    tasks, length = _tasks_and_span_bytes(bags, span_bytes)
     return (
         bags.selectExpr("*", f"{length} AS span_bytes")
         .selectExpr("*", "explode(sequence(0L, size_bytes, span_bytes)) AS span_start")
