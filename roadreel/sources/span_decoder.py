@@ -78,17 +78,19 @@ class SpanDecoder:
             for chunk in chunks:
                 first_seq, next_seq = next_seq, next_seq + chunk.counts.total()
                 seqs = _seqs_in_span(span, chunk, first_seq, next_seq)
-                if not seqs or layouts.keys().isdisjoint(chunk.counts):
+                # A chunk that the index calls empty is opened, since the index may be wrong.
+                if seqs is None or (chunk.counts and layouts.keys().isdisjoint(chunk.counts)):
                     continue
                 try:
                     data, messages, *_ = read_chunk(source, chunk)
                 except UnreadableBag as problem:
                     problems.append(origin | {"seq": first_seq, "problem": str(problem)})
                     continue
-                seqs = np.array(seqs)
+                seqs = np.array(seqs, np.int64)
                 messages = np.column_stack([messages[seqs - first_seq], seqs])
                 messages[:, 0] = layout_of[numbers.searchsorted(messages[:, 0])]
-                yield _Fetched(origin, data, messages[messages[:, 0] >= 0])
+                if len(messages):
+                    yield _Fetched(origin, data, messages[messages[:, 0] >= 0])
 
     def _decode_chunks(self, chunks: list[_Fetched]) -> pa.RecordBatch:
         buffer = b"".join([*(chunk.data for chunk in chunks), PADDING])
@@ -143,8 +145,9 @@ class SpanDecoder:
         return batch if chosen.all() else batch.filter(chosen)
 
 
-def _seqs_in_span(span: dict, chunk: Chunk, first_seq: int, next_seq: int) -> Sequence[int]:
+def _seqs_in_span(span: dict, chunk: Chunk, first_seq: int, next_seq: int) -> Sequence[int] | None:
+    """The positions that a span takes from a chunk, or None if the chunk is not its business."""
     if (seqs := span.get("seqs")) is not None:
-        return seqs[bisect_left(seqs, first_seq) : bisect_left(seqs, next_seq)]
+        return seqs[bisect_left(seqs, first_seq) : bisect_left(seqs, next_seq)] or None
     offset = min(chunk.position, span["size_bytes"]) - span["span_start"]
-    return range(first_seq, next_seq) if 0 <= offset < span["span_bytes"] else []
+    return range(first_seq, next_seq) if 0 <= offset < span["span_bytes"] else None
