@@ -8,7 +8,7 @@ length. Instead the text is first dealt out so that equal windows always meet in
    given a bucket, named after the first page of the corpus that holds it. A window with any
    other anchor cannot repeat, and goes no further.
 3. Runs of windows with one bucket are cut out as segments, so a passage travels in one piece.
-   Exact copies are combined before the shuffle, and crowded buckets are divided by longer anchors.
+   Exact copies are combined before the shuffle, and crowded buckets are divided by anchor.
 4. Each task builds the Burrows-Wheeler transforms of its shards of segments, merges them (see
    ``bwt``) and reads the repeated intervals off the common prefixes.
 5. The verdicts return to their blocks.
@@ -73,7 +73,7 @@ def remove_repeats(
     with scratch(docs.sparkSession) as folder:
         shared = _shared_anchors(blocks, length, anchor_sizes[0])
         cut = stage(_cut_blocks(blocks, shared, length, anchor_sizes[0]), folder)
-        cut = _without_crowds(cut, length, anchor_sizes[1:], 4 * merge_bytes, folder)
+        cut = _without_crowds(cut, length, anchor_sizes, 4 * merge_bytes, folder)
         merged = _merge_buckets(cut.where("bucket IS NOT NULL"), length, merge_bytes, shard_bytes)
         verdicts = stage(merged.union(cut.where("bucket IS NULL")).select("block", "start", "end"))
     return _apply(blocks, verdicts)
@@ -171,9 +171,11 @@ def _cut_blocks(blocks: DataFrame, shared: DataFrame, length: int, anchor_bytes:
 def _without_crowds(
     cut: DataFrame, length: int, anchor_sizes: list[int], limit: int, folder: Folder
 ) -> DataFrame:
-    """Cut the segments of buckets above ``limit`` bytes again, with a bucket per longer anchor.
+    """Cut the segments of buckets above ``limit`` bytes again, with a bucket per anchor.
 
-    The last anchor is the whole window, and equal windows are combined, so nothing stays crowded.
+    Most crowds are pages that happen to be the first with many common anchors, and dissolve at
+    once. Only what stays crowded gets longer anchors, which cut it finer. The last anchor is the
+    whole window, and equal windows are combined.
     """
     settled = []
     for anchor_bytes in anchor_sizes:
