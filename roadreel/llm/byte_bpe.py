@@ -8,8 +8,10 @@ from functools import cached_property, lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import Split
 
 from roadreel.llm import batches
 from roadreel.llm.automata import ID_BYTES, MergeTransducer, Utf8Stream
@@ -35,7 +37,7 @@ def encode(docs: DataFrame, ranks_file: str | os.PathLike, text_col: str = "text
     """Add ``ids``: each match of ``SPLIT_PATTERN`` encoded by the ranks, without special tokens.
 
     ``ranks_file`` has a token in Base64 and its rank on each line. A null or empty text gets no
-    ids. What counts as a letter follows the Unicode version of the ``regex`` package.
+    ids. Letters and digits are those of the Tokenizers library's Unicode version.
     """
     vocabulary = Vocabulary.read(ranks_file)
 
@@ -75,7 +77,8 @@ class _Codec:
     def __init__(self, vocabulary: Vocabulary):
         lines = map(bytes.split, filter(None, vocabulary.content.splitlines()))
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._pattern = regex.compile(SPLIT_PATTERN)
+        self._splitter = Split(tokenizers.Regex(SPLIT_PATTERN), "isolated")
         self._memo = WordMemo(self._transduce, _REMEMBERED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -104,6 +107,14 @@ class _Codec:
         for word in words:
             yield b"".join([self._transducer.encode(piece.encode()) for piece in self._split(word)])
 
+    def _split(self, word: str) -> list[str]:
+        """The matches of the pattern. ``regex`` is faster, but knows letters that tokenizers do not
+        know yet. Python does not know those either, and so takes them for unprintable.
+        """
+        if word.isascii() or "".join(word.split()).isprintable():
+            return self._pattern.findall(word)
+        return [piece for piece, _ in self._splitter.pre_tokenize_str(word)]
+
     @cached_property
     def _transducer(self) -> MergeTransducer:
         return MergeTransducer(self._ranks)

@@ -3,9 +3,11 @@
 import base64
 import random
 import struct
+import sys
 from hashlib import sha256
 
 import pyarrow as pa
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -52,6 +54,18 @@ def test_any_mix_of_spaces_and_signs_is_split_like_by_the_pattern(texts):
     assert encoded == [LIBRARY.encode_ordinary(text) for text in texts]
 
 
+def test_recent_characters_are_letters_and_digits_only_if_the_library_says_so():
+    recent = [
+        character
+        for character in map(chr, range(sys.maxunicode + 1))
+        if not character.isalnum() and regex.match(r"[\p{L}\p{N}]", character)
+    ]
+    # A contraction is a piece of its own after a letter or digit, but not after another sign.
+    texts = [f"{character}'s" for character in recent]
+    encoded = byte_bpe._codec(VOCABULARY).encode(pa.array(texts, pa.string())).to_pylist()
+    assert [text for text, ids in zip(texts, encoded) if ids != LIBRARY.encode_ordinary(text)] == []
+
+
 @given(
     st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=25),
     st.lists(st.text("abc", min_size=1, max_size=40), max_size=8),
