@@ -7,7 +7,7 @@ about equal bytes, and only their lengths leave the Python worker. Nothing is sh
 import os
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache, partial
 from itertools import chain
 
@@ -25,6 +25,8 @@ _SAFE_SPACE = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
 # A token that goes on across a space, which vocabularies write as U+2581 or U+0120.
 _SPANS_A_SPACE = re.compile(r"[A-Za-z0-9][ ▁Ġ]")
 _PROBE = "One two, 3 4 5.\n  Über naïve 語 x  y\tit's 12 end "
+# A normaliser's rules reach no further than this many characters.
+_NORMALISER_REACH = 8
 
 
 def count_tokens(
@@ -37,23 +39,56 @@ def count_tokens(
     """Add ``n_bytes`` and ``n_tokens``, as the tokenizer's library counts them on the whole text.
 
     ``tokenizer_file`` is a SentencePiece ``.model`` or a Tokenizers ``.json``. No begin or end
-    tokens are added. A null or empty text has 0 of both. A stretch without a safe boundary is
-    encoded in one piece, and so is every text if the tokenizer has no such boundaries.
+    tokens are added. A null or empty text has 0 of both.
+
+    Texts are cut at spaces between words, into pieces of about ``piece_chars``. For SentencePiece,
+    a stretch without such spaces, as in Chinese or Base64, is cut between two characters that no
+    token joins. What has no safe boundary at all is encoded in one piece.
     """
+    if piece_chars < 1:
+        raise ValueError(f"piece_chars must be positive, but is {piece_chars}")
     vocabulary = Vocabulary.read(tokenizer_file)
 
     def count(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encoder = _encoder(vocabulary)
-        by_text = [list(encoder.pieces(text, piece_chars)) for text in values_of(texts)]
-        pieces = list(chain.from_iterable(by_text))
+        by_text = [list(encoder.terms(text, piece_chars)) for text in values_of(texts)]
+        pieces, signs = map(list, zip(*chain.from_iterable(by_text)))
         batches = even_slices(offsets_of(pa.array(pieces, pa.large_string())), batch_bytes)
         lengths = [len(ids) for batch in batches for ids in encoder.encode(pieces[batch])]
-        totals = offsets_from(lengths)[offsets_from([len(parts) for parts in by_text])]
+        totals = offsets_from(np.multiply(lengths, signs))[offsets_from(list(map(len, by_text)))]
         return np.diff(offsets_of(texts)), np.diff(totals)
 
     return with_computed(docs, text_of(text_col), count, "n_bytes BIGINT, n_tokens BIGINT")
 
 
+class _Seams:
+    """The places in a text that no token of a SentencePiece model can reach across."""
+
+    def __init__(self, model: sentencepiece.SentencePieceProcessor, tokens: list[str]):
+        self._model = model
+        self._joined = {token[at : at + 2] for token in tokens for at in range(len(token) - 1)}
+
+    def every(self, text: str, chars: int) -> Iterator[int]:
+        """Such places, at least ``chars`` from each other and from both ends of the text."""
+        at = chars
+        while at <= len(text) - chars:
+            if text[at - 1 : at + 1] not in self._joined and self._is_read_as_written(text, at):
+                yield at
+                at += chars
+            else:
+                at += 1
+
+    def _is_read_as_written(self, text: str, at: int) -> bool:
+        """Spaces are rewritten, unknown characters fused, and others may be normalised."""
+        pair = text[at - 1 : at + 1]
+        around = text[max(0, at - _NORMALISER_REACH) : at + _NORMALISER_REACH]
+        return (
+            {" ", "▁"}.isdisjoint(pair)
+            and self._model.normalize(around).endswith(around.replace(" ", "▁"))
+            and self._model.unk_id() not in self._model.encode(pair)
+        )
+
+
 @dataclass(frozen=True)
 class _Encoder:
     """At a cut, ``skip`` is 1 to drop the space, because the tokenizer puts one before each text
@@ -62,6 +97,7 @@ class _Encoder:
 
     encode: Callable[[list[str]], list[list[int]]]
     skip: int | None
+    seams: _Seams | None = None
 
     @classmethod
     def probing(cls, encode: Callable, tokens: list[str]) -> "_Encoder":
@@ -78,13 +114,28 @@ class _Encoder:
             start = space.start() + self.skip
         yield text[start:]
 
+    def terms(self, text: str, chars: int) -> Iterator[tuple[str, int]]:
+        """Strings whose counts, each with its sign, add up to the count of the text.
+
+        What follows a seam must not be read as the start of a text. So it is encoded behind the
+        character before the seam, and that character's own count is taken off.
+        """
+        for piece in self.pieces(text, chars):
+            start = 0
+            for at in self.seams.every(piece, chars) if self.seams else ():
+                yield piece[start:at], 1
+                start = at - 1
+                yield piece[start], -1
+            yield piece[start:], 1
+
 
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: Vocabulary) -> _Encoder:
     if vocabulary.name.endswith(".model"):
         model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.content)
         tokens = model.id_to_piece(list(range(len(model))))
-        return _Encoder.probing(partial(model.encode, num_threads=1), tokens)
+        encoder = _Encoder.probing(partial(model.encode, num_threads=1), tokens)
+        return replace(encoder, seams=_Seams(model, tokens))
     tokenizer = vocabulary.tokenizer()
 
     def encode(texts: list[str]) -> list[list[int]]:

@@ -1,8 +1,13 @@
 """Counts over pieces equal those of the tokenizers' libraries over whole texts."""
 
+import base64
+import random
+
 import pytest
 import sentencepiece
 import tokenizers
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from roadreel.llm import queries
 from roadreel.llm.token_counts import _encoder, count_tokens
@@ -43,6 +48,35 @@ def test_cutting_at_every_safe_boundary_changes_no_count(spark, name):
     assert_same_rows(counted, expected)
 
 
+def test_long_texts_without_spaces_between_words_are_counted_in_short_pieces(spark):
+    draw, name = random.Random(0), queries.COUNTING_TOKENIZER
+    texts = [
+        "".join(draw.choices("的一是不了人我在有他這中大來上鑫。", k=100_000)),
+        base64.b64encode(draw.randbytes(75_000)).decode(),
+        "\n".join(draw.choices(["alpha", "beta", "gamma"], k=20_000)),
+        ", ".join(draw.choices(["alpha", "beta", "gamma"], k=20_000)),
+        "\N{GRINNING FACE}" * 30_000,
+    ]
+    encoder, count = _encoder(Vocabulary.read(name)), whole_text_counter(name)
+    assert max(len(piece) for text in texts for piece, _ in encoder.terms(text, 512)) < 1100
+    counted = count_tokens(corpora.frame(spark, corpora.numbered(texts)), name)
+    assert_same_rows(counted, [{"text": text, "n_tokens": count(text)} for text in texts])
+
+
+def test_cutting_at_every_seam_changes_no_count():
+    encoder = _encoder(Vocabulary.read(queries.COUNTING_TOKENIZER))
+    parts = [*"aeht1.,=é語鑫▁ \n\t\0\N{COMBINING ACUTE ACCENT}", "  ", "<s>", "<0x0A>", "the", "ing"]
+
+    @given(st.lists(st.sampled_from(parts)).map("".join), st.integers(1, 4))
+    @settings(max_examples=1000, deadline=None, derandomize=True, database=None)
+    def check(text, chars):
+        terms = encoder.terms(text, chars)
+        total = sum(sign * len(encoder.encode([piece])[0]) for piece, sign in terms)
+        assert total == len(encoder.encode([text])[0])
+
+    check()
+
+
 def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts(spark, tmp_path):
     vocabulary = {"q": 0, " ": 1, "q ": 2, "q q": 3}
     model = tokenizers.models.BPE(vocabulary, [("q", " "), ("q ", "q")])
