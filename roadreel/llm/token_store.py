@@ -36,6 +36,7 @@ _MANIFEST = "manifest.json"
 _INDEX = "doc_id BIGINT, shard INT, offset BIGINT, size BIGINT, start BIGINT, n_tokens BIGINT"
 _DOCUMENTS = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY"
 
+_SAMPLED_IDS_PER_SHARD = 128
 _SHORT_TEXT_BYTES = 8 << 10
 _TOKENS_PER_READ = 1 << 20
 
@@ -63,12 +64,11 @@ def write_token_store(
         raise FileExistsError(f"{folder.uri} is not empty")
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), batches.text_of(text_col).alias("text")
-    ).withColumn("place", F.expr("nvl(double(doc_id), -1e30)"))
+    )
 
     total = rows.count()
     shards = max(1, min(total, task_count(spark)), -(-total // shard_docs))
-    shares = [shard / shards for shard in range(1, shards)]
-    bounds = np.array(rows.approxQuantile("place", shares, 0.1 / shards) if shares else [])
+    bounds = _shard_bounds(rows, total, shards)
     sample = _serialize(_short_texts(rows, total, sample_docs), vocabulary, end_id)
     dictionary = _train_dictionary(sample, dictionary_bytes)
     folder.write(_DICTIONARY, dictionary)
@@ -139,6 +139,23 @@ class TokenStore:
         return map_batches(by_shard.sortWithinPartitions("offset"), read, _DOCUMENTS)
 
 
+def _shard_bounds(rows: DataFrame, total: int, shards: int) -> pa.Array:
+    """The ids at which shards meet, nulls first. Spark's quantiles would round them to doubles."""
+    fraction = min(1.0, _SAMPLED_IDS_PER_SHARD * shards / max(total, 1))
+    sampled = rows.select("doc_id").sample(fraction=fraction, seed=0).toArrow()
+    ids = sampled["doc_id"].combine_chunks().sort(null_placement="at_start")
+    return ids.take(np.arange(1, shards) * len(ids) // shards)
+
+
+def _shards_of(doc_ids: pa.Array, ties: np.ndarray, bounds: pa.Array) -> np.ndarray:
+    """An id that fills several shards by itself is dealt out over them by its 32-bit ``ties``."""
+    has_id = doc_ids.is_valid().to_numpy(zero_copy_only=False)
+    ids, real_bounds = doc_ids.fill_null(0).to_numpy(), bounds.drop_null().to_numpy()
+    first = np.where(has_id, bounds.null_count + real_bounds.searchsorted(ids, "left"), 0)
+    last = bounds.null_count + np.where(has_id, real_bounds.searchsorted(ids, "right"), 0)
+    return first + ((last - first + 1) * ties >> 32)
+
+
 def _short_texts(rows: DataFrame, total: int, count: int) -> pa.Array:
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(total, 1)))
     drawn = rows.where((draw < count) & (F.octet_length("text") <= _SHORT_TEXT_BYTES))
@@ -160,7 +177,7 @@ def _train_dictionary(sample: list[bytes], size: int) -> bytes:
 
 
 def _compress(
-    rows: DataFrame, vocabulary: Vocabulary, end_id: int, dictionary: bytes, bounds: np.ndarray
+    rows: DataFrame, vocabulary: Vocabulary, end_id: int, dictionary: bytes, bounds: pa.Array
 ) -> DataFrame:
     def compress(text_batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         shared = zstandard.ZstdCompressionDict(dictionary)
@@ -168,9 +185,7 @@ def _compress(
         for batch in text_batches:
             serialized = _serialize(batch["text"], vocabulary, end_id)
             ties = np.array([crc32(ids) for ids in serialized])
-            # An id that fills several shards by itself is dealt out over them by its checksums.
-            first, last = (bounds.searchsorted(batch["place"], side) for side in ("left", "right"))
-            shards = first + ((last - first + 1) * ties >> 32)
+            shards = _shards_of(batch["doc_id"], ties, bounds)
             counts = np.array(list(map(len, serialized))) // serializer_for(vocabulary).width
             yield batch["doc_id"], shards, ties, counts, list(map(codec.compress, serialized))
 
