@@ -33,6 +33,7 @@ _LEAST_LISTS = 4
 _LEAST_SAMPLES_PER_LIST = 8
 _QUERIES_PER_TILE = 1024
 _CANDIDATES_AT_ONCE = 2048
+_PRODUCTS_AT_ONCE = 1 << 18
 _RATIOS = (*(1 + 0.02 * 1.15**step for step in range(48)), inf)
 
 
@@ -201,7 +202,7 @@ def _in_parts(routed: DataFrame, size: int) -> DataFrame:
 
 
 def _best_scores(queries: pa.StructArray, candidates: pa.StructArray, k: int) -> Iterator[tuple]:
-    """For each block of candidates, every query's ``k`` best and whatever ties with them."""
+    """For each block of candidates, every query's ``k`` best ids, however many others tie."""
     query_ids, (asking, asking_norms) = queries.field("id").to_numpy(), _scaled(queries)
     for start in range(0, len(candidates), _CANDIDATES_AT_ONCE):
         block = candidates[start : start + _CANDIDATES_AT_ONCE]
@@ -212,8 +213,13 @@ def _best_scores(queries: pa.StructArray, candidates: pa.StructArray, k: int) ->
         least = np.partition(np.where(others, cosines, -inf), -wanted)[:, -wanted, None]
         # A matrix product rounds by position, so the shortlist is scored again pair by pair.
         rows, columns = np.nonzero(others & (cosines >= least - 1e-12))
-        dots = (asking[rows] * listed[columns]).sum(axis=1)
-        yield query_ids[rows], ids[columns], dots / (asking_norms[rows] * norms[columns])
+        parts = len(rows) * listed.shape[1] // _PRODUCTS_AT_ONCE + 1
+        pairs = zip(np.array_split(rows, parts), np.array_split(columns, parts))
+        dots = np.concatenate([(asking[row] * listed[column]).sum(axis=1) for row, column in pairs])
+        scores = dots / (asking_norms[rows] * norms[columns])
+        order = np.lexsort((ids[columns], -scores, rows))
+        best = order[np.arange(len(rows)) - rows.searchsorted(rows) < wanted]
+        yield query_ids[rows[best]], ids[columns[best]], scores[best]
 
 
 def _ranked(scores: DataFrame, k: int) -> DataFrame:

@@ -3,11 +3,12 @@
 from math import inf, nan
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from roadreel.llm import queries
 from roadreel.llm.centroids import CentroidGraph
-from roadreel.llm.neighbours import build_index
+from roadreel.llm.neighbours import _best_scores, build_index
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpora
 
@@ -78,6 +79,13 @@ def test_the_graph_finds_the_near_centroids_of_balanced_lists():
     assert len(rows) < 500 * 25
 
 
+def test_vectors_of_one_direction_give_only_their_best_ids_and_not_all_pairs():
+    rows = pa.array([{"id": n, "vector": [n + 1.0, 0.0]} for n in reversed(range(600))])
+    ((query_ids, found, scores),) = _best_scores(rows, rows, k=5)
+    assert len(found) == 5 * 600 and (scores == 1).all()
+    assert found[query_ids == 2].tolist() == [0, 1, 3, 4, 5]
+
+
 def test_unusable_vectors_take_no_part(spark, tmp_path):
     usable = as_rows([[1.0, 0.0], [2.0, 0.0], [1e-30, 0.0], [-3e30, 4e30]])
     spoiled = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [1.0, -inf], [1.0, 0.0, 0.0]]
