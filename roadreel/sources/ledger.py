@@ -80,7 +80,7 @@ class Ledger:
 
     def commit(self, label: str, changes: Mapping[Table, DataFrame], **notes) -> None:
         """Store the changes of several tables, all or none. They are computed side by side."""
-        number = len(self._log())
+        number = len(log := self._log())
         layer = f"layer={number:08d}-{uuid.uuid4().hex[:12]}"
         outputs, whole = {}, []
         for table, rows in changes.items():
@@ -105,7 +105,8 @@ class Ledger:
         entry = {"label": label, "layer": layer, "tables": tables, "whole": whole, "notes": notes}
         if self.folder.exists(_entry_path(number)):
             raise RuntimeError(f"another job committed to {self.folder.uri} meanwhile")
-        self.folder.write(_entry_path(number), json.dumps(entry).encode())
+        repeated = log[number & (number + 1) :]
+        self.folder.write(_entry_path(number), json.dumps([*repeated, entry]).encode())
 
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
         """The table's current rows, or ``only`` those that match a row of that DataFrame.
@@ -152,10 +153,16 @@ class Ledger:
         return layers
 
     def _log(self) -> list[dict]:
+        """All entries. Every second file holds the last two, every fourth the last four and so
+        on, so the files to read grow with the logarithm of the commits.
+        """
         # Several threads may read at once, so each extends a list of its own.
         entries = list(self._entries)
-        while self.folder.exists(path := _entry_path(len(entries))):
-            entries.append(json.loads(self.folder.read(path)))
+        while self.folder.exists(_entry_path(known := len(entries))):
+            leap = 1
+            while known % (2 * leap) == 0 and self.folder.exists(_entry_path(known + 2 * leap - 1)):
+                leap *= 2
+            entries += json.loads(self.folder.read(_entry_path(known + leap - 1)))[-leap:]
         self._entries = entries
         return entries
 

@@ -163,3 +163,17 @@ def test_long_histories_are_compacted_and_pruned(spark, tmp_path, monkeypatch):
     assert contents(ledger.read(GROUPED)) == contents(ledger.read(KEYED)) == [("a", 0), ("b", 6)]
     assert len(ledger.read(KEYED).inputFiles()) <= 3
     assert sum("/grouped/" in path for path in ledger.read(GROUPED).inputFiles()) == 2
+
+
+def test_a_long_log_is_read_from_a_few_files(spark, tmp_path, monkeypatch):
+    folder, labels = Folder.at(spark, tmp_path), [str(number) for number in range(1000)]
+    writer, follower = Ledger(spark, folder), Ledger(spark, folder)
+    for count, label in enumerate(labels, 1):
+        writer.commit(label, {})
+        if count % 37 == 0:
+            assert follower.labels() == labels[:count]
+
+    opened, read = [], Folder.read
+    monkeypatch.setattr(Folder, "read", lambda self, path: opened.append(path) or read(self, path))
+    assert Ledger(spark, folder).labels() == labels
+    assert len(opened) == len(labels).bit_count()
