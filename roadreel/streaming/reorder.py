@@ -77,7 +77,8 @@ def advance(
     )
     rows = stage(carried.unionByName(events, allowMissingColumns=True), work)
     releases = _in_release_order(rows, buffer_ns, flush)
-    judged = stage(_judge(_with_takers(releases, work), releases.at_most, gate), work)
+    judged = _judge(_with_takers(releases, work), releases.at_most, gate)
+    judged = stage(_without_spent_values(judged), work)
     return Step(judged.where("released"), judged.where("waits"), _summarize(judged))
 
 
@@ -226,6 +227,15 @@ def _judge(handed: DataFrame, at_most: int, gate: Gate) -> DataFrame:
     )
 
 
+def _without_spent_values(judged: DataFrame) -> DataFrame:
+    """Most rows are samples that a frame has taken, which only count towards their drive's row."""
+    sides = [f"{kind}_before" for kind in EXPORT_KINDS] + [f"{kind}_after" for kind in LABELS]
+    needed_if = dict.fromkeys(["position", "run_length", *sides], "released")
+    needed_if |= dict.fromkeys(EXPORT_KINDS, "waits")
+    values = {name: F.expr(f"IF({flag}, {name}, NULL)") for name, flag in needed_if.items()}
+    return judged.withColumns(values).drop("place", "taker", "level", "target", "steering_samples")
+
+
 def _summarize(judged: DataFrame) -> DataFrame:
     samples = ", ".join(f"{kind}_before AS {kind}" for kind in EXPORT_KINDS)
     summaries = {
