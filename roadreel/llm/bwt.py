@@ -49,31 +49,72 @@ def merge(shards: Sequence[Transform], depth: int) -> tuple[Transform, np.ndarra
 
     Rows are in order by their first ``depth`` bytes, and prefixes are counted up to that length.
     The *interleave* lists the shards' rows in merged order. If it is right for the first h bytes,
-    one counting pass over the preceding bytes makes it right for h + 1.
+    one stable sort by the k preceding bytes makes it right for h + k.
     """
     bases = offsets_from([len(shard.preceding) for shard in shards])
     preceding = np.concatenate([shard.preceding for shard in shards])
     preceding = preceding.astype(np.min_scalar_type(preceding.max()))
     longer = np.concatenate([base + shard.longer_rows() for base, shard in zip(bases, shards)])
-    empty = np.concatenate([base + np.arange(shard.strings) for base, shard in zip(bases, shards)])
-
-    interleave = np.arange(len(preceding))
-    common = np.zeros(len(preceding), np.min_scalar_type(depth))
-    # Marks the rows that differ from the one before within the bytes seen so far.
-    differs = np.zeros(len(preceding), bool)
-    symbol_starts = offsets_from(np.bincount(preceding))[:-1]
-    for _ in range(depth):
-        moved = np.argsort(preceding.take(interleave), kind="stable")
-        interleave = longer.take(interleave).take(moved)
-        interleave[: len(empty)] = empty
-        intervals = np.cumsum(differs, dtype=np.int32).take(moved)
-        np.not_equal(intervals[1:], intervals[:-1], out=differs[1:])
-        differs[symbol_starts] = differs[: len(empty)] = True
-        if differs.all():
+
+    # A word is as many symbols as fit into a sort key beside a row's number.
+    rows, row_bits = np.arange(len(preceding), dtype=np.uint64), len(preceding).bit_length()
+    symbol_bits = max(1, int(preceding.max()).bit_length())
+    stride = (64 - row_bits) // symbol_bits
+    words, longer = _preceding_words(preceding, longer, stride, symbol_bits)
+
+    def stable_order(keys: np.ndarray) -> np.ndarray:
+        return (np.sort(keys << row_bits | rows) & (1 << row_bits) - 1).view(np.intp)
+
+    first_words = np.empty_like(words)
+    first_words[longer] = words
+    interleave = stable_order(first_words)
+    last_words = first_words.take(interleave)
+    # A suffix that ends within its first word has its final row already.
+    differs = last_words & (1 << symbol_bits) - 1 == 0
+    ended, ended_rows = np.flatnonzero(differs), interleave[differs]
+    differs[1:] |= last_words[1:] != last_words[:-1]
+
+    # ``differs`` marks the rows that differ from the one before within the words seen so far.
+    common, parted = np.full(len(rows), depth), np.flatnonzero(differs)
+    for seen in range(0, depth, stride):
+        alike = _common_symbols(last_words[parted - 1], last_words[parted], stride, symbol_bits)
+        common[parted] = np.minimum(seen + alike, depth)
+        if seen + stride >= depth or differs.all():
             break
-        common += ~differs
+        moved = stable_order(words.take(interleave))
+        interleave, last_words = longer.take(interleave).take(moved), last_words.take(moved)
+        interleave[ended] = ended_rows
+        intervals = np.cumsum(differs, dtype=np.int32).take(moved)
+        parted = np.flatnonzero((intervals[1:] != intervals[:-1]) & ~differs[1:]) + 1
+        differs[parted] = True
     positions = np.concatenate([shard.positions for shard in shards])
-    return Transform(preceding[interleave], positions[interleave], len(empty)), common
+    strings = sum(shard.strings for shard in shards)
+    return Transform(preceding[interleave], positions[interleave], strings), common
+
+
+def _preceding_words(
+    preceding: np.ndarray, longer: np.ndarray, stride: int, symbol_bits: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the symbols that ``stride`` steps of the LF mapping pass, and the row they reach.
+
+    The symbols are packed in the order of the text, and those after the end of a string are 0.
+    """
+    words, rows = np.zeros(len(preceding), np.uint64), np.arange(len(preceding))
+    for step in range(stride):
+        symbols = preceding.take(rows)
+        words = (symbols.astype(np.uint64) << step * symbol_bits | words) * (symbols != 0)
+        rows = longer.take(rows)
+    return words, rows
+
+
+def _common_symbols(
+    one: np.ndarray, other: np.ndarray, stride: int, symbol_bits: int
+) -> np.ndarray:
+    """How many symbols two words begin with alike, up to the end of a string."""
+    unlike, alike = one ^ other, np.zeros(len(one), np.intp)
+    for shift in range(0, stride * symbol_bits, symbol_bits):
+        alike += (unlike < 1 << shift) & (one & (1 << symbol_bits) - 1 << shift != 0)
+    return alike
 
 
 def _suffix_order(ranks: np.ndarray) -> np.ndarray:

@@ -9,8 +9,9 @@ length. Instead the text is first dealt out so that equal windows always meet in
    other anchor cannot repeat, and goes no further.
 3. Runs of windows with one bucket are cut out as segments, so a passage travels in one piece.
    Exact copies are combined before the shuffle, and crowded buckets are divided by anchor.
-4. Each task builds the Burrows-Wheeler transforms of its shards of segments, merges them (see
-   ``bwt``) and reads the repeated intervals off the common prefixes.
+4. Each task trims its segments to the windows whose hash another document has. It builds the
+   Burrows-Wheeler transforms of shards of them, merges these (see ``bwt``) and reads the repeated
+   intervals off the common prefixes.
 5. The verdicts return to their blocks.
 
 Hashes only decide where text goes. What is removed is always decided on the bytes.

@@ -77,12 +77,38 @@ def combine_copies(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordB
     return segments.filter(~later), _as_verdicts(segments.filter(later))
 
 
+def contested(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """The segments, trimmed to the windows whose hash also occurs with another doc_id.
+
+    The larger a corpus, the more of its windows share an anchor by chance and nothing else. Equal
+    windows have equal hashes, so none that repeats is lost.
+    """
+    if not segments:
+        return segments
+    data, offsets = batches.bytes_of(segments["text"]), batches.offsets_of(segments["text"])
+    sizes, bits = np.diff(offsets), len(data).bit_length()
+    firsts = batches.ranges(offsets[:-1], sizes - length + 1)
+    keys = np.sort(_hashes(data, length)[firsts] >> bits << bits | firsts.view(np.uint64))
+    firsts, hashes = (keys & (1 << bits) - 1).view(np.intp), keys >> bits
+
+    # A pair is two neighbours with one hash, and a chain is all pairs with that hash.
+    pairs = np.flatnonzero(hashes[1:] == hashes[:-1])
+    chains = np.cumsum(np.diff(pairs, prepend=-1) > 1)
+    owners = np.repeat(segments["doc_id"].to_numpy(), sizes)
+    mixed = np.bincount(chains, owners[firsts[pairs]] != owners[firsts[pairs + 1]]) > 0
+    pairs = pairs[mixed[chains]]
+    stays = np.zeros(len(data), bool)
+    stays[firsts[pairs]] = stays[firsts[pairs + 1]] = True
+
+    firsts = np.flatnonzero(stays)
+    heads, reach = overlapping(firsts, firsts + length)
+    buckets = segments["bucket"].to_numpy()[offsets.searchsorted(firsts[heads], "right") - 1]
+    return cut(segments, firsts[heads], reach - length + 1, buckets, length)
+
+
 def find_repeats(segments: pa.RecordBatch, length: int, shard_bytes: int) -> pa.RecordBatch:
     """Verdicts on all windows that also occur in one of these segments with a smaller doc_id."""
-    codes = segments["bucket"].dictionary_encode().indices.to_numpy()
-    doc_ids = segments["doc_id"].to_numpy()
-    contested = np.bincount(codes, doc_ids > _least_per_code(codes, doc_ids)) > 0
-    if not (segments := segments.filter(contested[codes])):
+    if not (segments := contested(segments, length)):
         return segments
     data, offsets = batches.bytes_of(segments["text"]), batches.offsets_of(segments["text"])
     shards = [

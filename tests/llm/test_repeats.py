@@ -7,11 +7,12 @@ from itertools import compress, pairwise
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roadreel.llm import bwt, queries
+from roadreel.llm import bwt, queries, segments
 from roadreel.llm.batches import offsets_from
 from roadreel.llm.repeats import remove_repeats
 from tests.compare import assert_same_rows, pick
@@ -86,3 +87,30 @@ def test_crowded_passages_give_the_same_spans_however_they_are_divided(spark, le
     )
     expected = pick(by_all_windows(rows, length), "doc_id", "n_removed", "removed", "kept")
     assert_same_rows(result, expected)
+
+
+def segments_with_one_phrase() -> pa.RecordBatch:
+    """Texts of 104 bytes around a common phrase. The last has 60 bytes of the first."""
+    phrase, draw = b"of the and that it is as", random.Random(0)
+    texts = [draw.randbytes(40) + phrase + draw.randbytes(40) for _ in range(99)]
+    texts.append(texts[0][:60] + bytes(44))
+    return segments.whole_documents(0, pa.array(range(100)), pa.array(texts))
+
+
+def test_text_that_shares_only_a_short_phrase_is_not_merged(monkeypatch):
+    merge, merged_bytes = bwt.merge, []
+
+    def measured(shards, depth):
+        merged_bytes.append(sum(len(shard.preceding) - shard.strings for shard in shards))
+        return merge(shards, depth)
+
+    monkeypatch.setattr(bwt, "merge", measured)
+    verdicts = segments.find_repeats(segments_with_one_phrase(), 50, 700).to_pylist()
+    assert pick(verdicts, "doc_id", "start", "end") == [dict(doc_id=99, start=10296, end=10356)]
+    assert merged_bytes == [2 * 60]
+
+
+def test_colliding_window_hashes_remove_nothing_more(monkeypatch):
+    expected = segments.find_repeats(segments_with_one_phrase(), 50, 700)
+    monkeypatch.setattr(segments, "_hashes", lambda data, size: np.zeros(len(data), np.uint64))
+    assert segments.find_repeats(segments_with_one_phrase(), 50, 700) == expected
