@@ -6,17 +6,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadreel.workers import arrow_schema, map_batches, ship_package
+from roadreel.workers import arrow_schema, bound_transfers, map_batches, ship_package
 
 BATCH_BYTES = 1 << 20
 
-# Spark would send up to 64 MB of text at a time, and each side holds two such batches.
-_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
-
 
 def text_of(column: str) -> Column:
     """A text column as all operators read it: null is empty, and broken UTF-8 is U+FFFD."""
@@ -36,7 +33,7 @@ def with_computed(
     column. The other columns of ``rows`` never leave the JVM.
     """
     ship_package(rows.sparkSession)
-    _bound_transfers(rows.sparkSession)
+    bound_transfers(rows.sparkSession)
     schema = arrow_schema(columns)
 
     def computed(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -56,7 +53,6 @@ def map_texts(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Turn each partition, in batches of about ``batch_bytes`` of ``text``, into any rows."""
-    _bound_transfers(rows.sparkSession)
     schema = arrow_schema(columns)
 
     def transform(batches):
@@ -70,12 +66,6 @@ def map_texts(
     return map_batches(rows, transform, columns)
 
 
-def _bound_transfers(spark: SparkSession) -> None:
-    """Keep the batches between JVM and Python small, unless the session has chosen their size."""
-    if spark.conf.get(_TRANSFER_SETTING, None) is None:
-        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
-
-
 def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     """Arrow arrays, NumPy arrays or lists as a batch with the types of ``schema``."""
     arrays = [
