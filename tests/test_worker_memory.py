@@ -7,6 +7,7 @@ import pytest
 
 from roadreel import workers
 from roadreel.sources import bags, files
+from roadreel.storage import Folder
 
 MB = 1 << 20
 
@@ -56,3 +57,19 @@ def test_the_catalog_keeps_no_content_of_files_that_it_has_read(spark, as_task):
     batch = pa.RecordBatch.from_pylist([{"file_path": "a.bag", "content": bytes(MB)}])
     rows, peak = rows_and_peak_bytes(task([batch] * 100))
     assert rows == 100 and peak < 10 * MB
+
+
+def test_files_are_written_without_a_copy_of_their_whole_batch(spark, as_task, tmp_path):
+    table = blank_files(spark, 80, MB // 4).select("file_path", "content")
+    task = files.write_files(table, Folder.at(spark, tmp_path))
+    batch = pa.record_batch({"file_path": [*map(str, range(80))], "content": [bytes(MB // 4)] * 80})
+    rows, peak = rows_and_peak_bytes(task([batch]))
+    assert rows == 80 and peak < 5 * MB
+    assert [path.stat().st_size for path in tmp_path.iterdir()] == [MB // 4] * 80
+
+
+def test_slices_of_a_batch_give_all_of_its_values():
+    lists = [[number] * (number % 3) for number in range(2500)]
+    parts = list(workers.small_slices([pa.record_batch({"lists": lists})]))
+    assert [value for part in parts for value in workers.values_of(part["lists"])] == lists
+    assert max(map(len, parts)) == workers.BATCH_ROWS
