@@ -73,3 +73,10 @@ def test_slices_of_a_batch_give_all_of_its_values():
     parts = list(workers.small_slices([pa.record_batch({"lists": lists})]))
     assert [value for part in parts for value in workers.values_of(part["lists"])] == lists
     assert max(map(len, parts)) == workers.BATCH_ROWS
+
+
+def test_unreadable_files_are_reported_while_a_task_runs(spark, as_task):
+    task = bags.decode_bags(blank_files(spark, 1, 1))
+    batch = pa.RecordBatch.from_pylist([{"file_path": "a.bag", "dataset": ".", "content": b""}])
+    sizes = [len(reported) for reported in task([batch] * 2500)]
+    assert sum(sizes) == 2500 and max(sizes) <= workers.BATCH_ROWS
