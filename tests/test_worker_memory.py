@@ -80,3 +80,10 @@ def test_unreadable_files_are_reported_while_a_task_runs(spark, as_task):
     batch = pa.RecordBatch.from_pylist([{"file_path": "a.bag", "dataset": ".", "content": b""}])
     sizes = [len(reported) for reported in task([batch] * 2500)]
     assert sum(sizes) == 2500 and max(sizes) <= workers.BATCH_ROWS
+
+
+def test_the_positions_of_wanted_messages_are_unpacked_a_few_spans_at_a_time(spark, as_task):
+    task = bags.decode_bags(blank_files(spark, 1, 1))
+    span = {"file_path": "a.bag", "dataset": ".", "content": b"", "seqs": [*range(1000, 3000)]}
+    rows, peak = rows_and_peak_bytes(task([pa.RecordBatch.from_pylist([span] * 300)]))
+    assert rows == 300 and peak < 12 * MB
