@@ -87,3 +87,10 @@ def test_the_positions_of_wanted_messages_are_unpacked_a_few_spans_at_a_time(spa
     span = {"file_path": "a.bag", "dataset": ".", "content": b"", "seqs": [*range(1000, 3000)]}
     rows, peak = rows_and_peak_bytes(task([pa.RecordBatch.from_pylist([span] * 300)]))
     assert rows == 300 and peak < 12 * MB
+
+
+def test_joined_files_are_reported_while_a_task_runs(spark, as_task, tmp_path):
+    task = files.write_joined_files(blank_files(spark, 1, 1), Folder.at(spark, tmp_path))
+    pieces = [{"file_path": str(number), "pieces": 1, "content": b"x"} for number in range(1500)]
+    sizes = [len(reported) for reported in task([pa.RecordBatch.from_pylist(pieces)])]
+    assert sum(sizes) == 1500 and max(sizes) <= workers.BATCH_ROWS
