@@ -6,9 +6,10 @@ A frame is released once it is more than the buffer's length behind the mark. On
 behind on arrival is released at once and flagged ``late``. A released frame takes all waiting
 samples that are stamped before it.
 
-A step is a series of ``Timeline`` windows over the waiting and the new rows, so a drive of any
-size is shared among tasks: the mark is a running maximum in the order of arrival, the moment of a
-release is an as-of lookup among the marks, and the gate is that of the batch jobs.
+For a long drive, a step is a series of ``Timeline`` windows over the waiting and the new rows, so
+that it is shared among tasks: the mark is a running maximum in the order of arrival, the moment of
+a release is an as-of lookup among the marks, and the gate is that of the batch jobs. The other
+drives are shuffled once, and their spent samples go no further; see ``short_drives``.
 """
 
 from __future__ import annotations
@@ -18,19 +19,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roadreel import schemas
+from roadreel.functions.samples import is_forward_gear, is_too_slow
 from roadreel.operators.alignment import LABELS
 from roadreel.operators.gate import Gate, with_gate
-from roadreel.operators.timeline import Timeline, count_before, following, max_before, previous
+from roadreel.operators.timeline import (
+    Timeline,
+    count_before,
+    following,
+    max_before,
+    previous,
+    uncut_limit,
+)
 from roadreel.operators.training import EXPORT_KINDS
-from roadreel.runtime import stage
+from roadreel.runtime import broadcast_if_small, stage, task_count
 from roadreel.schemas import MESSAGE_KEY, TIE_BREAK
 from roadreel.storage import Folder
+from roadreel.streaming import short_drives
 from roadreel.streaming.releases import first_above, first_covering
-from roadreel.workers import ship_package
+from roadreel.workers import arrow_schema, ship_package
 
 _FRAME = """bag_path STRING, seq BIGINT, dataset STRING, topic STRING, stamp_ns BIGINT,
             frame_id STRING, source_file STRING"""
@@ -49,6 +59,7 @@ _ARRIVAL_ORDER = ("arrival", *MESSAGE_KEY)
 _ARRIVAL = f"struct({', '.join(_ARRIVAL_ORDER)})"
 _TIME_ORDER = ("stamp_ns", *TIE_BREAK)
 _NEXT = tuple(f"{kind}_next" for kind in LABELS)
+_FRAMES_ONLY = ("frame_id", "source_file")
 _NEVER = 2**63 - 1
 
 
@@ -71,6 +82,73 @@ def advance(
     New events have the time ``seen_at``, and waiting ones null. ``drives`` must hold the rows that
     the last step gave for these events' drives.
     """
+    of_frames = {name: F.expr(f"IF(is_sample, NULL, {name})") for name in _FRAMES_ONLY}
+    tables, rules = (drives, events.withColumns(of_frames)), (buffer_ns, gate, flush, work)
+
+    is_short = f"count(*) <= {uncut_limit(events.sparkSession)} AND count(stamp_ns) = count(*)"
+    sized = events.groupBy(F.col("dataset").alias("long")).agg(F.expr(f"{is_short} AS is_short"))
+    long = stage(sized.where("NOT is_short").select("long"), work)
+    if long.isEmpty():
+        return _advance_short(*tables, *rules)
+    among_long = broadcast_if_small(long), F.expr("dataset <=> long")
+    steps = (
+        _advance_short(*(table.join(*among_long, "anti") for table in tables), *rules),
+        _advance_long(*(table.join(*among_long, "semi") for table in tables), *rules),
+    )
+    return Step(*(some.union(more.select(some.columns)) for some, more in zip(*steps)))
+
+
+def _advance_short(
+    drives: DataFrame,
+    events: DataFrame,
+    buffer_ns: int,
+    gate: Gate,
+    flush: bool,
+    work: Folder | None,
+) -> Step:
+    columns = f"""{RELEASED}, arrival BIGINT, is_sample BOOLEAN, {_SAMPLES},
+                  drive STRUCT<{DRIVES}>, role STRING"""
+    schema, warmup = arrow_schema(columns), gate.warmup
+
+    def step(own_events: pa.Table, drive: pa.Table) -> pa.Table:
+        results = short_drives.advance(own_events, drive, buffer_ns, warmup, flush)
+        parts = (_as_role(role, part, schema) for role, part in zip(Step._fields, results))
+        return pa.concat_tables(parts).combine_chunks()
+
+    def by_drive(rows: DataFrame, stops: Column) -> GroupedData:
+        # Spark would size these tasks by their shuffled bytes, which are few for the work.
+        dealt_out = rows.repartition(task_count(events.sparkSession), "dataset")
+        return dealt_out.withColumn("stops", stops).groupBy("dataset")
+
+    stops = is_too_slow("steering.speed", gate.min_speed) | ~is_forward_gear("gear.gear_state")
+    carried = by_drive(drives, ~is_forward_gear("latest.gear.gear_state"))
+    ship_package(events.sparkSession)
+    stepped = stage(by_drive(events, stops).cogroup(carried).applyInArrow(step, columns), work)
+    released, waiting, drives = (stepped.where(F.col("role") == role) for role in Step._fields)
+    return Step(
+        released.select(arrow_schema(RELEASED).names),
+        waiting.select(arrow_schema(EVENTS).names),
+        drives.select("drive.*"),
+    )
+
+
+def _as_role(role: str, part: pa.Table | dict, schema: pa.Schema) -> pa.Table:
+    """Some events, or a drive's own row, with null in all other columns of the schema."""
+    if isinstance(part, dict):
+        part = pa.table({"drive": pa.array([part], schema.field("drive").type)})
+    given = dict(zip(part.column_names, part.columns), role=pa.repeat(role, len(part)))
+    columns = [given[f.name] if f.name in given else pa.nulls(len(part), f.type) for f in schema]
+    return pa.Table.from_arrays(columns, schema=schema)
+
+
+def _advance_long(
+    drives: DataFrame,
+    events: DataFrame,
+    buffer_ns: int,
+    gate: Gate,
+    flush: bool,
+    work: Folder | None,
+) -> Step:
     # A drive's own row comes first in every order, and hands on what the drive carries.
     carried = drives.selectExpr(
         "dataset", "struct(* EXCEPT (dataset)) AS carried", "true AS is_sample", "latest.gear"

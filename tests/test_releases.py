@@ -1,8 +1,10 @@
 """The reorder buffer's windows against a replay of one message at a time."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from roadreel import schemas
@@ -10,6 +12,7 @@ from roadreel.operators.alignment import drive_events
 from roadreel.operators.gate import DEFAULT_GATE
 from roadreel.operators.training import EXPORT_KINDS
 from roadreel.runtime import no_rows
+from roadreel.storage import Folder
 from roadreel.streaming import reorder
 from roadreel.workers import arrow_schema
 from tests import builders as build
@@ -82,3 +85,30 @@ def test_no_task_gets_all_of_a_long_drive_without_frames(spark, cut_groups):
     releases = reorder._in_release_order(events.unionByName(carried, True), 0, flush=False)
     sizes = [row["count"] for row in releases.rows.groupBy(releases.slice_key).count().collect()]
     assert sum(sizes) == 4000 and max(sizes) < 4000 / 8
+
+
+def test_samples_that_a_frame_has_taken_are_not_stored(spark, tmp_path):
+    samples = [build.steering(n) for n in range(1000)]
+    events = events_of(spark, build.numbered([*samples, build.frame(990)]))
+    none, work = no_rows(spark, reorder.DRIVES), Folder.at(spark, tmp_path)
+
+    step = reorder.advance(none, events, 0, DEFAULT_GATE, flush=True, work=work)
+
+    assert [part.count() for part in step] == [1, 10, 1]
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 12
+
+
+def test_a_drive_carries_the_same_on_whether_it_counts_as_long_or_short(spark, monkeypatch):
+    draw = random.Random(7)
+    recorded = [m for n in range(60) for m in disordered_drive(str(n), draw.randint(1, 90), draw)]
+    draw.shuffle(recorded)
+    first, second = events_of(spark, recorded[::2]), events_of(spark, recorded[1::2])
+    one = reorder.advance(no_rows(spark, reorder.DRIVES), first, 4, DEFAULT_GATE, flush=False)
+    events = one.waiting.unionByName(second, allowMissingColumns=True)
+    all_short = reorder.advance(one.drives, events, 4, DEFAULT_GATE, flush=False)
+
+    monkeypatch.setattr(reorder, "uncut_limit", lambda spark: 10)
+    mostly_long = reorder.advance(one.drives, events, 4, DEFAULT_GATE, flush=False)
+
+    for part, expected in zip(mostly_long, all_short):
+        assert Counter(part.collect()) == Counter(expected.collect())
