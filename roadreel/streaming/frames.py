@@ -158,11 +158,13 @@ class BufferedJob(CommittingJob):
 
     def _advance(self, datasets: DataFrame, arrivals: DataFrame | None, label: str) -> None:
         self._publish()
-        events = self.ledger.read(_WAITING, datasets).selectExpr("*", "double(NULL) AS seen_at")
-        if arrivals is not None:
-            events = events.unionByName(arrivals.withColumn("seen_at", F.lit(time.time())))
-        drives, flush = self.ledger.read(_DRIVES, datasets), arrivals is None
         with scratch(self.spark) as work:
+            # Every read of the stored rows would otherwise scan the increment for its drives.
+            datasets = stage(datasets, work)
+            events = self.ledger.read(_WAITING, datasets).selectExpr("*", "double(NULL) AS seen_at")
+            if arrivals is not None:
+                events = events.unionByName(arrivals.withColumn("seen_at", F.lit(time.time())))
+            drives, flush = self.ledger.read(_DRIVES, datasets), arrivals is None
             step = reorder.advance(drives, events, self.buffer.length_ns, self.gate, flush, work)
             released = step.released.withColumn("run", F.lit(self._run_name).cast("string"))
             changes = {self._released: released, _WAITING: step.waiting, _DRIVES: step.drives}

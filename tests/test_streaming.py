@@ -8,10 +8,13 @@ from pathlib import Path
 import pytest
 
 from roadreel import schemas
+from roadreel.operators.alignment import drive_events
 from roadreel.operators.catalog import catalog_from_scans
+from roadreel.operators.training import EXPORT_KINDS
 from roadreel.plans.export import ExportOptions
 from roadreel.sources.files import held_files
 from roadreel.sources.tables import read_table
+from roadreel.streaming import reorder
 from roadreel.streaming.files import CatalogStream, IngestStream, VerifyStream
 from roadreel.streaming.frames import AlignStream, Buffer, ExportStream, ReorderStream
 from roadreel.streaming.interpolation import InterpolateStream
@@ -21,8 +24,9 @@ from tests import odd_corpus
 from tests.brute_force import drives, table
 from tests.brute_force.files import read_bags, read_shards
 from tests.builders import SECOND
-from tests.compare import assert_same_rows, pick, rows_of
+from tests.compare import assert_same_rows, physical_plan, pick, rows_of
 from tests.delivery import Delivery, cut
+from tests.test_plans import counted
 
 KEY = ("bag_path", "seq")
 LABELS = ("angle", "torque", "speed", "lat", "long", "alt")
@@ -124,6 +128,24 @@ def test_each_example_is_exported_once(spark, tmp_path, arrivals):
     assert_same_rows(job.quarantine(), pick(invalid, *KEY))
 
 
+def test_the_drives_of_an_increment_are_listed_once(spark, tmp_path, monkeypatch):
+    def recorded(stored_drives, events, *rules):
+        plans.extend(map(physical_plan, (stored_drives, events)))
+        return advance(stored_drives, events, *rules)
+
+    job, advance, plans = Delivery(spark, tmp_path).buffered(AlignStream), reorder.advance, []
+    messages = build.message_table(spark, build.forward_drive(3))
+    arrived = messages.selectExpr("*", "'' AS source_file", "seq AS arrival")
+    events = drive_events(arrived, EXPORT_KINDS, ["frame_id", "source_file", "arrival"])
+    job._store(events, "first")
+
+    datasets, rows_read = counted(spark, events.select("dataset").distinct())
+    monkeypatch.setattr(reorder, "advance", recorded)
+    job._advance(datasets, None, "end")
+    assert rows_read.value == 1 and not job.frames().isEmpty()
+    assert ["MapInArrow" in plan for plan in plans] == [False, False]
+
+
 def test_interpolated_table_is_right_after_every_increment(spark, tmp_path, arrivals):
     delivery, so_far = Delivery(spark, tmp_path), []
     job = InterpolateStream(spark, delivery.output, bucket_ns=2 * SECOND)
