@@ -81,3 +81,10 @@ def test_dependent_scans_share_one_shuffle_and_one_sort(spark, cut_groups):
     assert timeline.is_cut
     assert plan.count("Exchange hashpartitioning") == 1
     assert len(re.findall(r"\bSort \[", plan)) == 1
+
+
+def test_summaries_of_slices_read_no_uncut_group(spark, cut_groups):
+    rows = spark.range(2000).selectExpr("IF(id < 1000, -1, id % 100) AS drive", "id")
+    scanned = Timeline.of(rows, ["drive"], ["id"]).scan(n=measures.count_before())
+    plan = physical_plan(scanned.cut_slices().max("n"), "formatted")
+    assert re.search(r"PartitionFilters: .*\(_is_cut#\d+ = 1\)", plan)
