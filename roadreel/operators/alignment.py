@@ -72,9 +72,9 @@ def drive_events(messages: DataFrame, kinds: Iterable[str], keep: Sequence[str]
     return wanted.select(*IDENTITY, is_sample, *keep, *samples)
 
 
-def event_timeline(events: DataFrame) -> Timeline:
-    """Each drive's ``drive_events`` in time order."""
-    return Timeline.of(events, ["dataset"], EVENT_ORDER)
+def event_timeline(events: DataFrame, is_stored: bool = False) -> Timeline:
+    """Each drive's ``drive_events`` in time order. ``is_stored`` is as for ``Timeline.of``."""
+    return Timeline.of(events, ["dataset"], EVENT_ORDER, is_stored=is_stored)
 
 
 def drive_timeline(messages: DataFrame, kinds: Iterable[str], keep: Sequence[str] = ()) -> Timeline:

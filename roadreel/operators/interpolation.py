@@ -7,7 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadreel.operators.alignment import LABELS, drive_events, drive_timeline, frame_rows
+from roadreel.operators.alignment import (
+    LABELS,
+    drive_events,
+    drive_timeline,
+    event_timeline,
+    frame_rows,
+)
 from roadreel.operators.timeline import Timeline, following, previous
 from roadreel.schemas import TIE_BREAK
 
@@ -71,9 +77,15 @@ def with_estimates(events: Timeline, fields: Mapping[str, Sequence[str]] = LABEL
     return estimated.with_rows(estimated.rows.select(*events.rows.columns, *estimates))
 
 
-def interpolate_frames(messages: DataFrame, keep: Sequence[str] = ("frame_id",)) -> DataFrame:
-    """Every frame with the steering angle, torque, speed and position at its instant."""
-    return frame_rows(with_estimates(drive_timeline(messages, LABELS, keep)))
+def interpolate_frames(
+    messages: DataFrame, keep: Sequence[str] = ("frame_id",), is_stored: bool = False
+) -> DataFrame:
+    """Every frame with the steering angle, torque, speed and position at its instant.
+
+    ``is_stored`` is as for ``Timeline.of``.
+    """
+    events = event_timeline(drive_events(messages, LABELS, keep), is_stored)
+    return frame_rows(with_estimates(events))
 
 
 def interpolate_vehicle_state(messages: DataFrame) -> DataFrame:

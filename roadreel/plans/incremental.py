@@ -60,7 +60,8 @@ class IncrementalDump:
             new_files = new_files.withColumn("version", F.lit(0))
         known_files = self.ledger.read(_CATALOG, only=drives).join(new_files, "bag_path", "anti")
         catalog = known_files.union(new_files.select(known_files.columns))
-        frames = interpolate_frames(Recordings.from_tables(catalog, messages).messages).withColumns(
+        combined = Recordings.from_tables(catalog, messages).messages
+        frames = interpolate_frames(combined, is_stored=True).withColumns(
             {"filename": image_filename("jpg"), "last_load": F.lit(name), "drive": drive_key()}
         )
         self.ledger.commit(name, {_CATALOG: new_files, _DRIVES: drives, _FRAMES: frames})

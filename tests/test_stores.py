@@ -5,11 +5,13 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from roadreel import schemas
+from roadreel.operators import timeline
 from roadreel.plans.catalog_store import CatalogStore
 from roadreel.plans.incremental import IncrementalDump
 from roadreel.plans.ingest import ingest_recordings
 from roadreel.plans.inputs import Recordings
 from roadreel.queries.catalog import UPSERT_CATALOG_SQL
+from roadreel.runtime import stage
 from roadreel.sources.tables import read_table
 from tests import builders as build
 from tests import odd_corpus
@@ -84,3 +86,26 @@ def test_a_load_replaces_its_own_drives_once(spark, tmp_path):
     table.load("second", files(1, "x/1.bag"), messages)
     table.load("first", files(5000, "x/2.bag", "y/2.bag"), failing)
     assert stored() == [("y/2.bag", "first")]
+
+
+def test_a_load_copies_only_its_long_drives(spark, tmp_path, cut_groups, monkeypatch):
+    def recorded_stage(rows, *args, **options):
+        staged = stage(rows, *args, **options)
+        copied.update(row.dataset for row in staged.select("dataset").collect())
+        return staged
+
+    copied, lengths = set(), {"long": 60, "short": 1}
+    files = [(f"{name}/1.bag", name, 1, SECOND, SECOND, 0, []) for name in lengths]
+    rows = build.numbered(
+        [
+            message | {"dataset": name, "bag_path": f"{name}/1.bag"}
+            for name, length in lengths.items()
+            for message in build.forward_drive(length)
+        ]
+    )
+    monkeypatch.setattr(timeline, "stage", recorded_stage)
+    table, messages = IncrementalDump(spark, str(tmp_path)), build.message_table(spark, rows)
+    table.load("first", spark.createDataFrame(files, schemas.CATALOG), messages)
+
+    assert copied == {"long"}
+    assert_same_rows(table.frames(), pick(drives.interpolate(rows), *IDENTITY[:3], "angle", "lat"))
