@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadreel.operators.images import transcode_images
@@ -26,21 +26,25 @@ _MAX_TASKS = 1 << 15
 def assign_shards(
     frames: DataFrame,
     shard_size: int = SHARD_SIZE,
-    series: str = "",
+    series: str | Column = "",
     order: Sequence[str] = _FRAME_ORDER,
+    in_place: bool = False,
 ) -> DataFrame:
     """Lay out each ``split``'s frames in the given order, in shards that differ by one at most.
 
     Adds ``position``, ``record_index``, the size ``shard_records`` and the file name ``shard``,
     which is ``<split>-<series>NNNNN-of-MMMMM``. It ends in the last number, not in the count.
+    If ``series`` is a column, each of its values is laid out apart. ``in_place`` is as for a
+    ``Timeline``.
     """
 
     def first_position(number: str) -> str:
         return f"(({number}) * _frames + _shards - 1) div _shards"
 
     name = "%s-%s%05d-of-%05d"
+    by = ["split"] if isinstance(series, str) else ["split", "_series"]
     return (
-        Timeline.of(frames, ["split"], order)
+        Timeline.of(frames.withColumn("_series", F.lit(series)), by, order, in_place=in_place)
         .scan(position=count_before(), _frames=group_count())
         .derive(
             _shards=f"greatest(_frames div {shard_size}, 1)",
@@ -48,12 +52,12 @@ def assign_shards(
         )
         .derive(_number="CAST(position AS DECIMAL(17)) * _shards div _frames")
         .derive(
-            shard=F.format_string(name, "split", F.lit(series), "_number", F.expr("_shards - 1")),
+            shard=F.format_string(name, "split", "_series", "_number", F.expr("_shards - 1")),
             record_index=f"position - {first_position('_number')}",
             shard_records=f"{first_position('_number + 1')} - {first_position('_number')}",
         )
         .table()
-        .drop("_frames", "_shards", "_number")
+        .drop("_series", "_frames", "_shards", "_number")
     )
 
 

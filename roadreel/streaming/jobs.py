@@ -17,6 +17,10 @@ from roadreel.workers import ship_package
 _POLLING = {"processingTime": "30 seconds"}
 
 
+def _label(increment_number: int) -> str:
+    return f"{increment_number:08d}"
+
+
 class CommittingJob(ABC):
     """A job that changes its tables in one commit per increment.
 
@@ -34,7 +38,7 @@ class CommittingJob(ABC):
 
     def _run(self, stream: DataFrame, trigger: dict, output_mode: str = "append") -> StreamingQuery:
         def store_once(increment: DataFrame, number: int) -> None:
-            label = f"{number:08d}"
+            label = _label(number)
             if label in self.ledger.labels():
                 # Spark repeats an increment that it did not see finish. Its rows are stored
                 # already, but computing them is what moves the stream's own state forward.
@@ -45,6 +49,11 @@ class CommittingJob(ABC):
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_once)
         return self._start(writer, (self.folder / "checkpoint").uri, trigger)
 
+    def _next_new_label(self) -> str:
+        """The label of the first increment whose input the stream has not chosen yet."""
+        names = (info.base_name for _, info in self.folder.entries("checkpoint/offsets"))
+        return _label(max(map(int, filter(str.isdigit, names)), default=-1) + 1)
+
     def _start(self, writer: DataStreamWriter, checkpoint: str, trigger: dict) -> StreamingQuery:
         # Files added from within a stream reach the tasks of that stream alone.
         ship_package(self.spark)

@@ -6,20 +6,24 @@ A frame is released once it is more than the buffer's length behind the mark. On
 behind on arrival is released at once and flagged ``late``. A released frame takes all waiting
 samples that are stamped before it.
 
-For a long drive, a step is a series of ``Timeline`` windows over the waiting and the new rows, so
-that it is shared among tasks: the mark is a running maximum in the order of arrival, the moment of
-a release is an as-of lookup among the marks, and the gate is that of the batch jobs. The other
-drives are shuffled once, and their spent samples go no further; see ``short_drives``.
+A short drive is shuffled once, and its spent samples go no further; see ``short_drives``. A long
+one is shared among tasks in slices that are stepped in the same way; see ``long_drives``.
+
+That does not serve if too many rows wait for one moment, or if some lack a stamp. The step of such
+a drive is a costlier series of ``Timeline`` windows over the waiting and the new rows: the mark is
+a running maximum in the order of arrival, the moment of a release is an as-of lookup among the
+marks, and the gate is that of the batch jobs.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadreel import schemas
@@ -38,7 +42,7 @@ from roadreel.operators.training import EXPORT_KINDS
 from roadreel.runtime import broadcast_if_small, stage, task_count
 from roadreel.schemas import MESSAGE_KEY, TIE_BREAK
 from roadreel.storage import Folder
-from roadreel.streaming import short_drives
+from roadreel.streaming import long_drives, short_drives
 from roadreel.streaming.releases import first_above, first_covering
 from roadreel.workers import arrow_schema, ship_package
 
@@ -50,10 +54,17 @@ _SAMPLES = ", ".join(f"{kind} {schemas.SAMPLES[kind]}" for kind in EXPORT_KINDS)
 EVENTS = f"{_FRAME}, arrival BIGINT, is_sample BOOLEAN, {_SAMPLES}"
 RELEASED = f"""{_FRAME}, position BIGINT, mark_ns BIGINT, late BOOLEAN,
                run_length BIGINT, kept BOOLEAN, {schemas.NEIGHBOURS}"""
+_DRIVE = """dataset STRING, mark_ns BIGINT, waiting_frames BIGINT, out_of_order BIGINT,
+            seen_at DOUBLE, last_arrival STRUCT<arrival BIGINT, bag_path STRING, seq BIGINT>"""
+_LATEST = f"position BIGINT, run_length BIGINT, {_SAMPLES}"
 # What a drive carries from step to step. ``latest`` describes its last released frame.
-DRIVES = f"""dataset STRING, mark_ns BIGINT, waiting_frames BIGINT, out_of_order BIGINT,
-             seen_at DOUBLE, last_arrival STRUCT<arrival BIGINT, bag_path STRING, seq BIGINT>,
-             latest STRUCT<position BIGINT, run_length BIGINT, {_SAMPLES}>"""
+DRIVES = f"{_DRIVE}, latest STRUCT<{_LATEST}>"
+
+_STEPPED = f"{RELEASED}, arrival BIGINT, is_sample BOOLEAN, {_SAMPLES}, role STRING"
+_STEPPED_DRIVES = f"{_STEPPED}, drive STRUCT<{DRIVES}>"
+_TAKEN = "steered BIGINT, geared BIGINT"
+_STEPPED_SLICES = f"""{_STEPPED}, slice INT, {_TAKEN},
+                      drive STRUCT<{_DRIVE}, latest STRUCT<{_LATEST}, {_TAKEN}>>"""
 
 _ARRIVAL_ORDER = ("arrival", *MESSAGE_KEY)
 _ARRIVAL = f"struct({', '.join(_ARRIVAL_ORDER)})"
@@ -69,6 +80,19 @@ class Step(NamedTuple):
     drives: DataFrame
 
 
+class _Rules(NamedTuple):
+    buffer_ns: int
+    gate: Gate
+    flush: bool
+    work: Folder | None
+
+
+def drive_sizes(events: DataFrame) -> DataFrame:
+    """Per drive, the number of its ``events`` and of those that are ``stamped``."""
+    counts = F.count("*").alias("events"), F.count("stamp_ns").alias("stamped")
+    return events.groupBy("dataset").agg(*counts)
+
+
 def advance(
     drives: DataFrame,
     events: DataFrame,
@@ -76,55 +100,41 @@ def advance(
     gate: Gate,
     flush: bool,
     work: Folder | None = None,
+    sizes: DataFrame | None = None,
 ) -> Step:
     """Release what is due among ``events``, or with ``flush`` every frame.
 
     New events have the time ``seen_at``, and waiting ones null. ``drives`` must hold the rows that
-    the last step gave for these events' drives.
+    the last step gave for these events' drives. ``sizes`` saves a pass over the events: it has
+    their ``drive_sizes``, which may have been taken part by part.
     """
     of_frames = {name: F.expr(f"IF(is_sample, NULL, {name})") for name in _FRAMES_ONLY}
-    tables, rules = (drives, events.withColumns(of_frames)), (buffer_ns, gate, flush, work)
+    tables, rules = (drives, events.withColumns(of_frames)), _Rules(buffer_ns, gate, flush, work)
 
-    is_short = f"count(*) <= {uncut_limit(events.sparkSession)} AND count(stamp_ns) = count(*)"
-    sized = events.groupBy(F.col("dataset").alias("long")).agg(F.expr(f"{is_short} AS is_short"))
-    long = stage(sized.where("NOT is_short").select("long"), work)
+    sized = (drive_sizes(events) if sizes is None else sizes).groupBy("dataset")
+    sized = sized.agg(*(F.sum(name).alias(name) for name in ("events", "stamped")))
+    is_long = f"events > {uncut_limit(events.sparkSession)} OR stamped < events"
+    long = stage(sized.where(is_long), work)
     if long.isEmpty():
-        return _advance_short(*tables, *rules)
-    among_long = broadcast_if_small(long), F.expr("dataset <=> long")
-    steps = (
-        _advance_short(*(table.join(*among_long, "anti") for table in tables), *rules),
-        _advance_long(*(table.join(*among_long, "semi") for table in tables), *rules),
-    )
-    return Step(*(some.union(more.select(some.columns)) for some, more in zip(*steps)))
+        return _advance_short(*tables, rules)
+    of_long, of_short = _parted(tables, long)
+    unstamped = long.where("stamped < events").select("dataset")
+    return _together(_advance_short(*of_short, rules), _advance_long(*of_long, unstamped, rules))
 
 
-def _advance_short(
-    drives: DataFrame,
-    events: DataFrame,
-    buffer_ns: int,
-    gate: Gate,
-    flush: bool,
-    work: Folder | None,
-) -> Step:
-    columns = f"""{RELEASED}, arrival BIGINT, is_sample BOOLEAN, {_SAMPLES},
-                  drive STRUCT<{DRIVES}>, role STRING"""
-    schema, warmup = arrow_schema(columns), gate.warmup
+def _parted(tables: Sequence[DataFrame], drives: DataFrame) -> list[list[DataFrame]]:
+    """The tables' rows that belong to some drives, and their other rows."""
+    among = broadcast_if_small(drives.selectExpr("dataset AS named")), F.expr("dataset <=> named")
+    return [[table.join(*among, how) for table in tables] for how in ("semi", "anti")]
 
-    def step(own_events: pa.Table, drive: pa.Table) -> pa.Table:
-        results = short_drives.advance(own_events, drive, buffer_ns, warmup, flush)
-        parts = (_as_role(role, part, schema) for role, part in zip(Step._fields, results))
-        return pa.concat_tables(parts).combine_chunks()
 
-    def by_drive(rows: DataFrame, stops: Column) -> GroupedData:
-        # Spark would size these tasks by their shuffled bytes, which are few for the work.
-        dealt_out = rows.repartition(task_count(events.sparkSession), "dataset")
-        return dealt_out.withColumn("stops", stops).groupBy("dataset")
+def _together(one: Step, other: Step) -> Step:
+    return Step(*(some.union(more.select(some.columns)) for some, more in zip(one, other)))
 
-    stops = is_too_slow("steering.speed", gate.min_speed) | ~is_forward_gear("gear.gear_state")
-    carried = by_drive(drives, ~is_forward_gear("latest.gear.gear_state"))
-    ship_package(events.sparkSession)
-    stepped = stage(by_drive(events, stops).cogroup(carried).applyInArrow(step, columns), work)
-    released, waiting, drives = (stepped.where(F.col("role") == role) for role in Step._fields)
+
+def _advance_short(drives: DataFrame, events: DataFrame, rules: _Rules) -> Step:
+    starts = drives.withColumn("stops", ~is_forward_gear("latest.gear.gear_state"))
+    released, waiting, drives = _step_groups(starts, events, ["dataset"], rules)
     return Step(
         released.select(arrow_schema(RELEASED).names),
         waiting.select(arrow_schema(EVENTS).names),
@@ -132,16 +142,69 @@ def _advance_short(
     )
 
 
-def _as_role(role: str, part: pa.Table | dict, schema: pa.Schema) -> pa.Table:
-    """Some events, or a drive's own row, with null in all other columns of the schema."""
+def _advance_long(
+    drives: DataFrame, events: DataFrame, unstamped: DataFrame, rules: _Rules
+) -> Step:
+    buffer_ns, gate, flush, work = rules
+    tables = drives, stage(events, work)
+    slices = long_drives.cut(*_parted(tables, unstamped)[1], buffer_ns, flush, work)
+    sliced = drives, slices.starts, slices.events, slices.untaken
+    unfit = stage(slices.crowded.union(unstamped), work)
+    if unfit.isEmpty():
+        return _advance_slices(*sliced, rules)
+    return _together(
+        _advance_slices(*_parted(sliced, unfit)[1], rules),
+        _advance_by_windows(*_parted(tables, unfit)[0], buffer_ns, gate, flush, work),
+    )
+
+
+def _advance_slices(
+    drives: DataFrame, starts: DataFrame, events: DataFrame, untaken: DataFrame, rules: _Rules
+) -> Step:
+    frames, waiting, ends = _step_groups(starts, events, long_drives.SLICE_KEY, rules)
+    ends = ends.select("drive.*", "slice")
+    released, drives = long_drives.joined(drives, frames, ends, rules.gate.warmup, rules.work)
+    waiting = waiting.select(arrow_schema(EVENTS).names)
+    waiting = waiting.union(untaken.select(waiting.columns))
+    return Step(released.select(arrow_schema(RELEASED).names), waiting, drives)
+
+
+def _step_groups(starts: DataFrame, events: DataFrame, by: Sequence[str], rules: _Rules) -> Step:
+    """Step each drive, or each slice of one, in a task. The results share one wide table."""
+    buffer_ns, warmup, flush = rules.buffer_ns, rules.gate.warmup, rules.flush
+    columns = _STEPPED_SLICES if "slice" in by else _STEPPED_DRIVES
+    schema = arrow_schema(columns)
+
+    def step(key: tuple, own_events: pa.Table, start: pa.Table) -> pa.Table:
+        labels = dict(zip(by[1:], key[1:]))
+        advance_group = short_drives.advance_slice if labels else short_drives.advance
+        results = zip(Step._fields, advance_group(own_events, start, buffer_ns, warmup, flush))
+        parts = (_widened(part, schema, role=role, **labels) for role, part in results)
+        return pa.concat_tables(parts).combine_chunks()
+
+    def dealt_out(rows: DataFrame) -> DataFrame:
+        # Spark would size these tasks by their shuffled bytes, which are few for the work.
+        return rows.repartition(task_count(events.sparkSession), *by)
+
+    is_slow = is_too_slow("steering.speed", rules.gate.min_speed)
+    marked = dealt_out(events).withColumn("stops", is_slow | ~is_forward_gear("gear.gear_state"))
+    groups = marked.groupBy(*by).cogroup(dealt_out(starts).groupBy(*by))
+    ship_package(events.sparkSession)
+    stepped = stage(groups.applyInArrow(step, columns), rules.work)
+    return Step(*(stepped.where(F.col("role") == role) for role in Step._fields))
+
+
+def _widened(part: pa.Table | dict, schema: pa.Schema, **labels) -> pa.Table:
+    """Some events, or a drive's own row, with labels and with null in all other columns."""
     if isinstance(part, dict):
         part = pa.table({"drive": pa.array([part], schema.field("drive").type)})
-    given = dict(zip(part.column_names, part.columns), role=pa.repeat(role, len(part)))
+    given = dict(zip(part.column_names, part.columns))
+    given |= {name: pa.repeat(label, len(part)) for name, label in labels.items()}
     columns = [given[f.name] if f.name in given else pa.nulls(len(part), f.type) for f in schema]
     return pa.Table.from_arrays(columns, schema=schema)
 
 
-def _advance_long(
+def _advance_by_windows(
     drives: DataFrame,
     events: DataFrame,
     buffer_ns: int,

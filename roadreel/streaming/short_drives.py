@@ -24,7 +24,8 @@ def advance(
     """The released frames, the events that go on waiting, and the drive's new row.
 
     ``drive`` has the row from the last step, if any. In both tables, ``stops`` marks a speed or a
-    gear that resets the gate.
+    gear that resets the gate. Frames also get the number of steering samples that this step has
+    taken so far as ``steered``, and of those since its first gear sample as ``geared``.
     """
     carried = next(iter(drive.to_pylist()), {})
     was_in_wrong_gear = carried.pop("stops", False)
@@ -55,6 +56,8 @@ def advance(
     wrong_gear = np.append(was_in_wrong_gear, stops[taken["gear"]])[counts["gear"]]
     runs = _runs(stops[taken["steering"]], counts["steering"], wrong_gear, latest["run_length"])
     counted = {"position": latest["position"] + 1 + np.arange(len(frames)), "run_length": runs}
+    ungeared = np.maximum.accumulate(counts["steering"] * (counts["gear"] == 0))
+    counted |= {"steered": counts["steering"], "geared": counts["steering"] - ungeared}
     if len(frames):
         carried["latest"] = pa.table(counted | last)[-1:].to_pylist()[0]
     shown = events.drop_columns([*SAMPLES, "arrival", "is_sample"]).take(frames)
@@ -63,6 +66,37 @@ def advance(
     return pa.table(released), events.filter(waits), carried
 
 
+def advance_slice(
+    events: pa.Table, start: pa.Table, buffer_ns: int, warmup: int, flush: bool
+) -> tuple[pa.Table, pa.Table, dict]:
+    """``advance`` for a slice of a long drive. Only the last flushes, or gives waiting frames.
+
+    All else that a slice leaves waiting has been sent on already.
+    """
+    is_last = start["is_last"][0].as_py()
+    released, waiting, end = advance(events, start, buffer_ns, warmup, flush and is_last)
+    return released, waiting.filter(pc.and_not(is_last, waiting["is_sample"])), end
+
+
+def left_samples(
+    events: pa.Table, mark: int | None, waiting_ns: int | None, buffer_ns: int, flush: bool
+) -> pa.Table:
+    """The samples among ``events`` that their step leaves waiting.
+
+    Of the frames from before that the step releases, the last one takes all that the others would.
+    Its stamp, ``waiting_ns``, therefore stands for them all.
+    """
+    rows = events.select(["stamp_ns", "is_sample", "seen_at", *_ARRIVAL_ORDER])
+    if waiting_ns is not None:
+        frame = pa.table({"stamp_ns": [waiting_ns], "is_sample": [False]})
+        rows = pa.concat_tables([rows, frame], promote_options="default")
+    frames, places, _ = _releases(rows.combine_chunks(), mark, buffer_ns, flush)
+    stamps = rows["stamp_ns"].to_numpy()
+    to_come = np.maximum.accumulate(np.append(stamps[frames], _NO_MARK)[::-1])[::-1]
+    is_left = rows["is_sample"].to_numpy() & (to_come[places] <= stamps)
+    return events.filter(is_left[: len(events)])
+
+
 def _releases(
     events: pa.Table, mark: int | None, buffer_ns: int, flush: bool
 ) -> tuple[np.ndarray, np.ndarray, dict]:

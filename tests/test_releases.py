@@ -87,6 +87,55 @@ def test_no_task_gets_all_of_a_long_drive_without_frames(spark, cut_groups):
     assert sum(sizes) == 4000 and max(sizes) < 4000 / 8
 
 
+def drives_given_to_windows(monkeypatch) -> list[str]:
+    def recorded(stored_drives, events, *rules):
+        names.extend(name for (name,) in events.select("dataset").distinct().collect())
+        return by_windows(stored_drives, events, *rules)
+
+    names, by_windows = [], reorder._advance_by_windows
+    monkeypatch.setattr(reorder, "_advance_by_windows", recorded)
+    return names
+
+
+def test_slices_of_a_long_drive_hand_on_its_gear_run_and_waiting_rows(spark, request, monkeypatch):
+    draw = random.Random(3)
+    # Gears and fixes are so rare that most slices have none of their own.
+    rare = {90: build.gear(90, 2), 330: build.gear(330, 4), 20: build.gps(700, 1.0)}
+    rare |= {30: build.gps(10**6, 2.0), 950: build.gear(950, 2), 1100: build.gear(1100, 4)}
+    sparse = [
+        rare.get(n) or (build.steering(n, float(n)) if n % 4 else build.frame(n))
+        for n in range(1200)
+        if n % 4 or not 400 < n < 520
+    ]
+    recorded = [build.numbered(sparse), disordered_drive("disordered", 1200, draw)]
+    first = events_of(spark, [message for drive in recorded for message in drive[:200]])
+    second = events_of(spark, [message for drive in recorded for message in drive[200:]])
+    one = reorder.advance(no_rows(spark, reorder.DRIVES), first, 9, DEFAULT_GATE, flush=False)
+    events = one.waiting.unionByName(second, allowMissingColumns=True)
+    whole = reorder.advance(one.drives, events, 9, DEFAULT_GATE, flush=False)
+
+    request.getfixturevalue("cut_groups")
+    by_windows = drives_given_to_windows(monkeypatch)
+    sliced = reorder.advance(one.drives, events, 9, DEFAULT_GATE, flush=False)
+
+    assert by_windows == []
+    for part, expected in zip(sliced, whole):
+        assert Counter(part.collect()) == Counter(expected.collect())
+
+
+def test_a_drive_whose_rows_all_wait_for_its_end_is_left_to_windows(spark, cut_groups, monkeypatch):
+    piled = [build.frame(n % 3) if n % 2 else build.steering(n % 3, float(n)) for n in range(600)]
+    messages = build.numbered([message | {"dataset": "piled"} for message in piled])
+    messages += disordered_drive("flowing", 600, random.Random(5))
+    none, by_windows = no_rows(spark, reorder.DRIVES), drives_given_to_windows(monkeypatch)
+
+    step = reorder.advance(none, events_of(spark, messages), 4, DEFAULT_GATE, flush=True)
+
+    assert by_windows == ["piled"]
+    replayed = drives.align(messages, 4)
+    assert_same_rows(map(compared, rows_of(step.released)), map(compared, replayed))
+
+
 def test_samples_that_a_frame_has_taken_are_not_stored(spark, tmp_path):
     samples = [build.steering(n) for n in range(1000)]
     events = events_of(spark, build.numbered([*samples, build.frame(990)]))

@@ -128,6 +128,54 @@ def test_each_example_is_exported_once(spark, tmp_path, arrivals):
     assert_same_rows(job.quarantine(), pick(invalid, *KEY))
 
 
+def test_a_flushing_run_takes_one_step_and_names_its_shards_as_two_would(
+    spark, tmp_path, monkeypatch
+):
+    def recorded(stored_drives, events, buffer_ns, gate, flush, *rest):
+        flushes.append(flush)
+        return advance(stored_drives, events, buffer_ns, gate, flush, *rest)
+
+    delivery, advance, flushes = Delivery(spark, tmp_path), reorder.advance, []
+    monkeypatch.setattr(reorder, "advance", recorded)
+    drive = build.numbered(build.forward_drive(60))
+    for part in (drive[: len(drive) // 2], drive[len(drive) // 2 :]):
+        delivery.send(part)
+        job = delivery.buffered(ExportStream, Buffer(SECOND // 2))
+        assert job.catch_up().waiting == 0
+
+    assert job.catch_up() == (0, 0, 0) and flushes == [True, True]
+    shards = job.frames().where("shard IS NOT NULL").selectExpr("shard", "mark_ns IS NULL")
+    assert sorted(shards.distinct().collect()) == [
+        ("train-00000000-00000-of-00000", False),
+        ("train-00000001-00000-of-00000", False),
+        ("train-end00000002-00000-of-00000", True),
+        ("train-end00000006-00000-of-00000", True),
+    ]
+
+
+def test_a_run_after_a_crash_publishes_what_was_stored_and_flushes_last(
+    spark, tmp_path, monkeypatch
+):
+    def crash(*arguments):
+        raise OSError("a crash made up for the test")
+
+    delivery, drive = Delivery(spark, tmp_path), build.numbered(build.forward_drive(90))
+    job, third = delivery.buffered(ExportStream, Buffer(SECOND // 2)), len(drive) // 3
+    crashes = {"frames.write_shards": drive[:third], "reorder.advance": drive[third : 2 * third]}
+    for function, part in crashes.items():
+        assert job.frames().isEmpty()
+        delivery.send(part)
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="a crash made up"):
+            patch.setattr(f"roadreel.streaming.{function}", crash)
+            job.catch_up(flush=False)
+    delivery.send(drive[2 * third :])
+    job.catch_up()
+
+    aligned = drives.align(drive, SECOND // 2)
+    assert_same_rows(job.frames(), pick(aligned, *KEY, "position", "mark_ns", "kept"))
+    assert_same_rows(job.examples(), map(drives.example_of, filter(drives.is_written, aligned)))
+
+
 def test_the_drives_of_an_increment_are_listed_once(spark, tmp_path, monkeypatch):
     def recorded(stored_drives, events, *rules):
         plans.extend(map(physical_plan, (stored_drives, events)))
